@@ -1,0 +1,103 @@
+"""The tree ensembles as MLlib jobs, for one series that is too long for a single task.
+
+MLlib draws features per node rather than per tree and has no random cut points, so randomized
+trees become unbagged trees on a third of the features.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.arrays import array_sum
+from modelyard.models.trees import Learner
+from modelyard.operators.joins import lookup
+from modelyard.operators.statistics import describe_by
+from modelyard.operators.timeline import Timeline
+from modelyard.session import materialize
+
+LEAF = ("tree", "leaf")
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    label = F.col("label").cast("double")
+    return rows.withColumns({"features": array_to_vector("features"), "label": label})
+
+
+def _estimator(learner: Learner, seed: int) -> GBTRegressor | RandomForestRegressor:
+    subset = "all" if learner.feature_share == 1 else str(learner.feature_share)
+    settings = {
+        "maxDepth": learner.depth,
+        "minInstancesPerNode": max(1, learner.min_split // 2),
+        "subsamplingRate": learner.row_share,
+        "featureSubsetStrategy": "onethird" if learner.random_cuts else subset,
+        "seed": seed,
+    }
+    if learner.method == "boosting":
+        return GBTRegressor(maxIter=learner.trees, stepSize=learner.rate, **settings)
+    return RandomForestRegressor(numTrees=learner.trees, bootstrap=learner.bootstrap, **settings)
+
+
+def _median_leaves(model, training: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    def leaves(rows: DataFrame, *columns: str) -> DataFrame:
+        placed = model.setLeafCol("leaves").transform(rows)
+        return placed.select(*columns, F.posexplode(vector_to_array("leaves")).alias(*LEAF))
+
+    summary = describe_by(leaves(training, "label"), ["label"], Timeline(LEAF, (), long=True))
+    answers = lookup(leaves(wanted, *keys), materialize(summary.select(*LEAF, "q2")), LEAF, keys)
+    return answers.groupBy(*keys).agg(F.avg("q2").alias("prediction"))
+
+
+def _weighted_median(ballots: Column) -> Column:
+    """Of an array of (answer, vote), the lowest answer with half of the votes at or below it."""
+
+    def count(state: Column, ballot: Column) -> Column:
+        missing = (state.missing - ballot.vote).alias("missing")
+        counted = F.struct(ballot.answer.alias("answer"), missing)
+        return F.when(state.missing > 0, counted).otherwise(state)
+
+    start = F.struct(F.lit(0.0).alias("answer"), (array_sum(ballots.vote) / 2).alias("missing"))
+    return F.aggregate(F.sort_array(ballots), start, count).answer
+
+
+def _adaboost(learner: Learner, training: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
+    estimator = DecisionTreeRegressor(maxDepth=learner.depth, weightCol="weight", seed=seed)
+    training = training.select("features", "label", F.lit(1.0).alias("weight"))
+    wanted = wanted.withColumn("ballots", F.array().cast("array<struct<answer:double,vote:double>>"))
+    miss, weight = F.abs(F.col("prediction") - F.col("label")), F.col("weight")
+    for number in range(learner.trees):
+        tree = estimator.fit(training)
+        scored = tree.transform(training)
+        worst, missed, mass = scored.agg(F.max(miss), F.avg(miss * weight), F.avg(weight)).first()
+        worst = max(worst, 1e-12)
+        error = min(max(missed / mass / worst, 1e-12), 0.5)
+        vote = max(learner.rate * math.log((1 - error) / error), 0.0 if number else 1e-12)
+        ballot = F.struct(F.col("prediction").alias("answer"), F.lit(vote).alias("vote"))
+        voted = tree.transform(wanted).withColumn("ballots", F.array_append("ballots", ballot))
+        wanted = materialize(voted.drop("prediction"))
+        if not 1e-12 < error < 0.5:
+            break
+        reweighted = scored.withColumn("weight", weight / mass * F.exp((miss / worst - 1) * vote))
+        training = materialize(reweighted.drop("prediction"))
+    return wanted.withColumn("prediction", _weighted_median(F.col("ballots")))
+
+
+def fit_predict(
+    learner: Learner, training: DataFrame, wanted: DataFrame, keys: list[str], seed: int
+) -> DataFrame:
+    """The `keys` of the `wanted` rows with the `prediction` of a model fitted to `training`."""
+    training, wanted = _with_vectors(training), _with_vectors(wanted)
+    if learner.method == "adaboost":
+        return _adaboost(learner, training, wanted, seed).select(*keys, "prediction")
+    model = _estimator(learner, seed).fit(training)
+    if learner.median_leaves:
+        return _median_leaves(model, training, wanted, keys)
+    return model.transform(wanted).select(*keys, "prediction")
+
+
+def feature_gains(learner: Learner, training: DataFrame, seed: int) -> np.ndarray:
+    """Each feature's share of the error that the splits of a forest or boosted model remove."""
+    return _estimator(learner, seed).fit(_with_vectors(training)).featureImportances.toArray()

@@ -1,0 +1,213 @@
+"""A small dense network, trained by local Adam steps and one Spark-side average per epoch.
+
+MLlib's perceptron has no regression or multi-label output, no validation history and no way to
+draw fresh augmentations each epoch; this trainer provides all three (McDonald et al. 2010).
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Literal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.functions.matrices import in_slices, rowwise_product, to_lists, to_matrix
+from modelyard.functions.numeric import EPSILON
+from modelyard.operators.partial_sums import Examples
+
+MODEL_SCHEMA = "widths array<int>, output string, epoch int, weights array<float>"
+HISTORY_SCHEMA = (
+    "epoch int, n_train bigint, n_valid bigint, "
+    "train_loss double, train_score double, valid_loss double, valid_score double"
+)
+SLICE_ROWS = 512
+
+# Turns rows into (inputs, targets). The epoch is given when training and None when measuring.
+Encoder = Callable[[pa.RecordBatch, int | None], tuple[np.ndarray, np.ndarray]]
+
+# Scores each row, given (outputs, targets).
+Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Network:
+    """Layer widths from input to output, with ReLU between them, and the training settings.
+
+    The loss follows from `output`: categorical or binary cross-entropy, or squared error.
+    """
+
+    widths: tuple[int, ...]
+    output: Literal["softmax", "sigmoid", "linear"]
+    rate: float = 0.003
+    batch_rows: int = 32
+    decay: float = 0.0
+
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of a flat weight vector, one matrix per layer with the biases in its last row."""
+        shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(self.widths)]
+        pieces = np.split(weights, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
+        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+
+    def initial_state(self, seed: int, output_bias: np.ndarray | float = 0.0) -> np.ndarray:
+        """Rows of weights and of Adam's two running averages. The last layer starts flat."""
+        random = np.random.default_rng(seed)
+        state = np.zeros((3, sum((a + 1) * b for a, b in pairwise(self.widths))), np.float32)
+        *hidden, last = self.layers(state[0])
+        for layer in hidden:
+            layer[:-1] = random.normal(0, np.sqrt(1 / len(layer)), layer[:-1].shape)
+        last[-1] = output_bias
+        return state
+
+    def activations(self, weights: np.ndarray, inputs: np.ndarray, product=np.matmul) -> list:
+        """The input of every layer, followed by the network's output."""
+        *hidden, last = self.layers(weights)
+        values = [inputs]
+        for layer in hidden:
+            values.append(np.maximum(product(values[-1], layer[:-1]) + layer[-1], 0))
+        outputs = product(values[-1], last[:-1]) + last[-1]
+        if self.output == "softmax":
+            outputs = np.exp(outputs - outputs.max(axis=1, keepdims=True))
+            outputs /= outputs.sum(axis=1, keepdims=True)
+        elif self.output == "sigmoid":
+            outputs = (1 + np.tanh(outputs / 2)) / 2
+        return [*values, outputs]
+
+    def losses(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        if self.output == "linear":
+            return np.square(outputs - targets).mean(axis=1)
+        chances = np.clip(outputs.astype(np.float64), EPSILON, 1 - EPSILON)
+        if self.output == "softmax":
+            return -(targets * np.log(chances)).sum(axis=1)
+        return -np.log(np.where(targets > 0, chances, 1 - chances)).mean(axis=1)
+
+    def learn(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """Take one Adam step per minibatch, changing `state` in place."""
+        weights, momentum, variance = state
+        gradient = np.empty_like(weights)
+        backward = list(zip(self.layers(weights), self.layers(gradient)))[::-1]
+        for start in range(0, len(inputs), self.batch_rows):
+            rows = slice(start, start + self.batch_rows)
+            *values, outputs = self.activations(weights, inputs[rows])
+            error = (outputs - targets[rows]) / self.batch_rows
+            for layer, slope in backward:
+                value = values.pop()
+                slope[:-1], slope[-1] = value.T @ error, error.sum(axis=0)
+                if values:
+                    error = (error @ layer[:-1].T) * (value > 0)
+            gradient += self.decay * weights
+            momentum += 0.1 * (gradient - momentum)
+            variance += 0.01 * (np.square(gradient) + 1e-12 - variance)
+            weights -= rate * momentum / np.sqrt(variance)
+
+    def rate_at(self, epoch: int, epochs: int) -> float:
+        """The step size, which falls in a straight line over the epochs."""
+        return self.rate * (epochs - epoch + 1) / epochs
+
+
+@dataclass(frozen=True)
+class NetworkModel:
+    """A network with the weights it had after `epoch`."""
+
+    network: Network
+    weights: np.ndarray
+    epoch: int
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Outputs in double precision; a row's result does not depend on its place in the batch."""
+        weights = self.weights.astype(float)
+        return self.network.activations(weights, inputs.astype(float), rowwise_product)[-1]
+
+    def rescaled(self, mean: float, std: float) -> "NetworkModel":
+        """A regressor of z-scores as one that predicts on the original scale."""
+        weights = self.weights.copy()
+        last = self.network.layers(weights)[-1]
+        last *= std
+        last[-1] += mean
+        return NetworkModel(self.network, weights, self.epoch)
+
+    def outputs(self, features: Column | str) -> Column:
+        """The network's outputs for a column of feature vectors."""
+
+        @F.arrow_udf("array<double>")
+        def apply(vectors: pa.Array) -> pa.Array:
+            return to_lists(self.predict(to_matrix(vectors, np.float32)))
+
+        return apply(features)
+
+    def to_arrow(self) -> pa.Table:
+        """One row of `MODEL_SCHEMA`."""
+        return pa.table(
+            {
+                "widths": to_lists(np.array([self.network.widths], np.int32)),
+                "output": [self.network.output],
+                "epoch": pa.array([self.epoch], pa.int32()),
+                "weights": to_lists(self.weights[None]),
+            }
+        )
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.to_arrow(), MODEL_SCHEMA)
+
+    @classmethod
+    def from_row(cls, row: Row | dict) -> "NetworkModel":
+        network = Network(tuple(row["widths"]), row["output"])
+        return cls(network, np.array(row["weights"], np.float32), row["epoch"])
+
+
+def encode_vectors(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The encoder for rows that hold ready `features` and `target` vectors."""
+    return to_matrix(rows["features"], np.float32), to_matrix(rows["target"], np.float32)
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Trains a network on `Examples` whose `held_out` rows are only measured.
+
+    `keep` picks the weights to return: the last, or those with the best held-out `score`.
+    """
+
+    network: Network
+    epochs: int
+    score: Score
+    keep: Literal["last", "highest", "lowest"] = "last"
+    encode: Encoder = encode_vectors
+
+    def fit(self, examples: Examples, state: np.ndarray) -> tuple[NetworkModel, DataFrame]:
+        """The kept model and one `HISTORY_SCHEMA` row per epoch, from an initial `state`."""
+        model, best, history = NetworkModel(self.network, state[0], 0), np.inf, []
+        # A pass measures the weights of the finished epoch while it trains the next one.
+        for finished in range(self.epochs + 1 if examples.count else 0):
+            total = examples.total(lambda rows, start: self._visit(rows, start, finished), state)
+            (n_train, *train), (n_valid, *valid) = total[:6].reshape(2, 3).tolist()
+            train = [value / n_train for value in train]
+            valid = [value / n_valid if n_valid else None for value in valid]
+            if finished:
+                history.append((finished, int(n_train), int(n_valid), *train, *valid))
+                badness = self.badness(finished, valid[1])
+                if badness < best:
+                    model, best = NetworkModel(self.network, state[0], finished), badness
+            state = (total[6:] / n_train).reshape(state.shape).astype(np.float32)
+        return model, examples.rows.sparkSession.createDataFrame(history, HISTORY_SCHEMA)
+
+    def badness(self, epoch: int, valid_score: float | None) -> float:
+        """What `keep` minimises; without held-out rows, later is better."""
+        if self.keep == "last" or valid_score is None:
+            return -epoch
+        return valid_score if self.keep == "lowest" else -valid_score
+
+    def _visit(self, batches: Iterable[pa.RecordBatch], start: np.ndarray, finished: int):
+        """A partition's (rows, loss, score) sums per role, then its row-weighted next state."""
+        network, state, sums = self.network, start.copy(), np.zeros((2, 3))
+        for rows in in_slices(batches, SLICE_ROWS):
+            held_out = np.asarray(rows["held_out"])
+            inputs, targets = self.encode(rows, None)
+            outputs = network.activations(start[0], inputs)[-1]
+            figures = [np.ones(len(rows)), network.losses(outputs, targets), self.score(outputs, targets)]
+            sums += np.array([~held_out, held_out]) @ np.array(figures).T
+            if finished < self.epochs and not held_out.all():
+                inputs, targets = self.encode(rows.filter(~held_out), finished + 1)
+                network.learn(state, inputs, targets, network.rate_at(finished + 1, self.epochs))
+        return np.append(sums, state * sums[0, 0])

@@ -1,0 +1,85 @@
+"""One dense regression network per series, stopped at its best held-out epoch."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.matrices import to_matrix
+from modelyard.limits import GROUP_ROWS
+from modelyard.models.network import MODEL_SCHEMA, Network, NetworkModel, Trainer
+from modelyard.models.per_series import (
+    each_long_series,
+    map_series,
+    map_slices,
+    slice_series,
+    split_by_length,
+)
+from modelyard.operators.columns import column_types, union_all
+from modelyard.operators.partial_sums import Examples
+from modelyard.operators.statistics import column_moments
+from modelyard.operators.timeline import Timeline
+
+
+def _absolute_error(outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.abs(outputs - targets)[:, 0]
+
+
+def _fit_in_task(series: pa.Table, trainer: Trainer, seed: int) -> NetworkModel:
+    network, random = trainer.network, np.random.default_rng(seed)
+    inputs, labels = to_matrix(series["features"], np.float32), np.asarray(series["label"], float)
+    held_out = np.asarray(series["held_out"])
+    mean, std = labels[~held_out].mean(), labels[~held_out].std()
+    targets = ((labels - mean) / (std or 1)).astype(np.float32)[:, None]
+    state, best = network.initial_state(seed), np.inf
+    for epoch in range(1, trainer.epochs + 1):
+        rows = random.permutation(np.flatnonzero(~held_out))
+        network.learn(state, inputs[rows], targets[rows], network.rate_at(epoch, trainer.epochs))
+        errors = trainer.score(network.activations(state[0], inputs[held_out])[-1], targets[held_out])
+        badness = trainer.badness(epoch, errors.mean() if len(errors) else None)
+        if epoch == 1 or badness < best:
+            model, best = NetworkModel(network, state[0].copy(), epoch), badness
+    return model.rescaled(mean, std)
+
+
+def _fit_on_cluster(series: DataFrame, order: tuple[str, ...], trainer: Trainer, seed: int):
+    mean, std = column_moments(series.where(~F.col("held_out")), "label")
+    target = F.array((F.col("label") - mean) / (std or 1)).alias("target")
+    rows = series.select(F.xxhash64(*order).alias("key"), "features", target, "held_out")
+    limit = GROUP_ROWS.get(series.sparkSession)
+    examples = Examples.deal(rows, "key", limit // 8, limit, seed)
+    model, _ = trainer.fit(examples, trainer.network.initial_state(seed))
+    return model.rescaled(mean, std)
+
+
+def fit_series_networks(
+    rows: DataFrame, timeline: Timeline, network: Network, epochs: int, seed: int
+) -> DataFrame:
+    """Per series, the weights with the lowest absolute error on its `held_out` rows.
+
+    Every series in `rows` must have a row that is not held out.
+    """
+    trainer = Trainer(network, epochs, _absolute_error, keep="lowest")
+    labelled = rows.select(*timeline.keys, "features", "label", "held_out")
+    short, long = split_by_length(labelled, timeline)
+
+    def fit(series: pa.Table) -> pa.Table:
+        return _fit_in_task(series, trainer, seed).to_arrow()
+
+    models = [map_series(short, timeline, fit, MODEL_SCHEMA, tasks_per_core=4)]
+    for key, series in each_long_series(long, timeline):
+        table = _fit_on_cluster(series, timeline.order, trainer, seed).to_table(rows.sparkSession)
+        models.append(table.withColumns({name: F.lit(value) for name, value in key.items()}))
+    return union_all(models)
+
+
+def predict_series(rows: DataFrame, models: DataFrame, timeline: Timeline) -> DataFrame:
+    """The keys of the rows whose series has a stored model, with its `prediction`."""
+
+    def predict(part: pa.Table, model: pa.Table) -> pa.Table:
+        outputs = NetworkModel.from_row(model.to_pylist()[0]).predict(to_matrix(part["features"]))
+        return part.select(timeline.order).append_column("prediction", [outputs[:, 0]])
+
+    sliced = slice_series(rows.select(*timeline.keys, "features"), timeline)
+    schema = f"{column_types(rows, timeline.order)}, prediction double"
+    return map_slices(sliced, models, timeline, predict, schema)
