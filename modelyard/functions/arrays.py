@@ -71,3 +71,9 @@ def last_items(values: Column, length: int) -> Column:
 def pad_sequence(numbers: Column, length: int) -> Column:
     """The last `length` numbers, padded on the left with 0."""
     return F.slice(F.concat(zeros(length, "long"), numbers), -length, length)
+
+
+def dense_by_position(position: str, value: str, size: int) -> Column:
+    """Aggregate: at most `size` rows with distinct positions as an array, with 0 for the rest."""
+    found = F.map_from_entries(F.collect_list(F.struct(position, value)))
+    return F.transform(positions(size), lambda place: F.coalesce(found[place], F.lit(0)))

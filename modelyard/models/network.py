@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import in_slices, rowwise_product, to_lists, to_matrix
 from modelyard.functions.numeric import EPSILON
+from modelyard.operators.columns import small_table
 from modelyard.operators.partial_sums import Examples
 
 MODEL_SCHEMA = "widths array<int>, output string, epoch int, weights array<float>"
@@ -120,6 +121,14 @@ class NetworkModel:
         weights = self.weights.astype(float)
         return self.network.activations(weights, inputs.astype(float), rowwise_product)[-1]
 
+    def on_raw_inputs(self, means: np.ndarray, deviations: np.ndarray) -> "NetworkModel":
+        """A model of standardised inputs as one that takes them unscaled."""
+        weights = self.weights.copy()
+        first = self.network.layers(weights)[0]
+        first[:-1] /= deviations[:, None]
+        first[-1] -= means @ first[:-1]
+        return NetworkModel(self.network, weights, self.epoch)
+
     def rescaled(self, mean: float, std: float) -> "NetworkModel":
         """A regressor of z-scores as one that predicts on the original scale."""
         weights = self.weights.copy()
@@ -157,6 +166,11 @@ class NetworkModel:
         return cls(network, np.array(row["weights"], np.float32), row["epoch"])
 
 
+def absolute_errors(outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The score of a regression."""
+    return np.abs(outputs - targets).mean(axis=1)
+
+
 def encode_vectors(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The encoder for rows that hold ready `features` and `target` vectors."""
     return to_matrix(rows["features"], np.float32), to_matrix(rows["target"], np.float32)
@@ -190,7 +204,7 @@ class Trainer:
                 if badness < best:
                     model, best = NetworkModel(self.network, state[0], finished), badness
             state = (total[6:] / n_train).reshape(state.shape).astype(np.float32)
-        return model, examples.rows.sparkSession.createDataFrame(history, HISTORY_SCHEMA)
+        return model, small_table(examples.rows.sparkSession, history, HISTORY_SCHEMA)
 
     def badness(self, epoch: int, valid_score: float | None) -> float:
         """What `keep` minimises; without held-out rows, later is better."""

@@ -15,22 +15,24 @@ from modelyard.functions.arrays import dot, positions
 from modelyard.functions.numeric import hash_bucket
 from modelyard.operators.columns import column_types
 from modelyard.operators.joins import hot_keys, lookup
+from modelyard.operators.tasks import map_cogroups, map_groups, spread_by
 from modelyard.operators.timeline import Timeline
-from modelyard.session import materialize, spread_by
+from modelyard.session import materialize
 
 FUTURE = -1
 
 
-def with_series(key: Sequence[pa.Scalar], names: Sequence[str], table: pa.Table) -> pa.Table:
-    """Put a group's key in front of the rows that a task made for it."""
-    columns = {name: pa.repeat(value, len(table)) for name, value in zip(names, key)}
-    return pa.table(columns | dict(zip(table.column_names, table.columns)))
+def _keyed(result: pa.Table | None, group: pa.Table, timeline: Timeline) -> pa.Table | None:
+    """Add a group's series key to the rows that a task made for it."""
+    for name in timeline.series if result else ():
+        result = result.append_column(name, pa.repeat(group[name][0], len(result)))
+    return result
 
 
 def map_series(
     rows: DataFrame,
     timeline: Timeline,
-    task: Callable[[pa.Table], pa.Table],
+    task: Callable[[pa.Table], pa.Table | None],
     schema: str,
     split_by: Sequence[str] = (),
     tasks_per_core: int = 1,
@@ -39,11 +41,11 @@ def map_series(
     keys = [*timeline.series, *split_by]
     order = [(column, "ascending") for column in timeline.order if column in rows.columns]
 
-    def keyed(key, group):
-        return with_series(key, timeline.series, task(group.sort_by(order) if order else group))
+    def run(group: pa.Table) -> pa.Table | None:
+        return _keyed(task(group.sort_by(order) if order else group), group, timeline)
 
-    groups = spread_by(rows, *keys, tasks_per_core=tasks_per_core).groupBy(*keys)
-    return groups.applyInArrow(keyed, f"{column_types(rows, timeline.series)}, {schema}")
+    schema = f"{column_types(rows, timeline.series)}, {schema}"
+    return map_groups(rows, keys, run, schema, tasks_per_core)
 
 
 def slice_series(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -77,13 +79,11 @@ def map_slices(
     keys = [*series, "slice"]
     copies = models.join(sliced.select(*series, "slices").distinct(), series)
     copies = copies.select(*models.columns, F.explode(positions(F.col("slices"))).alias("slice"))
-    modelled = sliced.join(models.select(*series), series, "left_semi")
 
-    def keyed(key, rows, fits):
-        return with_series(key, series, task(rows, fits.drop_columns(keys)))
+    def run(rows: pa.Table, fits: pa.Table) -> pa.Table:
+        return _keyed(task(rows, fits.drop_columns(keys)), rows, timeline)
 
-    left, right = (spread_by(df.toDF(*df.columns), *keys).groupBy(*keys) for df in (modelled, copies))
-    return left.cogroup(right).applyInArrow(keyed, f"{column_types(sliced, series)}, {schema}")
+    return map_cogroups(sliced, copies, keys, run, f"{column_types(sliced, series)}, {schema}")
 
 
 def each_long_series(
@@ -96,7 +96,7 @@ def each_long_series(
         rows = long
         for column, value in key.asDict().items():
             rows = rows.where(F.col(column) == value)
-        yield key.asDict(), materialize(spread_by(rows, *timeline.order))
+        yield key.asDict(), materialize(spread_by(rows, timeline.order))
 
 
 def linear_predictor(rows: DataFrame, models: DataFrame, timeline: Timeline) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
 from modelyard.limits import GROUP_ROWS
-from modelyard.models.network import MODEL_SCHEMA, Network, NetworkModel, Trainer
+from modelyard.models.network import MODEL_SCHEMA, Network, NetworkModel, Trainer, absolute_errors
 from modelyard.models.per_series import (
     each_long_series,
     map_series,
@@ -21,10 +21,6 @@ from modelyard.operators.statistics import column_moments
 from modelyard.operators.timeline import Timeline
 
 
-def _absolute_error(outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.abs(outputs - targets)[:, 0]
-
-
 def _fit_in_task(series: pa.Table, trainer: Trainer, seed: int) -> NetworkModel:
     network, random = trainer.network, np.random.default_rng(seed)
     inputs, labels = to_matrix(series["features"], np.float32), np.asarray(series["label"], float)
@@ -59,7 +55,7 @@ def fit_series_networks(
 
     Every series in `rows` must have a row that is not held out.
     """
-    trainer = Trainer(network, epochs, _absolute_error, keep="lowest")
+    trainer = Trainer(network, epochs, absolute_errors, keep="lowest")
     labelled = rows.select(*timeline.keys, "features", "label", "held_out")
     short, long = split_by_length(labelled, timeline)
 

@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelyard.functions.numeric import finite_or_null
 
@@ -40,3 +43,11 @@ def union_splits(label: str, **frames: DataFrame) -> DataFrame:
 def column_types(df: DataFrame, columns: Sequence[str]) -> str:
     """The named columns as a schema string."""
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few locally computed rows, such as a training history, as a one-partition table."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(1)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import array_sum, positions
+from modelyard.functions.arrays import array_sum, dense_by_position, positions
 from modelyard.functions.metrics import (
     binary_cross_entropy,
     f_score,
@@ -61,17 +61,11 @@ def regression_errors(df: DataFrame, by: Sequence[str], actual: str, predicted:
     )
 
 
-def _dense_counts(place: str, count: str, size: int) -> Column:
-    """Aggregate: at most `size` (place, count) rows as an array with 0 for the absent places."""
-    found = F.map_from_entries(F.collect_list(F.struct(place, count)))
-    return F.transform(positions(size), lambda index: F.coalesce(found[index], F.lit(0)))
-
-
 def confusion_matrix(df: DataFrame, by: Sequence[str], classes: int) -> DataFrame:
     """Per group and every pair of `label` and `predicted` class, `n` and its `share` of the row."""
     cell = (F.col("label") * classes + F.col("predicted")).alias("cell")
     counts = df.groupBy(*by, cell).count()
-    grids = counts.groupBy(*by).agg(_dense_counts("cell", "count", classes**2).alias("grid"))
+    grids = counts.groupBy(*by).agg(dense_by_position("cell", "count", classes**2).alias("grid"))
     rows = F.transform(positions(classes), lambda row: F.slice("grid", row * classes + 1, classes))
     return (
         grids.select(*by, F.posexplode(rows).alias("true_class", "row"))
@@ -121,7 +115,7 @@ def f1_by_threshold(df: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = cells.groupBy(*by, passed.alias("level")).agg(
         F.count("*").alias("all"), F.sum("truth").alias("hits")
     )
-    bars = levels.groupBy(*by).agg(*(_dense_counts("level", c, 100).alias(c) for c in ("all", "hits")))
+    bars = levels.groupBy(*by).agg(*(dense_by_position("level", c, 100).alias(c) for c in ("all", "hits")))
 
     def f1(percent: Column) -> Column:
         predicted, correct = (array_sum(F.slice(c, percent + 1, 100)) for c in ("all", "hits"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.matrices import in_slices, to_lists, to_matrix
+from modelyard.functions.matrices import flat_values, in_slices, to_lists
 from modelyard.functions.numeric import random_uniform
 from modelyard.operators.columns import column_types
 
@@ -33,7 +33,7 @@ class Augmentation:
 
 
 def to_images(pixels: pa.Array, side: int, dtype: type = np.int32) -> np.ndarray:
-    return to_matrix(pixels, dtype).reshape(-1, side, side)
+    return flat_values(pixels).astype(dtype, copy=False).reshape(-1, side, side)
 
 
 def warp(images: np.ndarray, *draws: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Spark sessions, the shared working folder and the partitioning of compute-heavy steps."""
+"""Spark sessions, the shared working folder and the spreading of small scans."""
 
 import tempfile
 from collections.abc import Mapping
@@ -57,10 +57,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan. A large scan is left alone and not shuffled."""
     tasks = cores(scan.sparkSession)
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan
-
-
-def spread_by(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
-    """Hash-partition for work that is heavy per byte, which adaptive execution would coalesce."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, tasks_per_core * cores(spark)), *keys)

@@ -54,12 +54,14 @@ def write_answers(
     header: Mapping[str, str],
     order: Sequence[str],
     quote_all: bool = False,
+    folder_by: Sequence[str] = (),
 ) -> None:
     """Write CSV with the columns that `header` maps its titles to, sorted by `order`.
 
     A small result is one file. A large one is several, each with the header, whose names sort in
-    row order.
+    row order. Each value of `folder_by` gets a folder of its own.
     """
-    answers = df.orderBy(*order).select(*(F.col(c).alias(title) for title, c in header.items()))
+    columns = (F.col(column).alias(title) for title, column in header.items())
+    answers = df.orderBy(*folder_by, *order).select(*folder_by, *columns)
     dialect = {**CSV_DIALECT, "quoteAll": quote_all, "emptyValue": ""}
-    answers.write.options(**dialect).csv(store.next_folder(name))
+    answers.write.partitionBy(*folder_by).options(**dialect).csv(store.next_folder(name))

@@ -7,7 +7,7 @@ versions are left to the storage's retention policy.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +80,10 @@ class Store:
         df.write.partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
+    def fit_or_load(self, name: str, fit: Callable[[], DataFrame], refit: bool = False) -> DataFrame:
+        """A saved model table; `fit` makes it only if there is none yet or `refit` is set."""
+        return self.write_table(name, fit()) if refit or not self.has(name) else self.read_table(name)
+
     def next_folder(self, name: str) -> str:
         """Where the next version belongs."""
         return self._version_folder(name, max(self.child(name).numbers("v"), default=0) + 1)
