@@ -54,6 +54,10 @@ def cores(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan. A large scan is left alone and not shuffled."""
+    """Give every core a share of a small scan, by the id in its first column.
+
+    A scan that already has more partitions than there are cores is not shuffled.
+    """
     tasks = cores(scan.sparkSession)
-    return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan
+    is_small = scan.rdd.getNumPartitions() <= tasks
+    return scan.repartition(tasks, scan.columns[0]) if is_small else scan

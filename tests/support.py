@@ -84,9 +84,11 @@ def limits(
     broadcast_bytes: int | None = None,
     tile_rows: int | None = None,
 ) -> Iterator[None]:
-    """Lower the size bounds, so that small inputs take the plans meant for large ones."""
+    """Make small inputs take the plans meant for large ones, over several partitions."""
     given = {GROUP_ROWS: group_rows, BROADCAST_BYTES: broadcast_bytes, TILE_ROWS: tile_rows}
     settings = {limit.setting: value for limit, value in given.items() if value is not None}
+    settings["spark.sql.adaptive.coalescePartitions.enabled"] = False
+    settings["spark.sql.autoBroadcastJoinThreshold"] = -1
     for setting, value in settings.items():
         spark.conf.set(setting, value)
     try:
