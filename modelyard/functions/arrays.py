@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import EPSILON, is_finite
+from modelyard.functions.numeric import is_finite
 
 
 def has_no_nulls(values: Column) -> Column:
@@ -44,11 +44,6 @@ def root_mean_square(values: Column) -> Column:
     return F.sqrt(squares / F.size(values))
 
 
-def rms_normalize(values: Column, rms: Column) -> Column:
-    """Scale to unit root mean square, given that root as a column; zeros stay zeros."""
-    return F.transform(values, lambda value: value / (rms + EPSILON))
-
-
 def one_hot(code: Column, width: int) -> Column:
     """Indicators for the codes 0 to `width` - 1; all 0 for null and any other code."""
     return F.transform(positions(width), lambda place: place.eqNullSafe(code).cast("int"))

@@ -1,10 +1,9 @@
-"""Expressions over grey images that are stored row by row as arrays or text."""
+"""Expressions over grey images that are stored row by row as arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import positions
-from modelyard.functions.text import split_fields
 
 WHITE = 255
 
@@ -16,16 +15,6 @@ def has_no_gaps(pixels: Column) -> Column:
     return F.when(found, F.forall(pixels, F.isnotnull)).otherwise(found.isNotNull())
 
 
-def parse_pixels(text: Column, count: int) -> Column:
-    """Exactly `count` grey values written as digits between spaces, or else null."""
-    values = F.when(text.rlike(r"\A[0-9 ]*+\z"), split_fields(text, " ").try_cast("array<int>"))
-
-    def is_image(pixels: Column) -> Column:
-        return (F.size(pixels) == count) & (F.array_max(pixels) <= WHITE) & has_no_gaps(pixels)
-
-    return F.get(F.filter(F.array(values), is_image), 0)
-
-
 def is_intact(pixels: Column, height: Column, width: Column) -> Column:
     """True if the size is positive and every pixel is present; never null."""
     complete = (F.size(pixels) == height.cast("long") * width) & has_no_gaps(pixels)

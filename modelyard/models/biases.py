@@ -38,7 +38,9 @@ class BiasModel:
         movies = sums.select("movie_id", (F.col("total") / F.col("n") - mean).alias("bias"))
         rest = F.avg(F.col("rating") - mean - F.col("bias"))
         users = lookup(ratings, movies, ["movie_id"], [key]).groupBy("user_id").agg(rest)
-        biases = union_splits("kind", user=users.toDF("id", "bias"), movie=movies.toDF("id", "bias"))
+        biases = union_splits(
+            "kind", user=users.toDF("id", "bias"), movie=movies.toDF("id", "bias")
+        )
         return cls(mean, materialize(biases))
 
     def to_table(self) -> DataFrame:
@@ -99,9 +101,15 @@ def least_squares_biases(
         turn = energy / last_energy if step else 0.0
         step, last_energy = energy / (curvature - (turn * energy / step if step else 0.0)), energy
         movies = movies.withColumns(
-            {"path": mean_error + turn * F.col("path"), "effect": F.col("response") + turn * F.col("effect")}
+            {
+                "path": mean_error + turn * F.col("path"),
+                "effect": F.col("response") + turn * F.col("effect"),
+            }
         ).withColumns(
-            {"bias": F.col("bias") + step * F.col("path"), "residual": residual - step * F.col("effect")}
+            {
+                "bias": F.col("bias") + step * F.col("path"),
+                "residual": residual - step * F.col("effect"),
+            }
         )
     else:
         raise RuntimeError(f"the biases did not converge in {max_steps} steps")

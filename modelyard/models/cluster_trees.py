@@ -46,7 +46,8 @@ def _median_leaves(model, training: DataFrame, wanted: DataFrame, keys: list[str
         placed = model.setLeafCol("leaves").transform(rows)
         return placed.select(*columns, F.posexplode(vector_to_array("leaves")).alias(*LEAF))
 
-    summary = describe_by(leaves(training, "label"), ["label"], Timeline(LEAF, (), long=True))
+    by_leaf = Timeline(LEAF, tuple(keys), long=True)
+    summary = describe_by(leaves(training, *keys, "label"), ["label"], by_leaf)
     answers = lookup(leaves(wanted, *keys), materialize(summary.select(*LEAF, "q2")), LEAF, keys)
     return answers.groupBy(*keys).agg(F.avg("q2").alias("prediction"))
 
@@ -66,7 +67,9 @@ def _weighted_median(ballots: Column) -> Column:
 def _adaboost(learner: Learner, training: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
     estimator = DecisionTreeRegressor(maxDepth=learner.depth, weightCol="weight", seed=seed)
     training = training.select("features", "label", F.lit(1.0).alias("weight"))
-    wanted = wanted.withColumn("ballots", F.array().cast("array<struct<answer:double,vote:double>>"))
+    wanted = wanted.withColumn(
+        "ballots", F.array().cast("array<struct<answer:double,vote:double>>")
+    )
     miss, weight = F.abs(F.col("prediction") - F.col("label")), F.col("weight")
     for number in range(learner.trees):
         tree = estimator.fit(training)

@@ -115,12 +115,16 @@ class ImageClassifier:
             features = edge_features(np.where(hidden, np.uint8(image.mean()), image))
             outputs = self.model.network.activations(self.model.weights, features)[-1] + 1e-30
             predicted = outputs[0].argmax()
-            odds = np.log(outputs[:, predicted]) - np.log(np.delete(outputs, predicted, 1).sum(axis=1))
+            odds = np.log(outputs[:, predicted]) - np.log(
+                np.delete(outputs, predicted, 1).sum(axis=1)
+            )
             drops = np.maximum(odds[0] - odds[1:], 0).round(4)
             return (drops / max(drops.max(), np.float32(EPSILON)))[patch_of]
 
         @F.arrow_udf("array<float>")
         def heat_maps(rows: pa.Array) -> pa.Array:
-            return to_lists(np.array([heat(image) for image in to_images(rows, self.side, np.uint8)]))
+            return to_lists(
+                np.array([heat(image) for image in to_images(rows, self.side, np.uint8)])
+            )
 
         return heat_maps(pixels)

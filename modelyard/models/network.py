@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import in_slices, rowwise_product, to_lists, to_matrix
 from modelyard.functions.numeric import EPSILON
+from modelyard.limits import BROADCAST_BYTES
 from modelyard.operators.columns import small_table
 from modelyard.operators.partial_sums import Examples
 
@@ -84,7 +85,9 @@ class Network:
             return -(targets * np.log(chances)).sum(axis=1)
         return -np.log(np.where(targets > 0, chances, 1 - chances)).mean(axis=1)
 
-    def learn(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+    def learn(
+        self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float
+    ) -> None:
         """Take one Adam step per minibatch, changing `state` in place."""
         weights, momentum, variance = state
         gradient = np.empty_like(weights)
@@ -191,6 +194,11 @@ class Trainer:
 
     def fit(self, examples: Examples, state: np.ndarray) -> tuple[NetworkModel, DataFrame]:
         """The kept model and one `HISTORY_SCHEMA` row per epoch, from an initial `state`."""
+        spark = examples.rows.sparkSession
+        if state.nbytes > BROADCAST_BYTES.get(spark):
+            raise ValueError(
+                f"a network of widths {self.network.widths} exceeds {BROADCAST_BYTES.setting}"
+            )
         model, best, history = NetworkModel(self.network, state[0], 0), np.inf, []
         # A pass measures the weights of the finished epoch while it trains the next one.
         for finished in range(self.epochs + 1 if examples.count else 0):
@@ -204,7 +212,7 @@ class Trainer:
                 if badness < best:
                     model, best = NetworkModel(self.network, state[0], finished), badness
             state = (total[6:] / n_train).reshape(state.shape).astype(np.float32)
-        return model, small_table(examples.rows.sparkSession, history, HISTORY_SCHEMA)
+        return model, small_table(spark, history, HISTORY_SCHEMA)
 
     def badness(self, epoch: int, valid_score: float | None) -> float:
         """What `keep` minimises; without held-out rows, later is better."""
@@ -219,7 +227,11 @@ class Trainer:
             held_out = np.asarray(rows["held_out"])
             inputs, targets = self.encode(rows, None)
             outputs = network.activations(start[0], inputs)[-1]
-            figures = [np.ones(len(rows)), network.losses(outputs, targets), self.score(outputs, targets)]
+            figures = [
+                np.ones(len(rows)),
+                network.losses(outputs, targets),
+                self.score(outputs, targets),
+            ]
             sums += np.array([~held_out, held_out]) @ np.array(figures).T
             if finished < self.epochs and not held_out.all():
                 inputs, targets = self.encode(rows.filter(~held_out), finished + 1)

@@ -23,6 +23,9 @@ BASIS_SCHEMA = "component int, singular_value double, variance_share double, loa
 NEGLIGIBLE_STRENGTH, NEGLIGIBLE_RESIDUAL = 1e-6, 1e-13
 SLICE_ROWS = 1024
 
+# Tracking more directions than are wanted makes the wanted ones settle in fewer passes.
+SPARE_DIRECTIONS = 64
+
 
 @dataclass(frozen=True)
 class Basis:
@@ -36,7 +39,9 @@ class Basis:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The directions as components 1, 2, ..., after the mean as component 0."""
         rows = enumerate(zip(self.singular_values, self.variance_shares, self.directions), 1)
-        return small_table(spark, [(0, None, None, self.mean), *((n, *row) for n, row in rows)], BASIS_SCHEMA)
+        return small_table(
+            spark, [(0, None, None, self.mean), *((n, *row) for n, row in rows)], BASIS_SCHEMA
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Basis":
@@ -80,32 +85,42 @@ def _scatter_product(batches: Iterator[pa.RecordBatch], mean_and_block: np.ndarr
     return totals.ravel()
 
 
-def _new_directions(candidates: np.ndarray, known: np.ndarray, floor: float) -> np.ndarray:
-    """Orthonormal rows for what the candidates add to the `known` rows, if above `floor`."""
-    for least in (floor, 0.5):
-        span, factor = np.linalg.qr((candidates - (candidates @ known.T) @ known).T)
-        mixtures, strengths, _ = np.linalg.svd(factor, full_matrices=False)
-        candidates = (span @ mixtures[:, strengths > least]).T
+def _new_directions(candidates: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Orthonormal rows for what the candidates add to the `known` ones; done twice for accuracy."""
+    candidates = candidates / np.linalg.norm(candidates, axis=1, keepdims=True)
+    for least in (1e-10, 0.25):
+        candidates = candidates - (candidates @ known.T) @ known
+        energies, mixtures = np.linalg.eigh(candidates @ candidates.T)
+        novel = energies > least
+        candidates = (mixtures[:, novel] / np.sqrt(energies[novel])).T @ candidates
     return candidates
 
 
+def _signed(directions: np.ndarray) -> np.ndarray:
+    """Flip each row so that its entry of largest magnitude, the first on ties, is positive."""
+    largest = np.abs(directions).round(12).argmax(axis=1, keepdims=True)
+    return directions * np.sign(np.take_along_axis(directions, largest, axis=1))
+
+
 def fit_basis(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = 1) -> Basis:
     """The mean and up to `k` leading directions, each with its largest entry made positive."""
-    examples = Examples.deal(df.select(key, F.col(vector).alias("vector")), key, 256, 20_000)
+    rows = df.select(key, F.col(vector).alias("vector"))
+    examples = Examples.deal(rows, key, least=400, most=20_000)
     totals = examples.total(_count_and_sum, np.zeros(1 + width))
-    mean = totals[1:] / max(totals[0], 1)
-    known = images = np.empty((0, width))
-    block = _new_directions(np.random.default_rng(seed).normal(size=(2 * k + 16, width)), known, 0)
-    while len(block):
+    mean, block_size = totals[1:] / max(totals[0], 1), k + SPARE_DIRECTIONS
+    known = products = np.empty((0, width))
+    residuals = np.random.default_rng(seed).normal(size=(block_size, width))
+    while len(block := _new_directions(residuals, known)):
         totals = examples.total(_scatter_product, np.vstack([mean, block])).reshape(-1, width)
-        known, images = np.vstack([known, block]), np.vstack([images, totals[1:]])
-        energies, mixtures = np.linalg.eigh(images @ known.T)
-        energies, mixtures = energies[::-1][:k], mixtures.T[::-1][:k]
-        directions, floor = mixtures @ known, NEGLIGIBLE_RESIDUAL * energies[0]
-        if np.linalg.norm(mixtures @ images - energies[:, None] * directions, axis=1).max() <= floor:
+        known, products = np.vstack([known, block]), np.vstack([products, totals[1:]])
+        energies, mixtures = np.linalg.eigh(products @ known.T)
+        energies, mixtures = energies[::-1][:block_size], mixtures.T[::-1][:block_size].copy()
+        directions = mixtures @ known
+        residuals = mixtures @ products - energies[:, None] * directions
+        unsettled = np.linalg.norm(residuals, axis=1) > NEGLIGIBLE_RESIDUAL * energies[0]
+        if not unsettled[:k].any():
             break
-        block = _new_directions(totals[1:], known, floor / 10)
-    real = energies > NEGLIGIBLE_STRENGTH**2 * energies[0]
-    energies, directions = energies[real], directions[real]
-    directions *= np.sign(np.take_along_axis(directions, np.abs(directions).round(12).argmax(1)[:, None], 1))
-    return Basis(mean, directions, np.sqrt(energies), energies / totals[0].sum())
+        residuals = residuals[unsettled]
+    energies = energies[:k][energies[:k] > NEGLIGIBLE_STRENGTH**2 * energies[0]]
+    shares = energies / totals[0].sum()
+    return Basis(mean, _signed(directions[: len(energies)]), np.sqrt(energies), shares)

@@ -50,9 +50,8 @@ def map_series(
 
 def slice_series(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Deal each series into `slices` that fit one task, numbered in `slice`."""
-    if timeline.long:
-        hot = F.broadcast(hot_keys(rows, timeline.series))
-        rows = rows.join(hot, list(timeline.series), "left").fillna({"slices": 1})
+    if timeline.long and (hot := hot_keys(rows, timeline.series)) is not None:
+        rows = rows.join(F.broadcast(hot), list(timeline.series), "left").fillna({"slices": 1})
     else:
         rows = rows.withColumn("slices", F.lit(1))
     return rows.withColumn("slice", hash_bucket(F.col("slices"), *timeline.order))

@@ -41,7 +41,11 @@ def _best_in_tile(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
         kept = np.lexsort((-scores[rows, columns], rows))[places_in_runs(rows) < k]
         rows, columns = rows[kept], columns[kept]
         totals = scores[rows, columns] + np.asarray(batch["bias"])[rows]
-        best = {"user_id": batch["user_id"].take(rows), "movie_id": movie_ids[columns], "score": totals}
+        best = {
+            "user_id": batch["user_id"].take(rows),
+            "movie_id": movie_ids[columns],
+            "score": totals,
+        }
         found.append(pa.table(best))
     return pa.concat_tables(found)
 

@@ -31,7 +31,9 @@ def _fit_in_task(series: pa.Table, trainer: Trainer, seed: int) -> NetworkModel:
     for epoch in range(1, trainer.epochs + 1):
         rows = random.permutation(np.flatnonzero(~held_out))
         network.learn(state, inputs[rows], targets[rows], network.rate_at(epoch, trainer.epochs))
-        errors = trainer.score(network.activations(state[0], inputs[held_out])[-1], targets[held_out])
+        errors = trainer.score(
+            network.activations(state[0], inputs[held_out])[-1], targets[held_out]
+        )
         badness = trainer.badness(epoch, errors.mean() if len(errors) else None)
         if epoch == 1 or badness < best:
             model, best = NetworkModel(network, state[0].copy(), epoch), badness

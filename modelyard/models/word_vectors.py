@@ -35,8 +35,9 @@ class SkipGram:
 
 def count_words(lines: DataFrame, min_count: int) -> DataFrame:
     """Each `word` that the `words` lists hold at least `min_count` times, with that count `n`."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n") >= min_count)
+    # A plain explode would make Catalyst split each line a second time, to skip empty ones.
+    words = lines.select(F.explode_outer("words").alias("word"))
+    return words.groupBy("word").agg(F.count("word").alias("n")).where(F.col("n") >= max(min_count, 1))
 
 
 def _train(lines: DataFrame, key: str, n_tokens: int, min_count: int, settings: SkipGram):
@@ -67,10 +68,12 @@ def _from_contexts(
         return F.struct(word.alias("target"), context.alias("context"))
 
     occurrences = lines.select(key, F.inline(F.transform("words", with_context)))
-    wanted = lookup(occurrences, words.select(F.col("word").alias("target")), ["target"], [key], "inner")
+    wanted = lookup(
+        occurrences, words.select(F.col("word").alias("target")), ["target"], [key], "inner"
+    )
     pairs = wanted.select(key, "target", F.explode("context").alias("word"))
     pairs = lookup(pairs, trained, ["word"], [key], "inner", row_bytes=8 * settings.width)
-    return mean_vector(pairs, "vec", settings.width, ["target"]).select("target", "mean").toDF("word", "vec")
+    return mean_vector(pairs, "vec", ["target"]).select("target", "mean").toDF("word", "vec")
 
 
 def word_vectors(lines: DataFrame, key: str, settings: SkipGram) -> DataFrame:

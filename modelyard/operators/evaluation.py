@@ -115,10 +115,14 @@ def f1_by_threshold(df: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = cells.groupBy(*by, passed.alias("level")).agg(
         F.count("*").alias("all"), F.sum("truth").alias("hits")
     )
-    bars = levels.groupBy(*by).agg(*(dense_by_position("level", c, 100).alias(c) for c in ("all", "hits")))
+    bars = levels.groupBy(*by).agg(
+        *(dense_by_position("level", c, 100).alias(c) for c in ("all", "hits"))
+    )
 
     def f1(percent: Column) -> Column:
         predicted, correct = (array_sum(F.slice(c, percent + 1, 100)) for c in ("all", "hits"))
-        return F.coalesce(F.try_divide(2 * correct, predicted + array_sum(F.col("hits"))), F.lit(0.0))
+        return F.coalesce(
+            F.try_divide(2 * correct, predicted + array_sum(F.col("hits"))), F.lit(0.0)
+        )
 
     return bars.select(*by, F.transform(F.sequence(F.lit(1), F.lit(99)), f1).alias("f1s"))

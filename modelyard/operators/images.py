@@ -1,20 +1,24 @@
-"""Augmentation and convolution of image tables, on Arrow batches and without a shuffle."""
+"""Parsing, augmenting and filtering image tables, on Arrow batches and without a shuffle."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.matrices import flat_values, in_slices, to_lists
-from modelyard.functions.numeric import random_uniform
+from modelyard.functions.matrices import flat_values, in_slices, to_lists, to_matrix
+from modelyard.functions.numeric import EPSILON, random_uniform
 from modelyard.operators.columns import column_types
 
 # Images per NumPy call; few enough for the intermediate arrays to stay in the processor's cache.
 SLICE_IMAGES = 32
 
+# Whole numbers from 0 to 255, separated and surrounded by any number of spaces.
+PIXEL_LINE = r"\A *(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?: +|\z))+\z"
+
 DRAWS = ("angle", "shift_x", "shift_y", "flipped")
 
 
@@ -32,6 +36,22 @@ class Augmentation:
         return turn * self.degrees, across * reach, down * reach, coin < 0
 
 
+def parse_pixels(text: Column, count: int) -> Column:
+    """Exactly `count` grey values written as digits between spaces, or else null.
+
+    Arrow's string kernels do this several times faster than `split` and `cast`.
+    """
+
+    @F.arrow_udf("array<int>")
+    def parse(lines: pa.Array) -> pa.Array:
+        sound = pc.if_else(pc.match_substring_regex(lines, PIXEL_LINE), lines, None)
+        values = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(sound))
+        values = values.cast(pa.list_(pa.int32()))
+        return pc.if_else(pc.equal(pc.list_value_length(values), count), values, None)
+
+    return parse(text)
+
+
 def to_images(pixels: pa.Array, side: int, dtype: type = np.int32) -> np.ndarray:
     return flat_values(pixels).astype(dtype, copy=False).reshape(-1, side, side)
 
@@ -89,6 +109,21 @@ def augment(
     return drawn.mapInArrow(apply, f"{column_types(drawn, kept)}, pixels array<int>")
 
 
+def rms_normalize(images: DataFrame) -> DataFrame:
+    """Replace `pixels` by their root mean square `rms` and by `features`, scaled to make it 1."""
+    kept = [column for column in images.columns if column != "pixels"]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches, SLICE_IMAGES):
+            pixels = to_matrix(rows["pixels"])
+            rms = np.sqrt(np.square(pixels).mean(axis=1))
+            features = to_lists((pixels / (rms[:, None] + EPSILON)).astype(np.float32))
+            yield rows.select(kept).append_column("rms", rms).append_column("features", features)
+
+    schema = f"{column_types(images, kept)}, rms double, features array<float>"
+    return images.mapInArrow(apply, schema)
+
+
 def filter_responses(
     images: DataFrame, key: str, side: int, kernels: Sequence[Sequence[int]], pool: int | None = 2
 ) -> DataFrame:

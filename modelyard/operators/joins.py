@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import positions
 from modelyard.functions.numeric import hash_bucket
 from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS
-from modelyard.session import materialize
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and how many `slices` each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, if any, with more rows than one task should take, and the `slices` each needs.
 
-    There are fewer such keys than the rows have tasks, so the result may be broadcast.
+    There are fewer such keys than the rows have tasks, so they are safe to gather and broadcast.
     """
     slices = F.ceil(F.count("*") / GROUP_ROWS.get(rows.sparkSession)).cast("int")
-    return materialize(rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1"))
+    hot = rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1").toArrow()
+    return rows.sparkSession.createDataFrame(hot) if len(hot) else None
 
 
 def plan_lookup(
@@ -32,7 +32,9 @@ def plan_lookup(
     keys = list(keys)
     if table_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
         return lambda table: rows.join(F.broadcast(table), keys, how)
-    hot, slices = F.broadcast(hot_keys(rows, keys)), F.coalesce("slices", F.lit(1))
+    if (hot := hot_keys(rows, keys)) is None:
+        return lambda table: rows.join(table, keys, how)
+    hot, slices = F.broadcast(hot), F.coalesce("slices", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("slices", hash_bucket(slices, *salt_by))
 
     def salted(table: DataFrame) -> DataFrame:

@@ -142,10 +142,12 @@ def _place_in_cells(points: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     cells = F.least(F.ceil(2 * F.col("n_points") / tile_rows), F.lit(tile_rows))
     # A chunk is small enough to be copied to all cells of its set without overflowing a task.
     chunks = F.ceil(F.col("n_points") / tile_rows * F.greatest(cells / 64, F.lit(1))).cast("int")
-    points = points.select("group", "id", "vec", chunks.alias("chunks"), hash_bucket(cells, "id").alias("cell"))
-    by, width = ["group", "chunks", "cell"], len(points.select("vec").first().vec)
+    points = points.select(
+        "group", "id", "vec", chunks.alias("chunks"), hash_bucket(cells, "id").alias("cell")
+    )
+    by = ["group", "chunks", "cell"]
     centres = points.groupBy(*by).agg(F.min_by("vec", random_key(seed, "id")).alias("vec"))
-    centres = mean_vector(_route(points.drop("cell"), centres), "vec", width, by)
+    centres = mean_vector(_route(points.drop("cell"), centres), "vec", by)
     centres = materialize(centres.select(*by, F.col("mean").alias("vec")))
     return _route(points.drop("cell"), centres).drop("margin"), centres
 
@@ -167,7 +169,9 @@ def _search_large_sets(points: DataFrame, k: int, recall: float, seed: int) -> D
         exact = nearby.join(sample, "id", "left_semi")
         exact = _best(exact.unionByName(search_beyond(sample, reach), allowMissingColumns=True), k)
         needed = F.zeroifnull(F.try_divide("margin", "radius"))
-        shares = materialize(exact.groupBy("group").agg(F.percentile(needed, recall).alias("share")))
+        shares = materialize(
+            exact.groupBy("group").agg(F.percentile(needed, recall).alias("share"))
+        )
         queries = lookup(queries, shares, ["group"], ["id"])
         reach = F.nanvl(reach * F.col("share"), reach)
     return _best(nearby.union(search_beyond(queries, reach).select(*columns)), k)
@@ -236,7 +240,9 @@ class PointSets:
 
         points, draw = self.small, random_key(seed, "id")
         if self.large is not None:
-            chosen = materialize(top_k(self.large, ["group"], [draw], anchors).select("group", "id", "vec"))
+            chosen = materialize(
+                top_k(self.large, ["group"], [draw], anchors).select("group", "id", "vec")
+            )
             found = _best(_search(chosen, self.large, ["group"], k), k)
             needed = found.select(F.explode(F.array("id", "neighbour_id")).alias("id"))
             points = points.unionByName(self.large.join(needed, "id", "left_semi"))

@@ -56,6 +56,8 @@ class Examples:
 
     def total(self, summand: Summand, parameters: np.ndarray) -> np.ndarray:
         """The flat sum of `summand(batches, parameters)` over all partitions, added as a tree."""
+        if not self.count:
+            return summand(iter(()), parameters)
         with shared(self.rows, parameters) as variable:
 
             def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,12 +28,12 @@ def describe_by(df: DataFrame, columns: Sequence[str], timeline: Timeline) -> Da
     Long series are ranked across tasks, because `percentile` holds a group's values in memory.
     """
     keys = [*timeline.series, "variable"]
-    values = df.unpivot(list(timeline.series), list(columns), "variable", "value")
+    values = df.unpivot(timeline.keys, list(columns), "variable", "value")
     values = values.withColumn("value", F.col("value").cast("double"))
     if timeline.long:
         values = values.withColumn("_missing", F.isnull("value"))
-        tied = values.withColumn("_tie", F.monotonically_increasing_id())
-        values = sequential_ids(tied, ["value", "_tie"], "_rank", 0, [*keys, "_missing"], "_n")
+        order, groups = ["value", *timeline.order], [*keys, "_missing"]
+        values = sequential_ids(values, order, "_rank", start=0, by=groups, total="_n")
         quartiles = F.array(*map(_ranked_quantile, QUARTILES.values()))
     else:
         quartiles = F.percentile("value", list(QUARTILES.values()))
@@ -87,22 +87,20 @@ def standardize(
     return joined.select(*df.columns, F.transform(F.array(*columns), score).alias("features"))
 
 
-def sum_vectors(vector: str, width: int, weight: str = "1") -> Column:
-    """Aggregate: the element-wise sum of vectors up to a few hundred wide, each times `weight`."""
-    sums = ", ".join(f"sum(double({vector}[{place}]) * {weight})" for place in range(width))
-    return F.expr(f"array({sums})")
-
-
-def mean_vector(df: DataFrame, vector: str, width: int, by: Sequence[str]) -> DataFrame:
-    """Per group, the number of vectors `n` and their element-wise `mean`."""
-    sums = df.groupBy(*by).agg(F.count("*").alias("n"), sum_vectors(vector, width).alias("mean"))
-    return sums.withColumn("mean", F.transform("mean", lambda total: total / F.col("n")))
+def mean_by_position(df: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame:
+    """The element-wise mean of vectors, as one row per group and `position` with `n` and `mean`."""
+    values = df.select(*by, F.posexplode(vector).alias("position", "value"))
+    return values.groupBy(*by, "position").agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean")
+    )
 
 
-def mean_by_position(df: DataFrame, vector: str) -> DataFrame:
-    """The mean of vectors of any width, as one row per `position` with `n` and `mean`."""
-    values = df.select(F.posexplode(vector).alias("position", "value"))
-    return values.groupBy("position").agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+def mean_vector(df: DataFrame, vector: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the number of equally wide vectors `n` and their element-wise `mean`."""
+    mean = F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"]
+    return mean_by_position(df, vector, by).groupBy(*by).agg(
+        F.max("n").alias("n"), mean.alias("mean")
+    )
 
 
 def center_vectors(

@@ -3,18 +3,29 @@
 A vocabulary is a table, because it grows with the data.
 """
 
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import indicators, pad_sequence, positions, zeros
-from modelyard.functions.numeric import EPSILON, snap_to_zero
+from modelyard.functions.matrices import flat_values, to_lists
+from modelyard.functions.numeric import EPSILON, hash_bucket
+from modelyard.operators.columns import column_types
 from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import sequential_ids
-from modelyard.operators.statistics import sum_vectors
+from modelyard.operators.tasks import map_cogroups
+from modelyard.session import cores
 
 # Up to this many labels are written into the plan itself, which saves a join and a shuffle.
 INLINE_LABELS = 256
 
+DOCUMENTS_PER_BLOCK = 20_000
+
 
 def _first_seen(key: str) -> Column:
     """Aggregate: the lowest (`key`, `position`), packed into one number to allow hashing."""
@@ -23,8 +34,9 @@ def _first_seen(key: str) -> Column:
 
 def word_index(documents: DataFrame, key: str) -> DataFrame:
     """Number the words of `tokens` from 1 by falling count `n`, ties by first appearance."""
-    words = documents.select(key, F.posexplode("tokens").alias("position", "word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n"), _first_seen(key))
+    # A plain explode would make Catalyst tokenize each text a second time, to skip empty ones.
+    words = documents.select(key, F.posexplode_outer("tokens").alias("position", "word"))
+    counts = words.dropna().groupBy("word").agg(F.count("*").alias("n"), _first_seen(key))
     numbered = sequential_ids(counts, [F.desc("n"), "first_seen"], "word_no")
     return numbered.select("word", "word_no", "n")
 
@@ -86,18 +98,36 @@ def embedding_table(index: DataFrame, vectors: DataFrame, width: int) -> DataFra
     )
 
 
-def document_vectors(documents: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
-    """Replace `tokens` by `vec`, the mean of their stored vectors; unknown words count as zeros."""
-    kept = [column for column in documents.columns if column != "tokens"]
-    words = documents.select(*kept, F.explode_outer("tokens").alias("word"))
-    joined = lookup(words, vectors.select("word", "vec"), ["word"], [key], row_bytes=64 + 8 * width)
-    totals = joined.groupBy(*kept).agg(
-        F.count("word").cast("int").alias("n_tokens"),
-        F.count("vec").cast("int").alias("n_known"),
-        sum_vectors("vec", width).alias("vec"),
+def _average_block(documents: pa.Table, vectors: pa.Table, width: int) -> pa.Table:
+    vectors = vectors.drop_null().sort_by("word")
+    table = flat_values(vectors["vec"]).astype(float).reshape(-1, width)
+    entries = np.asarray(
+        pc.index_in(pc.list_flatten(documents["tokens"]), vectors["word"]).fill_null(-1)
+    )
+    lengths = np.asarray(pc.list_value_length(documents["tokens"]))
+    known = [own[own >= 0] for own in np.split(entries, lengths.cumsum()[:-1])]
+    # Adding up in alphabetical order makes the result independent of word order and block.
+    counted = (np.unique(own, return_counts=True) for own in known)
+    means = np.array([counts @ table[rows] for rows, counts in counted]) / np.maximum(lengths, 1)[:, None]
+    return (
+        documents.append_column("n_tokens", [lengths])
+        .append_column("n_known", [list(map(len, known))])
+        .append_column("vec", to_lists(np.where(np.abs(means) < EPSILON, 0, means)))
     )
 
-    def mean(total: Column) -> Column:
-        return snap_to_zero(F.zeroifnull(F.try_divide(total, F.col("n_tokens"))), EPSILON)
 
-    return totals.withColumn("vec", F.transform("vec", mean))
+def document_vectors(documents: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
+    """Replace `tokens` by `vec`, the mean of their words' vectors; unknown words count as zeros.
+
+    Joining a vector to every token would shuffle hundreds of times the text. Instead each block
+    of documents is sent each vector that it needs once, which also leaves no word hot.
+    """
+    blocks = max(cores(documents.sparkSession), math.ceil(documents.count() / DOCUMENTS_PER_BLOCK))
+    placed = documents.withColumn("block", hash_bucket(blocks, key))
+    needed = placed.select("block", F.explode_outer("tokens").alias("word")).distinct()
+    sent = needed.join(vectors.select("word", "vec"), "word", "left")
+    kept = column_types(documents, [column for column in documents.columns if column != "tokens"])
+    schema = f"{kept}, n_tokens int, n_known int, vec array<double>"
+    return map_cogroups(
+        placed, sent, ["block"], partial(_average_block, width=width), schema, blocks
+    )

@@ -36,8 +36,11 @@ def _train(images: DataFrame, run: Store, epochs: int, seed: int) -> DataFrame:
     labelled = labelled.withColumn("held_out", held_out)
     model, history = fit_image_classifier(labelled, KEY, SIDE, CLASSES, epochs, seed)
     names = {"train_score": "train_accuracy", "valid_score": "valid_accuracy"}
-    history = run.write_table("history", history.withColumnsRenamed(names))
-    run.write_table("held_out", labelled.where("held_out").select(KEY, "held_out"))
+    history, _ = run.write_tables(
+        history=history.withColumnsRenamed(names),
+        held_out=labelled.where("held_out").select(KEY, "held_out"),
+    )
+    # The model comes last, because its presence marks the run as finished.
     run.write_table("model", model.to_table(images.sparkSession))
     return history
 
@@ -46,7 +49,9 @@ def _load_run(
     images: DataFrame, store: Store, number: int | None, epochs: int, seed: int
 ) -> tuple[Store, ImageClassifier]:
     if number is None:
-        finished = (n for n in reversed(store.numbers(RUN_PREFIX)) if store.has(f"{RUN_PREFIX}{n}/model"))
+        finished = (
+            n for n in reversed(store.numbers(RUN_PREFIX)) if store.has(f"{RUN_PREFIX}{n}/model")
+        )
         number = next(finished, 1)
     run = store.child(f"{RUN_PREFIX}{number}")
     if not run.has("model"):
@@ -91,7 +96,9 @@ def classify_images(
     scored = scored.join(sequential_ids(tests, [KEY], "answer_id", start=0), KEY, "left")
     scored = scored.join(folder.read_table("held_out"), KEY, "left").fillna({"held_out": False})
     predicted = argmax_class(F.col("probs")).alias("predicted")
-    rows = folder.write_table("predictions", scored.select(KEY, "status", "answer_id", "held_out", "probs", predicted))
+    rows = folder.write_table(
+        "predictions", scored.select(KEY, "status", "answer_id", "held_out", "probs", predicted)
+    )
     header = {"id": "answer_id", "label": "predicted"}
     write_answers(folder, "answers", rows.dropna(subset="answer_id"), header, ["answer_id"])
     return rows

@@ -64,7 +64,9 @@ def select_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def downsample_images(spark: SparkSession, data_dir: str, *, side: int = THUMBNAIL_SIDE) -> DataFrame:
+def downsample_images(
+    spark: SparkSession, data_dir: str, *, side: int = THUMBNAIL_SIDE
+) -> DataFrame:
     """Every whole image, whatever its name and size, resized to a small feature vector."""
     return with_thumbnails(read_table(spark, data_dir, "image_files"), side).select("file_id", "features")
 
@@ -90,10 +92,14 @@ def eigenfaces(
     return directions.withColumn("loading", F.transform("loading", lambda v: snap_to_zero(v, 1e-9)))
 
 
-def face_coordinates(spark: SparkSession, data_dir: str, *, components: int = COMPONENTS) -> DataFrame:
+def face_coordinates(
+    spark: SparkSession, data_dir: str, *, components: int = COMPONENTS
+) -> DataFrame:
     """Each face's coordinate along each of the leading principal directions."""
     faces = materialize(read_faces(spark, data_dir))
-    projected = faces.select("file_id", _face_basis(faces, components).project("pixels").alias("all"))
+    projected = faces.select(
+        "file_id", _face_basis(faces, components).project("pixels").alias("all")
+    )
     return projected.select("file_id", F.posexplode("all").alias("position", "value")).select(
         "file_id",
         (F.col("position") + 1).alias("component"),
@@ -114,7 +120,11 @@ def face_reconstruction_error(
     store.write_table("basis", basis.to_table(spark))
     rebuilt = faces.withColumn("rebuilt", basis.reconstruct(basis.project("pixels")))
     rmse = root_mean_square(F.zip_with("pixels", "rebuilt", lambda a, b: a - b)) / WHITE
-    rebuilt = store.write_table("rebuilt_faces", rebuilt.select("file_id", "rebuilt", rmse.alias("rmse")))
+    rebuilt = store.write_table(
+        "rebuilt_faces", rebuilt.select("file_id", "rebuilt", rmse.alias("rmse"))
+    )
     overall = rebuilt.agg(F.sqrt(F.avg(F.pow("rmse", 2)))).first()[0]
     errors = {"rmse": F.col("rmse"), "overall_rmse": F.lit(overall).cast("double")}
-    return rebuilt.select("file_id", *(snap_to_zero(e, 1e-6).alias(name) for name, e in errors.items()))
+    return rebuilt.select(
+        "file_id", *(snap_to_zero(e, 1e-6).alias(name) for name, e in errors.items())
+    )

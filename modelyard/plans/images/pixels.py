@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import one_hot, rms_normalize, root_mean_square
-from modelyard.functions.images import parse_pixels
+from modelyard.functions.arrays import one_hot
 from modelyard.operators.columns import evaluate_once
-from modelyard.operators.images import DRAWS, augment, filter_responses
+from modelyard.operators.images import DRAWS, augment, filter_responses, parse_pixels, rms_normalize
 from modelyard.operators.ranking import top_k
 from modelyard.session import spread
 from modelyard.sources.store import Store
@@ -45,7 +44,9 @@ def read_valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_images(spark, data_dir).where(F.isnotnull("pixels"))
 
 
-def ingest_pixel_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_pixel_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse pixel lines into arrays, giving each a `status` of ok, bad_pixels or bad_label.
 
     Keeps the sound ones as `images`, divided by split, and the others unchanged as `quarantine`.
@@ -68,16 +69,18 @@ def ingest_pixel_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid image at unit root mean square, with its label, if any, as a one-hot `target`."""
-    pixels, label = F.col("pixels"), F.col("label")
-    images = evaluate_once(read_valid_images(spark, data_dir), "rms", root_mean_square(pixels))
-    features = rms_normalize(pixels, F.col("rms")).cast("array<float>")
+    images, label = rms_normalize(read_valid_images(spark, data_dir)), F.col("label")
     target = F.when(label.isNotNull(), one_hot(label, CLASSES))
-    return images.select("image_id", "rms", features.alias("features"), target.alias("target"))
+    return images.select("image_id", "rms", "features", target.alias("target"))
 
 
-def augment_images(spark: SparkSession, data_dir: str, *, copies: int = 2, seed: int = 1) -> DataFrame:
+def augment_images(
+    spark: SparkSession, data_dir: str, *, copies: int = 2, seed: int = 1
+) -> DataFrame:
     """Randomly rotated, shifted and mirrored copies of each labelled image, with their draws."""
-    labelled = read_images(spark, data_dir).where((F.col("split") == "train") & F.isnotnull("label"))
+    labelled = read_images(spark, data_dir).where(
+        (F.col("split") == "train") & F.isnotnull("label")
+    )
     augmented = augment(labelled.drop("split"), "image_id", SIDE, copies, seed)
     return augmented.select("image_id", "copy_no", "label", *DRAWS, "pixels")
 
@@ -93,6 +96,8 @@ def top_filter_activations(
     spark: SparkSession, data_dir: str, *, filters: Sequence[Sequence[int]] = FILTER_BANK, k: int = 10
 ) -> DataFrame:
     """The `k` images that excite each filter most on average."""
-    responses = filter_responses(read_valid_images(spark, data_dir), "image_id", SIDE, filters, None)
+    responses = filter_responses(
+        read_valid_images(spark, data_dir), "image_id", SIDE, filters, None
+    )
     best = top_k(responses, ["filter_no"], [F.desc("mean_activation"), "image_id"], k)
     return best.select("filter_no", "place", "image_id", "mean_activation")

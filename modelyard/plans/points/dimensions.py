@@ -17,6 +17,7 @@ from modelyard.plans.points.geometry import (
     distance_spread,
     read_point_sets,
 )
+from modelyard.session import concurrently, materialize
 from modelyard.sources.files import write_answers
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
@@ -33,8 +34,12 @@ def _calibrate(calibration: DataFrame, cost: float) -> LinearRegressor:
 
 
 def _estimate(sets: PointSets, calibration: DataFrame, cost: float, seed: int) -> DataFrame:
-    estimate = _calibrate(calibration, cost).predict("spectrum").alias("estimate")
-    return sets.local_spectra(ANCHORS, NEIGHBOURHOOD, seed).select("group", "n_points", estimate)
+    regressor, spectra = concurrently(
+        calibration.sparkSession,
+        lambda: _calibrate(calibration, cost),
+        lambda: materialize(sets.local_spectra(ANCHORS, NEIGHBOURHOOD, seed)),
+    )
+    return spectra.select("group", "n_points", regressor.predict("spectrum").alias("estimate"))
 
 
 def _publish(store: Store, estimates: DataFrame) -> DataFrame:
@@ -76,7 +81,9 @@ def estimate_dimensions_by_spread(
     store = Store.for_job(spark, data_dir, output_dir, "estimate_dimensions_by_spread")
     calibration = read_table(spark, data_dir, "calibration_sets")
     calibration = calibration.where((F.col("true_dim") >= 1) & is_finite("distance_std"))
-    calibration = calibration.select("calibration_id", F.col("true_dim").alias("dim"), "distance_std")
+    calibration = calibration.select(
+        "calibration_id", F.col("true_dim").alias("dim"), "distance_std"
+    )
     spreads = distance_spread(read_point_sets(spark, data_dir), ks=[1]).drop("k", "distance_mean")
     matched = nearest_value_join(spreads, calibration, "distance_std", "calibration_id")
     return _publish(store, matched.withColumn("log_dim", F.log("dim")))

@@ -46,7 +46,9 @@ def _neighbour_rows(found: DataFrame) -> DataFrame:
     return renamed.select("point_id", "place", "set_id", "neighbour_id", "distance")
 
 
-def ingest_point_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_point_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every vector and report what each set keeps.
 
     Keeps the sound rows as `points` and the others, with their reason, as `quarantine`.
@@ -56,22 +58,32 @@ def ingest_point_sets(spark: SparkSession, data_dir: str, output_dir: str | None
     fault = F.when(F.size(vec) == WIDTH, "not_finite").otherwise("bad_width")
     rows = read_table(spark, data_dir, "set_points")
     rows = rows.withColumn("reason", F.when(~is_finite_vector(vec, WIDTH), fault))
-    points = store.write_table("points", rows.where(reason.isNull()).drop("reason"))
-    rejected = store.write_table("quarantine", rows.where(reason.isNotNull()))
+    points, rejected = store.write_tables(
+        points=rows.where(reason.isNull()).drop("reason"), quarantine=rows.where(reason.isNotNull())
+    )
     checked = points.unionByName(rejected.drop("vec"), allowMissingColumns=True)
-    kinds = {"n_bad_width": reason == "bad_width", "n_not_finite": reason == "not_finite", "n_points": reason.isNull()}
+    kinds = {
+        "n_bad_width": reason == "bad_width",
+        "n_not_finite": reason == "not_finite",
+        "n_points": reason.isNull(),
+    }
     return checked.groupBy("set_id", "reason", "vec").count().groupBy("set_id").agg(
         F.sum("count").alias("n_rows"),
-        *(F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()),
+        *(
+            F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name)
+            for name, kind in kinds.items()
+        ),
         F.count("vec").alias("n_distinct"),
     )
 
 
-def center_point_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def center_point_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each point minus the mean vector of its set. Keeps those vectors as `means`."""
     store = Store.for_job(spark, data_dir, output_dir, "center_point_sets")
     points = spread(read_points(spark, data_dir))
-    means = store.write_table("means", mean_vector(points, "vec", WIDTH, ["set_id"]))
+    means = store.write_table("means", mean_vector(points, "vec", ["set_id"]))
     return center_vectors(points, means, "vec", WIDTH, ["set_id"], "point_id").drop("vec")
 
 

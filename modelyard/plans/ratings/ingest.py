@@ -41,8 +41,9 @@ def ingest_rating_files(
         .otherwise("bad_rating")
     )
     checked, is_ok = rows.withColumn("status", status), F.col("status") == "ok"
-    accepted = store.write_table("ratings", checked.where(is_ok), partition_by=["split"])
-    rejected = store.write_table("quarantine", checked.where(~is_ok))
+    accepted, rejected = store.write_tables(
+        partition_by=["split"], ratings=checked.where(is_ok), quarantine=checked.where(~is_ok)
+    )
     has_ids = F.col("status") != "bad_id"
     return accepted.union(rejected).select(
         "rating_id",
@@ -70,16 +71,22 @@ def ingest_profile_files(
     viewers = viewers.toDF("id", "gender", "age", "occupation", "accepted", "line")
     movies = read_delimited(spark, f"{data_dir}/{movies_file}", MOVIE_FILE, PROFILE_SEPARATOR)
     movies = movies.toDF("id", "title", "genres", "accepted", "line")
+    rejected = union_splits("kind", viewer=viewers, movie=movies).where(~F.col("accepted"))
 
-    def keep(name: str, key: str, lines: DataFrame) -> DataFrame:
-        table = lines.where("accepted").drop("accepted", "line").withColumnRenamed("id", key)
-        return store.write_table(name, table).withColumnRenamed(key, "id")
+    def accepted(lines: DataFrame, key: str) -> DataFrame:
+        return lines.where("accepted").drop("accepted", "line").withColumnRenamed("id", key)
 
-    accepted = union_splits(
-        "kind", viewer=keep("viewers", "user_id", viewers), movie=keep("movies", "movie_id", movies)
+    viewers, movies, rejected = store.write_tables(
+        viewers=accepted(viewers, "user_id"),
+        movies=accepted(movies, "movie_id"),
+        quarantine=rejected.select(
+            "kind", "id", "line", F.lit("wrong_field_count").alias("reason")
+        ),
     )
-    rejected = union_splits("kind", viewer=viewers, movie=movies).where(~F.col("accepted"))
-    rejected = rejected.select("kind", "id", "line", F.lit("wrong_field_count").alias("reason"))
-    rows = accepted.unionByName(store.write_table("quarantine", rejected), allowMissingColumns=True)
+    rows = union_splits(
+        "kind",
+        viewer=viewers.withColumnRenamed("user_id", "id"),
+        movie=movies.withColumnRenamed("movie_id", "id"),
+    ).unionByName(rejected, allowMissingColumns=True)
     is_accepted = F.isnull("reason").alias("accepted")
     return rows.select("kind", "id", is_accepted, "gender", "age", "occupation", "title", "genres")

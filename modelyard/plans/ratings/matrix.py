@@ -44,7 +44,9 @@ def rating_matrix_extent(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     pairs = ratings.groupBy("split", *PAIR).count()
-    sizes = pairs.groupBy("split").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_pairs"))
+    sizes = pairs.groupBy("split").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_pairs")
+    )
     extent = sizes.join(id_summary("user", "viewers"), "split")
     return extent.join(id_summary("movie", "movies"), "split").select(
         "split",
@@ -67,10 +69,16 @@ def standardize_ratings(
     """The known ratings as z-scores. Keeps `scaler`, which maps predictions back to stars."""
     known = known_ratings(read_table(spark, data_dir, "ratings"))
     store = Store.for_job(spark, data_dir, output_dir, "standardize_ratings")
-    scaler = known.agg(F.avg("rating").alias("rating_mean"), deviation("rating").alias("rating_std"))
-    mean, std = (F.lit(value).cast("double") for value in store.write_table("scaler", scaler).first())
+    scaler = known.agg(
+        F.avg("rating").alias("rating_mean"), deviation("rating").alias("rating_std")
+    )
+    mean, std = (
+        F.lit(value).cast("double") for value in store.write_table("scaler", scaler).first()
+    )
     z = z_score(F.col("rating"), mean, std)
-    return known.select("rating_id", z.alias("z"), mean.alias("rating_mean"), std.alias("rating_std"))
+    return known.select(
+        "rating_id", z.alias("z"), mean.alias("rating_mean"), std.alias("rating_std")
+    )
 
 
 def split_ratings(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:

@@ -59,7 +59,9 @@ def train_word_vectors(
     """
     store = Store.for_job(spark, data_dir, output_dir, "train_word_vectors")
     lines = read_corpus(spark, data_dir)
-    return store.fit_or_load("word_vectors", lambda: word_vectors(lines, "line_id", settings), retrain)
+    return store.fit_or_load(
+        "word_vectors", lambda: word_vectors(lines, "line_id", settings), retrain
+    )
 
 
 def word_map(

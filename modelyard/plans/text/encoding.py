@@ -22,7 +22,9 @@ def read_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = split_fields(coefs, " ").cast("array<double>")
     parsed = F.array(F.when(holds_fields(coefs, DECIMAL_NUMBER, VECTOR_WIDTH), numbers))
     finite = F.filter(parsed, lambda vec: is_finite_vector(vec.cast("array<float>"), VECTOR_WIDTH))
-    return evaluate_once(spread(read_table(spark, data_dir, "pretrained_words")), "vec", F.get(finite, 0))
+    return evaluate_once(
+        spread(read_table(spark, data_dir, "pretrained_words")), "vec", F.get(finite, 0)
+    )
 
 
 def latest_vectors(lines: DataFrame) -> DataFrame:
@@ -37,9 +39,9 @@ def latest_vectors(lines: DataFrame) -> DataFrame:
 def keep_word_vectors(lines: DataFrame, store: Store) -> DataFrame:
     """Keep one vector per word as `word_vectors`, and the other lines as `malformed_vectors`."""
     lines = materialize(lines.withColumn("coefs", F.when(F.isnull("vec"), F.col("coefs"))))
-    store.write_table("malformed_vectors", lines.where(F.isnull("vec")).drop("vec"))
+    malformed = lines.where(F.isnull("vec")).drop("vec")
     vectors = latest_vectors(lines).withColumn("vec", F.col("vec").cast("array<float>"))
-    return store.write_table("word_vectors", vectors)
+    return store.write_tables(word_vectors=vectors, malformed_vectors=malformed)[0]
 
 
 def ingest_word_vectors(

@@ -18,6 +18,10 @@ def is_train() -> Column:
     return F.col("split") == "train"
 
 
+def is_tagged() -> Column:
+    return is_train() & (F.size("tags") > 0)
+
+
 def parse_summaries(lines: DataFrame) -> DataFrame:
     """The train and test lines with `accepted` and, where it is true, their `tags` and `text`."""
     line = F.col("line")
@@ -81,8 +85,11 @@ def ingest_tagged_text(
     """
     store = Store.for_job(spark, data_dir, output_dir, "ingest_tagged_text")
     parsed = parse_summaries(read_table(spark, data_dir, "text_lines"))
-    documents = store.write_table("documents", parsed.where("accepted").drop("line"), ["split"])
-    rejected = store.write_table("quarantine", parsed.where(~F.col("accepted")).drop("tags", "text"))
+    documents, rejected = store.write_tables(
+        partition_by=["split"],
+        documents=parsed.where("accepted").drop("line"),
+        quarantine=parsed.where(~F.col("accepted")).drop("tags", "text"),
+    )
     return documents.unionByName(rejected.drop("line"), allowMissingColumns=True)
 
 
@@ -101,7 +108,9 @@ def tag_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     largest = F.greatest(F.max("n_tags"), F.lit(MOST_TAGS_PER_LINE))
     bins = counts.agg(largest.alias("largest"))
     bins = bins.select(F.explode(F.sequence(F.lit(1), "largest")).alias("n_tags"))
-    return bins.join(counts, "n_tags", "left").select("n_tags", F.zeroifnull("count").alias("n_documents"))
+    return bins.join(counts, "n_tags", "left").select(
+        "n_tags", F.zeroifnull("count").alias("n_documents")
+    )
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

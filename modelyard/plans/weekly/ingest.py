@@ -17,24 +17,30 @@ def ingest_weekly_files(
     *,
     weather_file: str = "weather.csv",
     cases_file: str = "cases.csv",
+    multiline: bool = False,
 ) -> DataFrame:
     """Load the weather and case CSV files, and report each city's gaps and repeats.
 
     Keeps `weekly_weather` and `weekly_cases` with one row per city and week, and the reports
-    without a usable count as `quarantine`.
+    without a usable count as `quarantine`. Set `multiline` if fields hold line breaks.
     """
     store = Store.for_job(spark, data_dir, output_dir, "ingest_weekly_files")
-    weather = read_csv_table(spark, f"{data_dir}/{weather_file}", SCHEMAS["weekly_weather"])
-    weather = blank_to_null(weather, MEASURES).groupBy(*WEEK).agg(
+    weather, cases = (
+        read_csv_table(spark, f"{data_dir}/{name}", SCHEMAS[table], multiline)
+        for table, name in (("weekly_weather", weather_file), ("weekly_cases", cases_file))
+    )
+    weather = weather.groupBy(*WEEK).agg(
         *(F.first(column).alias(column) for column in ("week_start_date", *MEASURES)),
         F.count("*").alias("n_copies"),
     )
-    cases = read_csv_table(spark, f"{data_dir}/{cases_file}", SCHEMAS["weekly_cases"])
-    weather = store.write_table("weekly_weather", weather)
-    cases = store.write_table("weekly_cases", cases.dropDuplicates(WEEK))
+    cases = cases.dropDuplicates(WEEK)
     is_faulty = (F.col("split") == "train") & reported_count().isNull()
     reason = F.when(F.isnull("total_cases"), "missing_count").otherwise("negative_count")
-    store.write_table("quarantine", cases.where(is_faulty).withColumn("reason", reason))
+    weather, cases, _ = store.write_tables(
+        weekly_weather=blank_to_null(weather, MEASURES),
+        weekly_cases=cases,
+        quarantine=cases.where(is_faulty).withColumn("reason", reason),
+    )
 
     gaps = len(MEASURES) - F.size(F.array_compact(F.array(*MEASURES)))
     weeks = weather.select(*WEEK, "week_start_date", "n_copies", gaps.alias("gaps"))

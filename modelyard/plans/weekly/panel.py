@@ -61,7 +61,9 @@ class Features:
 
     def vector(self) -> Column:
         def assemble(measures: Sequence[str]) -> Column:
-            return assemble_features([lag_name(m, k) for m in measures for k in range(self.lags + 1)])
+            return assemble_features(
+                [lag_name(m, k) for m in measures for k in range(self.lags + 1)]
+            )
 
         exceptions = {city: assemble(measures) for city, measures in self.by_city.items()}
         return per_series("city", assemble(self.measures), exceptions)

@@ -105,7 +105,9 @@ def count_regression_cross_validation(
     return _complete_folds(delayed_counts(rows, models, panel.timeline), folds)
 
 
-def actual_vs_fitted_cases(spark: SparkSession, data_dir: str, *, alpha: float = ALPHA) -> DataFrame:
+def actual_vs_fitted_cases(
+    spark: SparkSession, data_dir: str, *, alpha: float = ALPHA
+) -> DataFrame:
     """Each labelled week's count beside the count regression's fitted and delayed values."""
     panel = Panel.read(spark, data_dir)
     rows = panel.model_rows(COUNT_FEATURES, F.lit(0)).where(F.isnotnull("label"))
@@ -142,23 +144,22 @@ def forecast_count_regression(
     panel = Panel.read(spark, data_dir)
     store = Store.for_job(spark, data_dir, output_dir, "forecast_count_regression")
     timeline = panel.timeline
-    store.write_table("training_summary", training_summary(panel, COUNT_FEATURES.needed))
-
     rows = panel.model_rows(COUNT_FEATURES, last_sixth_as_holdout())
     errors, refits = _score_alphas(rows, timeline, ALPHA_GRID)
     # A city too short to be scored still gets a model, at the smallest alpha.
     candidates = refits.join(errors, ["city", "alpha"], "left").fillna({"mae": float("inf")})
     chosen = mark_best(candidates, ["city"], F.col("mae"), "alpha").where("is_best")
-    model = store.write_table("model", chosen.select(*refits.columns))
+    summary = training_summary(panel, COUNT_FEATURES.needed)
+    model, _ = store.write_tables(model=chosen.select(*refits.columns), training_summary=summary)
 
     folded = rows.where(F.isnotnull("label")).withColumn("fold", contiguous_fold(folds))
     fold_models = fit_count_models(folded, timeline, range(folds), ALPHA_GRID)
     fold_models = fold_models.join(model, ["city", "alpha"], "left_semi")
     fold_errors = _complete_folds(delayed_counts(folded, fold_models, timeline), folds)
-    store.write_table("fold_errors", fold_errors)
 
     future = delayed_counts(rows.where(F.col("fold") == FUTURE), model, timeline)
     future = future.select(*WEEK, "alpha", "expected", F.col("predicted").alias("total_cases"))
-    forecast = store.write_table("forecast", panel.template().join(future, WEEK, "left"))
+    forecast = panel.template().join(future, WEEK, "left")
+    forecast, _ = store.write_tables(forecast=forecast, fold_errors=fold_errors)
     panel.write_forecast(store, forecast, "total_cases", fallback)
     return forecast

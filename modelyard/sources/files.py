@@ -19,16 +19,23 @@ CSV_DIALECT = {
 
 
 def _typed(fields: Mapping[str, Column], schema: str, path: str) -> list[Column]:
-    """The declared columns from text fields; empty and unreadable fields become null."""
+    """The declared columns from text fields; unreadable fields become null."""
     declared = StructType.fromDDL(schema)
     if missing := [name for name in declared.names if name not in fields]:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-    return [F.nullif(fields[c.name], F.lit("")).try_cast(c.dataType).alias(c.name) for c in declared]
+    return [fields[field.name].try_cast(field.dataType).alias(field.name) for field in declared]
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns of CSV files by header name, in whatever order they stand."""
-    text = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
+def read_csv_table(
+    spark: SparkSession, path: str, schema: str, multiline: bool = False
+) -> DataFrame:
+    """Read the declared columns of CSV files by header name, in whatever order they stand.
+
+    An empty field is null, and a quoted empty one is the empty string. With `multiline`, quoted
+    fields may hold line breaks, but a file can then no longer be split among tasks.
+    """
+    options = {**CSV_DIALECT, "enforceSchema": False, "nullValue": "\0", "multiLine": multiline}
+    text = spark.read.options(**options).csv(path)
     return text.select(_typed({name: text[f"`{name}`"] for name in text.columns}, schema, path))
 
 
@@ -42,7 +49,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, separator: str)
     header = first.line if first else separator.join(StructType.fromDDL(schema).names)
     names = header.split(separator)
     pieces = F.split("line", re.escape(separator))
-    fields = {name: F.get(pieces, place) for place, name in enumerate(names)}
+    fields = {name: F.nullif(F.get(pieces, n), F.lit("")) for n, name in enumerate(names)}
     complete = (F.size(pieces) == len(names)).alias("complete")
     return lines.where(lines.line != header).select(*_typed(fields, schema, path), complete, "line")
 

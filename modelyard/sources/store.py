@@ -9,10 +9,11 @@ versions are left to the storage's retention policy.
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.session import shared_folder
+from modelyard.session import concurrently, shared_folder
 
 
 def _list_folder(spark: SparkSession, folder: str) -> list:
@@ -78,9 +79,19 @@ class Store:
         """Write a Parquet table and return a scan of it, which later steps can build on."""
         folder = self.next_folder(name)
         df.write.partitionBy(*partition_by).parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
-
-    def fit_or_load(self, name: str, fit: Callable[[], DataFrame], refit: bool = False) -> DataFrame:
+        written = self.spark.read.schema(df.schema).parquet(folder)
+        return written.select(*df.columns) if partition_by else written
+
+    def write_tables(
+        self, partition_by: Sequence[str] = (), **tables: DataFrame
+    ) -> list[DataFrame]:
+        """`write_table` for several independent tables at once."""
+        writes = (partial(self.write_table, *table, partition_by) for table in tables.items())
+        return concurrently(self.spark, *writes)
+
+    def fit_or_load(
+        self, name: str, fit: Callable[[], DataFrame], refit: bool = False
+    ) -> DataFrame:
         """A saved model table; `fit` makes it only if there is none yet or `refit` is set."""
         return self.write_table(name, fit()) if refit or not self.has(name) else self.read_table(name)
 

@@ -54,8 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the files of an input table as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read the files of an existing input table as they arrive."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may match a single file; as a plain path it would have to be a folder.

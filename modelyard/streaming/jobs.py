@@ -51,7 +51,9 @@ def stream_weekly_panel(
         weeks = materialize(weeks.withColumn("n_filled", n_present))
         filled = forward_fill(weeks, CORE_MEASURES, Timeline.of(weeks, ["city"], WEEK_ORDER))
         changed = lookup(filled, touched, ["city"], WEEK_ORDER).where("week_start_date >= since")
-        panel.upsert(batch_id, changed.withColumn("n_filled", n_present - F.col("n_filled")).drop("since"))
+        panel.upsert(
+            batch_id, changed.withColumn("n_filled", n_present - F.col("n_filled")).drop("since")
+        )
 
     run_stream(stream, store, refill, interval)
     return panel.read()
@@ -137,9 +139,16 @@ def stream_class_accuracy(
             F.count("predicted").alias("n_images"),
             F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
         )
-        history.upsert(batch_id, counts.withColumn("accuracy", F.try_divide("n_correct", "n_images")))
+        history.upsert(
+            batch_id, counts.withColumn("accuracy", F.try_divide("n_correct", "n_images"))
+        )
 
-    run_stream(stream_table(spark, data_dir, "validation_scores", files_per_batch), store, recount, interval)
+    run_stream(
+        stream_table(spark, data_dir, "validation_scores", files_per_batch),
+        store,
+        recount,
+        interval,
+    )
     return history.read().where("n_images > 0")
 
 
@@ -169,5 +178,7 @@ def stream_encode_documents(
         sequences.append(batch_id, encode_sequences(batch, index, "line_id", length))
 
     lines = stream_table(spark, data_dir, "text_lines", files_per_batch)
-    run_stream(to_documents(lines).where(~is_train()).select("line_id", "tokens"), store, encode, interval)
+    run_stream(
+        to_documents(lines).where(~is_train()).select("line_id", "tokens"), store, encode, interval
+    )
     return sequences.read()

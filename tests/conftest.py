@@ -14,7 +14,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
+    }
     session = build_session("modelyard tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,14 +35,14 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     """Small hand-built tables, full of nulls, repeats, ties and malformed values."""
     tables = {name: getattr(odd_tables, name)() for name in SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("odd"), **tables)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 

@@ -10,7 +10,14 @@ from tests.support import INF, NAN
 BIG = 2**40
 
 # Per city: labelled weeks and template weeks.
-CITIES = {"sj": (70, 9), "iq": (55, 5), "stuck": (40, 3), "quiet": (30, 2), "new": (3, 4), "one": (1, 1)}
+CITIES = {
+    "sj": (70, 9),
+    "iq": (55, 5),
+    "stuck": (40, 3),
+    "quiet": (30, 2),
+    "new": (3, 4),
+    "one": (1, 1),
+}
 
 
 def _weeks():
@@ -70,7 +77,12 @@ def image_files():
         return height, width, random.integers(0, 256, height * width).tolist()
 
     twin, gap = image(64, 64), (64, 64, [None, *[1] * 4095])
-    files = [("A00.bmp", twin), ("A00.bmp", twin), ("J09", image(64, 64)), ("B011.x", image(64, 64))]
+    files = [
+        ("A00.bmp", twin),
+        ("A00.bmp", twin),
+        ("J09", image(64, 64)),
+        ("B011.x", image(64, 64)),
+    ]
     files += [("C03.bmp", image(64, 64)), ("C04.bmp", gap), ("C05.bmp", image(32, 128))]
     files += [(name, image(64, 64)) for name in ("K00.bmp", "a00.bmp", "A10.bmp", "Á00.bmp")]
     files += [("D00.txt", (None, None, None)), ("D01.bmp", (64, 64, [1, 2])), ("E00", (0, 0, []))]
@@ -102,8 +114,17 @@ def set_points():
 
 
 def calibration_sets():
-    rows = [(d % 12 + 1, np.exp(-np.arange(100) / (d % 12 + 1 + d / 50)).tolist(), d / 8) for d in range(30)]
-    rows += [rows[0], (None, [1.0] * 100, 0.01), (0, [1.0], 0.0), (3, [NAN] * 100, NAN), (4, None, None)]
+    rows = [
+        (d % 12 + 1, np.exp(-np.arange(100) / (d % 12 + 1 + d / 50)).tolist(), d / 8)
+        for d in range(30)
+    ]
+    rows += [
+        rows[0],
+        (None, [1.0] * 100, 0.01),
+        (0, [1.0], 0.0),
+        (3, [NAN] * 100, NAN),
+        (4, None, None),
+    ]
     return [(100 - number, *row) for number, row in enumerate(rows)]
 
 
@@ -123,7 +144,11 @@ def text_lines():
     test = ["0,stop, unheard words", "1,", '2,"A",quoted', "id,text", "3", None]
     test.append("4," + " ".join(f"w{n % 50}" for n in range(500)))
     corpus = ["Stop Stop, É Émile x\tЖар\x0bRun\fA run “Run”"] * 10 + ["rare", "", None]
-    rows = [(split, line) for split, lines in (("train", train), ("test", test), ("corpus", corpus)) for line in lines]
+    rows = [
+        (split, line)
+        for split, lines in (("train", train), ("test", test), ("corpus", corpus))
+        for line in lines
+    ]
     return [(BIG * number, *row) for number, row in enumerate(rows)][::-1]
 
 
@@ -131,8 +156,17 @@ def pretrained_words():
     def coefs(first, count=200):
         return " ".join([first, *(f"{np.sin(n * len(first)):.3f}" for n in range(1, count))])
 
-    rows = [("stop", coefs("1"), "VB"), ("stop", coefs("2.5e-1") + " ", "NN"), ("stop", coefs("n/a"), None)]
-    rows += [("run", coefs("-.5"), "NNS"), ("Re", coefs("+3."), "NN"), ("жар", None, "JJ"), ("a", coefs("0"), "NN")]
+    rows = [
+        ("stop", coefs("1"), "VB"),
+        ("stop", coefs("2.5e-1") + " ", "NN"),
+        ("stop", coefs("n/a"), None),
+    ]
+    rows += [
+        ("run", coefs("-.5"), "NNS"),
+        ("Re", coefs("+3."), "NN"),
+        ("жар", None, "JJ"),
+        ("a", coefs("0"), "NN"),
+    ]
     rows += [("w1", coefs(bad), "NN") for bad in ("NaN", "Infinity", "1e999", "1f", "0x1p3")]
     rows += [("w2", coefs("1", 199), "NN"), ("w2", coefs("1", 201), "NN"), ("w3", "", "NN")]
     return [(number, *row) for number, row in enumerate(rows)]
@@ -142,7 +176,9 @@ def validation_scores():
     random, names, rows = np.random.default_rng(6), ["A", "B", "C", "Z"], []
     for run, epoch in (("first", 1), ("first", 2), ("se/cond run", 1), ("first", 2)):
         for image_id in (0, 2, 3, 18, BIG, BIG + 2, BIG + 4, 999):
-            rows.append((run, epoch, image_id, None, None, random.dirichlet([1] * 7).round(1).tolist()))
+            rows.append(
+                (run, epoch, image_id, None, None, random.dirichlet([1] * 7).round(1).tolist())
+            )
         for line in (0, 1, 2, 3, 9, 16):
             scores = random.choice([-0.2, 0, 0.07, 0.29, 0.5, 0.53, 0.54, 0.55, 0.57, 1, 1.4], 4)
             rows.append((f"tags {run}", epoch, None, BIG * line, names, scores.tolist()))
@@ -159,13 +195,26 @@ def ratings():
     users, films = random.choice([1, 1, 1, 2, 3, 4, 5, 6, BIG], 150), random.choice([1, 1, 2, 3, 4, 5, 6, 7, 8, BIG], 150)
     rows = [("train", int(u), int(m), float(random.integers(1, 6))) for u, m in zip(users, films)]
     rows += [("train", 70, 70, bad) for bad in (None, NAN, -1.0, 0.0, 10.0, INF)]
-    rows += [("test", user, movie, None) for user, movie in ((1, 1), (1, 1), (70, 2), (2, 70), (0, 71))]
-    rows += [("test", 3, 3, 5.0), ("train", 80, 80, 4.5), ("train", 2, 5, 1.0), ("spare", 1, 1, 3.0)]
+    rows += [
+        ("test", user, movie, None) for user, movie in ((1, 1), (1, 1), (70, 2), (2, 70), (0, 71))
+    ]
+    rows += [
+        ("test", 3, 3, 5.0),
+        ("train", 80, 80, 4.5),
+        ("train", 2, 5, 1.0),
+        ("spare", 1, 1, 3.0),
+    ]
     return [(BIG * (number % 2) + 3 * number, *row) for number, row in enumerate(rows)]
 
 
 def viewers():
-    return [(1, "M", 25, 0), (2, "m", 120, 20), (3, "M ", None, 21), (4, None, 0, -1), (BIG, "F", 1, None)]
+    return [
+        (1, "M", 25, 0),
+        (2, "m", 120, 20),
+        (3, "M ", None, 21),
+        (4, None, 0, -1),
+        (BIG, "F", 1, None),
+    ]
 
 
 def movies():

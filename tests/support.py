@@ -100,7 +100,9 @@ def limits(
 
 def csv_lines(store: Store, name: str) -> list[str]:
     """The lines of an answer file's parts in name order, with the header once."""
-    parts = [part.read_text().splitlines() for part in sorted(Path(store.current(name)).rglob("*.csv"))]
+    parts = [
+        part.read_text().splitlines() for part in sorted(Path(store.current(name)).rglob("*.csv"))
+    ]
     return [parts[0][0], *(line for part in parts for line in part[1:])]
 
 

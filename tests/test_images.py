@@ -29,7 +29,9 @@ def face_decomposition(data_dir):
 def test_augmented_pixels_follow_from_their_draws(spark, odd_dir):
     sources = read_images(odd_dir).dropna(subset="label")
     result = pixels.augment_images(spark, odd_dir).collect()
-    assert sorted(row[:2] for row in result) == [(n, copy) for n in sources.index for copy in (0, 1)]
+    assert sorted(row[:2] for row in result) == [
+        (n, copy) for n in sources.index for copy in (0, 1)
+    ]
     assert len({row.angle for row in result}) == len(result) and {r.flipped for r in result} == {True, False}
     for row in result:
         assert abs(row.angle) <= 3 and max(abs(row.shift_x), abs(row.shift_y)) <= 4.8
@@ -50,7 +52,9 @@ def test_rejected_pixel_rows_are_quarantined_with_their_text(spark, odd_dir, sto
 
 
 def test_a_trained_run_is_accurate_and_is_the_one_that_classifies(spark, small_dir, store):
-    history = frame(classifier.train_image_classifier(spark, small_dir, store.root, epochs=20), "epoch")
+    history = frame(
+        classifier.train_image_classifier(spark, small_dir, store.root, epochs=20), "epoch"
+    )
     labels, last = read_images(small_dir).label, history.iloc[-1]
     assert history.epoch.tolist() == list(range(1, 21))
     assert (last.n_valid, last.n_train + last.n_valid) == (labels.count() // 7, labels.count())
@@ -71,7 +75,10 @@ def test_invalid_images_keep_their_row_and_their_answer_id(spark, odd_dir, store
     np.testing.assert_allclose(np.stack(result.probs.dropna()).sum(axis=1), 1)
     np.testing.assert_array_equal(result.probs[0], result.probs[1])
     predicted = result.predicted[images.split == "test"].astype("Int64").astype("string").fillna("")
-    assert csv_rows(store, "run-1/answers") == [["id", "label"], *([str(n), p] for n, p in enumerate(predicted))]
+    assert csv_rows(store, "run-1/answers") == [
+        ["id", "label"],
+        *([str(n), p] for n, p in enumerate(predicted)),
+    ]
 
 
 def test_saliency_peaks_on_the_spot_that_decides_the_label(spark, tmp_path):
@@ -82,7 +89,9 @@ def test_saliency_peaks_on_the_spot_that_decides_the_label(spark, tmp_path):
         image[spots[number % 2]] = 250
         split = "test" if number < 4 else "train"
         rows.append((number, split, number % 2, " ".join(map(str, image.ravel()))))
-    data_dir = write_tables(tmp_path, pixel_rows=[*rows, (98, "test", None, "0 " * 2304), (99, "test", None, "")])
+    data_dir = write_tables(
+        tmp_path, pixel_rows=[*rows, (98, "test", None, "0 " * 2304), (99, "test", None, "")]
+    )
     *result, black = classifier.image_saliency_masks(spark, data_dir, epochs=6).orderBy("image_id").collect()
     assert [row.predicted for row in result] == [0, 1, 0, 1] and not any(black.heat)
     for row in result:
@@ -92,7 +101,10 @@ def test_saliency_peaks_on_the_spot_that_decides_the_label(spark, tmp_path):
 
 
 def test_the_history_gains_new_runs_without_repeating_old_ones(spark, odd_dir, tiny_dir, store):
-    sizes = [runs.image_validation_curves(spark, d, store.root).count() for d in (odd_dir, tiny_dir, odd_dir)]
+    sizes = [
+        runs.image_validation_curves(spark, d, store.root).count()
+        for d in (odd_dir, tiny_dir, odd_dir)
+    ]
     assert store.read_table("history").count() == sizes[0] + sizes[1]
 
 
@@ -104,7 +116,9 @@ def test_face_components_match_a_full_decomposition(spark, request, store, folde
     np.testing.assert_allclose(np.stack(leading.loading), directions[:9], atol=2e-9)
     np.testing.assert_allclose(leading.singular_value, values[: len(leading)])
     np.testing.assert_allclose(leading.variance_share, leading.singular_value**2 / np.sum(faces**2))
-    np.testing.assert_allclose(Basis.from_table(store.read_table("basis")).directions, directions[:9], atol=1e-9)
+    np.testing.assert_allclose(
+        Basis.from_table(store.read_table("basis")).directions, directions[:9], atol=1e-9
+    )
 
     coordinates = faces @ directions[:60].T
     result = frame(folders.face_coordinates(spark, data_dir), "file_id", "component")
@@ -118,7 +132,9 @@ def test_face_components_match_a_full_decomposition(spark, request, store, folde
 
 def test_components_converge_on_a_flat_spectrum_far_from_the_origin(spark):
     rows = np.random.default_rng(0).normal(1e4, 1, (600, 120))
-    basis = fit_basis(small_table(spark, enumerate(rows), "id int, v array<double>"), "id", "v", 120, 3)
+    basis = fit_basis(
+        small_table(spark, enumerate(rows), "id int, v array<double>"), "id", "v", 120, 3
+    )
     directions = np.linalg.svd(rows - rows.mean(axis=0))[2][:3]
     np.testing.assert_allclose(np.abs(basis.directions @ directions.T), np.eye(3), atol=1e-9)
 

@@ -108,7 +108,9 @@ def test_set_dimensions_apply_the_regressor_to_the_spectra(spark, odd_dir, store
 
 
 def test_clip_dimensions_come_from_the_shrunken_frames(spark, odd_dir, weights):
-    files = pd.read_parquet(f"{odd_dir}/image_files.parquet").merge(run_sql(THUMBNAILS, odd_dir).to_pandas())
+    files = pd.read_parquet(f"{odd_dir}/image_files.parquet").merge(
+        run_sql(THUMBNAILS, odd_dir).to_pandas()
+    )
     frames = files[(files.folder == "clip") & files.file_name.str.fullmatch(r"hand(\..*)?")].features
     moving, still = dimensions.estimate_clip_dimensions(spark, odd_dir).orderBy("folder").collect()
     estimate = weights[0] + weights[1:] @ mean_spectrum(frames, frames.index, 199)

@@ -55,7 +55,9 @@ def test_joint_biases_are_the_least_squares_solution(spark, odd_dir, broadcast_b
     np.testing.assert_allclose(result[["n_ratings", "fitted"]], expected, atol=1e-7)
 
 
-@pytest.mark.parametrize("job", [recommenders.predict_ratings_factorized, recommenders.predict_ratings_hybrid])
+@pytest.mark.parametrize(
+    "job", [recommenders.predict_ratings_factorized, recommenders.predict_ratings_hybrid]
+)
 def test_held_out_ratings_are_predicted_better_than_by_movie_means(spark, small_dir, store, job):
     rows = frame(job(spark, small_dir, store.root), "rating_id").merge(read_ratings(small_dir))
     known, tests = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -119,17 +121,23 @@ def test_a_saved_model_is_scored_without_training_again(spark, odd_dir, store):
     assert not rows.user_bias[new_user].any() and not rows.movie_bias[new_movie].any()
     assert not rows.interaction[new_user | new_movie].any()
     seen = rows[~new_user & ~new_movie]
-    np.testing.assert_allclose(seen.predicted, model_scores(factors, seen) * stars.std(ddof=0) + stars.mean())
+    np.testing.assert_allclose(
+        seen.predicted, model_scores(factors, seen) * stars.std(ddof=0) + stars.mean()
+    )
 
 
 def test_tuning_keeps_the_setting_and_epoch_with_the_lowest_error(spark, tiny_dir, store):
-    result = frame(recommenders.tune_rating_model(spark, tiny_dir, store.root, ranks=(1, 8), epochs=3))
+    result = frame(
+        recommenders.tune_rating_model(spark, tiny_dir, store.root, ranks=(1, 8), epochs=3)
+    )
     assert len(result.drop_duplicates(["rank", "standardized", "epoch"])) == len(result) == 12
     assert result.index[result.is_best].tolist() == [result.mse.idxmin()]
     assert store.read_table("model").first()["rank"] == result["rank"][result.mse.idxmin()] == 8
 
 
-@pytest.mark.parametrize(("folder", "tile_rows"), [("tiny_dir", 12), ("odd_dir", 2), ("odd_dir", None)])
+@pytest.mark.parametrize(
+    ("folder", "tile_rows"), [("tiny_dir", 12), ("odd_dir", 2), ("odd_dir", None)]
+)
 def test_recommendations_match_scoring_every_pair(spark, request, store, folder, tile_rows):
     data_dir = request.getfixturevalue(folder)
     with limits(spark, tile_rows=tile_rows):

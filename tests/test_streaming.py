@@ -36,12 +36,17 @@ def test_late_files_are_taken_in_after_a_restart(spark, tmp_path, store, job):
     assert_same_rows(job(spark, data_dir, store.root), run_sql(statement, data_dir))
     deliver(tmp_path, table, others[2::3])
     deliver(tmp_path, table, others[1::3])
-    assert_same_rows(job(spark, data_dir, store.root, files_per_batch=1), run_sql(statement, data_dir))
+    assert_same_rows(
+        job(spark, data_dir, store.root, files_per_batch=1), run_sql(statement, data_dir)
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "sink", "method"),
-    [(jobs.stream_movie_statistics, UpsertTable, "upsert"), (jobs.stream_score_pairs, AppendTable, "append")],
+    [
+        (jobs.stream_movie_statistics, UpsertTable, "upsert"),
+        (jobs.stream_score_pairs, AppendTable, "append"),
+    ],
 )
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, odd_dir, store, monkeypatch, job, sink, method

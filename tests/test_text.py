@@ -48,7 +48,9 @@ def test_held_out_tags_never_reach_the_word_tagger(spark, tmp_path):
         lines = ['0,"SEA",wave ship', '0,"SKY",cloud wing'] * 4
         lines += [f'0,"{tags}",ship Wave' for tags in last_tags]
         rows = [(number, "train", line) for number, line in enumerate(lines)]
-        result = taggers.train_text_tagger(spark, write_tables(tmp_path / name, text_lines=rows), epochs=3)
+        result = taggers.train_text_tagger(
+            spark, write_tables(tmp_path / name, text_lines=rows), epochs=3
+        )
         return frame(result).pivot(index="line_id", columns="tag", values="probability")
 
     honest, misleading = probabilities("a", ["SEA", "SEA"]), probabilities("b", ["SKY", "NEW"])
@@ -70,16 +72,22 @@ def test_the_pretrained_tagger_is_accurate_and_its_saved_model_repeats_it(spark,
 
 
 def test_tag_answers_are_fully_quoted_and_faults_are_reported(spark, odd_dir, store, caplog):
-    result = frame(taggers.tag_documents_pretrained(spark, odd_dir, store.root, epochs=2), "line_id")
+    result = frame(
+        taggers.tag_documents_pretrained(spark, odd_dir, store.root, epochs=2), "line_id"
+    )
     assert result.line_id.tolist() == read_documents(odd_dir).line_id.tolist()
-    expected = [f'"{number}","{tags}"' for number, tags in enumerate(result.tags[result.split == "test"])]
+    expected = [
+        f'"{number}","{tags}"' for number, tags in enumerate(result.tags[result.split == "test"])
+    ]
     assert csv_lines(store, "answers") == ['"id","tags"', *expected]
     assert "vocabulary_size" in caplog.text
 
 
 def test_each_run_gets_one_answer_file_that_a_rerun_replaces(spark, odd_dir, store):
     runs.export_tag_predictions(spark, odd_dir, store.root)
-    result = frame(runs.export_tag_predictions(spark, odd_dir, store.root, threshold=9), "run_name", "line_id")
+    result = frame(
+        runs.export_tag_predictions(spark, odd_dir, store.root, threshold=9), "run_name", "line_id"
+    )
     assert len(list(Path(store.current("answers")).rglob("*.csv"))) == result.run_name.nunique() == 3
     assert csv_lines(store, "answers")[1:] == [f'"{number}",""' for number in result.answer_id]
 
@@ -121,7 +129,9 @@ def test_saved_vectors_are_reused_unless_retraining_is_forced(spark, tmp_path, s
 
     def width(wanted, retrain=False):
         settings = SkipGram(width=wanted, passes=1)
-        vectors = corpus.train_word_vectors(spark, data_dir, store.root, settings=settings, retrain=retrain)
+        vectors = corpus.train_word_vectors(
+            spark, data_dir, store.root, settings=settings, retrain=retrain
+        )
         return len(vectors.first().vec)
 
     assert [width(4), width(6), width(6, retrain=True)] == [4, 4, 6]

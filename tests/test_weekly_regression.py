@@ -47,7 +47,9 @@ def model_rows(spark, **series):
         for name, examples in series.items()
         for step, (*features, label) in enumerate(examples)
     ]
-    return small_table(spark, rows, "series string, step int, features array<double>, label int, fold int")
+    return small_table(
+        spark, rows, "series string, step int, features array<double>, label int, fold int"
+    )
 
 
 def test_coefficients_maximise_the_likelihood(spark, data_dir):
@@ -95,7 +97,9 @@ def test_every_dispersion_is_scored_and_the_best_is_refitted(spark, data_dir, st
         if cut == len(city.counts) or fits[0] is None:
             assert rows.empty
             continue
-        errors = [np.abs(np.trunc(np.exp(city.design[cut:] @ b)) - city.counts[cut:]).mean() for b in fits]
+        errors = [
+            np.abs(np.trunc(np.exp(city.design[cut:] @ b)) - city.counts[cut:]).mean() for b in fits
+        ]
         np.testing.assert_allclose(rows.mae, errors)
         assert rows[rows.is_best].alpha_exponent.tolist() == [np.argmin(errors) - 10]
         refit = count_fit(city.design, city.counts, regression.ALPHA_GRID[np.argmin(errors)])
@@ -119,7 +123,9 @@ def test_linear_cross_validation_matches_lstsq(spark, data_dir):
 
 
 def test_the_count_forecast_fills_the_whole_template(spark, odd_dir, store):
-    result = frame(regression.forecast_count_regression(spark, odd_dir, store.root, fallback=77), *WEEK)
+    result = frame(
+        regression.forecast_count_regression(spark, odd_dir, store.root, fallback=77), *WEEK
+    )
     assert len(result) == (read_weeks(odd_dir, "weekly_cases").split == "test").sum()
     assert set(result.dropna().city) == {"sj", "iq"}
     for city in cities(odd_dir, COUNT_FEATURES):
@@ -150,7 +156,9 @@ def test_fits_that_run_off_to_infinity_are_left_out(spark):
         saturated=[(0, 2), (1, 6)],
         outbreak=[(0, 1), (1, 0), (2, 3), (3, 2), (4, 2_000_000_000)],
     )
-    models = {m.series: m.coefficients for m in fit_count_models(rows, LINE, [FUTURE], [1e-4]).collect()}
+    models = {
+        m.series: m.coefficients for m in fit_count_models(rows, LINE, [FUTURE], [1e-4]).collect()
+    }
     assert set(models) == {"saturated", "outbreak"}
     assert models["saturated"] == pytest.approx(np.log([2, 3]))
 
@@ -177,5 +185,7 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, small_dir):
 
 def test_each_city_draws_its_own_number_of_weeks(spark, small_dir):
     sample = frame(panel.sample_training_weeks(spark, small_dir)).groupby("city")
-    expected = np.minimum(sample.size(), pd.Series({"sj": 800}).reindex(sample.groups, fill_value=400))
+    expected = np.minimum(
+        sample.size(), pd.Series({"sj": 800}).reindex(sample.groups, fill_value=400)
+    )
     assert sample.drawn.sum().tolist() == sample.n_drawn.max().tolist() == expected.tolist()

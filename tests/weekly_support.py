@@ -25,7 +25,9 @@ def read_weeks(data_dir: str, table: str) -> pd.DataFrame:
 
 def cities(data_dir: str, features: Features) -> Iterator[City]:
     """Each city's labelled and template weeks, as design matrices with an intercept."""
-    weeks = read_weeks(data_dir, "weekly_weather").merge(read_weeks(data_dir, "weekly_cases"), "left")
+    weeks = read_weeks(data_dir, "weekly_weather").merge(
+        read_weeks(data_dir, "weekly_cases"), "left"
+    )
     for name, rows in weeks.sort_values("week_start_date").groupby("city"):
         filled = rows[list(features.by_city.get(name, features.measures))].ffill()
         lagged = [filled.shift(lag) for lag in range(features.lags + 1)]
