@@ -1,8 +1,9 @@
 """User and movie biases of a rating table with `user_id`, `movie_id` and `rating`."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.columns import union_splits
@@ -15,6 +16,7 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 NEUTRAL_RATING = 3.0
 
 PAIR = ["user_id", "movie_id"]
+BIAS_BYTES = 32
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -62,58 +64,60 @@ class BiasModel:
         return scored.select(*pairs.columns, score.alias("score"), cold_start.alias("cold_start"))
 
 
-def least_squares_biases(
-    ratings: DataFrame, tolerance: float = 1e-9, max_steps: int = 1000
+def _conjugate_gradient(
+    system: DataFrame, apply: Callable[[DataFrame], DataFrame], tolerance: float, max_steps: int
 ) -> DataFrame:
+    """Solve a symmetric system whose vectors are the columns of a table; adds `solution`.
+
+    `system` holds each equation's `diagonal` and right side, as `residual`. `apply` must add
+    `response`, the matrix times the column `probe`. This form of the method needs one reduction
+    per step (Chronopoulos and Gear 1989). It ends when no residual / diagonal exceeds `tolerance`.
+    """
+    residual, probe, response = map(F.col, ("residual", "probe", "response"))
+    solution, path, effect = map(F.col, ("solution", "path", "effect"))
+    system = system.withColumns(dict.fromkeys(("solution", "path", "effect"), F.lit(0.0)))
+    step, last_energy = 1.0, float("inf")
+    for _ in range(max_steps):
+        system = materialize(apply(system.withColumn("probe", residual / F.col("diagonal"))))
+        totals = F.sum(probe * residual), F.sum(probe * response), F.max(F.abs(probe))
+        energy, curvature, worst = system.agg(*totals).first()
+        if worst is None or worst <= tolerance:
+            return system
+        turn = energy / last_energy
+        step, last_energy = energy / (curvature - turn * energy / step), energy
+        turned = {"path": probe + turn * path, "effect": response + turn * effect}
+        moved = {"solution": solution + step * path, "residual": residual - step * effect}
+        system = system.withColumns(turned).withColumns(moved)
+    raise RuntimeError(f"the solver did not converge in {max_steps} steps")
+
+
+def least_squares_biases(ratings: DataFrame, tolerance: float, max_steps: int = 1000) -> DataFrame:
     """Per rated pair, `n_ratings` and `fitted`: the sum of the two jointly best biases.
 
-    Given the movie biases, a user's bias is a plain mean, so only the movies are solved for. The
-    solver is the conjugate gradient method with one reduction per step (Chronopoulos and Gear
-    1989). It stops when no movie's mean error exceeds `tolerance`. All vectors stay tables.
+    Given the movie biases, a user's bias is a plain mean, so only the movies are solved for,
+    until no movie's mean error exceeds `tolerance`.
     """
-    pairs, n = rated_pairs(ratings), F.col("n_ratings")
+    pairs, n, user_mean = rated_pairs(ratings), F.col("n_ratings"), F.col("user_mean")
     n_users, n_movies = pairs.agg(*map(F.count_distinct, PAIR)).first()
-    with_users = plan_lookup(pairs, ["user_id"], ["movie_id"], 32 * n_users, "inner")
-    with_movies = plan_lookup(pairs, ["movie_id"], ["user_id"], 32 * n_movies, "inner")
+    user_bytes, movie_bytes = BIAS_BYTES * n_users, BIAS_BYTES * n_movies
+    with_users = plan_lookup(pairs, ["user_id"], ["movie_id"], user_bytes, "inner")
+    with_movies = plan_lookup(pairs, ["movie_id"], ["user_id"], movie_bytes, "inner")
 
-    def user_means(rows: DataFrame, value) -> DataFrame:
+    def user_means(rows: DataFrame, value: Column) -> DataFrame:
         return rows.groupBy("user_id").agg((F.sum(n * value) / F.sum(n)).alias("user_mean"))
 
-    degree, residual, user_mean = F.col("degree"), F.col("residual"), F.col("user_mean")
-    mean_error = residual / degree
-    movies = with_users(user_means(pairs, F.col("rating"))).groupBy("movie_id").agg(
-        F.sum(n).alias("degree"), F.sum(n * (F.col("rating") - user_mean)).alias("residual")
+    def apply(movies: DataFrame) -> DataFrame:
+        users = user_means(with_movies(movies.select("movie_id", "probe")), F.col("probe"))
+        echoes = with_users(users).groupBy("movie_id").agg(F.sum(n * user_mean).alias("echo"))
+        response = F.col("diagonal") * F.col("probe") - F.col("echo")
+        return movies.join(echoes, "movie_id").withColumn("response", response).drop("echo")
+
+    by_movie = with_users(user_means(pairs, F.col("rating"))).groupBy("movie_id")
+    system = by_movie.agg(
+        F.sum(n).alias("diagonal"), F.sum(n * (F.col("rating") - user_mean)).alias("residual")
     )
-    movies = materialize(movies.withColumns(dict.fromkeys(("bias", "path", "effect"), F.lit(0.0))))
-    step = last_energy = None
-    for _ in range(max_steps):
-        # `response` is the normal matrix times the mean errors; `effect` is it times `path`.
-        errors = with_movies(movies.select("movie_id", mean_error.alias("error")))
-        echoes = with_users(user_means(errors, F.col("error"))).groupBy("movie_id")
-        echoes = echoes.agg(F.sum(n * user_mean).alias("echo"))
-        movies = movies.join(echoes, "movie_id").withColumn("response", residual - F.col("echo"))
-        movies = materialize(movies.drop("echo"))
-        energy, curvature, worst = movies.agg(
-            F.sum(mean_error * residual), F.sum(mean_error * F.col("response")), F.max(F.abs(mean_error))
-        ).first()
-        if worst is None or worst <= tolerance:
-            break
-        turn = energy / last_energy if step else 0.0
-        step, last_energy = energy / (curvature - (turn * energy / step if step else 0.0)), energy
-        movies = movies.withColumns(
-            {
-                "path": mean_error + turn * F.col("path"),
-                "effect": F.col("response") + turn * F.col("effect"),
-            }
-        ).withColumns(
-            {
-                "bias": F.col("bias") + step * F.col("path"),
-                "residual": residual - step * F.col("effect"),
-            }
-        )
-    else:
-        raise RuntimeError(f"the biases did not converge in {max_steps} steps")
-    biased = with_movies(movies.select("movie_id", "bias"))
+    movies = _conjugate_gradient(system, apply, tolerance, max_steps)
+    biased = with_movies(movies.select("movie_id", F.col("solution").alias("bias")))
     users = user_means(biased, F.col("rating") - F.col("bias"))
-    fitted = plan_lookup(biased, ["user_id"], ["movie_id"], 32 * n_users, "inner")(users)
+    fitted = plan_lookup(biased, ["user_id"], ["movie_id"], user_bytes, "inner")(users)
     return fitted.select(*PAIR, "n_ratings", (F.col("bias") + user_mean).alias("fitted"))

@@ -56,7 +56,8 @@ class _Newton:
 
     def measure(self, design: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> None:
         """Sum the likelihood and its derivatives at `beta + step` over the other folds' rows."""
-        x, y, alpha = design[folds != self.fold] - self.origin, counts[folds != self.fold], self.alpha
+        others, alpha = folds != self.fold, self.alpha
+        x, y = design[others] - self.origin, counts[others]
         linear = np.clip(x @ np.add(self.beta, self.step), -300, 300)
         mu = np.exp(linear)
         likelihood = y @ linear - (y + 1 / alpha) @ np.log1p(alpha * mu)

@@ -64,7 +64,8 @@ def fit_image_classifier(
         return pa.array([image.tobytes() for image in to_images(pixels, side, np.uint8)])
 
     def encode(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray, np.ndarray]:
-        pictures = np.frombuffer(b"".join(rows["image"].to_pylist()), np.uint8).reshape(-1, side, side)
+        greys = np.frombuffer(b"".join(rows["image"].to_pylist()), np.uint8)
+        pictures = greys.reshape(-1, side, side)
         if epoch is not None:
             random = np.random.default_rng([seed, epoch, abs(rows[key][0].as_py())])
             draws = np.array(Augmentation().draws(random.random((4, len(rows)), np.float32), side))

@@ -49,7 +49,8 @@ def _loss_sums(batches: Iterator[pa.RecordBatch], trials: np.ndarray) -> np.ndar
         for (smoothing, *weights), stack in zip(trials, sums):
             errors = np.asarray(rows["label"]) - design @ weights
             size, finer = np.hypot(errors, smoothing), SHRINK * smoothing
-            stack[0, :2] += (size - smoothing * np.log(smoothing + size)).sum(), np.abs(errors).sum()
+            stack[0, 0] += (size - smoothing * np.log(smoothing + size)).sum()
+            stack[0, 1] += np.abs(errors).sum()
             stack[1] += errors / (smoothing + size) @ design
             stack[2] += errors / (finer + np.hypot(errors, finer)) @ design
             stack[3:] += (design.T * (smoothing / size / (smoothing + size))) @ design

@@ -37,7 +37,8 @@ def count_words(lines: DataFrame, min_count: int) -> DataFrame:
     """Each `word` that the `words` lists hold at least `min_count` times, with that count `n`."""
     # A plain explode would make Catalyst split each line a second time, to skip empty ones.
     words = lines.select(F.explode_outer("words").alias("word"))
-    return words.groupBy("word").agg(F.count("word").alias("n")).where(F.col("n") >= max(min_count, 1))
+    counts = words.dropna().groupBy("word").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= min_count)
 
 
 def _train(lines: DataFrame, key: str, n_tokens: int, min_count: int, settings: SkipGram):

@@ -36,7 +36,10 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     """All squared distances between two blocks of rows, and each left row's error bound."""
     left, right = left - right[0], right - right[0]
     left_sizes, right_sizes = np.square(left).sum(axis=1)[:, None], np.square(right).sum(axis=1)
-    return (-2 * left) @ right.T + right_sizes + left_sizes, SLACK * (left_sizes + right_sizes.max())
+    squares = (-2 * left) @ right.T
+    squares += right_sizes
+    squares += left_sizes
+    return squares, SLACK * (left_sizes + right_sizes.max())
 
 
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, ...]:
@@ -123,7 +126,8 @@ def _route_chunk(points: pa.Table, centres: pa.Table) -> pa.Table:
         points, margins = points.drop_columns("cell").take(rows), margins[rows, cells]
     else:
         cells, margins = squares.argmin(axis=1), np.zeros(len(points))
-    return points.append_column("cell", centres["cell"].take(cells)).append_column("margin", [margins])
+    routed = points.append_column("cell", centres["cell"].take(cells))
+    return routed.append_column("margin", [margins])
 
 
 def _route(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -165,7 +169,8 @@ def _search_large_sets(points: DataFrame, k: int, recall: float, seed: int) -> D
 
     reach = F.col("radius")
     if recall < 1:
-        sample = materialize(top_k(queries, ["group"], [random_key(seed + 1, "id")], CALIBRATION_POINTS).drop("place"))
+        sample = top_k(queries, ["group"], [random_key(seed + 1, "id")], CALIBRATION_POINTS)
+        sample = materialize(sample.drop("place"))
         exact = nearby.join(sample, "id", "left_semi")
         exact = _best(exact.unionByName(search_beyond(sample, reach), allowMissingColumns=True), k)
         needed = F.zeroifnull(F.try_divide("margin", "radius"))

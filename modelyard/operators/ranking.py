@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def _overall_offsets(spans: DataFrame) -> DataFrame:
+    """`_before` and `_total` for spans that are one per partition, and so few enough to gather."""
+    blocks = spans.toArrow().sort_by(BLOCK)
+    sizes = np.asarray(blocks["_size"], np.int64)
+    blocks = blocks.append_column("_before", [sizes.cumsum() - sizes])
+    blocks = blocks.append_column("_total", [np.full_like(sizes, sizes.sum())])
+    return spans.sparkSession.createDataFrame(blocks)
+
+
 def sequential_ids(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -33,27 +43,21 @@ def sequential_ids(
 ) -> DataFrame:
     """Number rows without gaps within each `by` group; `total` names a column for its size.
 
-    Rows are numbered within sorted blocks, and only one summary row per block and group meets in
-    a window to add up the offsets.
+    Rows are numbered within sorted blocks. Only the blocks' sizes meet, to add up the offsets.
     """
-    blocks = ordered_blocks(df, [*by, *order])
-    group = Window.partitionBy(*by or [F.lit(0)])
-    size = F.count("*")
-    spans = blocks.groupBy(*by, BLOCK).agg(size.alias("_size"), F.min("_place").alias("_first"))
-    earlier = F.sum("_size").over(group.orderBy(BLOCK)) - F.col("_size")
-    offsets = spans.select(
-        *by,
-        BLOCK,
-        (earlier - F.col("_first") + start).alias(name),
-        *([F.sum("_size").over(group).alias(total)] if total else []),
+    blocks, size = ordered_blocks(df, [*by, *order]), F.col("_size")
+    spans = blocks.groupBy(*by, BLOCK).agg(
+        F.count("*").alias("_size"), F.min("_place").alias("_first")
     )
     if by:
+        group = Window.partitionBy(*by)
+        before = F.sum(size).over(group.orderBy(BLOCK)) - size
+        offsets = spans.withColumns({"_before": before, "_total": F.sum(size).over(group)})
         joined = lookup(blocks, materialize(offsets), [*by, BLOCK], ["_place"], "inner")
     else:
-        # One row per partition.
-        joined = blocks.join(F.broadcast(offsets), BLOCK)
-    number = (F.col(name) + F.col("_place")).alias(name)
-    return joined.select(*df.columns, number, *([total] if total else []))
+        joined = blocks.join(F.broadcast(_overall_offsets(spans)), BLOCK)
+    number = (F.col("_before") + F.col("_place") - F.col("_first") + start).alias(name)
+    return joined.select(*df.columns, number, *([F.col("_total").alias(total)] if total else []))
 
 
 def order_statistic(df: DataFrame, value: Column, rank_of: Callable[[int], int]) -> int | None:

@@ -15,7 +15,9 @@ from modelyard.session import cores
 
 
 def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * cores(spark))
+    """Enough tasks for every core, or more if the session asks for more shuffle partitions."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(configured, tasks_per_core * cores(spark))
 
 
 def spread_by(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
@@ -31,7 +33,11 @@ def spread_blocks(df: DataFrame, blocks: int) -> DataFrame:
 def _conforming(schema: str) -> Callable[[pa.Table | None], pa.Table]:
     """A function that gives a task's result exactly the declared columns and types."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    return lambda rows: rows.select(declared.names).cast(declared) if rows else declared.empty_table()
+
+    def conform(rows: pa.Table | None) -> pa.Table:
+        return rows.select(declared.names).cast(declared) if rows else declared.empty_table()
+
+    return conform
 
 
 def map_groups(

@@ -29,7 +29,8 @@ DOCUMENTS_PER_BLOCK = 20_000
 
 def _first_seen(key: str) -> Column:
     """Aggregate: the lowest (`key`, `position`), packed into one number to allow hashing."""
-    return F.min(F.col(key).cast("decimal(19,0)") * (1 << 31) + F.col("position")).alias("first_seen")
+    packed = F.col(key).cast("decimal(19,0)") * (1 << 31) + F.col("position")
+    return F.min(packed).alias("first_seen")
 
 
 def word_index(documents: DataFrame, key: str) -> DataFrame:
@@ -87,7 +88,7 @@ def encode_sequences(documents: DataFrame, index: DataFrame, key: str, length: i
 
 
 def embedding_table(index: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """Every numbered word's `vec`, with zeros for words without one and for the padding number 0."""
+    """Every numbered word's `vec`, with zeros for words without one and for padding."""
     padding = index.sparkSession.range(1).select(F.col("id").alias("word_no"))
     words = index.select("word_no", "word").join(vectors.select("word", "vec"), "word", "left")
     return words.unionByName(padding, allowMissingColumns=True).select(
@@ -108,7 +109,8 @@ def _average_block(documents: pa.Table, vectors: pa.Table, width: int) -> pa.Tab
     known = [own[own >= 0] for own in np.split(entries, lengths.cumsum()[:-1])]
     # Adding up in alphabetical order makes the result independent of word order and block.
     counted = (np.unique(own, return_counts=True) for own in known)
-    means = np.array([counts @ table[rows] for rows, counts in counted]) / np.maximum(lengths, 1)[:, None]
+    sums = np.array([counts @ table[rows] for rows, counts in counted])
+    means = sums / np.maximum(lengths, 1)[:, None]
     return (
         documents.append_column("n_tokens", [lengths])
         .append_column("n_known", [list(map(len, known))])

@@ -68,7 +68,8 @@ def downsample_images(
     spark: SparkSession, data_dir: str, *, side: int = THUMBNAIL_SIDE
 ) -> DataFrame:
     """Every whole image, whatever its name and size, resized to a small feature vector."""
-    return with_thumbnails(read_table(spark, data_dir, "image_files"), side).select("file_id", "features")
+    files = read_table(spark, data_dir, "image_files")
+    return with_thumbnails(files, side).select("file_id", "features")
 
 
 def mean_face(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,11 @@ def face_coordinates(
 
 
 def face_reconstruction_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, components: int = COMPONENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    components: int = COMPONENTS,
 ) -> DataFrame:
     """The error, as a share of white, of each face rebuilt from its leading components.
 

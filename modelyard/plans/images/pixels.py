@@ -93,7 +93,11 @@ def image_filter_responses(
 
 
 def top_filter_activations(
-    spark: SparkSession, data_dir: str, *, filters: Sequence[Sequence[int]] = FILTER_BANK, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    filters: Sequence[Sequence[int]] = FILTER_BANK,
+    k: int = 10,
 ) -> DataFrame:
     """The `k` images that excite each filter most on average."""
     responses = filter_responses(

@@ -16,18 +16,19 @@ RUN_EPOCH = ["run_name", "epoch"]
 EXAMPLE = [*RUN_EPOCH, "image_id"]
 
 
-def judge_scores(logged: DataFrame, pixel_rows: DataFrame) -> DataFrame:
-    """The last logged row per run, epoch and labelled image; `predicted` is null if it is unsound."""
+def label_scores(logged: DataFrame, pixel_rows: DataFrame) -> DataFrame:
+    """The last logged row per run, epoch and labelled image; if unsound, `predicted` is null."""
     logged = logged.select("score_id", *EXAMPLE, "scores").dropna(subset="image_id")
     labels = pixel_rows.where(is_class(F.col("label"))).select("image_id", "label")
     scores = F.col("scores")
     predicted = F.when(is_finite_vector(scores, CLASSES), argmax_class(scores))
-    return latest_rows(logged, EXAMPLE, "score_id").join(labels, "image_id").withColumn("predicted", predicted)
+    latest = latest_rows(logged, EXAMPLE, "score_id")
+    return latest.join(labels, "image_id").withColumn("predicted", predicted)
 
 
 def read_image_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (read_table(spark, data_dir, name) for name in ("validation_scores", "pixel_rows"))
-    return judge_scores(*tables).dropna(subset="predicted")
+    return label_scores(*tables).dropna(subset="predicted")
 
 
 def image_validation_curves(

@@ -37,11 +37,11 @@ files AS (
     FROM image_files
 )"""
 
-JUDGED_SCORES = """
+LABELLED_SCORES = """
 latest AS (
     SELECT * FROM validation_scores
     QUALIFY score_id = max(score_id) OVER (PARTITION BY run_name, epoch, image_id)
-), judged AS (
+), labelled AS (
     SELECT run_name, epoch, label, scores, list_position(scores, list_max(scores)) - 1 AS predicted
     FROM latest JOIN pixel_rows USING (image_id)
     WHERE label BETWEEN 0 AND 6 AND len(scores) = 7 AND len([s FOR s IN scores IF isfinite(s)]) = 7
@@ -62,8 +62,8 @@ WITH {_IMAGES}, measured AS (
     SELECT *, sqrt(list_avg([p * p FOR p IN pixels])) AS rms FROM images WHERE pixels IS NOT NULL
 )
 SELECT image_id, rms, [(p / (rms + 1e-7))::FLOAT FOR p IN pixels] AS features,
-    CASE WHEN split = 'train' AND label BETWEEN 0 AND 6 THEN [(label = c)::INT FOR c IN range(7)] END
-        AS target
+    CASE WHEN split = 'train' AND label BETWEEN 0 AND 6
+        THEN [(label = c)::INT FOR c IN range(7)] END AS target
 FROM measured
 """
 
@@ -79,30 +79,32 @@ FROM maps
 STRONGEST_ACTIVATIONS = f"""
 WITH {_IMAGES}, maps AS ({_MAPS})
 SELECT filter_no,
-    (row_number() OVER (PARTITION BY filter_no ORDER BY list_sum(map) DESC, image_id))::INT AS place,
+    (row_number() OVER (PARTITION BY filter_no ORDER BY list_sum(map) DESC, image_id))::INT
+        AS place,
     image_id, list_avg(map) AS mean_activation
 FROM maps QUALIFY place <= 10
 """
 
 VALIDATION_CURVES = f"""
-WITH {JUDGED_SCORES}, figures AS (
+WITH {LABELLED_SCORES}, figures AS (
     SELECT run_name, epoch, count(*) AS n_images, avg((predicted = label)::INT) AS accuracy,
         avg(-ln(least(greatest(scores[label + 1], 1e-7), 1 - 1e-7))) AS log_loss
-    FROM judged GROUP BY run_name, epoch
+    FROM labelled GROUP BY run_name, epoch
 )
-SELECT *, row_number() OVER (PARTITION BY run_name ORDER BY round(log_loss, 9), epoch) = 1 AS is_best
+SELECT *,
+    row_number() OVER (PARTITION BY run_name ORDER BY round(log_loss, 9), epoch) = 1 AS is_best
 FROM figures
 """
 
 CONFUSION_MATRIX = f"""
-WITH {JUDGED_SCORES}, grid AS (
+WITH {LABELLED_SCORES}, grid AS (
     SELECT run_name, epoch, label::INT AS label, predicted::INT AS predicted
-    FROM (SELECT run_name, max(epoch) AS epoch FROM judged GROUP BY run_name),
+    FROM (SELECT run_name, max(epoch) AS epoch FROM labelled GROUP BY run_name),
         range(7) AS labels(label), range(7) AS predictions(predicted)
 )
 SELECT run_name, label AS true_class, predicted AS predicted_class, epoch, count(scores) AS n,
     count(scores) / nullif(sum(count(scores)) OVER (PARTITION BY run_name, label), 0) AS share
-FROM grid LEFT JOIN judged USING (run_name, epoch, label, predicted)
+FROM grid LEFT JOIN labelled USING (run_name, epoch, label, predicted)
 GROUP BY run_name, label, predicted, epoch
 """
 

@@ -49,7 +49,7 @@ def _publish(store: Store, estimates: DataFrame) -> DataFrame:
 
 
 def fit_dimension_regressor(spark: SparkSession, data_dir: str, *, cost: float = COST) -> DataFrame:
-    """The linear support vector regressor from a spectrum to a dimension; term 0 is the intercept."""
+    """The support vector regressor from a spectrum to a dimension; term 0 is the intercept."""
     model = _calibrate(read_table(spark, data_dir, "calibration_sets"), cost)
     rows = [(*term, model.n_examples, model.objective) for term in enumerate(model.weights)]
     return small_table(spark, rows, "term int, weight double, n_examples bigint, objective double")

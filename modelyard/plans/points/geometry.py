@@ -117,7 +117,12 @@ def neighbour_distance_spread(
 
 
 def local_spectra(
-    spark: SparkSession, data_dir: str, *, anchors: int = ANCHORS, k: int = NEIGHBOURHOOD, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    anchors: int = ANCHORS,
+    k: int = NEIGHBOURHOOD,
+    seed: int = 1,
 ) -> DataFrame:
     """Each set's mean normalised singular values over the neighbourhoods of random anchors.
 

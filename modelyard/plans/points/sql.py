@@ -42,7 +42,8 @@ WITH {_POINTS}, entries AS (
 ), offsets AS (
     SELECT *, value - avg(value) OVER (PARTITION BY set_id, axis) AS gap FROM entries
 )
-SELECT point_id, set_id, list(CASE WHEN abs(gap) < 1e-9 THEN 0 ELSE gap END ORDER BY axis) AS centered
+SELECT point_id, set_id,
+    list(CASE WHEN abs(gap) < 1e-9 THEN 0 ELSE gap END ORDER BY axis) AS centered
 FROM offsets GROUP BY point_id, set_id
 """
 
@@ -52,7 +53,8 @@ DISTANCE_SPREADS = f"WITH {_SPREADS} SELECT * FROM spreads"
 
 DIMENSIONS_BY_SPREAD = f"""
 WITH {_SPREADS}
-SELECT set_id, n_points, spreads.distance_std, calibration_id, true_dim AS dim, ln(true_dim) AS log_dim
+SELECT set_id, n_points, spreads.distance_std, calibration_id, true_dim AS dim,
+    ln(true_dim) AS log_dim
 FROM spreads LEFT JOIN calibration_sets AS known ON true_dim >= 1 AND isfinite(known.distance_std)
 WHERE k = 1
 QUALIFY row_number() OVER (

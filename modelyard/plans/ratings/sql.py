@@ -15,7 +15,8 @@ overall AS (
     SELECT rating_id, user_id, movie_id, rating,
         least(greatest(mean + coalesce(movie_bias, 0) + coalesce(user_bias, 0), 1), 5) AS predicted,
         movie_bias IS NULL OR user_bias IS NULL AS cold_start
-    FROM asked LEFT JOIN movie_biases USING (movie_id) LEFT JOIN user_biases USING (user_id), overall
+    FROM asked LEFT JOIN movie_biases USING (movie_id) LEFT JOIN user_biases USING (user_id),
+        overall
 )"""
 
 _VIEWERS = """
@@ -83,7 +84,8 @@ FROM ratings LEFT JOIN viewer_vectors USING (user_id) LEFT JOIN movie_vectors US
 
 BASELINE_ERROR_BY_GENRE = f"""
 WITH {KNOWN}, {_MOVIES}, fitted AS (
-    SELECT * FROM known QUALIFY row_number() OVER (ORDER BY rating_id) <= (9 * count(*) OVER ()) // 10
+    SELECT * FROM known
+    QUALIFY row_number() OVER (ORDER BY rating_id) <= (9 * count(*) OVER ()) // 10
 ), asked AS (
     SELECT * FROM known ANTI JOIN fitted USING (rating_id)
 ), {BIAS_PREDICTIONS}, errors AS (

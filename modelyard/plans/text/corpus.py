@@ -1,11 +1,12 @@
 """The plain-text corpus: its commonest words, their vectors and a map of them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.text import is_capitalised_word, split_words
 from modelyard.models.pca import fit_basis
 from modelyard.models.word_vectors import SkipGram, count_words, word_vectors
+from modelyard.operators.ranking import sequential_ids
 from modelyard.session import materialize, spread
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
@@ -21,17 +22,20 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", split_words(F.col("line")).alias("words"))
 
 
+def _by_frequency() -> list[Column]:
+    return [F.desc("n"), F.asc("word")]
+
+
 def commonest_words(words: DataFrame, count: int) -> DataFrame:
-    """The `count` rows with the highest `n` and their `place`; ties go by code point order."""
-    order = F.desc("n"), F.col("word")
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return words.orderBy(*order).limit(count).withColumn("place", place)
+    """The `count` rows with the highest `n`; ties go by code point order."""
+    return words.orderBy(_by_frequency()).limit(count)
 
 
 def flag_map_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `selected`: the word is capitalised, and the lexicon knows it as a noun or adjective."""
-    entries = lexicon.where(F.col("pos").isin(*MAP_WORD_CLASSES)).select(F.col("word").alias("entry"))
-    matched = words.join(entries.distinct(), F.lower("word") == F.col("entry"), "left")
+    suitable = lexicon.where(F.col("pos").isin(*MAP_WORD_CLASSES))
+    entries = suitable.select(F.col("word").alias("entry")).distinct()
+    matched = words.join(entries, F.lower("word") == F.col("entry"), "left")
     selected = is_capitalised_word(F.col("word")) & F.isnotnull("entry")
     return matched.select(*words.columns, selected.alias("selected"))
 
@@ -41,8 +45,9 @@ def top_corpus_words(
 ) -> DataFrame:
     """The commonest corpus words, with the capitalised nouns and adjectives flagged."""
     top = commonest_words(count_words(read_corpus(spark, data_dir), min_count), count)
-    flagged = flag_map_words(top, read_table(spark, data_dir, "pretrained_words"))
-    return flagged.select("word", "place", "n", "selected")
+    placed = sequential_ids(top, _by_frequency(), "place")
+    flagged = flag_map_words(placed, read_table(spark, data_dir, "pretrained_words"))
+    return flagged.select("word", F.col("place").cast("int"), "n", "selected")
 
 
 def train_word_vectors(

@@ -90,7 +90,10 @@ def padded_token_sequences(
     index = materialize(vocabulary.word_index(documents, "line_id"))
     # Every word is in the index, so the tokens that padding would cut need not be looked up.
     endings = documents.select(
-        "line_id", "split", F.size(tokens).alias("n_tokens"), last_items(tokens, length).alias("tokens")
+        "line_id",
+        "split",
+        F.size(tokens).alias("n_tokens"),
+        last_items(tokens, length).alias("tokens"),
     )
     return vocabulary.encode_sequences(endings, index, "line_id", length).drop("n_unknown")
 

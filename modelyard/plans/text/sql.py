@@ -2,7 +2,8 @@
 
 DOCUMENTS = r"""
 starts AS (
-    SELECT *, regexp_extract(line, CASE split WHEN 'train' THEN '^[0-9]+,"[^"]*",' ELSE '^[0-9]+,' END)
+    SELECT *,
+        regexp_extract(line, CASE split WHEN 'train' THEN '^[0-9]+,"[^"]*",' ELSE '^[0-9]+,' END)
         AS opening
     FROM text_lines WHERE split IN ('train', 'test')
 ), parsed AS (
@@ -64,7 +65,8 @@ _SCORES = f"""{DOCUMENTS}, latest AS (
 
 _EPOCH_F1 = f"""{_SCORES}, rates AS (
     SELECT run_name, epoch, count(*) FILTER (is_true AND score > 0.55) AS hits,
-        hits / (count(*) FILTER (score > 0.55) + 1e-7) AS p, hits / (count(*) FILTER (is_true) + 1e-7) AS r
+        hits / (count(*) FILTER (score > 0.55) + 1e-7) AS p,
+        hits / (count(*) FILTER (is_true) + 1e-7) AS r
     FROM cells GROUP BY run_name, epoch, line_id
 ), means AS (
     SELECT run_name, epoch, count(*) AS n_documents, avg(2 * p * r / (p + r + 1e-7)) AS mean_f1
@@ -83,7 +85,8 @@ SELECT 'malformed' AS check_name, count(*) AS observed, count(*) = 0 AS passed,
     min(line_id) AS first_line_id
 FROM train WHERE NOT accepted
 UNION ALL SELECT 'no_tags', count(*), count(*) = 0, min(line_id) FROM train WHERE len(tags) = 0
-UNION ALL SELECT 'too_many_tags', count(*), count(*) = 0, min(line_id) FROM train WHERE len(tags) > 8
+UNION ALL SELECT 'too_many_tags', count(*), count(*) = 0, min(line_id)
+FROM train WHERE len(tags) > 8
 UNION ALL SELECT 'vocabulary_size', count(*), count(*) = 38, NULL FROM vocabulary
 """
 
@@ -160,7 +163,8 @@ WITH counts AS (
 )
 SELECT word, (row_number() OVER (ORDER BY n DESC, word))::INT AS place, n,
     regexp_matches(word, '^\p{Lu}') AND length(word) > 1 AND NOT regexp_matches(word, '[,.:;!?’“”]')
-        AND lower(word) IN (SELECT word FROM pretrained_words WHERE pos IN ('JJ', 'NNP', 'NN', 'NNS'))
+        AND lower(word)
+            IN (SELECT word FROM pretrained_words WHERE pos IN ('JJ', 'NNP', 'NN', 'NNS'))
         AS selected
 FROM counts QUALIFY place <= 1000
 """
@@ -170,7 +174,8 @@ WITH {_SCORES}
 SELECT run_name, epoch, count(*) FILTER (is_true) AS n_true,
     count(*) FILTER (score > 0.5) AS n_predicted,
     count(*) FILTER (is_true AND score > 0.5) AS n_correct,
-    n_correct / (n_predicted + 1e-7) AS micro_precision, n_correct / (n_true + 1e-7) AS micro_recall,
+    n_correct / (n_predicted + 1e-7) AS micro_precision,
+    n_correct / (n_true + 1e-7) AS micro_recall,
     2 * micro_precision * micro_recall / (micro_precision + micro_recall + 1e-7) AS micro_f1,
     avg(-ln(abs((NOT is_true)::INT - least(greatest(score, 1e-7), 1 - 1e-7)))) AS log_loss
 FROM cells GROUP BY run_name, epoch

@@ -59,9 +59,9 @@ def check_tagged_lines(lines: DataFrame, store: Store) -> DataFrame:
         "no_tags": n_tags == 0,
         "too_many_tags": n_tags > MOST_TAGS_PER_LINE,
     }
-    failed = F.coalesce(*(F.when(fault, name) for name, fault in faults.items())).alias("check_name")
-    offenders = parsed.select("line_id", "line", failed).dropna(subset="check_name")
-    offenders = store.write_table("offending_lines", offenders)
+    failed = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+    outcomes = parsed.select("line_id", "line", failed.alias("check_name"))
+    offenders = store.write_table("offending_lines", outcomes.dropna(subset="check_name"))
     tags = parsed.select(F.explode("tags")).distinct()
 
     def result(name: str, observed: Column, expected: int, first: Column) -> Column:
@@ -125,7 +125,8 @@ def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = materialize(read_tag_lists(spark, data_dir).where(F.size("tags") > 0))
     vocabulary = labels_by_appearance(tagged, "tags", "line_id")
     n_tags = F.size(F.array_distinct("tags")).alias("n_tags")
-    return multi_hot(tagged, "tags", vocabulary, "line_id", "target").select("line_id", n_tags, "target")
+    encoded = multi_hot(tagged, "tags", vocabulary, "line_id", "target")
+    return encoded.select("line_id", n_tags, "target")
 
 
 def approximate_tag_vocabulary(

@@ -108,7 +108,8 @@ class Panel:
 
     def cases(self) -> DataFrame:
         """One row per city and week, with its `split` and its reported `total_cases`."""
-        return self.case_rows.select(*WEEK, "split", reported_count().alias("total_cases")).distinct()
+        counted = self.case_rows.select(*WEEK, "split", reported_count().alias("total_cases"))
+        return counted.distinct()
 
     def template(self) -> DataFrame:
         """The weeks to forecast."""

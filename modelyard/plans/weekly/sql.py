@@ -9,6 +9,9 @@ def _each(template: str, measures=MEASURES, separator: str = ", ") -> str:
 
 
 _IN_ORDER = "PARTITION BY city ORDER BY week_start_date, year, weekofyear"
+_LAGS = ", ".join(
+    f"lag({m}, {k}) OVER weeks AS {m}_lag{k}" for m in CORE_MEASURES for k in (1, 2, 3)
+)
 
 WEEKS = f"""
 weather AS (
@@ -34,8 +37,7 @@ FROM filled LEFT JOIN cases USING (city, year, weekofyear)
 LAGGED_PANEL = f"""
 WITH {WEEKS}
 SELECT city, year, weekofyear, week_start_date, {_each("{m}", CORE_MEASURES)},
-    {", ".join(f"lag({m}, {k}) OVER weeks AS {m}_lag{k}" for m in CORE_MEASURES for k in (1, 2, 3))},
-    split, total_cases
+    {_LAGS}, split, total_cases
 FROM filled LEFT JOIN cases USING (city, year, weekofyear)
 WINDOW weeks AS ({_IN_ORDER})
 QUALIFY row_number() OVER weeks > 3

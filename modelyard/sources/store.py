@@ -93,7 +93,9 @@ class Store:
         self, name: str, fit: Callable[[], DataFrame], refit: bool = False
     ) -> DataFrame:
         """A saved model table; `fit` makes it only if there is none yet or `refit` is set."""
-        return self.write_table(name, fit()) if refit or not self.has(name) else self.read_table(name)
+        if self.has(name) and not refit:
+            return self.read_table(name)
+        return self.write_table(name, fit())
 
     def next_folder(self, name: str) -> str:
         """Where the next version belongs."""

@@ -13,7 +13,7 @@ from modelyard.operators.columns import blank_to_null
 from modelyard.operators.joins import lookup
 from modelyard.operators.timeline import Timeline, forward_fill
 from modelyard.operators.vocabulary import encode_sequences, word_index
-from modelyard.plans.images.runs import EXAMPLE, RUN_EPOCH, judge_scores
+from modelyard.plans.images.runs import EXAMPLE, RUN_EPOCH, label_scores
 from modelyard.plans.ratings.matrix import known_ratings, pairs_to_score
 from modelyard.plans.text.encoding import SEQUENCE_LENGTH
 from modelyard.plans.text.summaries import is_train, read_documents, to_documents
@@ -96,10 +96,12 @@ def stream_score_pairs(
     store = Store.for_job(spark, data_dir, output_dir, "stream_score_pairs")
 
     def fit() -> DataFrame:
-        return BiasModel.fit(known_ratings(read_table(spark, data_dir, "ratings")), "rating_id").to_table()
+        known = known_ratings(read_table(spark, data_dir, "ratings"))
+        return BiasModel.fit(known, "rating_id").to_table()
 
     model = BiasModel.from_table(store.fit_or_load("model", fit))
-    schema = "rating_id bigint, user_id bigint, movie_id bigint, predicted double, cold_start boolean"
+    pairs = pairs_to_score(stream_table(spark, data_dir, "ratings", files_per_batch))
+    schema = f"{pairs.schema.toDDL()}, predicted double, cold_start boolean"
     predictions = AppendTable(store.child("predictions"), schema)
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +109,6 @@ def stream_score_pairs(
         scored = model.score(batch, "rating_id").withColumn("predicted", predicted)
         predictions.append(batch_id, scored.drop("score"))
 
-    pairs = pairs_to_score(stream_table(spark, data_dir, "ratings", files_per_batch))
     run_stream(pairs, store, score, interval)
     return predictions.read()
 
@@ -134,7 +135,7 @@ def stream_class_accuracy(
     pixel_rows = read_table(spark, data_dir, "pixel_rows")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        arrived = examples.upsert(batch_id, judge_scores(batch, pixel_rows).drop("scores"))
+        arrived = examples.upsert(batch_id, label_scores(batch, pixel_rows).drop("scores"))
         counts = examples.read(matching=arrived.select(*group).distinct()).groupBy(*group).agg(
             F.count("predicted").alias("n_images"),
             F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),

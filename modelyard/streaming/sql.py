@@ -1,6 +1,6 @@
 """The streaming jobs' final tables stated in DuckDB SQL, which the tests compare them with."""
 
-from modelyard.plans.images.sql import JUDGED_SCORES
+from modelyard.plans.images.sql import LABELLED_SCORES
 from modelyard.plans.ratings.sql import BIAS_PREDICTIONS, KNOWN
 from modelyard.plans.text.sql import DOCUMENTS
 from modelyard.plans.weekly.panel import CORE_MEASURES
@@ -18,21 +18,22 @@ FROM filled JOIN weather USING (city, year, weekofyear)
 
 MOVIE_STATISTICS = f"""
 WITH {KNOWN}
-SELECT movie_id, count(*) AS n_ratings, avg(rating) AS rating_mean, stddev_pop(rating) AS rating_std,
-    max(rating_id) AS last_rating_id
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS rating_mean,
+    stddev_pop(rating) AS rating_std, max(rating_id) AS last_rating_id
 FROM known GROUP BY movie_id
 """
 
 SCORED_PAIRS = f"""
-WITH {KNOWN}, fitted AS (FROM known), asked AS (FROM ratings WHERE split = 'test'), {BIAS_PREDICTIONS}
+WITH {KNOWN}, fitted AS (FROM known), asked AS (FROM ratings WHERE split = 'test'),
+{BIAS_PREDICTIONS}
 SELECT * EXCLUDE (rating) FROM predictions
 """
 
 CLASS_ACCURACY = f"""
-WITH {JUDGED_SCORES}
-SELECT run_name, epoch, label, count(*) AS n_images, count(*) FILTER (predicted = label) AS n_correct,
-    n_correct / n_images AS accuracy
-FROM judged GROUP BY run_name, epoch, label
+WITH {LABELLED_SCORES}
+SELECT run_name, epoch, label, count(*) AS n_images,
+    count(*) FILTER (predicted = label) AS n_correct, n_correct / n_images AS accuracy
+FROM labelled GROUP BY run_name, epoch, label
 """
 
 ENCODED_DOCUMENTS = f"""

@@ -1,4 +1,7 @@
-"""Shared fixtures. `TEST_DATA_DIR` names the folder that holds the generated data sets."""
+"""Shared fixtures. `TEST_DATA_DIR` names the folder that holds the generated data sets.
+
+The fixtures that write tables ask for `spark` because it parses their schemas.
+"""
 
 import os
 from pathlib import Path

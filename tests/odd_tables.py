@@ -99,7 +99,8 @@ def set_points():
     random = np.random.default_rng(5)
 
     def sheet(count, dimension):
-        return (random.normal(size=(count, dimension)) @ random.normal(size=(dimension, 100))).tolist()
+        points = random.normal(size=(count, dimension)) @ random.normal(size=(dimension, 100))
+        return points.tolist()
 
     sets = {
         0: sheet(1, 1),
@@ -192,7 +193,8 @@ def validation_scores():
 
 def ratings():
     random = np.random.default_rng(7)
-    users, films = random.choice([1, 1, 1, 2, 3, 4, 5, 6, BIG], 150), random.choice([1, 1, 2, 3, 4, 5, 6, 7, 8, BIG], 150)
+    users = random.choice([1, 1, 1, 2, 3, 4, 5, 6, BIG], 150)
+    films = random.choice([1, 1, 2, 3, 4, 5, 6, 7, 8, BIG], 150)
     rows = [("train", int(u), int(m), float(random.integers(1, 6))) for u, m in zip(users, films)]
     rows += [("train", 70, 70, bad) for bad in (None, NAN, -1.0, 0.0, 10.0, INF)]
     rows += [

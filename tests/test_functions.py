@@ -55,7 +55,8 @@ def test_tokens_keep_apostrophes_and_foreign_marks(evaluate):
 
 def test_field_count_is_checked_on_very_long_text(evaluate):
     lines = ["1 " * 50_000, "1 " * 49_999 + "x"]
-    assert evaluate(lambda v: text.holds_fields(v, "[0-9]+", 50_000), lines, "string") == [True, False]
+    matches = evaluate(lambda v: text.holds_fields(v, "[0-9]+", 50_000), lines, "string")
+    assert matches == [True, False]
 
 
 def test_padding_goes_left_and_keeps_the_last_items(evaluate):

@@ -32,7 +32,8 @@ def test_augmented_pixels_follow_from_their_draws(spark, odd_dir):
     assert sorted(row[:2] for row in result) == [
         (n, copy) for n in sources.index for copy in (0, 1)
     ]
-    assert len({row.angle for row in result}) == len(result) and {r.flipped for r in result} == {True, False}
+    assert len({row.angle for row in result}) == len(result)
+    assert {r.flipped for r in result} == {True, False}
     for row in result:
         assert abs(row.angle) <= 3 and max(abs(row.shift_x), abs(row.shift_y)) <= 4.8
         cos, sin = math.cos(math.radians(row.angle)), math.sin(math.radians(row.angle))
@@ -62,15 +63,17 @@ def test_a_trained_run_is_accurate_and_is_the_one_that_classifies(spark, small_d
 
     classifier.train_image_classifier(spark, small_dir, store.root, epochs=1)
     assert [store.read_table(f"run-{n}/history").count() for n in (1, 2)] == [20, 1]
-    result = frame(classifier.classify_images(spark, small_dir, store.root, run=1)).set_index("image_id")
+    result = frame(classifier.classify_images(spark, small_dir, store.root, run=1))
     held_out = result[result.held_out]
-    assert (held_out.predicted == labels[held_out.index]).mean() == pytest.approx(last.valid_accuracy)
+    correct = held_out.predicted == held_out.image_id.map(labels)
+    assert correct.mean() == pytest.approx(last.valid_accuracy)
 
 
 def test_invalid_images_keep_their_row_and_their_answer_id(spark, odd_dir, store):
     result = frame(classifier.classify_images(spark, odd_dir, store.root, epochs=2), "image_id")
     images = read_images(odd_dir).reset_index()
-    assert result.probs.isna().equals(images.pixels.isna()) and result.probs.isna().equals(result.status == "invalid")
+    assert result.probs.isna().equals(images.pixels.isna())
+    assert result.probs.isna().equals(result.status == "invalid")
     assert images.label.notna().equals(result.status == "labelled")
     np.testing.assert_allclose(np.stack(result.probs.dropna()).sum(axis=1), 1)
     np.testing.assert_array_equal(result.probs[0], result.probs[1])
@@ -92,11 +95,13 @@ def test_saliency_peaks_on_the_spot_that_decides_the_label(spark, tmp_path):
     data_dir = write_tables(
         tmp_path, pixel_rows=[*rows, (98, "test", None, "0 " * 2304), (99, "test", None, "")]
     )
-    *result, black = classifier.image_saliency_masks(spark, data_dir, epochs=6).orderBy("image_id").collect()
+    masks = classifier.image_saliency_masks(spark, data_dir, epochs=6)
+    *result, black = masks.orderBy("image_id").collect()
     assert [row.predicted for row in result] == [0, 1, 0, 1] and not any(black.heat)
     for row in result:
         heat, greys = np.array(row.heat), np.array(rows[row.image_id][3].split(), int)
-        assert heat.min() >= 0 and heat.max() == heat.reshape(48, 48)[spots[row.predicted]].max() == 1
+        assert heat.min() >= 0
+        assert heat.max() == heat.reshape(48, 48)[spots[row.predicted]].max() == 1
         np.testing.assert_allclose(row.masked, np.where(heat > 0.5, greys, greys.mean()))
 
 
@@ -143,4 +148,5 @@ def test_identical_faces_have_no_directions_and_no_error(spark, tmp_path):
     face = [number % 251 for number in range(4096)]
     data_dir = write_tables(tmp_path, image_files=[(n, "f", "A00", 64, 64, face) for n in range(3)])
     assert folders.face_coordinates(spark, data_dir).isEmpty()
-    assert {row[1:] for row in folders.face_reconstruction_error(spark, data_dir).collect()} == {(0, 0)}
+    errors = folders.face_reconstruction_error(spark, data_dir).collect()
+    assert {row[1:] for row in errors} == {(0, 0)}

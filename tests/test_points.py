@@ -30,8 +30,8 @@ def mean_spectrum(vectors, anchors, k):
 
 def dual_bound(design, labels, cost):
     """A lower bound on the regressor's objective, by coordinate ascent on its dual."""
-    multipliers, weights, random = np.zeros(len(labels)), np.zeros(design.shape[1]), np.random.default_rng(0)
-    for row in random.integers(0, len(labels), 1_000_000):
+    multipliers, weights = np.zeros(len(labels)), np.zeros(design.shape[1])
+    for row in np.random.default_rng(0).integers(0, len(labels), 1_000_000):
         move = (labels[row] - design[row] @ weights) / (design[row] @ design[row])
         move = min(max(multipliers[row] + move, -cost), cost) - multipliers[row]
         multipliers[row] += move
@@ -72,16 +72,19 @@ def test_spectra_average_the_anchors_neighbourhoods(spark, odd_dir, tile_rows):
         result = geometry.local_spectra(spark, odd_dir, anchors=10, k=6).collect()
     assert {row.set_id: row.n_points for row in result} == points.set_id.value_counts().to_dict()
     for row in result:
-        assert row.anchor_ids == sorted(set(row.anchor_ids)) and len(row.anchor_ids) == min(10, row.n_points)
+        assert row.anchor_ids == sorted(set(row.anchor_ids))
+        assert len(row.anchor_ids) == min(10, row.n_points)
         expected = mean_spectrum(points.vec[points.set_id == row.set_id], row.anchor_ids, 6)
         assert row.spectrum == (None if expected is None else pytest.approx(expected, abs=1e-7))
 
 
 def test_the_regressor_is_within_a_thousandth_of_its_minimum(spark, small_dir):
     examples = sound_rows(small_dir, "calibration_sets", "spectrum").dropna(subset="true_dim")
-    design, labels = np.insert(np.stack(examples.spectrum), 0, 1, axis=1), examples.true_dim.to_numpy()
+    design = np.insert(np.stack(examples.spectrum), 0, 1, axis=1)
+    labels = examples.true_dim.to_numpy()
     result = frame(dimensions.fit_dimension_regressor(spark, small_dir), "term")
-    objective = result.weight @ result.weight / 2 + 4.5 * np.abs(labels - design @ result.weight).sum()
+    fitted = result.weight.to_numpy()
+    objective = fitted @ fitted / 2 + 4.5 * np.abs(labels - design @ fitted).sum()
     assert (result.objective[0], result.n_examples[0]) == (pytest.approx(objective), len(labels))
     assert objective <= 1.001 * dual_bound(design, labels, 4.5)
 
@@ -90,12 +93,13 @@ def test_the_regressor_is_within_a_thousandth_of_its_minimum(spark, small_dir):
 def test_the_regressor_ignores_an_outlier(spark, slope, outlier):
     rows = [(n, [n / 10], outlier if n == 50 else slope * n / 10) for n in range(100)]
     examples = small_table(spark, rows, "id int, features array<double>, label double")
-    assert fit_linear_svr(examples, "id", 1, cost=4.5).weights == pytest.approx((0, slope), abs=0.05)
+    regressor = fit_linear_svr(examples, "id", 1, cost=4.5)
+    assert regressor.weights == pytest.approx((0, slope), abs=0.05)
 
 
 def test_set_dimensions_apply_the_regressor_to_the_spectra(spark, odd_dir, store, weights):
     points = sound_rows(odd_dir, "set_points", "vec").set_index("point_id")
-    result = dimensions.estimate_set_dimensions(spark, odd_dir, store.root).orderBy("set_id").collect()
+    result = sorted(dimensions.estimate_set_dimensions(spark, odd_dir, store.root).collect())
     for row in result:
         vectors = points.vec[points.set_id == row.set_id]
         if (spectrum := mean_spectrum(vectors, vectors.index, 199)) is None:
@@ -104,14 +108,16 @@ def test_set_dimensions_apply_the_regressor_to_the_spectra(spark, odd_dir, store
             assert row.estimate == pytest.approx(weights[0] + weights[1:] @ spectrum, abs=1e-5)
             assert row.log_dim == pytest.approx(np.log(max(round(row.estimate), 1)))
     header, *answers = csv_rows(store, "answers")
-    assert header == ["SetId", "LogDim"] and [int(a[0]) for a in answers] == [r.set_id for r in result]
+    assert header == ["SetId", "LogDim"]
+    assert [int(a[0]) for a in answers] == [r.set_id for r in result]
 
 
 def test_clip_dimensions_come_from_the_shrunken_frames(spark, odd_dir, weights):
     files = pd.read_parquet(f"{odd_dir}/image_files.parquet").merge(
         run_sql(THUMBNAILS, odd_dir).to_pandas()
     )
-    frames = files[(files.folder == "clip") & files.file_name.str.fullmatch(r"hand(\..*)?")].features
+    is_frame = files.file_name.str.fullmatch(r"hand(\..*)?")
+    frames = files[(files.folder == "clip") & is_frame].features
     moving, still = dimensions.estimate_clip_dimensions(spark, odd_dir).orderBy("folder").collect()
     estimate = weights[0] + weights[1:] @ mean_spectrum(frames, frames.index, 199)
     assert moving[1:] == (10, pytest.approx(estimate, abs=1e-5), max(round(estimate), 1))

@@ -28,7 +28,8 @@ def rmse(errors):
 def model_scores(factors, pairs):
     """Both biases plus the dot product for each pair, from the rows of a model."""
     users, movies = (
-        factors[factors.kind == kind].set_index("id").loc[pairs[f"{kind}_id"]] for kind in ("user", "movie")
+        factors[factors.kind == kind].set_index("id").loc[pairs[f"{kind}_id"]]
+        for kind in ("user", "movie")
     )
     dots = np.vecdot(*(np.stack(side.factors).astype(float) for side in (users, movies)))
     return dots + users.bias.to_numpy(float) + movies.bias.to_numpy(float)
@@ -40,7 +41,8 @@ def test_the_shuffle_is_a_permutation_that_ignores_stored_order(spark, odd_dir,
     assert rows.shuffle_no.tolist() == list(range(len(read_known(odd_dir))))
     assert rows.held_out.equals(rows.shuffle_no < len(rows) // 10)
     assert abs(rows.shuffle_no.corr(rows.rating_id.rank())) < 0.3
-    read_table(spark, odd_dir, "ratings").repartition(5).write.parquet(f"{tmp_path}/ratings.parquet")
+    reordered = read_table(spark, odd_dir, "ratings").repartition(5)
+    reordered.write.parquet(f"{tmp_path}/ratings.parquet")
     assert_same_rows(matrix.split_ratings(spark, str(tmp_path)), split)
 
 
@@ -63,7 +65,8 @@ def test_held_out_ratings_are_predicted_better_than_by_movie_means(spark, small_
     known, tests = rows[rows.split == "train"], rows[rows.split == "test"]
     fitted, held_out = known[~known.held_out], known[known.held_out]
     assert len(known) == len(read_known(small_dir)) and rows.held_out.sum() == len(known) // 10
-    means = held_out.movie_id.map(fitted.groupby("movie_id").rating.mean()).fillna(fitted.rating.mean())
+    by_movie = fitted.groupby("movie_id").rating.mean()
+    means = held_out.movie_id.map(by_movie).fillna(fitted.rating.mean())
     error = rmse(held_out.predicted - held_out.rating)
     assert error < 0.85 * rmse(means - held_out.rating)
     assert rows.predicted.between(1, 5).all() and rows.groupby(PAIR).predicted.nunique().max() == 1
@@ -148,6 +151,7 @@ def test_recommendations_match_scoring_every_pair(spark, request, store, folder,
     unrated = everything.difference(pd.MultiIndex.from_frame(known[PAIR])).to_frame(index=False)
     scores = model_scores(frame(store.read_table("model")), unrated)
     unrated["score"] = scores * known.rating.std(ddof=0) + known.rating.mean()
-    best = unrated.sort_values(["user_id", "score"], ascending=[True, False]).groupby("user_id").head(3)
+    ranked = unrated.sort_values(["user_id", "score"], ascending=[True, False])
+    best = ranked.groupby("user_id").head(3)
     np.testing.assert_array_equal(result[PAIR], best[PAIR])
     np.testing.assert_allclose(result.score, best.score)

@@ -68,7 +68,8 @@ def test_the_pretrained_tagger_is_accurate_and_its_saved_model_repeats_it(spark,
     model = NetworkModel.from_row(store.read_table("model").first())
     names = frame(store.read_table("tag_vocabulary"), "index").label
     vectors = run_sql(sql.DOCUMENT_VECTORS, small_dir).sort_by("line_id")["vec"].to_pylist()
-    assert [" ".join(names[row > 0.53]) for row in model.predict(np.array(vectors))] == result.tags.tolist()
+    scores = model.predict(np.array(vectors))
+    assert [" ".join(names[row > 0.53]) for row in scores] == result.tags.tolist()
 
 
 def test_tag_answers_are_fully_quoted_and_faults_are_reported(spark, odd_dir, store, caplog):
@@ -88,7 +89,8 @@ def test_each_run_gets_one_answer_file_that_a_rerun_replaces(spark, odd_dir, sto
     result = frame(
         runs.export_tag_predictions(spark, odd_dir, store.root, threshold=9), "run_name", "line_id"
     )
-    assert len(list(Path(store.current("answers")).rglob("*.csv"))) == result.run_name.nunique() == 3
+    files = list(Path(store.current("answers")).rglob("*.csv"))
+    assert len(files) == result.run_name.nunique() == 3
     assert csv_lines(store, "answers")[1:] == [f'"{number}",""' for number in result.answer_id]
 
 
@@ -145,4 +147,5 @@ def test_the_word_map_keeps_neighbours_close(spark, small_dir):
         np.linalg.norm(points[:, None] - points, axis=2)
         for points in (np.stack(result.vec), result[["x", "y"]].to_numpy())
     )
-    assert np.take_along_axis(on_map, in_space.argsort(axis=1)[:, [1]], axis=1).mean() < on_map.mean()
+    nearest = in_space.argsort(axis=1)[:, [1]]
+    assert np.take_along_axis(on_map, nearest, axis=1).mean() < on_map.mean()

@@ -115,7 +115,8 @@ def test_linear_cross_validation_matches_lstsq(spark, data_dir):
             if rank == len(beta):
                 misses.append(np.rint(city.design[own] @ beta) - city.counts[own])
         if len(misses) == 6:
-            errors, rmse = [np.abs(m).mean() for m in misses], np.sqrt(np.mean(np.concatenate(misses) ** 2))
+            errors = [np.abs(miss).mean() for miss in misses]
+            rmse = np.sqrt(np.mean(np.concatenate(misses) ** 2))
             figures = len(folds), np.mean(errors), np.std(errors), np.argmin(errors), rmse
             expected[city.name] = pytest.approx(figures)
     result = regression.linear_cross_validation(spark, data_dir).collect()
