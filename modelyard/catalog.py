@@ -1,11 +1,13 @@
 """Every job by name, for the command line."""
 
 from modelyard.plans.images import classifier, folders, pixels
+from modelyard.plans.images import loading as image_loading
 from modelyard.plans.images import runs as image_runs
 from modelyard.plans.points import dimensions, geometry
 from modelyard.plans.ratings import baselines, matrix, profiles, recommenders
 from modelyard.plans.ratings import ingest as rating_ingest
 from modelyard.plans.text import corpus, encoding, summaries, taggers
+from modelyard.plans.text import loading as text_loading
 from modelyard.plans.text import runs as tag_runs
 from modelyard.plans.weekly import forecasts, panel, regression
 from modelyard.plans.weekly import ingest as weekly_ingest
@@ -50,6 +52,8 @@ _JOBS = (
     recommenders.train_rating_factors,
     recommenders.score_pairs_saved_model,
     recommenders.recommend_top_movies,
+    text_loading.load_text_files,
+    text_loading.load_word_vector_file,
     corpus.top_corpus_words,
     corpus.train_word_vectors,
     corpus.word_map,
@@ -71,6 +75,8 @@ _JOBS = (
     summaries.approximate_tag_vocabulary,
     taggers.train_text_tagger,
     taggers.tag_documents_pretrained,
+    image_loading.load_pixel_files,
+    image_loading.load_image_folders,
     classifier.train_image_classifier,
     classifier.classify_images,
     classifier.image_saliency_masks,

@@ -21,10 +21,10 @@ from modelyard.limits import TILE_ROWS
 from modelyard.models.factorization import FactorModel
 from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import sequential_ids, top_k
-from modelyard.operators.tasks import map_cogroups
+from modelyard.operators.tasks import map_cogroups, spread_by
 from modelyard.session import cores, materialize
 
-USERS_PER_PRODUCT = 256
+USERS_PER_CHUNK, USERS_PER_PRODUCT = 50_000, 256
 BOUND_SLACK = 1e-6
 
 
@@ -50,12 +50,13 @@ def _best_in_tile(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
     """Each user's best unrated movies in every `tile` that they visit."""
     keys = ["tile", "chunk"]
     seen = rated.groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("rated"))
     users = visits.join(seen, ["user_id", "tile"], "left")
-    copies = movies.join(visits.select(*keys).distinct(), "tile")
+    meetings = spread_by(visits.select(*keys).distinct(), keys)
+    copies = lookup(meetings, movies, ["tile"], ["chunk"], "inner", row_bytes=64 + 4 * rank)
     schema = "user_id bigint, movie_id bigint, score double"
     return map_cogroups(users, copies, keys, partial(_best_in_tile, k=k), schema)
 
@@ -88,7 +89,7 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
 
     users = materialize(side("user"))
     n_users, usual_norm = users.agg(F.count("*"), F.zeroifnull(F.avg("norm"))).first()
-    chunks = max(2 * cores(spark), math.ceil(n_users / tile_rows))
+    chunks = max(2 * cores(spark), math.ceil(n_users / USERS_PER_CHUNK))
     users = users.withColumn("chunk", hash_bucket(chunks, "user_id"))
     movies = materialize(side("movie"))
     promise = F.col("bias") + usual_norm * F.col("norm")
@@ -96,12 +97,15 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
     movies = materialize(movies.withColumn("tile", F.floor(F.col("tile") / tile_rows).cast("int")))
     rated = lookup(ratings, movies.select("movie_id", "tile"), ["movie_id"], [key], "inner")
 
-    found = _search(users.withColumn("tile", F.lit(0)), movies, rated.where("tile = 0"), k)
+    def search(visits: DataFrame, tiles: str) -> DataFrame:
+        return _search(visits, movies.where(tiles), rated.where(tiles), model.rank, k)
+
+    found = search(users.withColumn("tile", F.lit(0)), "tile = 0")
     if (tiles := _tiles_in_reach(movies)) is not None:
         found = materialize(found)
         threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
         bounded = users.join(found.groupBy("user_id").agg(threshold), "user_id", "left")
         visits = bounded.fillna({"threshold": float("-inf")}).withColumn("tile", F.explode(tiles))
-        found = found.union(_search(visits, movies, rated.where("tile > 0"), k))
+        found = found.union(search(visits, "tile > 0"))
     in_stars = found.withColumn("score", destandardize(F.col("score"), model.mean, model.scale))
     return top_k(in_stars, ["user_id"], [F.desc("score"), "movie_id"], k)

@@ -5,7 +5,7 @@ point's k best. A set that fits one tile is searched there. A larger one is cut
 centres: a point searches its own cell, and then only the cells that could hold something closer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from modelyard.operators.columns import column_types
 from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import top_k
 from modelyard.operators.statistics import mean_vector
-from modelyard.operators.tasks import map_cogroups, map_groups
+from modelyard.operators.tasks import map_cogroups, map_groups, spread_by
 from modelyard.session import materialize
 
 QUERIES_PER_PRODUCT = 256
@@ -108,52 +108,53 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k(found, ["id"], ["distance", "neighbour_id"], k)
 
 
-def _route_chunk(points: pa.Table, centres: pa.Table) -> pa.Table:
-    """A point's own cell if it has none yet, and otherwise the other cells within its `reach`.
+def _own_cells(points: pa.Table, centres: pa.Table) -> pa.Table:
+    centres = centres.sort_by("cell")
+    squares, _ = _squared_distances(to_matrix(points["vec"]), to_matrix(centres["vec"]))
+    return points.append_column("cell", centres["cell"].take(squares.argmin(axis=1)))
+
+
+def _other_cells(points: pa.Table, centres: pa.Table) -> pa.Table:
+    """Add the other `cells` within each point's `reach`, and their `margins`.
 
-    `margin` is how far a cell lies at least: the distance to the plane halfway between the centres.
+    A margin is how far a cell lies at least: the distance to the plane halfway between the centres.
     """
     centres = centres.sort_by("cell")
-    middles = to_matrix(centres["vec"])
+    middles, home = to_matrix(centres["vec"]), np.searchsorted(centres["cell"], points["cell"])
     squares, slack = _squared_distances(to_matrix(points["vec"]), middles)
-    if "cell" in points.column_names:
-        home = np.searchsorted(centres["cell"], points["cell"])
-        between, between_slack = _squared_distances(middles, middles)
-        lead = squares - np.take_along_axis(squares, home[:, None], axis=1) - slack
-        margins = np.maximum(lead, 0) / (2 * np.sqrt(between + between_slack + 1e-300)[home])
-        others = home[:, None] != np.arange(len(centres))
-        rows, cells = np.nonzero(others & (margins <= np.asarray(points["reach"])[:, None]))
-        points, margins = points.drop_columns("cell").take(rows), margins[rows, cells]
-    else:
-        cells, margins = squares.argmin(axis=1), np.zeros(len(points))
-    routed = points.append_column("cell", centres["cell"].take(cells))
-    return routed.append_column("margin", [margins])
-
-
-def _route(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Send points to cells by `_route_chunk`. Both sides carry their set's number of `chunks`."""
+    between, between_slack = _squared_distances(middles[home], middles)
+    lead = squares - np.take_along_axis(squares, home[:, None], axis=1) - slack
+    margins = np.maximum(lead, 0) / (2 * np.sqrt(between + between_slack + 1e-300))
+    near = margins <= np.asarray(points["reach"])[:, None]
+    near[np.arange(len(points)), home] = False
+    offsets = np.append(0, near.sum(axis=1).cumsum())
+    lists = {"cells": np.asarray(centres["cell"])[near.nonzero()[1]], "margins": margins[near]}
+    for name, values in lists.items():
+        points = points.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return points
+
+
+def _meet_centres(points: DataFrame, centres: DataFrame, task: Callable, added: str) -> DataFrame:
+    """Run `task` on each chunk of a set and all its centres. Both know the set's `chunks`."""
     left = points.withColumn("chunk", hash_bucket(F.col("chunks"), "id"))
-    right = centres.withColumn("chunk", F.explode(positions(F.col("chunks"))))
-    schema = column_types(left, [column for column in left.columns if column != "cell"])
-    schema += ", cell int, margin double"
-    routed = map_cogroups(left, right, ["group", "chunk"], _route_chunk, schema)
-    return materialize(routed.drop("chunk"))
+    chunks = F.explode(positions(F.col("chunks")))
+    right = spread_by(centres, ["group", "cell"]).withColumn("chunk", chunks)
+    schema = f"{column_types(points, points.columns)}, {added}"
+    return map_cogroups(left, right, ["group", "chunk"], task, schema)
 
 
 def _place_in_cells(points: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The points with their `cell`, and the centres: random points after one k-means step."""
-    tile_rows = TILE_ROWS.get(points.sparkSession)
-    cells = F.least(F.ceil(2 * F.col("n_points") / tile_rows), F.lit(tile_rows))
-    # A chunk is small enough to be copied to all cells of its set without overflowing a task.
-    chunks = F.ceil(F.col("n_points") / tile_rows * F.greatest(cells / 64, F.lit(1))).cast("int")
-    points = points.select(
-        "group", "id", "vec", chunks.alias("chunks"), hash_bucket(cells, "id").alias("cell")
+    tile_rows, by = TILE_ROWS.get(points.sparkSession), ["group", "chunks", "cell"]
+    chunks = F.ceil(F.col("n_points") / tile_rows).cast("int").alias("chunks")
+    points = points.select("group", "id", "vec", chunks)
+    dealt = points.withColumn(
+        "cell", hash_bucket(F.least(2 * F.col("chunks"), F.lit(tile_rows)), "id")
     )
-    by = ["group", "chunks", "cell"]
-    centres = points.groupBy(*by).agg(F.min_by("vec", random_key(seed, "id")).alias("vec"))
-    centres = mean_vector(_route(points.drop("cell"), centres), "vec", by)
+    centres = dealt.groupBy(*by).agg(F.min_by("vec", random_key(seed, "id")).alias("vec"))
+    centres = mean_vector(_meet_centres(points, centres, _own_cells, "cell int"), "vec", by)
     centres = materialize(centres.select(*by, F.col("mean").alias("vec")))
-    return _route(points.drop("cell"), centres).drop("margin"), centres
+    return materialize(_meet_centres(points, centres, _own_cells, "cell int")), centres
 
 
 def _search_large_sets(points: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
@@ -165,7 +166,11 @@ def _search_large_sets(points: DataFrame, k: int, recall: float, seed: int) -> D
     queries = placed.join(radii, "id", "left").fillna({"radius": float("inf")})
 
     def search_beyond(chosen: DataFrame, reach: Column) -> DataFrame:
-        return _search(_route(chosen.withColumn("reach", reach), centres), candidates, cell, k)
+        added = "cells array<int>, margins array<double>"
+        routes = _meet_centres(chosen.withColumn("reach", reach), centres, _other_cells, added)
+        stops = F.inline(F.arrays_zip("cells", "margins")).alias("cell", "margin")
+        visits = materialize(routes).select("group", "id", "vec", "radius", stops)
+        return _search(visits, candidates, cell, k)
 
     reach = F.col("radius")
     if recall < 1:

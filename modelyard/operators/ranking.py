@@ -25,7 +25,7 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _overall_offsets(spans: DataFrame) -> DataFrame:
-    """`_before` and `_total` for spans that are one per partition, and so few enough to gather."""
+    """`_before` and `_total` for spans that are one per task, and so few enough to gather."""
     blocks = spans.toArrow().sort_by(BLOCK)
     sizes = np.asarray(blocks["_size"], np.int64)
     blocks = blocks.append_column("_before", [sizes.cumsum() - sizes])
@@ -33,31 +33,35 @@ def _overall_offsets(spans: DataFrame) -> DataFrame:
     return spans.sparkSession.createDataFrame(blocks)
 
 
-def sequential_ids(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    start: int = 1,
-    by: Sequence[str] = (),
-    total: str | None = None,
+def number_blocks(
+    blocks: DataFrame, name: str, start: int, by: Sequence[str] = (), total: str | None = None
 ) -> DataFrame:
-    """Number rows without gaps within each `by` group; `total` names a column for its size.
-
-    Rows are numbered within sorted blocks. Only the blocks' sizes meet, to add up the offsets.
-    """
-    blocks, size = ordered_blocks(df, [*by, *order]), F.col("_size")
+    """Turn `_block` and `_place` into one gap-free number; only the blocks' sizes are shuffled."""
     spans = blocks.groupBy(*by, BLOCK).agg(
         F.count("*").alias("_size"), F.min("_place").alias("_first")
     )
     if by:
-        group = Window.partitionBy(*by)
+        group, size = Window.partitionBy(*by), F.col("_size")
         before = F.sum(size).over(group.orderBy(BLOCK)) - size
         offsets = spans.withColumns({"_before": before, "_total": F.sum(size).over(group)})
         joined = lookup(blocks, materialize(offsets), [*by, BLOCK], ["_place"], "inner")
     else:
         joined = blocks.join(F.broadcast(_overall_offsets(spans)), BLOCK)
+    kept = [column for column in blocks.columns if column not in (BLOCK, "_place")]
     number = (F.col("_before") + F.col("_place") - F.col("_first") + start).alias(name)
-    return joined.select(*df.columns, number, *([F.col("_total").alias(total)] if total else []))
+    return joined.select(*kept, number, *([F.col("_total").alias(total)] if total else []))
+
+
+def sequential_ids(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    by: Sequence[str] = (),
+    total: str | None = None,
+) -> DataFrame:
+    """Number rows without gaps within each `by` group; `total` names a column for its size."""
+    return number_blocks(ordered_blocks(df, [*by, *order]), name, start, by, total)
 
 
 def order_statistic(df: DataFrame, value: Column, rank_of: Callable[[int], int]) -> int | None:

@@ -57,14 +57,17 @@ def ingest_pixel_rows(
         .when((F.col("split") == "train") & F.isnull("label"), "bad_label")
         .otherwise("ok")
     )
-    columns = "image_id", "split", status.alias("status"), "label", "pixels"
-    sound = read_images(spark, data_dir).select(*columns).where("status = 'ok'")
-    sound = store.write_table("images", sound, partition_by=["split"])
-    # Only the few rows that were not accepted are parsed a second time.
-    others = read_table(spark, data_dir, "pixel_rows").join(sound, "image_id", "left_anti")
-    others = parse_images(others.withColumns({f"raw_{c}": F.col(c) for c in ("label", "pixels")}))
-    others = store.write_table("quarantine", others.select(*columns, "raw_label", "raw_pixels"))
-    return sound.union(others.select(*sound.columns))
+    rows = spread(read_table(spark, data_dir, "pixel_rows"))
+    raw = {f"raw_{column}": F.col(column) for column in ("label", "pixels")}
+    checked = parse_images(rows.withColumns(raw)).select(
+        "image_id", "split", status.alias("status"), "label", "pixels", *raw
+    )
+    sound, others = store.write_tables(
+        partition_by=["split"],
+        images=checked.where("status = 'ok'").drop(*raw),
+        quarantine=checked.where("status <> 'ok'"),
+    )
+    return sound.union(others.drop(*raw))
 
 
 def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:

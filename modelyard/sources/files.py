@@ -3,11 +3,16 @@
 import re
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.sources.store import Store
+from modelyard.operators.columns import union_splits
+from modelyard.operators.ranking import BLOCK, number_blocks
+from modelyard.session import materialize
+from modelyard.sources.store import Store, exists
 
 # Quotes inside a quoted field are doubled, and spaces around a field belong to it.
 CSV_DIALECT = {
@@ -17,6 +22,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The shares of blue, green and red in a grey value (ITU-R BT.601).
+LUMA = (0.114, 0.587, 0.299)
+
 
 def _typed(fields: Mapping[str, Column], schema: str, path: str) -> list[Column]:
     """The declared columns from text fields; unreadable fields become null."""
@@ -54,6 +62,50 @@ def read_delimited(spark: SparkSession, path: str, schema: str, separator: str)
     return lines.where(lines.line != header).select(*_typed(fields, schema, path), complete, "line")
 
 
+def in_file_order(scans: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Append plain file scans under their `split`, numbering rows from 0 as they stand on disk.
+
+    The files of a folder follow each other by name. No row is shuffled.
+    """
+    origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    blocks = {
+        split: scan.withColumn(BLOCK, F.struct(F.lit(number), *origin))
+        for number, (split, scan) in enumerate(scans.items())
+    }
+    rows = union_splits("split", **blocks).withColumn("_place", F.monotonically_increasing_id())
+    return number_blocks(materialize(rows), key, start=0)
+
+
+def present_files(spark: SparkSession, folder: str, **files: str) -> dict[str, str]:
+    """The paths of those named files that `folder` holds, of which there must be at least one."""
+    paths = {role: f"{folder}/{name}" for role, name in files.items()}
+    if found := {role: path for role, path in paths.items() if exists(spark, path)}:
+        return found
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(files.values())}")
+
+
+def read_image_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Decode every file under `path` to grey `pixels`; other files get a null size and pixels."""
+
+    @F.arrow_udf("array<int>")
+    def to_grey(contents: pa.Array, channels: pa.Array) -> pa.Array:
+        def greys(content: bytes, count: int) -> np.ndarray:
+            values = np.frombuffer(content, np.uint8).reshape(-1, count)
+            return np.rint(values[:, :3] @ LUMA if count > 1 else values[:, 0]).astype(np.int32)
+
+        images = zip(contents.to_pylist(), channels.to_pylist())
+        return pa.array([greys(*i) if i[0] else None for i in images], pa.list_(pa.int32()))
+
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(path)
+    location = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    return images.select(
+        F.regexp_replace(location, "/[^/]*$", "").alias("folder"),
+        F.substring_index(location, "/", -1).alias("file_name"),
+        *(F.nullif(f"image.{side}", F.lit(-1)).alias(side) for side in ("height", "width")),
+        to_grey("image.data", "image.nChannels").alias("pixels"),
+    )
+
+
 def write_answers(
     store: Store,
     name: str,

@@ -16,10 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.session import concurrently, shared_folder
 
 
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def _list_folder(spark: SparkSession, folder: str) -> list:
     """The Hadoop file statuses within a folder; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = _locate(spark, folder)
     return list(files.listStatus(path)) if files.exists(path) else []
 
 
@@ -62,7 +72,7 @@ class Store:
         """The folder of the latest complete version, if there is one."""
         for version in reversed(self.child(name).numbers("v")):
             folder = self._version_folder(name, version)
-            if _list_folder(self.spark, f"{folder}/_SUCCESS"):
+            if exists(self.spark, f"{folder}/_SUCCESS"):
                 return folder
         return None
 

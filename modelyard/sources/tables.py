@@ -1,6 +1,13 @@
-"""The input tables, each a Parquet file or folder `<data_dir>/<name>.parquet`."""
+"""The input tables.
+
+Each is a Parquet file or folder `<data_dir>/<name>.parquet`, or the table of that name which a
+loading job kept with `data_dir` as its output folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from modelyard.sources.store import Store, exists
 
 # The weekly weather measures, in table order.
 MEASURES = (
@@ -48,14 +55,18 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = Store(spark, str(data_dir)).current(name) or f"{data_dir}/{name}.parquet"
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the files of an existing input table as they arrive."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """Read the files of `<data_dir>/<name>.parquet` as they arrive."""
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may match a single file; as a plain path it would have to be a folder.
