@@ -39,3 +39,14 @@ def rowwise_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 def places_in_runs(labels: np.ndarray) -> np.ndarray:
     """For sorted labels, each entry's place from 0 among the entries equal to it."""
     return np.arange(len(labels)) - np.searchsorted(labels, labels)
+
+
+def shortlist(
+    costs: np.ndarray, k: int, ceilings: np.ndarray, slack: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's k lowest costs up to its ceiling, with ties within `slack`."""
+    ceilings = np.array(ceilings, float)[:, None]
+    crowded = np.count_nonzero(costs <= ceilings, axis=1) > k
+    if crowded.any():
+        ceilings[crowded, 0] = np.partition(costs[crowded], k - 1, axis=1)[:, k - 1]
+    return np.divmod(np.flatnonzero(costs <= ceilings + slack), costs.shape[1])

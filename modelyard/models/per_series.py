@@ -24,7 +24,9 @@ FUTURE = -1
 
 def _keyed(result: pa.Table | None, group: pa.Table, timeline: Timeline) -> pa.Table | None:
     """Add a group's series key to the rows that a task made for it."""
-    for name in timeline.series if result else ():
+    if result is None:
+        return None
+    for name in set(timeline.series) - set(result.column_names):
         result = result.append_column(name, pa.repeat(group[name][0], len(result)))
     return result
 

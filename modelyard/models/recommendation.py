@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import root_mean_square
-from modelyard.functions.matrices import flat_values, places_in_runs, to_matrix
+from modelyard.functions.matrices import flat_values, places_in_runs, shortlist, to_matrix
 from modelyard.functions.numeric import destandardize, hash_bucket
 from modelyard.limits import TILE_ROWS
 from modelyard.models.factorization import FactorModel
@@ -29,15 +29,15 @@ BOUND_SLACK = 1e-6
 
 
 def _best_in_tile(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+    """Each user's k best unrated movies, among those that reach the user's `threshold`."""
     movies = movies.sort_by("movie_id")
     movie_ids, factors, found = np.asarray(movies["movie_id"]), to_matrix(movies["factors"]), []
     for batch in users.to_batches(USERS_PER_PRODUCT):
         scores = to_matrix(batch["factors"]) @ factors.T + np.asarray(movies["bias"])
         rated = np.searchsorted(movie_ids, flat_values(batch["rated"]))
         scores[pc.list_parent_indices(batch["rated"]), rated] = -np.inf
-        last = max(len(movies) - k, 0)
-        lowest = np.maximum(np.partition(scores, last, axis=1)[:, [last]], np.finfo(float).min)
-        rows, columns = np.nonzero(scores >= lowest)
+        needed = np.asarray(batch["threshold"]) - np.asarray(batch["bias"]) - BOUND_SLACK
+        rows, columns = shortlist(-scores, k, np.nan_to_num(-needed))
         kept = np.lexsort((-scores[rows, columns], rows))[places_in_runs(rows) < k]
         rows, columns = rows[kept], columns[kept]
         totals = scores[rows, columns] + np.asarray(batch["bias"])[rows]
@@ -100,12 +100,12 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
     def search(visits: DataFrame, tiles: str) -> DataFrame:
         return _search(visits, movies.where(tiles), rated.where(tiles), model.rank, k)
 
-    found = search(users.withColumn("tile", F.lit(0)), "tile = 0")
+    found = search(users.withColumns({"tile": F.lit(0), "threshold": F.lit(-np.inf)}), "tile = 0")
     if (tiles := _tiles_in_reach(movies)) is not None:
         found = materialize(found)
         threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
         bounded = users.join(found.groupBy("user_id").agg(threshold), "user_id", "left")
-        visits = bounded.fillna({"threshold": float("-inf")}).withColumn("tile", F.explode(tiles))
+        visits = bounded.fillna({"threshold": -np.inf}).withColumn("tile", F.explode(tiles))
         found = found.union(search(visits, "tile > 0"))
     in_stars = found.withColumn("score", destandardize(F.col("score"), model.mean, model.scale))
     return top_k(in_stars, ["user_id"], [F.desc("score"), "movie_id"], k)

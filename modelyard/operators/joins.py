@@ -32,14 +32,15 @@ def plan_lookup(
     keys = list(keys)
     if table_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
         return lambda table: rows.join(F.broadcast(table), keys, how)
+    # The hints keep Spark from broadcasting after all, as it underestimates array columns.
     if (hot := hot_keys(rows, keys)) is None:
-        return lambda table: rows.join(table, keys, how)
+        return lambda table: rows.join(table.hint("merge"), keys, how)
     hot, slices = F.broadcast(hot), F.coalesce("slices", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("slices", hash_bucket(slices, *salt_by))
 
     def salted(table: DataFrame) -> DataFrame:
         copied = table.join(hot, keys, "left").withColumn("slices", F.explode(positions(slices)))
-        return dealt.join(copied, [*keys, "slices"], how).drop("slices")
+        return dealt.join(copied.hint("merge"), [*keys, "slices"], how).drop("slices")
 
     return salted
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import positions
-from modelyard.functions.matrices import places_in_runs, to_lists, to_matrix
+from modelyard.functions.matrices import places_in_runs, shortlist, to_lists, to_matrix
 from modelyard.functions.numeric import hash_bucket, random_key
 from modelyard.limits import TILE_ROWS
 from modelyard.operators.columns import column_types
@@ -45,7 +45,8 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Query row, candidate row and exact distance of each query's k nearest other points.
 
-    Both tables have `id` and `vec`. Results are sorted by query row, distance and candidate id.
+    Both tables have `id` and `vec`, and queries may limit the search to a `radius`. Results are
+    sorted by query row, distance and candidate id.
     """
     own_ids, own = np.asarray(queries["id"]), to_matrix(queries["vec"])
     ids, vectors = np.asarray(candidates["id"]), to_matrix(candidates["vec"])
@@ -53,12 +54,14 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarra
     _, twins = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
     order = np.lexsort((ids, twins))
     useful, found = order[places_in_runs(twins[order]) <= k], []
-    ids, vectors, last = ids[useful], vectors[useful], min(k, len(useful) - 1)
+    ids, vectors = ids[useful], vectors[useful]
+    radii = queries["radius"] if "radius" in queries.column_names else np.full(len(own), np.inf)
     for start in range(0, len(own), QUERIES_PER_PRODUCT):
         few = slice(start, start + QUERIES_PER_PRODUCT)
         rough, slack = _squared_distances(own[few], vectors)
-        close = rough <= np.partition(rough, last, axis=1)[:, [last]] + slack
-        rows, columns = np.nonzero(close & (own_ids[few, None] != ids))
+        rows, columns = shortlist(rough, k + 1, np.square(radii[few]), slack)
+        others = own_ids[few][rows] != ids[columns]
+        rows, columns = rows[others], columns[others]
         pieces = np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1)
         exact = np.concatenate(
             [np.linalg.norm(own[few][rows[p]] - vectors[columns[p]], axis=1) for p in pieces]
@@ -69,16 +72,15 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarra
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The queries' columns but `vec`, once for each neighbour within their optional `radius`."""
+    """The queries' columns but `vec`, once for each of their neighbours."""
     rows, columns, distances = _nearest(queries, candidates, k)
-    found = (
+    return (
         queries.drop_columns("vec")
         .take(rows)
         .append_column("neighbour_id", candidates["id"].take(columns))
         .append_column("distance", [distances])
         .append_column("place", [places_in_runs(rows).astype(np.int32) + 1])
     )
-    return found.filter(distances <= found["radius"]) if "radius" in found.column_names else found
 
 
 def _found_schema(queries: DataFrame) -> str:

@@ -63,12 +63,18 @@ def column_moments(df: DataFrame, column: str) -> tuple[float | None, float | No
     return tuple(df.agg(F.avg(column), deviation(column)).first())
 
 
+def _in_position_order(column: str) -> Column:
+    """Aggregate: one row per `position` of a vector, gathered back into that vector."""
+    return F.sort_array(F.collect_list(F.struct("position", column)))[column].alias(column)
+
+
 def fit_scaler(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group, the `means` and population `deviations` of the columns' non-null values."""
-    return df.groupBy(*by).agg(
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*map(deviation, columns)).alias("deviations"),
+    values = df.select(*by, F.posexplode(F.array(*columns)).alias("position", "value"))
+    moments = values.groupBy(*by, "position").agg(
+        F.avg("value").alias("means"), deviation("value").alias("deviations")
     )
+    return moments.groupBy(*by).agg(_in_position_order("means"), _in_position_order("deviations"))
 
 
 def standardize(
@@ -97,10 +103,8 @@ def mean_by_position(df: DataFrame, vector: str, by: Sequence[str] = ()) -> Data
 
 def mean_vector(df: DataFrame, vector: str, by: Sequence[str]) -> DataFrame:
     """Per group, the number of equally wide vectors `n` and their element-wise `mean`."""
-    mean = F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"]
-    return mean_by_position(df, vector, by).groupBy(*by).agg(
-        F.max("n").alias("n"), mean.alias("mean")
-    )
+    means = mean_by_position(df, vector, by)
+    return means.groupBy(*by).agg(F.max("n").alias("n"), _in_position_order("mean"))
 
 
 def center_vectors(

@@ -24,7 +24,8 @@ from modelyard.session import cores
 # Up to this many labels are written into the plan itself, which saves a join and a shuffle.
 INLINE_LABELS = 256
 
-DOCUMENTS_PER_BLOCK = 20_000
+# A block holds about this many tokens and entries of result vectors.
+VALUES_PER_BLOCK = 6_000_000
 
 
 def _first_seen(key: str) -> Column:
@@ -124,7 +125,8 @@ def document_vectors(documents: DataFrame, vectors: DataFrame, key: str, width:
     Joining a vector to every token would shuffle hundreds of times the text. Instead each block
     of documents is sent each vector that it needs once, which also leaves no word hot.
     """
-    blocks = max(cores(documents.sparkSession), math.ceil(documents.count() / DOCUMENTS_PER_BLOCK))
+    values = documents.agg(F.sum(F.size("tokens") + width)).first()[0] or 0
+    blocks = max(cores(documents.sparkSession), math.ceil(values / VALUES_PER_BLOCK))
     placed = documents.withColumn("block", hash_bucket(blocks, key))
     needed = placed.select("block", F.explode_outer("tokens").alias("word")).distinct()
     sent = needed.join(vectors.select("word", "vec"), "word", "left")
