@@ -102,6 +102,6 @@ def each_long_series(
 
 def linear_predictor(rows: DataFrame, models: DataFrame, timeline: Timeline) -> DataFrame:
     """Join rows to their fold's stored models and add `linear`, the intercept plus the terms."""
-    joined = lookup(rows, models, [*timeline.series, "fold"], timeline.order, "inner", 512)
+    joined = lookup(rows, models, [*timeline.series, "fold"], timeline.order, "inner")
     terms = dot(F.array_prepend("features", 1.0), F.col("coefficients"))
     return joined.withColumn("linear", terms).drop("coefficients")

@@ -56,7 +56,7 @@ def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, rank: int, k
     seen = rated.groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("rated"))
     users = visits.join(seen, ["user_id", "tile"], "left")
     meetings = spread_by(visits.select(*keys).distinct(), keys)
-    copies = lookup(meetings, movies, ["tile"], ["chunk"], "inner", row_bytes=64 + 4 * rank)
+    copies = lookup(meetings, movies, ["tile"], ["chunk"], "inner")
     schema = "user_id bigint, movie_id bigint, score double"
     return map_cogroups(users, copies, keys, partial(_best_in_tile, k=k), schema)
 

@@ -73,7 +73,7 @@ def _from_contexts(
         occurrences, words.select(F.col("word").alias("target")), ["target"], [key], "inner"
     )
     pairs = wanted.select(key, "target", F.explode("context").alias("word"))
-    pairs = lookup(pairs, trained, ["word"], [key], "inner", row_bytes=8 * settings.width)
+    pairs = lookup(pairs, trained, ["word"], [key], "inner")
     return mean_vector(pairs, "vec", ["target"]).select("target", "mean").toDF("word", "vec")
 
 

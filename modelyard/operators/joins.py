@@ -4,11 +4,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from modelyard.functions.arrays import positions
 from modelyard.functions.numeric import hash_bucket
 from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS
 
+# What a row costs in a join's hash table besides its values.
+ROW_OVERHEAD = 32
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """At least what a value takes in Spark's row format: a slot, and any contents, padded."""
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value) + 7
+    elif isinstance(kind, StructType):
+        contents = sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(8))
+    elif not isinstance(kind, ArrayType):
+        contents = F.lit(0)
+    elif isinstance(kind.elementType, NumericType):
+        contents = F.array_size(value).cast("long") * 9 + 16
+    else:
+        items = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+        contents = F.aggregate(items, F.lit(16).cast("long"), lambda total, item: total + item)
+    return F.coalesce(contents, F.lit(0)).cast("long") + 8
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measure the memory that a copy of the table takes, strings and arrays included."""
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(values, F.lit(ROW_OVERHEAD)))).first()[0] or 0
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys, if any, with more rows than one task should take, and the `slices` each needs.
@@ -21,16 +47,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def plan_lookup(
-    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], table_bytes: int, how: str
+    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], size: int, how: str
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that left- or inner-joins `rows` to any table of the given size.
+    """A function that left- or inner-joins `rows` to any table of `size` bytes.
 
     A table within the broadcast limit is broadcast. Otherwise both sides are shuffled: a hot
     key's rows are dealt into slices by the `salt_by` columns, and each slice gets its own copy
     of the key's table rows.
     """
     keys = list(keys)
-    if table_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
+    if size <= BROADCAST_BYTES.get(rows.sparkSession):
         return lambda table: rows.join(F.broadcast(table), keys, how)
     # The hints keep Spark from broadcasting after all, as it underestimates array columns.
     if (hot := hot_keys(rows, keys)) is None:
@@ -49,12 +75,11 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    salt_by: Sequence[str],
+    salt_by: Sequence[Column | str],
     how: str = "left",
-    row_bytes: int = 64,
 ) -> DataFrame:
-    """Count a stored or materialized `table` of `row_bytes` a row, and join it by `plan_lookup`."""
-    return plan_lookup(rows, keys, salt_by, table.count() * row_bytes, how)(table)
+    """Measure a stored or materialized `table`, and join it by `plan_lookup`."""
+    return plan_lookup(rows, keys, salt_by, table_bytes(table), how)(table)
 
 
 def fill_template(

@@ -89,7 +89,7 @@ def standardize(
         z = z_score(value, F.get("means", place), F.get("deviations", place))
         return snap_to_zero(z, RESIDUE)
 
-    joined = lookup(df, scaler, timeline.series, timeline.order, row_bytes=64 + 16 * len(columns))
+    joined = lookup(df, scaler, timeline.series, timeline.order)
     return joined.select(*df.columns, F.transform(F.array(*columns), score).alias("features"))
 
 
@@ -111,6 +111,6 @@ def center_vectors(
     df: DataFrame, means: DataFrame, vector: str, width: int, by: Sequence[str], key: str
 ) -> DataFrame:
     """Add `centered`, each row's vector minus its group's mean from a stored table."""
-    joined = lookup(df, means.select(*by, "mean"), by, [key], row_bytes=64 + 8 * width)
+    joined = lookup(df, means.select(*by, "mean"), by, [key])
     centered = F.zip_with(vector, "mean", lambda value, mean: snap_to_zero(value - mean, RESIDUE))
     return joined.select(*df.columns, centered.alias("centered"))

@@ -68,7 +68,7 @@ def forward_fill(df: DataFrame, columns: Sequence[str], timeline: Timeline) -> D
     across_blocks = Window.partitionBy(*timeline.series).orderBy(BLOCK)
     openings = endings.withColumns(_latest(list(carried.values()), across_blocks, until=-1))
     filled = blocks.withColumns(_latest(columns, timeline.within(BLOCK).window))
-    filled = lookup(filled, materialize(openings), keys, ["_place"], row_bytes=16 * len(df.columns))
+    filled = lookup(filled, materialize(openings), keys, ["_place"])
     return filled.withColumns({c: F.coalesce(c, carried[c]) for c in columns}).select(*df.columns)
 
 
