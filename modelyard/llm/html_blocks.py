@@ -17,8 +17,15 @@ SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object picture script select style svg template "
     "textarea title video".split()
 )
-# Elements whose end tag may be left out before another of their kind.
-SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
+# Elements whose end tag may be left out, and the start tags that end them. Any block ends a `p`.
+ENDED_BY = {
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th", "tr"),
+    "th": ("td", "th", "tr"),
+    "tr": ("tr",),
+}
 
 # Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -36,7 +43,7 @@ FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MARKED_SECTION = re.compile(r"<!\[")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 @dataclass
@@ -90,8 +97,8 @@ class Page(HTMLParser):
         # Each open tag with what holds inside it: the element, and being in a link or unseen.
         self._open, self._open_count = [("", 0, False, False)], Counter()
         self._pieces, self._linked, self._shallowest = [], 0, 0
-        # Browsers read `<![...>` as a comment, whereas the standard parser may refuse it.
-        self.feed(_MARKED_SECTION.sub("<! [", html))
+        # Browsers read `<![...>` as a comment and take numbers of any length; this parser does not.
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
         # What is left unread and begins like a tag is markup that was cut off.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -107,8 +114,7 @@ class Page(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         silent = tag in SILENT_TAGS
         if not silent and tag not in INLINE_TAGS:
-            holder = self.elements[self._open[-1][1]].tag
-            if holder == "p" or holder == tag and tag in SELF_ENDING_TAGS:
+            while (holder := self._holder()) == "p" or tag in ENDED_BY.get(holder, ()):
                 self.handle_endtag(holder)
         _, element, in_link, unseen = self._open[-1]
         if not (unseen or silent or tag in INLINE_TAGS):
@@ -136,6 +142,9 @@ class Page(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if in_link else 0
 
+    def _holder(self) -> str:
+        return self.elements[self._open[-1][1]].tag
+
     def _end_block(self) -> None:
         if not self._pieces:
             return

@@ -114,8 +114,9 @@ def _head(chunk: dict) -> bytes:
     if re.fullmatch("[0-9a-f]{40}", digest := chunk["payload_digest"] or ""):
         values["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
     values["Content-Length"] = str(len(chunk["http_head"]) + chunk["payload_bytes"])
-    lines = (f"{field}: {value}" for field, value in values.items())
-    lines = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
+    lines = [f"{field}: {value}" for field, value in values.items()]
+    if any("\n" in line for line in lines):
+        raise ValueError(f"a header of record {chunk['record_id']} holds a line break")
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _END + chunk["http_head"]
 
 
@@ -260,6 +261,7 @@ def page_records(
     """
     payload = F.coalesce(column(html_column).cast("string"), F.lit("")).cast("binary")
     url = F.coalesce(F.nullif(column(url_column).cast("string"), F.lit("")), F.lit("about:blank"))
+    url = F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")
     rows = pages.select(column(id_column).cast("long"), url, payload, F.sha1(payload))
     rows = rows.toDF("page", "target_uri", "payload", "payload_digest")
     copies = rows.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("payload_digest")
