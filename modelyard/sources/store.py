@@ -1,12 +1,15 @@
 """Where jobs keep their tables, models, reports and answer files.
 
-Every write goes to a new numbered version, `<root>/<name>/v000001`, which replaces the earlier
-one for readers at the moment Spark marks it complete. A failed write therefore leaves the last
-good version current, and running readers never lose their files. Nothing is deleted: old
-versions are left to the storage's retention policy.
+Every write goes to a new numbered version, `<root>/<name>/v000001-<token>`, which replaces the
+earlier one for readers at the moment Spark marks it complete. A failed write therefore leaves the
+last good version current, and running readers never lose their files. The random token keeps
+writers that start together apart without a lock. Nothing is deleted: old versions are left to the
+storage's retention policy.
 """
 
 import hashlib
+import re
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +30,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its scheme, as Spark reports it."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def _list_folder(spark: SparkSession, folder: str) -> list:
     """The Hadoop file statuses within a folder; none if it does not exist."""
     files, path = _locate(spark, folder)
@@ -70,8 +79,7 @@ class Store:
 
     def current(self, name: str) -> str | None:
         """The folder of the latest complete version, if there is one."""
-        for version in reversed(self.child(name).numbers("v")):
-            folder = self._version_folder(name, version)
+        for _, folder in reversed(self._versions(name)):
             if exists(self.spark, f"{folder}/_SUCCESS"):
                 return folder
         return None
@@ -109,7 +117,12 @@ class Store:
 
     def next_folder(self, name: str) -> str:
         """Where the next version belongs."""
-        return self._version_folder(name, max(self.child(name).numbers("v"), default=0) + 1)
-
-    def _version_folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+        latest = max((number for number, _ in self._versions(name)), default=0)
+        return f"{self.root}/{name}/v{latest + 1:06d}-{secrets.token_hex(4)}"
+
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        """The number and folder of every version, oldest first."""
+        parent = f"{self.root}/{name}"
+        names = (entry.getPath().getName() for entry in _list_folder(self.spark, parent))
+        matches = (re.fullmatch(r"v(\d+)(-\w+)?", entry) for entry in names)
+        return sorted((int(match[1]), f"{parent}/{match[0]}") for match in matches if match)

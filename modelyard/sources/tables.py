@@ -5,6 +5,7 @@ loading job kept with `data_dir` as its output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.sources.store import Store, exists
@@ -60,14 +61,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
+def as_logged_scores(scored: DataFrame, key: str, run_name: str, epoch: int) -> DataFrame:
+    """One epoch's `scores` per `key`, and their `tag_names` if any, as `validation_scores` rows."""
+    logged = {"score_id": F.col(key), "run_name": F.lit(run_name), "epoch": F.lit(epoch)}
+    return scored.withColumns(logged).to(StructType.fromDDL(SCHEMAS["validation_scores"]))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the files of `<data_dir>/<name>.parquet` as they arrive."""
-    if not exists(spark, f"{data_dir}/{name}.parquet"):
+    """Read an input table's files as they arrive.
+
+    Every file counts as new rows, so a stream needs a new output folder once a loading job has
+    replaced its table.
+    """
+    loaded = Store(spark, str(data_dir)).current(name)
+    if not loaded and not exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may match a single file; as a plain path it would have to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(loaded or f"{data_dir}/{{{name}.parquet}}")
