@@ -4,13 +4,14 @@ Newton's method needs only sums over rows. A series that fits one task is iterat
 folds and dispersions in one shuffle; longer ones take each step together as a Spark job.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +41,8 @@ _STATE = pa.schema(
     }
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Newton:
@@ -91,12 +94,13 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return design, np.asarray(rows["label"], float), np.asarray(rows["fold"])
 
 
-def _start(rows: pa.Table, folds: Sequence[int], alphas: Sequence[float]) -> list[_Newton]:
+def _start(rows: pa.Table, folds: Sequence[int]) -> list[_Newton]:
     """Fits that begin as the mean count, with the features centred for a well-scaled Hessian."""
     design, counts, _ = _arrays(rows)
     intercept = np.eye(design.shape[1])[0]
     origin, beta = design.mean(axis=0) - intercept, intercept * np.log(counts.mean() + 0.01)
-    return [_Newton(*setting, origin, beta, 0 * beta) for setting in product(folds, alphas)]
+    settings = product(folds, rows["alphas"][0].as_py())
+    return [_Newton(*setting, origin, beta, 0 * beta) for setting in settings]
 
 
 def _to_table(fits: Sequence[_Newton]) -> pa.Table:
@@ -118,15 +122,17 @@ def _advance_from_slices(states: pa.Table) -> pa.Table:
 
 
 def fit_count_models(
-    rows: DataFrame, timeline: Timeline, folds: Sequence[int], alphas: Sequence[float]
+    rows: DataFrame, timeline: Timeline, folds: Sequence[int], alphas: Sequence[float | Column]
 ) -> DataFrame:
     """Maximum-likelihood `coefficients`, intercept first, per series, `fold` and `alpha`.
 
-    Fits without a unique finite optimum give no row. The result is materialized.
+    An alpha may be a column that is constant within each series. Fits without a unique finite
+    optimum give no row; nor do those that `MAX_STEPS` steps do not settle, which are logged as a
+    warning. The result is materialized.
     """
 
     def fit_whole(series: pa.Table) -> pa.Table:
-        arrays, fits = _arrays(series), _start(series, folds, alphas)
+        arrays, fits = _arrays(series), _start(series, folds)
         for fit, _ in product(fits, range(MAX_STEPS)):
             if fit.status == "running":
                 fit.measure(*arrays)
@@ -134,10 +140,12 @@ def fit_count_models(
         return _to_table(fits)
 
     def start(sample: pa.Table) -> pa.Table:
-        return _to_table(_start(sample, folds, alphas))
+        return _to_table(_start(sample, folds))
 
     schema = from_arrow_schema(_STATE).toDDL()
-    labelled = rows.where(F.isnotnull("label")).select(*timeline.keys, "features", "label", "fold")
+    labelled = rows.where(F.isnotnull("label")).select(
+        *timeline.keys, "features", "label", "fold", F.array(*map(F.lit, alphas)).alias("alphas")
+    )
     short, long = split_by_length(labelled, timeline)
     finished = map_series(short, timeline, fit_whole, schema)
     if long is not None:
@@ -146,14 +154,19 @@ def fit_count_models(
             sums = map_slices(long, running, timeline, _measure_slice, schema)
             states = map_series(sums, timeline, _advance_from_slices, schema, ["fold", "alpha"])
             states = materialize(states)
-            finished, running = finished.union(states), states.where("status = 'running'")
+            running = states.where("status = 'running'")
+            finished = finished.union(states.where("status != 'running'"))
             if running.isEmpty():
                 break
+        finished = finished.union(running)
     beta = F.col("beta")
     intercept = beta[0] - dot(beta, F.col("origin"))
     coefficients = F.array_prepend(F.slice(beta, 2, F.size(beta)), intercept).alias("coefficients")
-    converged = finished.where("status = 'converged'")
-    return materialize(converged.select(*timeline.series, "fold", "alpha", coefficients))
+    fits = materialize(finished.select(*timeline.series, "fold", "alpha", coefficients, "status"))
+    running = fits.where("status = 'running'").drop("coefficients", "status")
+    if unsettled := running.orderBy(*running.columns).take(20):
+        log.warning("fits that did not converge in %d steps include %s", MAX_STEPS, unsettled)
+    return fits.where("status = 'converged'").drop("status")
 
 
 def expected_counts(rows: DataFrame, models: DataFrame, timeline: Timeline) -> DataFrame:

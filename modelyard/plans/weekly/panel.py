@@ -88,9 +88,11 @@ class Panel:
     timeline: Timeline
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Panel":
-        weather = read_table(spark, data_dir, "weekly_weather")
-        cases = read_table(spark, data_dir, "weekly_cases")
+    def read(cls, spark: SparkSession, data_dir: str, city: str | None = None) -> "Panel":
+        """All cities, or only the one named, whose filter then reaches the scans."""
+        chosen = F.lit(True) if city is None else F.col("city") == city
+        weather = read_table(spark, data_dir, "weekly_weather").where(chosen)
+        cases = read_table(spark, data_dir, "weekly_cases").where(chosen)
         return cls(weather, cases, Timeline.of(weather, ["city"], WEEK_ORDER))
 
     def weather(self, measures: Sequence[str]) -> DataFrame:
@@ -143,15 +145,19 @@ class Panel:
         write_answers(store, "answers", answers, header, WEEK)
 
 
-def prepare_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_weekly_panel(
+    spark: SparkSession, data_dir: str, *, city: str | None = None
+) -> DataFrame:
     """The modelling panel: the core measures, filled forward in each city, and the case counts."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     return panel.attach_labels(panel.filled(CORE_MEASURES))
 
 
-def lag_weekly_panel(spark: SparkSession, data_dir: str, *, lags: int = 3) -> DataFrame:
+def lag_weekly_panel(
+    spark: SparkSession, data_dir: str, *, city: str | None = None, lags: int = 3
+) -> DataFrame:
     """The modelling panel with each measure's earlier values, without each city's warm-up weeks."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     return panel.attach_labels(drop_warmup(panel.filled(CORE_MEASURES, lags), lags, panel.timeline))
 
 
@@ -160,9 +166,11 @@ def training_summary(panel: Panel, measures: Sequence[str]) -> DataFrame:
     return describe_by(training, [*measures, "total_cases"], panel.timeline)
 
 
-def describe_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_weekly_panel(
+    spark: SparkSession, data_dir: str, *, city: str | None = None
+) -> DataFrame:
     """Summarise every gap-filled measure and the case counts over each city's training weeks."""
-    return training_summary(Panel.read(spark, data_dir), MEASURES)
+    return training_summary(Panel.read(spark, data_dir, city), MEASURES)
 
 
 def approximate_weekly_quartiles(
@@ -175,13 +183,13 @@ def approximate_weekly_quartiles(
 
 
 def standardize_weekly_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, city: str | None = None
 ) -> DataFrame:
     """Each week's number and measures as z-scores from its city's training weeks; gaps give 0.
 
     Keeps the means and deviations as `scaler`, so that later weeks are scaled alike.
     """
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     store = Store.for_job(spark, data_dir, output_dir, "standardize_weekly_features")
     weeks = panel.weather(MEASURES)
     training = panel.attach_labels(weeks).where(F.col("split") == "train")
@@ -189,9 +197,11 @@ def standardize_weekly_features(
     return standardize(weeks, scaler, SCALED_COLUMNS, panel.timeline).select(*WEEK, "features")
 
 
-def assign_weekly_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_weekly_folds(
+    spark: SparkSession, data_dir: str, *, city: str | None = None
+) -> DataFrame:
     """Each labelled week's place in its city's unshuffled 12-fold, 6-fold and last-tenth splits."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     return number_rows(panel.labelled_weeks(), panel.timeline).select(
         *WEEK,
         F.col("row_no").cast("int").alias("week_no"),
@@ -202,10 +212,16 @@ def assign_weekly_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_training_weeks(
-    spark: SparkSession, data_dir: str, *, weeks: int = 400, sj_weeks: int = 800, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    city: str | None = None,
+    weeks: int = 400,
+    sj_weeks: int = 800,
+    seed: int = 1,
 ) -> DataFrame:
     """Draw an exact number of each city's labelled weeks for training; the rest are its holdout."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     size = per_series("city", weeks, {"sj": sj_weeks})
     sample = sample_exact(panel.labelled_weeks(), size, panel.timeline, seed)
     return sample.select(*WEEK, "n_drawn", "drawn")

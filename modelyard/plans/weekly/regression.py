@@ -12,6 +12,7 @@ from modelyard.models.count_regression import expected_counts, fit_count_models
 from modelyard.models.least_squares import fit_least_squares
 from modelyard.models.per_series import FUTURE, linear_predictor
 from modelyard.operators.evaluation import fold_summary
+from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import mark_best
 from modelyard.operators.timeline import (
     Timeline,
@@ -66,9 +67,11 @@ def _score_alphas(
     return errors, models.where(F.col("fold") == FUTURE)
 
 
-def fit_count_regression(spark: SparkSession, data_dir: str, *, alpha: float = ALPHA) -> DataFrame:
+def fit_count_regression(
+    spark: SparkSession, data_dir: str, *, city: str | None = None, alpha: float = ALPHA
+) -> DataFrame:
     """The coefficients of each city's negative binomial regression, where it has a unique fit."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     rows = panel.model_rows(COUNT_FEATURES, F.lit(0))
     models = fit_count_models(rows, panel.timeline, [FUTURE], [alpha])
     sizes = rows.groupBy("city").agg(F.count("label").alias("n_weeks"))
@@ -79,13 +82,13 @@ def fit_count_regression(spark: SparkSession, data_dir: str, *, alpha: float = A
 
 
 def tune_count_dispersion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, city: str | None = None
 ) -> DataFrame:
     """Score seven dispersions on the last sixth of each city's labelled weeks and mark the best.
 
     Keeps each city's best regression, refitted on all its labelled weeks, as `model`.
     """
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     store = Store.for_job(spark, data_dir, output_dir, "tune_count_dispersion")
     rows = panel.model_rows(SHORT_COUNT_FEATURES, last_sixth_as_holdout())
     errors, refits = _score_alphas(rows, panel.timeline, ALPHA_GRID)
@@ -96,20 +99,25 @@ def tune_count_dispersion(
 
 
 def count_regression_cross_validation(
-    spark: SparkSession, data_dir: str, *, folds: int = 12, alpha: float = ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    city: str | None = None,
+    folds: int = 12,
+    alpha: float = ALPHA,
 ) -> DataFrame:
     """The delayed count regression's absolute error over consecutive folds of each city."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     rows = panel.model_rows(COUNT_FEATURES, contiguous_fold(folds))
     models = fit_count_models(rows, panel.timeline, range(folds), [alpha])
     return _complete_folds(delayed_counts(rows, models, panel.timeline), folds)
 
 
 def actual_vs_fitted_cases(
-    spark: SparkSession, data_dir: str, *, alpha: float = ALPHA
+    spark: SparkSession, data_dir: str, *, city: str | None = None, alpha: float = ALPHA
 ) -> DataFrame:
     """Each labelled week's count beside the count regression's fitted and delayed values."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     rows = panel.model_rows(COUNT_FEATURES, F.lit(0)).where(F.isnotnull("label"))
     models = fit_count_models(rows, panel.timeline, [FUTURE], [alpha])
     fitted = delayed_counts(rows.withColumn("fold", F.lit(FUTURE)), models, panel.timeline)
@@ -118,10 +126,10 @@ def actual_vs_fitted_cases(
 
 
 def linear_cross_validation(
-    spark: SparkSession, data_dir: str, *, folds: int = 6, lags: int = 3
+    spark: SparkSession, data_dir: str, *, city: str | None = None, folds: int = 6, lags: int = 3
 ) -> DataFrame:
     """The out-of-fold error of least squares on lagged weather: the baseline for other models."""
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     rows = panel.model_rows(Features(CORE_MEASURES, lags), contiguous_fold(folds))
     models = fit_least_squares(rows, panel.timeline, range(folds)).where("is_unique")
     scored = linear_predictor(rows, models, panel.timeline)
@@ -134,6 +142,7 @@ def forecast_count_regression(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    city: str | None = None,
     folds: int = 12,
     fallback: int = 0,
 ) -> DataFrame:
@@ -141,7 +150,7 @@ def forecast_count_regression(
 
     Keeps the `model`, a `training_summary`, the `fold_errors` and the `answers` file.
     """
-    panel = Panel.read(spark, data_dir)
+    panel = Panel.read(spark, data_dir, city)
     store = Store.for_job(spark, data_dir, output_dir, "forecast_count_regression")
     timeline = panel.timeline
     rows = panel.model_rows(COUNT_FEATURES, last_sixth_as_holdout())
@@ -153,8 +162,8 @@ def forecast_count_regression(
     model, _ = store.write_tables(model=chosen.select(*refits.columns), training_summary=summary)
 
     folded = rows.where(F.isnotnull("label")).withColumn("fold", contiguous_fold(folds))
-    fold_models = fit_count_models(folded, timeline, range(folds), ALPHA_GRID)
-    fold_models = fold_models.join(model, ["city", "alpha"], "left_semi")
+    tuned = lookup(folded, model.select("city", "alpha"), ["city"], timeline.order, "inner")
+    fold_models = fit_count_models(tuned, timeline, range(folds), [F.col("alpha")])
     fold_errors = _complete_folds(delayed_counts(folded, fold_models, timeline), folds)
 
     future = delayed_counts(rows.where(F.col("fold") == FUTURE), model, timeline)

@@ -190,3 +190,9 @@ def test_each_city_draws_its_own_number_of_weeks(spark, small_dir):
         sample.size(), pd.Series({"sj": 800}).reindex(sample.groups, fill_value=400)
     )
     assert sample.drawn.sum().tolist() == sample.n_drawn.max().tolist() == expected.tolist()
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, tiny_dir, monkeypatch, caplog):
+    monkeypatch.setattr("modelyard.models.count_regression.MAX_STEPS", 1)
+    assert regression.fit_count_regression(spark, tiny_dir).isEmpty()
+    assert "did not converge" in caplog.text and "'sj'" in caplog.text
