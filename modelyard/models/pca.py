@@ -102,10 +102,9 @@ def _signed(directions: np.ndarray) -> np.ndarray:
     return directions * np.sign(np.take_along_axis(directions, largest, axis=1))
 
 
-def fit_basis(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = 1) -> Basis:
+def fit_basis(stored: DataFrame, vector: str, width: int, k: int, seed: int = 1) -> Basis:
     """The mean and up to `k` leading directions, each with its largest entry made positive."""
-    rows = df.select(key, F.col(vector).alias("vector"))
-    examples = Examples.deal(rows, key, least=400, most=20_000)
+    examples = Examples.over(stored.select(F.col(vector).alias("vector")), least=400)
     totals = examples.total(_count_and_sum, np.zeros(1 + width))
     mean, block_size = totals[1:] / max(totals[0], 1), k + SPARE_DIRECTIONS
     known = products = np.empty((0, width))

@@ -1,35 +1,55 @@
-"""Skip-gram word vectors."""
+"""Skip-gram word vectors with negative sampling, kept in a partitioned table.
+
+The skip-gram objective depends on the text only through how often each pair of words shares a
+window, so the pairs are counted once and dealt into blocks by their first word. In each pass, a
+block is sent the vectors that its pairs need and improves those of its own words against them.
+Nothing grows with the vocabulary in any one place, and the result does not depend on the blocks.
+"""
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import positions
-from modelyard.functions.numeric import random_key, random_uniform
-from modelyard.limits import BROADCAST_BYTES
+from modelyard.functions.draws import uniform_draws
+from modelyard.functions.matrices import flat_values, to_lists, to_matrix
+from modelyard.functions.numeric import hash_bucket, random_uniform
+from modelyard.limits import GROUP_ROWS
 from modelyard.operators.joins import lookup
-from modelyard.operators.ranking import order_statistic
 from modelyard.operators.statistics import mean_vector
+from modelyard.operators.tasks import map_cogroups, spread_blocks
 from modelyard.session import cores, materialize
 
-# Each partition trains its own copy of the vectors between averages, so it needs enough text.
-FEWEST_WORDS_PER_TASK, MOST_WORDS_PER_TASK = 20_000, 20_000_000
-WHOLE_LINE = 2**31 - 1
+# The negatives of a pass are weighted draws from a pool of this many words.
+NOISE_WORDS = 128
+
+# The AdaGrad steps that a word takes on all its pairs in one pass.
+STEPS_PER_PASS = 3
+
+# The pairs whose vectors a task holds at a time.
+PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings; words that occur fewer than `min_count` times get no vector."""
+    """Training settings; words that occur fewer than `min_count` times get no vector.
+
+    A word that may have more than `slice_pairs` distinct neighbours learns from random shares of
+    them in separate tasks, and gets the mean of the results.
+    """
 
     width: int = 100
     window: int = 5
     min_count: int = 10
+    negatives: int = 10
     passes: int = 5
     rate: float = 0.07
+    slice_pairs: int = 100_000
     seed: int = 1
 
 
@@ -41,65 +61,132 @@ def count_words(lines: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("n") >= min_count)
 
 
-def _train(lines: DataFrame, key: str, n_tokens: int, min_count: int, settings: SkipGram):
-    busy = min(cores(lines.sparkSession), n_tokens // FEWEST_WORDS_PER_TASK)
-    estimator = Word2Vec(
-        inputCol="words",
-        vectorSize=settings.width,
-        windowSize=settings.window,
-        minCount=min_count,
-        maxIter=settings.passes,
-        stepSize=settings.rate,
-        maxSentenceLength=WHOLE_LINE,
-        numPartitions=max(1, busy, math.ceil(n_tokens / MOST_WORDS_PER_TASK)),
-        seed=settings.seed,
-    )
-    vectors = estimator.fit(lines.sortWithinPartitions(random_key(settings.seed, key))).getVectors()
-    return materialize(vectors.select("word", vector_to_array("vector").alias("vec")))
+def _neighbour_lists(
+    lines: DataFrame, vocabulary: DataFrame, window: int, blocks: int
+) -> DataFrame:
+    """Per word, or slice of one, its `block`, `others` and `weights`, and who it is `needed_by`.
 
+    A pair at distance d weighs `window` - d + 1: the number of window sizes that reach it.
+    """
+    ids = F.explode_outer(F.array(F.transform("words", lambda word: F.xxhash64(word))))
+    gap = F.explode(F.sequence(F.lit(1), F.lit(window)))
+    spaced = lines.select(ids.alias("ids")).withColumn("gap", gap)
+    later = F.slice("ids", F.col("gap") + 1, F.size("ids")).alias("later")
+    pairs = spaced.select("gap", F.inline(F.arrays_zip("ids", later))).dropna()
+    pairs = pairs.groupBy(F.least("ids", "later").alias("a"), F.greatest("ids", "later").alias("b"))
+    pairs = pairs.agg(F.sum(window + 1 - F.col("gap")).alias("weight"))
+    for end, other in ("ab", "ba"):
+        known = vocabulary.select(F.col("id").alias(end), "slices")
+        block = (hash_bucket(blocks, end) + F.col("slice")) % blocks
+        pairs = lookup(pairs, known, [end], [other], "inner")
+        pairs = pairs.withColumn("slice", hash_bucket(F.col("slices"), other)).drop("slices")
+        place = F.struct(F.col(end).alias("id"), "slice", block.alias("block"))
+        pairs = pairs.withColumn(f"at_{end}", place)
+    both_ways = F.stack(F.lit(2), "at_a", "at_b", "at_b", "at_a").alias("own", "other")
+    pairs = pairs.select("weight", both_ways).select("own.*", "other", "weight")
+    entries = F.sort_array(F.collect_list(F.struct("other.id", "weight")))
+    lists = spread_blocks(pairs, blocks).groupBy("block", "id", "slice")
+    return materialize(
+        lists.agg(
+            entries["id"].alias("others"),
+            entries["weight"].alias("weights"),
+            F.collect_set("other.block").alias("needed_by"),
+        )
+    )
 
-def _from_contexts(
-    lines: DataFrame, key: str, words: DataFrame, trained: DataFrame, settings: SkipGram
-) -> DataFrame:
-    """The mean trained vector within the window of each word's occurrences (Khodak et al. 2018)."""
 
-    def with_context(word, place):
-        first = F.greatest(place - settings.window, F.lit(0))
-        context = F.slice("words", first + 1, place + settings.window + 1 - first)
-        return F.struct(word.alias("target"), context.alias("context"))
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
 
-    occurrences = lines.select(key, F.inline(F.transform("words", with_context)))
-    wanted = lookup(
-        occurrences, words.select(F.col("word").alias("target")), ["target"], [key], "inner"
-    )
-    pairs = wanted.select(key, "target", F.explode("context").alias("word"))
-    pairs = lookup(pairs, trained, ["word"], [key], "inner")
-    return mean_vector(pairs, "vec", ["target"]).select("target", "mean").toDF("word", "vec")
 
+def _improve(
+    own: np.ndarray, others: np.ndarray, shares: np.ndarray, noise: tuple, settings: SkipGram
+) -> np.ndarray:
+    """Vectors after AdaGrad steps towards their `others`, by `shares`, and away from the noise.
 
-def word_vectors(lines: DataFrame, key: str, settings: SkipGram) -> DataFrame:
+    Logits are offset by the log of the number of negatives, as in noise-contrastive estimation, so
+    that the vectors need no common direction to stand for that constant.
+    """
+    (pool, chances), offset = noise, np.float32(math.log(settings.negatives))
+    squares = np.full((len(own), 1), 1e-20, np.float32)
+    for _ in range(STEPS_PER_PASS):
+        pull = shares * _sigmoid(offset - (others @ own[:, :, None])[:, :, 0])
+        push = settings.negatives * chances * _sigmoid(own @ pool.T - offset)
+        gradient = (pull[:, None] @ others)[:, 0] - push @ pool
+        squares += np.square(gradient).mean(axis=1, keepdims=True)
+        own = own + settings.rate * gradient / np.sqrt(squares)
+    return own
+
+
+def _train_block(settings: SkipGram, noise: tuple, words: pa.Table, sent: pa.Table) -> pa.Table:
+    """One pass over a block. A `vec` holds a word's vector and then its vector as a context."""
+    vectors = to_matrix(sent["vec"], np.float32).reshape(len(sent), 2, -1).swapaxes(0, 1).copy()
+    own = np.asarray(pc.index_in(words["id"], sent["id"]))
+    others = np.asarray(pc.index_in(pc.list_flatten(words["others"]), sent["id"]))
+    weights = flat_values(words["weights"]).astype(np.float32)
+    lengths = np.asarray(pc.list_value_length(words["others"]))
+    starts, learned = lengths.cumsum() - lengths, vectors[:, own]
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for few in np.array_split(alike, min(len(alike), len(alike) * length // PAIRS_AT_ONCE + 1)):
+            entries = starts[few, None] + np.arange(length)
+            shares = weights[entries] / weights[entries].sum(axis=1, keepdims=True)
+            for side, facing in ((0, 1), (1, 0)):
+                met, against = vectors[facing][others[entries]], (noise[0][:, facing], noise[1])
+                learned[side, few] = _improve(learned[side, few], met, shares, against, settings)
+    return sent.drop_columns("vec").take(own).append_column("vec", to_lists(learned.swapaxes(0, 1)))
+
+
+def _draw_noise(vectors: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A priority sample of words by count to the power 3/4, with their unbiased shares."""
+    weight = F.pow("n", 0.75)
+    drawn = vectors.select("vec", weight, weight / (1 - random_uniform(seed, "id")))
+    pool = drawn.toDF("vec", "weight", "priority").orderBy(F.desc("priority"))
+    pool = pool.limit(NOISE_WORDS + 1).toArrow()
+    threshold = pool["priority"][-1].as_py() if len(pool) > NOISE_WORDS else 0
+    pool = pool.slice(0, NOISE_WORDS)
+    chances = np.maximum(pool["weight"], threshold).astype(np.float32)
+    return to_matrix(pool["vec"], np.float32).reshape(len(pool), 2, -1), chances / chances.sum()
+
+
+def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
     """`word`, its count `n` and its `vec`, learned within the `words` lists of all lines.
 
-    MLlib copies its vocabulary's vectors to every executor. If they would pass the broadcast
-    limit, it trains the commonest words, and the others are placed by the company they keep. A
-    word that never meets a trained one keeps a small random start, as it would in training.
+    `vec` is the sum of the word's two vectors, as a centre and as a context. A word that never
+    shares a window with a word of the vocabulary keeps its small random start.
     """
-    lines = materialize(lines.select(key, "words"))
-    vocabulary = materialize(count_words(lines, settings.min_count))
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.sum("n")).first()
-    surplus = n_words - BROADCAST_BYTES.get(lines.sparkSession) // (8 * settings.width)
-    min_count = settings.min_count
-    if surplus > 0:
-        min_count = order_statistic(vocabulary, F.col("n"), lambda _: surplus) + 1
-
-    def random_start(place):
-        return (random_uniform(settings.seed, "word", place) - 0.5) / settings.width
-
-    start = F.transform(positions(settings.width), random_start)
-    if vocabulary.where(F.col("n") >= min_count).isEmpty():
-        return vocabulary.withColumn("vec", start)
-    vectors = _train(lines, key, n_tokens, min_count, settings)
-    if surplus > 0:
-        rare = vocabulary.where(F.col("n") < min_count)
-        vectors = vectors.union(_from_contexts(lines, key, rare, vectors, settings))
-    return vocabulary.join(vectors, "word", "left").withColumn("vec", F.coalesce("vec", start))
+
+    @F.arrow_udf("array<float>")
+    def random_start(ids: pa.Array) -> pa.Array:
+        draws = uniform_draws(ids, [settings.seed], settings.width).T.astype(np.float32)
+        return to_lists(np.tile((draws - 0.5) / settings.width, 2))
+
+    spark, lines = lines.sparkSession, materialize(lines.select("words"))
+    counts = materialize(count_words(lines, settings.min_count))
+    neighbours = F.least(2 * settings.window * F.col("n"), F.lit(counts.count()))
+    slices = F.ceil(neighbours / settings.slice_pairs).cast("int")
+    vocabulary = counts.withColumns({"id": F.xxhash64("word"), "slices": slices})
+    most_pairs, most_slices = vocabulary.agg(F.sum(neighbours), F.max("slices")).first()
+    blocks = max(cores(spark), math.ceil((most_pairs or 0) / GROUP_ROWS.get(spark)))
+    lists = _neighbour_lists(lines, vocabulary, settings.window, blocks)
+
+    sent_to = F.explode(F.array_append("needed_by", F.col("block"))).alias("block")
+    routes = lists.select("id", sent_to).groupBy("id")
+    routes = routes.agg(F.collect_set("block").alias("needed_by"))
+    vectors = vocabulary.drop("word").join(routes, "id").withColumn("vec", random_start("id"))
+    vectors, lists = materialize(vectors), lists.drop("needed_by")
+    for number in range(0 if vectors.isEmpty() else settings.passes):
+        train = partial(_train_block, settings, _draw_noise(vectors, settings.seed + number))
+        sent = vectors.withColumn("block", F.explode("needed_by"))
+        schema = "id bigint, n bigint, slices int, needed_by array<int>, vec array<float>"
+        trained = materialize(map_cogroups(lists, sent, ["block"], train, schema, blocks))
+        if most_slices > 1:
+            means = mean_vector(trained.where("slices > 1"), "vec", ["id"]).select("id", "mean")
+            merged = vectors.join(means, "id").withColumn("vec", F.col("mean").cast("array<float>"))
+            trained = materialize(trained.where("slices = 1").unionByName(merged.drop("mean")))
+        vectors = trained
+
+    placed = vocabulary.join(vectors.select("id", "vec"), "id", "left")
+    both = F.coalesce("vec", random_start("id")).cast("array<double>")
+    halves = (F.slice(both, start, settings.width) for start in (1, settings.width + 1))
+    return placed.select("word", "n", F.zip_with(*halves, lambda a, b: a + b).alias("vec"))

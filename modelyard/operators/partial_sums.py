@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import random_key
 from modelyard.session import cores, materialize
 
 # The most partial sums that are added up in one place.
@@ -39,20 +38,26 @@ def shared(df: DataFrame, value: np.ndarray) -> Iterator:
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows that are laid out once, evenly and in a repeatable order, to be read many times."""
+    """Rows that are laid out once, to be read many times."""
 
     rows: DataFrame
     count: int
     partitions: int
 
     @classmethod
-    def deal(cls, df: DataFrame, key: str, least: int, most: int, seed: int = 0) -> "Examples":
+    def deal(cls, df: DataFrame, key: str, least: int, most: int) -> "Examples":
         """Shuffle `df` by a unique `key` into partitions of about `least` to `most` rows."""
         count = df.count()
         busy = min(cores(df.sparkSession), math.ceil(count / least))
         partitions = max(1, busy, math.ceil(count / most))
-        dealt = df.repartition(partitions, key).sortWithinPartitions(random_key(seed, key))
-        return cls(materialize(dealt), count, partitions)
+        return cls(materialize(df.repartition(partitions, key)), count, partitions)
+
+    @classmethod
+    def over(cls, stored: DataFrame, least: int = 1) -> "Examples":
+        """Read a stored or materialized table in place, with about `least` rows or more a task."""
+        count = stored.count()
+        partitions = max(1, min(stored.rdd.getNumPartitions(), math.ceil(count / least)))
+        return cls(stored.coalesce(partitions), count, partitions)
 
     def total(self, summand: Summand, parameters: np.ndarray) -> np.ndarray:
         """The flat sum of `summand(batches, parameters)` over all partitions, added as a tree."""

@@ -49,7 +49,7 @@ def read_faces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _face_basis(faces: DataFrame, components: int) -> Basis:
-    return fit_basis(faces, "file_id", "pixels", FACE_SIDE * FACE_SIDE, components)
+    return fit_basis(faces, "pixels", FACE_SIDE * FACE_SIDE, components)
 
 
 def select_image_files(spark: SparkSession, data_dir: str) -> DataFrame:

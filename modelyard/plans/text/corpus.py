@@ -64,9 +64,7 @@ def train_word_vectors(
     """
     store = Store.for_job(spark, data_dir, output_dir, "train_word_vectors")
     lines = read_corpus(spark, data_dir)
-    return store.fit_or_load(
-        "word_vectors", lambda: word_vectors(lines, "line_id", settings), retrain
-    )
+    return store.fit_or_load("word_vectors", lambda: word_vectors(lines, settings), retrain)
 
 
 def word_map(
@@ -78,7 +76,7 @@ def word_map(
     """
     top = materialize(commonest_words(train_word_vectors(spark, data_dir, output_dir), count))
     first = top.first()
-    basis = fit_basis(top, "word", "vec", len(first.vec) if first else 1, k=2)
+    basis = fit_basis(top, "vec", len(first.vec) if first else 1, k=2)
     shown = flag_map_words(top, read_table(spark, data_dir, "pretrained_words")).where("selected")
     placed = shown.withColumn("point", basis.project("vec"))
     x, y = (F.zeroifnull(F.get("point", axis)) for axis in (0, 1))
