@@ -51,6 +51,7 @@ _JOBS = (
     recommenders.tune_rating_model,
     recommenders.train_rating_factors,
     recommenders.score_pairs_saved_model,
+    recommenders.score_pairs_saved_hybrid,
     recommenders.recommend_top_movies,
     text_loading.load_text_files,
     text_loading.load_word_vector_file,
@@ -75,10 +76,13 @@ _JOBS = (
     summaries.approximate_tag_vocabulary,
     taggers.train_text_tagger,
     taggers.tag_documents_pretrained,
+    taggers.evaluate_text_tagger,
+    taggers.tag_documents_saved_models,
     image_loading.load_pixel_files,
     image_loading.load_image_folders,
     classifier.train_image_classifier,
     classifier.classify_images,
+    classifier.evaluate_image_classifier,
     classifier.image_saliency_masks,
     folders.select_image_files,
     folders.downsample_images,

@@ -1,4 +1,4 @@
-"""An image classifier: a fixed bank of pooled edge filters under a trained dense network."""
+"""An image classifier: a fixed bank of pooled edge filters under a logistic regression."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.draws import uniform_draws
 from modelyard.functions.matrices import to_lists
 from modelyard.functions.numeric import EPSILON
-from modelyard.models.network import Network, NetworkModel, Trainer
+from modelyard.models.logistic import LogisticModel, Trainer
 from modelyard.operators.images import (
     SLICE_IMAGES,
     Augmentation,
@@ -20,6 +21,7 @@ from modelyard.operators.images import (
     warp,
 )
 from modelyard.operators.partial_sums import Examples
+from modelyard.session import materialize
 
 # Sobel filters, row by row, for vertical, horizontal and the two diagonal edges.
 EDGE_FILTERS = (
@@ -29,7 +31,7 @@ EDGE_FILTERS = (
     (-2, -1, 0, -1, 0, 1, 0, 1, 2),
 )
 POOL = 3
-HIDDEN_UNITS = 64
+PENALTY = 30.0
 
 
 def edge_features(images: np.ndarray) -> np.ndarray:
@@ -54,38 +56,53 @@ def _in_groups(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
-def fit_image_classifier(
-    images: DataFrame, key: str, side: int, classes: int, epochs: int, seed: int
-) -> tuple[NetworkModel, DataFrame]:
-    """Learn `label` from `pixels`, augmenting the rows that are not `held_out` anew each epoch."""
+def _stacked(blobs: pa.Array, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype).reshape(len(blobs), -1)
+
+
+def pack_images(images: DataFrame, key: str, side: int) -> Examples:
+    """Lay out `key` and `label` for training, with `pixels` and their features as plain bytes."""
+
+    @F.arrow_udf("struct<image: binary, features: binary>")
+    def pack(pixels: pa.Array) -> pa.Array:
+        pictures = to_images(pixels, side, np.uint8)
+        features = (edge_features(pictures[few]) for few in _in_groups(len(pictures), 256))
+        columns = ([row.tobytes() for row in rows] for rows in (pictures, np.vstack([*features])))
+        return pa.StructArray.from_arrays([*columns], ["image", "features"])
 
-    @F.arrow_udf("binary")
-    def as_bytes(pixels: pa.Array) -> pa.Array:
-        return pa.array([image.tobytes() for image in to_images(pixels, side, np.uint8)])
+    packed = images.select(key, "label", pack("pixels").alias("packed"))
+    return Examples.over(materialize(packed.select(key, "label", "packed.*")), least=128)
+
+
+def fit_image_classifier(
+    examples: Examples, key: str, side: int, classes: int, epochs: int, seed: int
+) -> tuple[LogisticModel, DataFrame]:
+    """Learn from packed images, augmenting those that are not `held_out` anew each epoch."""
 
     def encode(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray, np.ndarray]:
-        greys = np.frombuffer(b"".join(rows["image"].to_pylist()), np.uint8)
-        pictures = greys.reshape(-1, side, side)
-        if epoch is not None:
-            random = np.random.default_rng([seed, epoch, abs(rows[key][0].as_py())])
-            draws = np.array(Augmentation().draws(random.random((4, len(rows)), np.float32), side))
-            groups = _in_groups(len(rows), SLICE_IMAGES)
-            pictures = np.concatenate([warp(pictures[few], *draws[:, few]) for few in groups])
-        return edge_features(pictures), np.eye(classes, dtype=np.float32)[rows["label"]]
-
-    packed = images.select(key, "label", "held_out", as_bytes("pixels").alias("image"))
-    examples = Examples.deal(packed, key, least=128, most=50_000, seed=seed)
+        targets = np.eye(classes)[rows["label"]]
+        if epoch is None:
+            return _stacked(rows["features"], np.float32), targets
+        pictures = _stacked(rows["image"], np.uint8).reshape(-1, side, side)
+        uniform = uniform_draws(rows[key], [seed, epoch], 4).astype(np.float32)
+        draws = np.array(Augmentation().draws(uniform, side))
+        warped = (
+            warp(pictures[few], *draws[:, few]) for few in _in_groups(len(rows), SLICE_IMAGES)
+        )
+        return edge_features(np.concatenate([*warped])), targets
+
     width = edge_features(np.zeros((1, side, side), np.uint8)).shape[1]
-    network = Network((width, HIDDEN_UNITS, classes), "softmax", rate=0.005, decay=1e-3)
-    trainer = Trainer(network, epochs, _is_correct, encode=encode)
-    return trainer.fit(examples, network.initial_state(seed))
+    trainer = Trainer(
+        (width, classes), True, epochs, _is_correct, PENALTY, encode=encode, augments=True
+    )
+    return trainer.fit(examples)
 
 
 @dataclass(frozen=True)
 class ImageClassifier:
     """Applies a fitted model to columns of square images."""
 
-    model: NetworkModel
+    model: LogisticModel
     side: int
 
     def probabilities(self, pixels: Column | str) -> Column:
@@ -95,7 +112,7 @@ class ImageClassifier:
         def classify(rows: pa.Array) -> pa.Array:
             present = np.asarray(rows.is_valid())
             images = to_images(rows.drop_null(), self.side, np.uint8)
-            outputs = np.empty((len(images), self.model.network.widths[-1]))
+            outputs = np.empty((len(images), self.model.weights.shape[1]))
             for few in _in_groups(len(images), 256):
                 outputs[few] = self.model.predict(edge_features(images[few]))
             return to_lists(outputs).take(pa.array(present.cumsum() - 1, mask=~present))
@@ -114,13 +131,13 @@ class ImageClassifier:
 
         def heat(image: np.ndarray) -> np.ndarray:
             features = edge_features(np.where(hidden, np.uint8(image.mean()), image))
-            outputs = self.model.network.activations(self.model.weights, features)[-1] + 1e-30
+            outputs = self.model.predict(features, np.matmul) + 1e-30
             predicted = outputs[0].argmax()
             odds = np.log(outputs[:, predicted]) - np.log(
                 np.delete(outputs, predicted, 1).sum(axis=1)
             )
             drops = np.maximum(odds[0] - odds[1:], 0).round(4)
-            return (drops / max(drops.max(), np.float32(EPSILON)))[patch_of]
+            return (drops / max(drops.max(), EPSILON))[patch_of].astype(np.float32)
 
         @F.arrow_udf("array<float>")
         def heat_maps(rows: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from modelyard.operators.columns import column_types
 from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import sequential_ids
 from modelyard.operators.tasks import map_cogroups
-from modelyard.session import cores
+from modelyard.session import cores, materialize
 
 # Up to this many labels are written into the plan itself, which saves a join and a shuffle.
 INLINE_LABELS = 256
@@ -73,6 +73,23 @@ def multi_hot(df: DataFrame, labels: str, vocabulary: DataFrame, key: str, name:
     return df.join(indexed.groupBy(key).agg(encoding.alias(name)), key)
 
 
+def labels_above(
+    df: DataFrame, scores: str, vocabulary: DataFrame, key: str, threshold: float
+) -> DataFrame:
+    """Keep the `scores` above `threshold`, and add their `labels` from a stored vocabulary."""
+
+    def entry(score: Column, index: Column) -> Column:
+        return F.when(score > threshold, F.struct(index.alias("index"), score.alias("score")))
+
+    rows = materialize(df.withColumn(scores, F.array_compact(F.transform(scores, entry))))
+    chosen = rows.select(key, F.inline(scores))
+    named = lookup(chosen, vocabulary.select("index", "label"), ["index"], [key], "inner")
+    labels = F.sort_array(F.collect_list(F.struct("index", "label")))["label"]
+    joined = rows.join(named.groupBy(key).agg(labels.alias("labels")), key, "left")
+    none = F.array().cast("array<string>")
+    return joined.withColumns({"labels": F.coalesce("labels", none), scores: F.col(scores).score})
+
+
 def encode_sequences(documents: DataFrame, index: DataFrame, key: str, length: int) -> DataFrame:
     """Replace `tokens` by `word_nos`: the last `length` known words' numbers, left-padded with 0.
 

@@ -4,23 +4,24 @@ Each training makes a new folder `run-<number>` with its `history` and `model`.
 load the run they are given, or the latest, and train only if it has no model.
 """
 
+from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax_class, array_sum
-from modelyard.models.image_classifier import ImageClassifier, fit_image_classifier
-from modelyard.models.network import NetworkModel
+from modelyard.models.image_classifier import ImageClassifier, fit_image_classifier, pack_images
+from modelyard.models.logistic import LogisticModel
 from modelyard.operators.columns import evaluate_once
 from modelyard.operators.images import mask_by_saliency
 from modelyard.operators.ranking import sequential_ids
 from modelyard.operators.splits import random_holdout
-from modelyard.plans.images.pixels import CLASSES, SIDE, read_images
+from modelyard.plans.images.pixels import CLASSES, SIDE, parse_images, read_images
 from modelyard.session import materialize
 from modelyard.sources.files import write_answers
 from modelyard.sources.store import Store
-from modelyard.sources.tables import read_table
+from modelyard.sources.tables import as_logged_scores, read_table
 
 KEY = "image_id"
 EPOCHS = 80
@@ -31,10 +32,11 @@ DEFAULT_FOLDER = "image_classifier"
 
 def _train(images: DataFrame, run: Store, epochs: int, seed: int) -> DataFrame:
     """Fill a run's folder, including the ids of its `held_out` images, and return its history."""
-    labelled = materialize(images.where((F.col("split") == "train") & F.isnotnull("label")))
-    held_out = random_holdout(labelled, KEY, VALIDATION_SHARE, seed, MOST_VALIDATION_IMAGES)
-    labelled = labelled.withColumn("held_out", held_out)
-    model, history = fit_image_classifier(labelled, KEY, SIDE, CLASSES, epochs, seed)
+    packed = pack_images(images.dropna(subset="label"), KEY, SIDE)
+    held_out = random_holdout(packed.rows, KEY, VALIDATION_SHARE, seed, MOST_VALIDATION_IMAGES)
+    labelled = packed.rows.withColumn("held_out", held_out)
+    examples = replace(packed, rows=labelled)
+    model, history = fit_image_classifier(examples, KEY, SIDE, CLASSES, epochs, seed)
     names = {"train_score": "train_accuracy", "valid_score": "valid_accuracy"}
     history, _ = run.write_tables(
         history=history.withColumnsRenamed(names),
@@ -56,7 +58,7 @@ def _load_run(
     run = store.child(f"{RUN_PREFIX}{number}")
     if not run.has("model"):
         _train(images, run, epochs, seed)
-    return run, ImageClassifier(NetworkModel.from_row(run.read_table("model").first()), SIDE)
+    return run, ImageClassifier(LogisticModel.from_row(run.read_table("model").first()), SIDE)
 
 
 def train_image_classifier(
@@ -104,6 +106,41 @@ def classify_images(
     return rows
 
 
+def evaluate_image_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run: int | None = None,
+    epochs: int = EPOCHS,
+    seed: int = 1,
+) -> DataFrame:
+    """A run's confusion matrix on the images it held out, with each cell's images and row share.
+
+    Their probabilities are kept as `validation_scores` in the run's folder, in the layout that the
+    jobs for logged runs read.
+    """
+    store = Store.for_job(spark, data_dir, output_dir, DEFAULT_FOLDER)
+    folder, classifier = _load_run(read_images(spark, data_dir), store, run, epochs, seed)
+    # A run holds out at most `MOST_VALIDATION_IMAGES`, and only those are parsed.
+    held_out = F.broadcast(folder.read_table("held_out"))
+    rows = read_table(spark, data_dir, "pixel_rows").join(held_out, KEY, "left_semi")
+    images = parse_images(rows).dropna(subset="label")
+    scores = classifier.probabilities("pixels").alias("scores")
+    scored = materialize(images.select(KEY, F.col("label").alias("true_class"), scores))
+    name, epoch = folder.root.rpartition("/")[2], classifier.model.epoch
+    folder.write_table("validation_scores", as_logged_scores(scored, KEY, name, epoch))
+
+    cell, number = ["true_class", "predicted_class"], F.col("id").cast("int")
+    grid = spark.range(CLASSES**2).select((number / CLASSES).cast("int"), number % CLASSES)
+    predicted = scored.withColumn("predicted_class", argmax_class(F.col("scores")))
+    cells = grid.toDF(*cell).join(predicted, cell, "left").groupBy(*cell)
+    ids = F.sort_array(F.collect_list(KEY)).alias("image_ids")
+    cells = cells.agg(F.count(KEY).alias("n_images"), ids)
+    share = F.try_divide("n_images", F.sum("n_images").over(Window.partitionBy("true_class")))
+    return cells.select(*cell, "n_images", share.alias("share"), "image_ids")
+
+
 def image_saliency_masks(
     spark: SparkSession,
     data_dir: str,

@@ -37,6 +37,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """Small hand-built tables, full of nulls, repeats, ties and malformed values."""

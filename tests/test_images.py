@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from modelyard.models.image_classifier import fit_image_classifier, pack_images
 from modelyard.models.pca import Basis, fit_basis
 from modelyard.operators.columns import small_table
+from modelyard.operators.partial_sums import Examples
 from modelyard.plans.images import classifier, folders, pixels, runs, sql
-from tests.support import csv_rows, frame, run_sql, write_tables
+from modelyard.sources.tables import read_table
+from tests.support import assert_same_rows, csv_rows, frame, run_sql, write_tables
 
 
 def read_images(data_dir):
@@ -68,6 +71,29 @@ def test_a_trained_run_is_accurate_and_is_the_one_that_classifies(spark, small_d
     correct = held_out.predicted == held_out.image_id.map(labels)
     assert correct.mean() == pytest.approx(last.valid_accuracy)
 
+    cells = classifier.evaluate_image_classifier(spark, small_dir, store.root, run=1).collect()
+    assert sorted(cell[:2] for cell in cells) == [(a, b) for a in range(7) for b in range(7)]
+    for cell in cells:
+        own = held_out[held_out.image_id.map(labels) == cell.true_class]
+        ids = sorted(own.image_id[own.predicted == cell.predicted_class])
+        assert cell[2:] == (len(ids), len(ids) / len(own) if len(own) else None, ids)
+    logged = store.read_table("run-1/validation_scores")
+    relabelled = runs.label_scores(logged, read_table(spark, small_dir, "pixel_rows"))
+    assert relabelled.where("predicted = label").count() == correct.sum()
+
+
+def test_training_does_not_depend_on_the_number_of_partitions(spark, small_dir):
+    labelled, models = pixels.read_images(spark, small_dir).dropna(subset="label"), []
+    rows = pack_images(labelled, "image_id", 48).rows.selectExpr(
+        "*", "image_id % 7 = 0 as held_out"
+    )
+    for partitions in (2, 16):
+        examples = Examples.over(rows.repartition(partitions, "image_id"))
+        assert examples.partitions == partitions
+        models.append(fit_image_classifier(examples, "image_id", 48, 7, epochs=3, seed=1))
+    np.testing.assert_allclose(models[0][0].weights, models[1][0].weights, atol=1e-8)
+    assert_same_rows(models[0][1], models[1][1])
+
 
 def test_invalid_images_keep_their_row_and_their_answer_id(spark, odd_dir, store):
     result = frame(classifier.classify_images(spark, odd_dir, store.root, epochs=2), "image_id")
@@ -137,9 +163,7 @@ def test_face_components_match_a_full_decomposition(spark, request, store, folde
 
 def test_components_converge_on_a_flat_spectrum_far_from_the_origin(spark):
     rows = np.random.default_rng(0).normal(1e4, 1, (600, 120))
-    basis = fit_basis(
-        small_table(spark, enumerate(rows), "id int, v array<double>"), "id", "v", 120, 3
-    )
+    basis = fit_basis(small_table(spark, zip(rows), "v array<double>"), "v", 120, 3)
     directions = np.linalg.svd(rows - rows.mean(axis=0))[2][:3]
     np.testing.assert_allclose(np.abs(basis.directions @ directions.T), np.eye(3), atol=1e-9)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from modelyard.catalog import JOBS
+from modelyard.operators.joins import lookup
 from modelyard.plans.weekly.panel import CORE_MEASURES, Panel
 from tests.support import limits
 
@@ -48,6 +49,20 @@ def test_profiles_are_broadcast_only_within_the_limit(spark, tiny_dir, plan_of):
     assert steps(plan, "BroadcastHashJoin") == 0
 
 
+def test_a_few_long_rows_are_not_taken_for_a_small_table(spark, plan_of):
+    rows = spark.range(5)
+    with limits(spark, broadcast_bytes=5000):
+        for length, broadcasts in ((10, 1), (1000, 0)):
+            table = rows.selectExpr("id", f"array(repeat('x', {length})) as names")
+            plan = plan_of(lookup(rows, table, ["id"], ["id"]))
+            assert steps(plan, "BroadcastHashJoin") == broadcasts
+
+
+def test_the_choice_of_a_city_reaches_the_scans(spark, tiny_dir, plan_of):
+    plan = plan_of(JOBS["prepare_weekly_panel"](spark, tiny_dir, city="iq"))
+    assert plan.count("EqualTo(city,iq)") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
@@ -58,6 +73,11 @@ def test_profiles_are_broadcast_only_within_the_limit(spark, tiny_dir, plan_of):
         ("tag_count_histogram", 8),
         ("train_text_tagger", 0),
         ("tag_documents_pretrained", 0),
+        ("evaluate_text_tagger", 0),
+        ("tag_documents_saved_models", 0),
+        ("evaluate_image_classifier", 49),
+        ("score_pairs_saved_hybrid", 0),
+        ("approximate_point_neighbours", 0),
         ("word_map", 0),
         ("classify_images", 0),
         ("face_reconstruction_error", 0),

@@ -79,17 +79,38 @@ def test_held_out_ratings_are_predicted_better_than_by_movie_means(spark, small_
     assert [(int(n), float(value)) for n, value in answers] == list(enumerate(tests.predicted, 1))
 
 
-def test_the_hybrid_scores_new_viewers_by_their_profile(spark, tmp_path):
+def test_the_hybrid_scores_new_viewers_by_profile_and_again_when_saved(spark, tmp_path, store):
     viewers = [(user, "MF"[user % 2], 30, 0) for user in range(202)]
     movies = [(movie, None, ("Action", "Drama")[movie % 2]) for movie in range(40)]
     rows = [("train", u, m, 5.0 if u % 2 == m % 2 else 1.0) for u in range(200) for m in range(40)]
-    rows += [("test", user, movie, None) for user in (200, 201, 999) for movie in (0, 1)]
+    rows += [("test", user, movie, None) for user in (200, 201, 999, 7) for movie in (0, 1)]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     data_dir = write_tables(tmp_path, ratings=numbered, viewers=viewers, movies=movies)
-    result = frame(recommenders.predict_ratings_hybrid(spark, data_dir, **QUICK), "answer_id")
+    result = recommenders.predict_ratings_hybrid(spark, data_dir, store.root, **QUICK)
+    result = frame(result, "answer_id")
     np.testing.assert_allclose(result.predicted[:4], [5, 1, 1, 5], atol=0.5)
     assert result.predicted.notna().all()
 
+    # Newcomers change the age statistics and the genre vocabulary, but not the saved encoding.
+    viewers, movies = [*viewers, (500, "F", 90, 3)], [*movies, (500, None, "Absurd")]
+    later = write_tables(tmp_path / "later", ratings=numbered, viewers=viewers, movies=movies)
+    saved = store.current("residual_model")
+    scored = frame(recommenders.score_pairs_saved_hybrid(spark, later, store.root), "answer_id")
+    assert store.current("residual_model") == saved
+    assert scored.predicted.tolist() == result.predicted[: len(scored)].tolist()
+    assert scored.cold_start.tolist() == [True] * 6 + [False] * 2
+    assert len(csv_rows(store, "saved_model_answers")) == 9
+
+
+def test_factors_fit_their_ratings_and_predict_rated_test_pairs(spark, small_dir, store):
+    factors = recommenders.train_rating_factors(spark, small_dir, store.root)
+    known = read_known(small_dir)
+    scores = (known.rating - known.rating.mean()) / known.rating.std(ddof=0)
+    assert rmse(model_scores(frame(factors), known) - scores) <= 0.75
+    rows = frame(recommenders.score_pairs_saved_model(spark, small_dir, store.root))
+    rated = rows.merge(known.groupby(PAIR).rating.mean().reset_index())
+    assert rated.predicted.corr(rated.rating) >= 0.4
+
 
 @pytest.mark.parametrize("group_rows", [None, 3], ids=["whole", "sliced"])
 def test_each_movie_solves_its_ridge_regression(spark, odd_dir, group_rows):

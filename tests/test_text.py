@@ -5,11 +5,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from modelyard.models.network import NetworkModel
-from modelyard.models.word_vectors import SkipGram
+from modelyard.models.logistic import LogisticModel
+from modelyard.models.word_vectors import SkipGram, word_vectors
 from modelyard.plans.text import corpus, runs, sql, summaries, taggers
-from tests.support import csv_lines, frame, limits, run_sql, write_tables
+from modelyard.sources.store import Store
+from tests.support import assert_same_rows, csv_lines, frame, limits, run_sql, write_tables
+
+MANY_TAGS = [" ".join(f"t{group}x{n}" for n in range(100)) for group in range(50)]
 
 
 def read_documents(data_dir):
@@ -40,7 +44,7 @@ def test_the_word_tagger_far_outdoes_the_commonest_tag(spark, small_dir, store):
     assert len(result) == result.line_id.nunique() * tagged.tags.nunique()
     score = f1(result.is_true, result.probability > 0.5)
     assert score > f1(result.is_true, result.tag == tagged.tags.mode()[0]) + 0.4
-    assert store.read_table("scores").first().micro_f1 == pytest.approx(score, abs=1e-6)
+    assert store.read_table("own_words/scores").first().micro_f1 == pytest.approx(score, abs=1e-6)
 
 
 def test_held_out_tags_never_reach_the_word_tagger(spark, tmp_path):
@@ -65,13 +69,49 @@ def test_the_pretrained_tagger_is_accurate_and_its_saved_model_repeats_it(spark,
     pairs = zip(result.tags[result.held_out].str.split(), documents.tags[result.held_out])
     assert np.mean([2 * len(set(a) & set(b)) / (len(a) + len(set(b))) for a, b in pairs]) > 0.8
 
-    model = NetworkModel.from_row(store.read_table("model").first())
-    names = frame(store.read_table("tag_vocabulary"), "index").label
+    model = LogisticModel.from_row(store.read_table("pretrained/model").first())
+    names = frame(store.read_table("pretrained/tag_vocabulary"), "index").label
     vectors = run_sql(sql.DOCUMENT_VECTORS, small_dir).sort_by("line_id")["vec"].to_pylist()
     scores = model.predict(np.array(vectors))
     assert [" ".join(names[row > 0.53]) for row in scores] == result.tags.tolist()
 
 
+def test_saved_taggers_are_evaluated_and_applied_as_they_are(spark, small_dir, store, tmp_path):
+    trained = frame(taggers.tag_documents_pretrained(spark, small_dir, store.root), "line_id")
+    cells = frame(taggers.train_text_tagger(spark, small_dir, store.root))
+    saved = [store.current(f"{name}/model") for name in ("own_words", "pretrained")]
+    documents = read_documents(small_dir)
+    names = documents.tags.explode().dropna().unique()
+
+    scored = frame(taggers.evaluate_text_tagger(spark, small_dir, store.root), "line_id")
+    assert scored.line_id.tolist() == trained.line_id[trained.held_out].tolist()
+    truth = np.array([np.isin(names, tags) for tags in documents.tags[trained.held_out]])
+    f1s = [f1(truth, np.stack(scored.scores) > percent / 100) for percent in range(1, 100)]
+    assert set(scored.best_percent) == {np.argmax(f1s) + 1} and max(f1s) > 0.8
+    assert [scored.best_f1[0], scored.default_f1[0]] == pytest.approx([max(f1s), f1s[52]])
+    assert store.read_table("pretrained/validation_scores").first().tag_names == names.tolist()
+
+    output = Store(spark, str(tmp_path / "elsewhere"))
+    applied = taggers.tag_documents_saved_models(
+        spark, small_dir, output.root, model_dir=store.root
+    )
+    (_, by_words), (_, by_vectors) = frame(applied, "line_id").groupby("tagger")
+    assert [store.current(f"{name}/model") for name in ("own_words", "pretrained")] == saved
+    assert by_vectors.tags.map(" ".join).tolist() == trained.tags.tolist()
+    assert csv_lines(output, "pretrained/answers") == csv_lines(store, "pretrained/answers")
+    chosen = by_words[by_words.line_id.isin(cells.line_id)].explode(["tags", "probabilities"])
+    expected = cells[cells.probability > 0.53].set_index(["line_id", "tag"]).probability
+    actual = chosen.set_index(["line_id", "tags"]).probabilities.dropna()
+    assert actual.to_dict() == expected.to_dict()
+
+
+def test_five_thousand_tags_train(spark, tmp_path):
+    rows = [(n, "train", f'0,"{tags}",{tags}') for n, tags in enumerate(MANY_TAGS * 5)]
+    result = taggers.train_text_tagger(spark, write_tables(tmp_path, text_lines=rows), epochs=4)
+    outcomes = result.groupBy("is_true", F.col("probability") > 0.5).count().collect()
+    assert sorted(outcomes) == [(False, False, 49 * 5000), (True, True, 5000)]
+
+
 def test_tag_answers_are_fully_quoted_and_faults_are_reported(spark, odd_dir, store, caplog):
     result = frame(
         taggers.tag_documents_pretrained(spark, odd_dir, store.root, epochs=2), "line_id"
@@ -80,7 +120,7 @@ def test_tag_answers_are_fully_quoted_and_faults_are_reported(spark, odd_dir, st
     expected = [
         f'"{number}","{tags}"' for number, tags in enumerate(result.tags[result.split == "test"])
     ]
-    assert csv_lines(store, "answers") == ['"id","tags"', *expected]
+    assert csv_lines(store, "pretrained/answers") == ['"id","tags"', *expected]
     assert "vocabulary_size" in caplog.text
 
 
@@ -115,10 +155,12 @@ def test_distinct_words_per_tag_are_estimated_closely(spark, request, folder):
         assert row.approx_words == pytest.approx(len(set(words)), rel=0.03)
 
 
-@pytest.mark.parametrize("trained_words", [1000, 15])
-def test_words_of_one_topic_get_similar_vectors(spark, tmp_path, trained_words):
-    with limits(spark, broadcast_bytes=800 * trained_words):
-        result = frame(corpus.train_word_vectors(spark, topic_corpus(tmp_path)), "word")
+@pytest.mark.parametrize(
+    "settings", [SkipGram(), SkipGram(slice_pairs=20)], ids=["whole", "sliced"]
+)
+def test_words_of_one_topic_get_similar_vectors(spark, tmp_path, settings):
+    trained = corpus.train_word_vectors(spark, topic_corpus(tmp_path), settings=settings)
+    result = frame(trained, "word")
     vectors, topics = np.stack(result.vec), result.word.str[0].to_numpy()
     assert vectors.shape == (37, 100) and vectors.any(axis=1).all() and result.n.iloc[-1] == 10
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -126,6 +168,36 @@ def test_words_of_one_topic_get_similar_vectors(spark, tmp_path, trained_words):
     assert cosines[topics[:, None] == topics].mean() > cosines.mean() + 0.3
 
 
+def test_vectors_do_not_depend_on_the_size_limits(spark, tmp_path):
+    lines = corpus.read_corpus(spark, topic_corpus(tmp_path))
+    expected = word_vectors(lines, SkipGram()).toArrow()
+    with limits(spark, group_rows=100, broadcast_bytes=0):
+        assert_same_rows(word_vectors(lines, SkipGram()), expected, tolerance=1e-3)
+
+
+def test_the_rarest_of_a_large_vocabulary_are_trained(spark):
+    group = (F.col("id") % 21_500).cast("string")
+    lines = spark.range(215_000).select(F.array(*(F.concat(group, F.lit(end)) for end in "abcd")))
+    result = word_vectors(lines.toDF("words"), SkipGram()).toArrow().to_pandas().set_index("word")
+    assert len(result) == 86_000 and set(result.n) == {10}
+    a, b = (np.stack(result.vec[[f"{n}{end}" for n in range(21_500)]]) for end in "ab")
+    a, b = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (a, b))
+    assert np.vecdot(a, b).mean() > a.mean(axis=0) @ b.mean(axis=0) + 0.3
+
+
+def test_words_lie_close_to_their_companions(spark, large_dir):
+    result = frame(corpus.train_word_vectors(spark, large_dir), "word")
+    mentions = frame(corpus.read_corpus(spark, large_dir)).words.explode()
+    mentions = mentions.map(pd.Series(result.index, result.word)).dropna().astype(int)
+    held = np.zeros((mentions.index.max() + 1, len(result)), np.float32)
+    held[mentions.index, mentions] = 1
+    shared = held.T @ held
+    affinity = shared / shared.diagonal() * (shared >= 5) * ~np.eye(len(result), dtype=bool)
+    vectors = np.stack(result.vec) / np.linalg.norm(np.stack(result.vec), axis=1, keepdims=True)
+    cosines = np.vecdot(vectors, vectors[affinity.argmax(axis=1)])[affinity.any(axis=1)]
+    assert cosines.mean() > np.square(vectors.mean(axis=0)).sum() + 0.1
+
+
 def test_saved_vectors_are_reused_unless_retraining_is_forced(spark, tmp_path, store):
     data_dir = topic_corpus(tmp_path)
 
