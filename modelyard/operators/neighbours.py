@@ -1,35 +1,36 @@
 """Nearest neighbours within point sets, and the spectra of neighbourhoods.
 
-Distances exist only inside tasks, as matrix products of bounded tiles; what is shuffled is each
-point's k best. A set that fits one tile is searched there. A larger one is cut into cells around
-centres: a point searches its own cell, and then only the cells that could hold something closer.
+Distances exist only inside tasks, as matrix products of bounded tiles, and only each point's k best
+leave a task. The exact search lets every two tiles of a set meet once. The approximate one compares
+points only within the leaves of random projection trees.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import positions
 from modelyard.functions.matrices import places_in_runs, shortlist, to_lists, to_matrix
 from modelyard.functions.numeric import hash_bucket, random_key
 from modelyard.limits import TILE_ROWS
-from modelyard.operators.columns import column_types
+from modelyard.operators.columns import column_types, union_all
 from modelyard.operators.joins import lookup
-from modelyard.operators.ranking import top_k
-from modelyard.operators.statistics import mean_vector
-from modelyard.operators.tasks import map_cogroups, map_groups, spread_by
+from modelyard.operators.ranking import sequential_ids, top_k
+from modelyard.operators.tasks import map_cogroups, map_groups
 from modelyard.session import materialize
 
 QUERIES_PER_PRODUCT = 256
 # The relative error allowed for in distances that come from matrix products.
 SLACK = 1e-10
-# Points per large set that are searched exactly to calibrate the approximate search.
-CALIBRATION_POINTS = 256
+# Points per set that place the cuts of its trees, and whose true neighbours measure the recall.
+CALIBRATION_POINTS = 128
+# The directions along which a tree cuts in turn, each at up to 255 quantiles.
+DIRECTIONS = 24
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +46,7 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Query row, candidate row and exact distance of each query's k nearest other points.
 
-    Both tables have `id` and `vec`, and queries may limit the search to a `radius`. Results are
-    sorted by query row, distance and candidate id.
+    Both tables have `id` and `vec`. Results are sorted by query row, distance and candidate id.
     """
     own_ids, own = np.asarray(queries["id"]), to_matrix(queries["vec"])
     ids, vectors = np.asarray(candidates["id"]), to_matrix(candidates["vec"])
@@ -55,11 +55,10 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarra
     order = np.lexsort((ids, twins))
     useful, found = order[places_in_runs(twins[order]) <= k], []
     ids, vectors = ids[useful], vectors[useful]
-    radii = queries["radius"] if "radius" in queries.column_names else np.full(len(own), np.inf)
     for start in range(0, len(own), QUERIES_PER_PRODUCT):
         few = slice(start, start + QUERIES_PER_PRODUCT)
         rough, slack = _squared_distances(own[few], vectors)
-        rows, columns = shortlist(rough, k + 1, np.square(radii[few]), slack)
+        rows, columns = shortlist(rough, k + 1, np.full(len(rough), np.inf), slack)
         others = own_ids[few][rows] != ids[columns]
         rows, columns = rows[others], columns[others]
         pieces = np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1)
@@ -110,83 +109,51 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k(found, ["id"], ["distance", "neighbour_id"], k)
 
 
-def _own_cells(points: pa.Table, centres: pa.Table) -> pa.Table:
-    centres = centres.sort_by("cell")
-    squares, _ = _squared_distances(to_matrix(points["vec"]), to_matrix(centres["vec"]))
-    return points.append_column("cell", centres["cell"].take(squares.argmin(axis=1)))
+def _meet_tiles(points: pa.Table, k: int) -> pa.Table | None:
+    """Search one tile, or each of two tiles with the points of the other."""
+    is_low = np.asarray(points["tile"]) == np.asarray(points["low"])
+    if points["low"][0] == points["high"][0]:
+        return _search_tile(points, points, k)
+    low, high = points.filter(is_low), points.filter(~is_low)
+    if not (len(low) and len(high)):
+        return None
+    return pa.concat_tables([_search_tile(low, high, k), _search_tile(high, low, k)])
 
 
-def _other_cells(points: pa.Table, centres: pa.Table) -> pa.Table:
-    """Add the other `cells` within each point's `reach`, and their `margins`.
+def _tree_paths(points: pa.Table, sample: pa.Table, seed: int) -> pa.Table:
+    """Each point's `path` down each new tree of its set, as bytes that sort like the leaves.
 
-    A margin is how far a cell lies at least: the distance to the plane halfway between the centres.
+    A tree projects on random mixtures of the sampled points. A path says for every direction if the
+    point lies above the sample's median, then in which quarter it lies, and so on.
     """
-    centres = centres.sort_by("cell")
-    middles, home = to_matrix(centres["vec"]), np.searchsorted(centres["cell"], points["cell"])
-    squares, slack = _squared_distances(to_matrix(points["vec"]), middles)
-    between, between_slack = _squared_distances(middles[home], middles)
-    lead = squares - np.take_along_axis(squares, home[:, None], axis=1) - slack
-    margins = np.maximum(lead, 0) / (2 * np.sqrt(between + between_slack + 1e-300))
-    near = margins <= np.asarray(points["reach"])[:, None]
-    near[np.arange(len(points)), home] = False
-    offsets = np.append(0, near.sum(axis=1).cumsum())
-    lists = {"cells": np.asarray(centres["cell"])[near.nonzero()[1]], "margins": margins[near]}
-    for name, values in lists.items():
-        points = points.append_column(name, pa.ListArray.from_arrays(offsets, values))
-    return points
-
-
-def _meet_centres(points: DataFrame, centres: DataFrame, task: Callable, added: str) -> DataFrame:
-    """Run `task` on each chunk of a set and all its centres. Both know the set's `chunks`."""
-    left = points.withColumn("chunk", hash_bucket(F.col("chunks"), "id"))
-    chunks = F.explode(positions(F.col("chunks")))
-    right = spread_by(centres, ["group", "cell"]).withColumn("chunk", chunks)
-    schema = f"{column_types(points, points.columns)}, {added}"
-    return map_cogroups(left, right, ["group", "chunk"], task, schema)
-
-
-def _place_in_cells(points: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The points with their `cell`, and the centres: random points after one k-means step."""
-    tile_rows, by = TILE_ROWS.get(points.sparkSession), ["group", "chunks", "cell"]
-    chunks = F.ceil(F.col("n_points") / tile_rows).cast("int").alias("chunks")
-    points = points.select("group", "id", "vec", chunks)
-    dealt = points.withColumn(
-        "cell", hash_bucket(F.least(2 * F.col("chunks"), F.lit(tile_rows)), "id")
+    known, vectors = to_matrix(sample.sort_by("id")["vec"]), to_matrix(points["vec"])
+    paths, trees = [], np.arange(points["grown"][0].as_py(), points["trees"][0].as_py())
+    for tree in trees:
+        mixtures = np.random.default_rng([seed, tree]).normal(size=(len(known), DIRECTIONS))
+        directions = (known - known.mean(axis=0)).T @ mixtures
+        cuts = np.quantile(known @ directions, np.arange(1, 256) / 256, axis=0)
+        ranks = np.array([*map(np.searchsorted, cuts.T, (vectors @ directions).T)], np.uint8)
+        bits = np.unpackbits(ranks.T[:, None], axis=1).reshape(len(vectors), -1)
+        paths += [path.tobytes() for path in np.packbits(bits, axis=1)]
+    copies = points.select(["group", "id", "n_points"]).take(np.arange(len(paths)) % len(points))
+    return copies.append_column("tree", [trees.repeat(len(points))]).append_column("path", [paths])
+
+
+def _search_leaves(points: DataFrame, sample: DataFrame, k: int, leaf_rows: int, seed: int):
+    """Each point's k nearest in its leaf of each tree of its set from `grown` up to `trees`."""
+    chunks = F.ceil(F.col("n_points") / TILE_ROWS.get(points.sparkSession))
+    chunked = points.withColumn("chunk", hash_bucket(chunks, "id"))
+    copies = sample.withColumn("chunk", F.explode(positions(chunks.cast("int"))))
+    schema = f"{column_types(points, ['group', 'id', 'n_points'])}, tree int, path binary"
+    paths = map_cogroups(
+        chunked, copies, ["group", "chunk"], partial(_tree_paths, seed=seed), schema
     )
-    centres = dealt.groupBy(*by).agg(F.min_by("vec", random_key(seed, "id")).alias("vec"))
-    centres = mean_vector(_meet_centres(points, centres, _own_cells, "cell int"), "vec", by)
-    centres = materialize(centres.select(*by, F.col("mean").alias("vec")))
-    return materialize(_meet_centres(points, centres, _own_cells, "cell int")), centres
-
-
-def _search_large_sets(points: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-    placed, centres = _place_in_cells(points, seed)
-    candidates = materialize(top_k(placed, ["group", "vec"], ["id"], k + 1))
-    cell, columns = ["group", "cell"], ["group", "id", "neighbour_id", "distance"]
-    nearby = materialize(_best(_search(placed, candidates, cell, k), k).select(*columns))
-    radii = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
-    queries = placed.join(radii, "id", "left").fillna({"radius": float("inf")})
-
-    def search_beyond(chosen: DataFrame, reach: Column) -> DataFrame:
-        added = "cells array<int>, margins array<double>"
-        routes = _meet_centres(chosen.withColumn("reach", reach), centres, _other_cells, added)
-        stops = F.inline(F.arrays_zip("cells", "margins")).alias("cell", "margin")
-        visits = materialize(routes).select("group", "id", "vec", "radius", stops)
-        return _search(visits, candidates, cell, k)
-
-    reach = F.col("radius")
-    if recall < 1:
-        sample = top_k(queries, ["group"], [random_key(seed + 1, "id")], CALIBRATION_POINTS)
-        sample = materialize(sample.drop("place"))
-        exact = nearby.join(sample, "id", "left_semi")
-        exact = _best(exact.unionByName(search_beyond(sample, reach), allowMissingColumns=True), k)
-        needed = F.zeroifnull(F.try_divide("margin", "radius"))
-        shares = materialize(
-            exact.groupBy("group").agg(F.percentile(needed, recall).alias("share"))
-        )
-        queries = lookup(queries, shares, ["group"], ["id"])
-        reach = F.nanvl(reach * F.col("share"), reach)
-    return _best(nearby.union(search_beyond(queries, reach).select(*columns)), k)
+    ranked = sequential_ids(materialize(paths), ["path", "id"], "rank", 0, by=["group", "tree"])
+    leaf = F.floor(F.col("rank") / F.col("n_points") * F.ceil(F.col("n_points") / leaf_rows))
+    plain = points.select("group", "id", "vec")
+    leaves = ranked.select("id", "tree", leaf.alias("leaf")).join(plain, "id")
+    by = ["group", "tree", "leaf"]
+    return map_groups(leaves, by, lambda rows: _search_tile(rows, rows, k), _found_schema(plain))
 
 
 def _mean_spectrum(points: pa.Table, k: int) -> pa.Table:
@@ -227,18 +194,57 @@ class PointSets:
         large = None if sizes.where(is_large).isEmpty() else sized.where(is_large)
         return cls(sized.where(~is_large), large)
 
-    def neighbours(self, k: int, recall: float = 1.0, seed: int = 1) -> DataFrame:
+    @property
+    def points(self) -> DataFrame:
+        return self.small if self.large is None else self.small.union(self.large)
+
+    def neighbours(self, k: int) -> DataFrame:
         """Per point, the `neighbour_id`, `distance` and `place` of its k nearest in its set.
 
-        Ties go to the lower id. With `recall` below 1, large sets skip the least promising cells:
-        a sample searched exactly shows how many can go while that share of neighbours is found.
+        Ties go to the lower id. A point is sent to as many tasks as its set has tiles.
+        """
+        tiles = F.ceil(F.col("n_points") / TILE_ROWS.get(self.small.sparkSession)).cast("int")
+        dealt = self.points.withColumn("tile", hash_bucket(tiles, "id"))
+        dealt = dealt.withColumn("other", F.explode(positions(tiles))).withColumns(
+            {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+        )
+        schema = _found_schema(dealt.select("group", "id"))
+        found = map_groups(
+            dealt, ["group", "low", "high"], lambda rows: _meet_tiles(rows, k), schema
+        )
+        return found if self.large is None else _best(found.drop("place"), k)
+
+    def approximate_neighbours(self, k: int, recall: float, leaf_rows: int, seed: int) -> DataFrame:
+        """`neighbours` among the points that share a leaf in any of a set's random `trees`.
+
+        Leaves hold between half of `leaf_rows` points and that many. Each set grows trees until its
+        sampled points, which are also searched exactly, have that `recall` of their neighbours.
         """
-        points = self.small.select("group", "id", "vec")
-        schema = _found_schema(points)
-        found = map_groups(points, ["group"], lambda rows: _search_tile(rows, rows, k), schema)
-        if self.large is None:
-            return found
-        return found.unionByName(_search_large_sets(self.large, k, recall, seed))
+        if not 0 < recall < 1 or leaf_rows < 2 * (k + 1):
+            raise ValueError("recall must lie between 0 and 1, and a leaf hold 2 * (k + 1) points")
+        points, columns = self.points.where("n_points > 1"), ["id", "neighbour_id"]
+        sample = materialize(top_k(points, ["group"], [random_key(seed, "id")], CALIBRATION_POINTS))
+        truth = _best(_search(sample.drop("place"), points, ["group"], k), k)
+        reaches = materialize(truth.groupBy("id").agg(F.max("distance").alias("reach")))
+        first = F.when(F.col("n_points") > leaf_rows, 4).otherwise(1).alias("trees")
+        growing = sample.select("group", F.lit(0).alias("grown"), first).distinct()
+        finished, found = [], []
+        while not finished or not growing.isEmpty():
+            waiting = lookup(points, growing, ["group"], ["id"], "inner")
+            new = _search_leaves(waiting, sample, k, leaf_rows, seed)
+            best = _best(union_all([new, *found]).dropDuplicates(columns), k)
+            best = materialize(lookup(best, growing.drop("grown"), ["group"], ["id"]))
+            missed = F.avg((F.col("distance") > F.col("reach")).cast("double")).alias("missed")
+            misses = best.join(reaches, "id").groupBy("group", "trees").agg(missed)
+            # Trees miss independently, which tells how many it takes to miss few enough.
+            growth = F.least(F.try_divide(F.log(F.lit(1 - recall)), F.log("missed")), F.lit(4))
+            trees = F.ceil(1.1 * growth * F.col("trees")).cast("int")
+            growing = misses.where(F.col("missed") > 1 - recall).select("group", "trees", trees)
+            growing = materialize(growing.toDF("group", "grown", "trees"))
+            marked = lookup(best, growing.drop("trees"), ["group"], ["id"])
+            finished.append(marked.where("grown is null").drop("grown"))
+            found = [marked.where("grown is not null").drop("grown", "trees")]
+        return union_all(finished)
 
     def local_spectra(self, anchors: int, k: int, seed: int) -> DataFrame:
         """Per set, `n_points`, random `anchor_ids` and the mean `spectrum` of their k neighbours.

@@ -108,7 +108,7 @@ def mean_vector(df: DataFrame, vector: str, by: Sequence[str]) -> DataFrame:
 
 
 def center_vectors(
-    df: DataFrame, means: DataFrame, vector: str, width: int, by: Sequence[str], key: str
+    df: DataFrame, means: DataFrame, vector: str, by: Sequence[str], key: str
 ) -> DataFrame:
     """Add `centered`, each row's vector minus its group's mean from a stored table."""
     joined = lookup(df, means.select(*by, "mean"), by, [key])

@@ -84,7 +84,7 @@ def center_point_sets(
     store = Store.for_job(spark, data_dir, output_dir, "center_point_sets")
     points = spread(read_points(spark, data_dir))
     means = store.write_table("means", mean_vector(points, "vec", ["set_id"]))
-    return center_vectors(points, means, "vec", WIDTH, ["set_id"], "point_id").drop("vec")
+    return center_vectors(points, means, "vec", ["set_id"], "point_id").drop("vec")
 
 
 def point_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
@@ -93,13 +93,20 @@ def point_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataF
 
 
 def approximate_point_neighbours(
-    spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.95, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    recall: float = 0.96,
+    leaf_rows: int = 256,
+    seed: int = 1,
 ) -> DataFrame:
     """`k` neighbours of every point, of which a share of about `recall` are truly the nearest.
 
-    Distances are exact, and so are the neighbours in sets that are cheap to search in full.
+    Points are compared only within leaves of `leaf_rows` points. The distances given are exact.
     """
-    return _neighbour_rows(read_point_sets(spark, data_dir).neighbours(k, recall, seed))
+    sets = read_point_sets(spark, data_dir)
+    return _neighbour_rows(sets.approximate_neighbours(k, recall, leaf_rows, seed))
 
 
 def neighbour_distance_spread(

@@ -6,6 +6,7 @@ import pytest
 
 from modelyard.models.support_vectors import fit_linear_svr
 from modelyard.operators.columns import small_table
+from modelyard.operators.neighbours import PointSets
 from modelyard.plans.images.sql import THUMBNAILS
 from modelyard.plans.points import dimensions, geometry, sql
 from tests.support import assert_same_rows, csv_rows, frame, limits, run_sql, write_tables
@@ -45,7 +46,7 @@ def weights(spark, odd_dir):
 
 
 @pytest.mark.parametrize(("folder", "tile_rows"), [("odd_dir", 4), ("small_dir", 100)])
-def test_the_search_by_cells_is_exact(spark, request, folder, tile_rows):
+def test_the_search_by_tiles_is_exact(spark, request, folder, tile_rows):
     data_dir = request.getfixturevalue(folder)
     with limits(spark, tile_rows=tile_rows):
         result = geometry.point_neighbours(spark, data_dir)
@@ -65,6 +66,17 @@ def test_the_approximate_search_reaches_its_recall_in_any_dimension(spark, tmp_p
     assert hits.groupby(found.set_id).mean().min() >= 0.9 and not hits.all()
 
 
+def test_the_share_of_pairs_compared_falls_as_a_set_grows(spark):
+    random, sizes = np.random.default_rng(0), (1000, 4000, 16_000)
+    rows = [(size, vec) for size in sizes for vec in random.normal(size=(size, 8))]
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    points = small_table(spark, numbered, "id long, size long, vec array<double>")
+    found = PointSets.of(points, "size", "id", "vec").approximate_neighbours(5, 0.9, 256, seed=1)
+    trees = dict(found.select("group", "trees").distinct().collect())
+    small, middle, large = (trees[size] * 256 / size for size in sizes)
+    assert small > middle > large and large < 0.25
+
+
 @pytest.mark.parametrize("tile_rows", [None, 8])
 def test_spectra_average_the_anchors_neighbourhoods(spark, odd_dir, tile_rows):
     points = sound_rows(odd_dir, "set_points", "vec").set_index("point_id")
