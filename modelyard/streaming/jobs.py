@@ -23,12 +23,16 @@ from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table, stream_table
 from modelyard.streaming.tables import AppendTable, UpsertTable, run_stream
 
+# The parts into which kept state is divided; it must stay the same for one output folder.
+STATE_BUCKETS = 32
+
 
 def stream_weekly_panel(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
+    buckets: int = STATE_BUCKETS,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -40,8 +44,9 @@ def stream_weekly_panel(
     store = Store.for_job(spark, data_dir, output_dir, "stream_weekly_panel")
     stream = stream_table(spark, data_dir, "weekly_weather", files_per_batch)
     stream = blank_to_null(stream.select(*WEEK, "week_start_date", *CORE_MEASURES), CORE_MEASURES)
-    observations = UpsertTable(store.child("observations"), stream.schema.toDDL(), WEEK)
-    panel = UpsertTable(store.child("panel"), f"{observations.schema}, n_filled int", WEEK)
+    schema, by_city = stream.schema.toDDL(), {"bucket_by": ["city"], "buckets": buckets}
+    observations = UpsertTable(store.child("observations"), schema, WEEK, **by_city)
+    panel = UpsertTable(store.child("panel"), f"{schema}, n_filled int", WEEK, **by_city)
     n_present = F.size(F.array_compact(F.array(*CORE_MEASURES)))
 
     def refill(batch: DataFrame, batch_id: int) -> None:
@@ -118,6 +123,7 @@ def stream_class_accuracy(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    buckets: int = STATE_BUCKETS,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -129,7 +135,8 @@ def stream_class_accuracy(
     store = Store.for_job(spark, data_dir, output_dir, "stream_class_accuracy")
     group, group_schema = [*RUN_EPOCH, "label"], "run_name string, epoch int, label int"
     example_schema = f"{group_schema}, image_id bigint, score_id bigint, predicted int"
-    examples = UpsertTable(store.child("examples"), example_schema, EXAMPLE, version="score_id")
+    by_epoch = {"bucket_by": RUN_EPOCH, "buckets": buckets}
+    examples = UpsertTable(store.child("examples"), example_schema, EXAMPLE, "score_id", **by_epoch)
     history_schema = f"{group_schema}, n_images bigint, n_correct bigint, accuracy double"
     history = UpsertTable(store.child("history"), history_schema, group)
     pixel_rows = read_table(spark, data_dir, "pixel_rows")

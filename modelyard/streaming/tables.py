@@ -7,18 +7,14 @@ replays after a failure replaces its own earlier write, so no row is lost or cou
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import hash_bucket
 from modelyard.operators.evaluation import latest_rows
 from modelyard.sources.store import Store
 
-BATCH, SNAPSHOT = "batch-", "snapshot-"
-
-
-def _read(store: Store, names: Sequence[str], schema: str) -> DataFrame:
-    folders = [folder for folder in map(store.current, names) if folder]
-    return store.spark.read.schema(schema).parquet(*folders)
+BATCH, SNAPSHOT, BUCKET = "batch-", "snapshot-", "bucket"
 
 
 @dataclass(frozen=True)
@@ -32,15 +28,18 @@ class AppendTable:
         self.store.write_table(f"{BATCH}{batch_id}", rows)
 
     def read(self) -> DataFrame:
-        return _read(self.store, [f"{BATCH}{n}" for n in self.store.numbers(BATCH)], self.schema)
+        folders = (self.store.current(f"{BATCH}{n}") for n in self.store.numbers(BATCH))
+        return self.store.spark.read.schema(self.schema).parquet(*filter(None, folders))
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """One row per key. A batch writes only its changes, and readers merge them.
 
-    The row with the highest `version` wins, by default the one from the latest batch. Every
-    `snapshot_every` batches the merged table is stored, which bounds the work of reading.
+    The row with the highest `version` wins, by default the one from the latest batch. Rows are
+    stored in `buckets` by their `bucket_by` keys, so a reader of some keys opens only their files.
+    Every `snapshot_every` batches, the buckets changed since are merged, which bounds the work of
+    reading.
     """
 
     store: Store
@@ -48,28 +47,54 @@ class UpsertTable:
     keys: Sequence[str]
     version: str = "_batch"
     snapshot_every: int = 32
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's new and changed rows, and return a scan of them."""
         changes = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        changes = self.store.write_table(f"{BATCH}{batch_id}", changes)
+        changes = self._write(f"{BATCH}{batch_id}", changes)
         if (batch_id + 1) % self.snapshot_every == 0:
-            merged = latest_rows(self._versions(), self.keys, self.version)
-            self.store.write_table(f"{SNAPSHOT}{batch_id}", merged)
+            recent = range(batch_id + 1 - self.snapshot_every, batch_id + 1)
+            changed = {bucket for n in recent for bucket in self._folders(f"{BATCH}{n}")}
+            merged = latest_rows(self._versions(changed), self.keys, self.version)
+            self._write(f"{SNAPSHOT}{batch_id}", merged)
         return changes
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that agree with a row of `matching`, if it is given."""
-        rows = self._versions()
-        if matching is not None:
+        if matching is None:
+            rows = self._versions(set(range(self.buckets)))
+        else:
+            rows = self._versions(set(matching.agg(F.collect_set(self._bucket())).first()[0]))
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return latest_rows(rows, self.keys, self.version).drop("_batch")
 
-    def _versions(self) -> DataFrame:
+    def _bucket(self) -> Column:
+        return hash_bucket(self.buckets, *self.bucket_by or self.keys)
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        return self.store.write_table(name, bucketed, [BUCKET]).drop(BUCKET)
+
+    def _folders(self, name: str) -> dict[int, str]:
+        """The folder of each bucket that a complete batch or snapshot holds."""
+        root = self.store.current(name)
+        held = Store(self.store.spark, root).numbers(f"{BUCKET}=") if root else []
+        return {bucket: f"{root}/{BUCKET}={bucket}" for bucket in held}
+
+    def _versions(self, buckets: set[int]) -> DataFrame:
+        """The buckets' latest snapshots, and their part of the batches since."""
         snapshots = reversed(self.store.numbers(SNAPSHOT))
         last = next((n for n in snapshots if self.store.has(f"{SNAPSHOT}{n}")), -1)
-        later = [f"{BATCH}{n}" for n in self.store.numbers(BATCH) if n > last]
-        return _read(self.store, [f"{SNAPSHOT}{last}", *later], f"{self.schema}, _batch bigint")
+        later = (self._folders(f"{BATCH}{n}") for n in self.store.numbers(BATCH) if n > last)
+        folders = [held[bucket] for held in later for bucket in buckets & held.keys()]
+        for number in (last, *snapshots):
+            held = self._folders(f"{SNAPSHOT}{number}")
+            folders += [held[bucket] for bucket in buckets & held.keys()]
+            if not (buckets := buckets - held.keys()):
+                break
+        return self.store.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*folders)
 
 
 def run_stream(

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from modelyard.operators.columns import small_table
+from modelyard.sources.tables import read_table
 from modelyard.streaming import jobs, sql
 from modelyard.streaming.tables import AppendTable, UpsertTable
 from tests import odd_tables
@@ -77,4 +78,21 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, store):
     for batch in range(4):
         table.upsert(batch, small_table(spark, [(0, batch), (batch + 1, batch)], table.schema))
     assert dict(table.read().collect()) == {0: 3, 1: 0, 2: 1, 3: 2, 4: 3}
-    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"snapshot-2", "batch-3"}
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"snapshot-2", "batch-3"}
+
+
+def test_reads_and_snapshots_touch_only_the_buckets_concerned(spark, store):
+    table = UpsertTable(store, "key int, value int", ["key"], snapshot_every=2, buckets=8)
+    table.upsert(0, small_table(spark, [(key, 0) for key in range(50)], table.schema))
+    for batch in range(1, 5):
+        table.upsert(batch, small_table(spark, [(7, batch)], table.schema))
+    assert dict(table.read().collect()) == dict.fromkeys(range(50), 0) | {7: 4}
+    one = table.read(matching=small_table(spark, [(7,)], "key int"))
+    assert one.collect() == [(7, 4)] and len({f.split("/")[-2] for f in one.inputFiles()}) == 1
+    assert len(store.read_table("snapshot-3").inputFiles()) == 1
+
+
+def test_a_stream_reads_what_a_loading_job_kept(spark, odd_dir, store):
+    store.write_table("ratings", read_table(spark, odd_dir, "ratings"))
+    result = jobs.stream_movie_statistics(spark, store.root)
+    assert_same_rows(result, run_sql(sql.MOVIE_STATISTICS, odd_dir))
