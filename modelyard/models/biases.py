@@ -91,7 +91,7 @@ def _conjugate_gradient(
     raise RuntimeError(f"the solver did not converge in {max_steps} steps")
 
 
-def least_squares_biases(ratings: DataFrame, tolerance: float, max_steps: int = 1000) -> DataFrame:
+def least_squares_biases(ratings: DataFrame, tolerance: float) -> DataFrame:
     """Per rated pair, `n_ratings` and `fitted`: the sum of the two jointly best biases.
 
     Given the movie biases, a user's bias is a plain mean, so only the movies are solved for,
@@ -116,7 +116,8 @@ def least_squares_biases(ratings: DataFrame, tolerance: float, max_steps: int =
     system = by_movie.agg(
         F.sum(n).alias("diagonal"), F.sum(n * (F.col("rating") - user_mean)).alias("residual")
     )
-    movies = _conjugate_gradient(system, apply, tolerance, max_steps)
+    # In exact arithmetic, even the thinnest rating graph needs no more steps than it has movies.
+    movies = _conjugate_gradient(system, apply, tolerance, max_steps=100 + 10 * n_movies)
     biased = with_movies(movies.select("movie_id", F.col("solution").alias("bias")))
     users = user_means(biased, F.col("rating") - F.col("bias"))
     fitted = plan_lookup(biased, ["user_id"], ["movie_id"], user_bytes, "inner")(users)

@@ -1,8 +1,8 @@
 """Exact top-k recommendations from a factor model, without scoring every user and movie pair.
 
-Movies are ranked by how high they could score and cut into tiles. Every user searches the first
-tile. The k-th score found there rules out each later tier of tiles whose largest bias and factor
-norm cannot reach it, by the Cauchy-Schwarz inequality (Teflioudi et al. 2015).
+Movies are ranked by how high they could score and cut into tiles, which are searched in tiers of
+doubling size. A user's k-th score so far rules out every tile whose largest bias and factor norm
+cannot reach it, by the Cauchy-Schwarz inequality (Teflioudi et al. 2015).
 """
 
 import math
@@ -50,7 +50,7 @@ def _best_in_tile(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
+def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """Each user's best unrated movies in every `tile` that they visit."""
     keys = ["tile", "chunk"]
     seen = rated.groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("rated"))
@@ -61,20 +61,21 @@ def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, rank: int, k
     return map_cogroups(users, copies, keys, partial(_best_in_tile, k=k), schema)
 
 
-def _tiles_in_reach(movies: DataFrame) -> Column | None:
-    """The later tiles in which a user could match their `threshold`; None if there are none."""
-    # Tiers double in size, so there are at most 63.
-    tiers = movies.where("tile > 0").groupBy(F.floor(F.log2("tile")))
-    reachable = [
-        F.when(
-            F.col("bias") + bias + F.col("norm") * norm + BOUND_SLACK >= F.col("threshold"),
-            F.sequence(F.lit(first), F.lit(last)),
-        )
-        for _, first, last, bias, norm in tiers.agg(
-            F.min("tile"), F.max("tile"), F.max("bias"), F.max("norm")
-        ).collect()
-    ]
-    return F.flatten(F.array_compact(F.array(*reachable))) if reachable else None
+def _visits(users: DataFrame, found: DataFrame, tier: DataFrame, k: int) -> DataFrame:
+    """The users with their `threshold`, once for each `tile` of a tier that could match it."""
+    threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
+    users = users.join(found.groupBy("user_id").agg(threshold), "user_id", "left")
+    bounds = tier.groupBy("tile").agg(F.max("bias").alias("bias"), F.max("norm").alias("norm"))
+    together = F.lit(0).alias("tier")
+    bounds = bounds.groupBy(together).agg(F.collect_list(F.struct(*bounds.columns)).alias("bounds"))
+
+    def in_reach(bound: Column) -> Column:
+        highest = F.col("bias") + bound.bias + F.col("norm") * bound.norm
+        return highest + BOUND_SLACK >= F.col("threshold")
+
+    users = users.fillna({"threshold": -np.inf}).select("*", together)
+    informed = lookup(users, materialize(bounds), ["tier"], ["user_id"], "inner")
+    return informed.withColumn("tile", F.explode(F.filter("bounds", in_reach).tile)).drop("bounds")
 
 
 def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataFrame:
@@ -97,15 +98,14 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
     movies = materialize(movies.withColumn("tile", F.floor(F.col("tile") / tile_rows).cast("int")))
     rated = lookup(ratings, movies.select("movie_id", "tile"), ["movie_id"], [key], "inner")
 
-    def search(visits: DataFrame, tiles: str) -> DataFrame:
-        return _search(visits, movies.where(tiles), rated.where(tiles), model.rank, k)
-
-    found = search(users.withColumns({"tile": F.lit(0), "threshold": F.lit(-np.inf)}), "tile = 0")
-    if (tiles := _tiles_in_reach(movies)) is not None:
-        found = materialize(found)
-        threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
-        bounded = users.join(found.groupBy("user_id").agg(threshold), "user_id", "left")
-        visits = bounded.fillna({"threshold": -np.inf}).withColumn("tile", F.explode(tiles))
-        found = found.union(search(visits, "tile > 0"))
-    in_stars = found.withColumn("score", destandardize(F.col("score"), model.mean, model.scale))
-    return top_k(in_stars, ["user_id"], [F.desc("score"), "movie_id"], k)
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["user_id"], [F.desc("score"), "movie_id"], k)
+
+    visits = users.withColumns({"tile": F.lit(0), "threshold": F.lit(-np.inf)})
+    found = _search(visits, movies.where("tile = 0"), rated.where("tile = 0"), k)
+    for tier in range((movies.agg(F.max("tile")).first()[0] or 0).bit_length()):
+        found, chosen = materialize(found), F.shiftright("tile", tier) == 1
+        visits = _visits(users, found, movies.where(chosen), k)
+        more = _search(visits, movies.where(chosen), rated.where(chosen), k)
+        found = best(found.union(more)).drop("place")
+    return best(found.withColumn("score", destandardize(F.col("score"), model.mean, model.scale)))

@@ -9,7 +9,7 @@ from modelyard.functions.arrays import one_hot
 from modelyard.operators.columns import evaluate_once
 from modelyard.operators.images import DRAWS, augment, filter_responses, parse_pixels, rms_normalize
 from modelyard.operators.ranking import top_k
-from modelyard.session import spread
+from modelyard.session import materialize, spread
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
@@ -59,8 +59,10 @@ def ingest_pixel_rows(
     )
     rows = spread(read_table(spark, data_dir, "pixel_rows"))
     raw = {f"raw_{column}": F.col(column) for column in ("label", "pixels")}
-    checked = parse_images(rows.withColumns(raw)).select(
-        "image_id", "split", status.alias("status"), "label", "pixels", *raw
+    kept_raw = (F.when(status != "ok", F.col(name)).alias(name) for name in raw)
+    parsed = parse_images(rows.withColumns(raw))
+    checked = materialize(
+        parsed.select("image_id", "split", status.alias("status"), "label", "pixels", *kept_raw)
     )
     sound, others = store.write_tables(
         partition_by=["split"],
