@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.ranking import sequential_ids
+from modelyard.session import materialize
 from modelyard.sources.files import CSV_DIALECT, in_file_order, present_files, read_image_folders
 from modelyard.sources.store import Store
 
@@ -29,10 +30,30 @@ def load_pixel_files(
 
 
 def load_image_folders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    catalogue: str | None = None,
 ) -> DataFrame:
-    """Decode the files under the input folder to grey and keep them as `image_files`."""
+    """Decode the files under the input folder to grey and keep them as `image_files`.
+
+    Files are named by their paths and numbered in that order. Where they are stored under opaque
+    keys, `catalogue` is a Parquet table of each relative `path` with its `file_id`, `folder` and
+    `file_name`. Files that are no images have no pixels, and are also listed in `quarantine`.
+    """
     store = Store.for_job(spark, data_dir, output_dir, "load_image_folders")
-    files = read_image_folders(spark, data_dir)
-    numbered = sequential_ids(files, ["folder", "file_name"], "file_id", start=0)
-    return store.write_table("image_files", numbered.select("file_id", *files.columns))
+    files, names = read_image_folders(spark, data_dir), ["file_id", "folder", "file_name"]
+    if catalogue:
+        known = spark.read.parquet(catalogue)
+    else:
+        files = materialize(files)
+        known = sequential_ids(files.select("path"), ["path"], "file_id", start=0).withColumns(
+            {
+                "folder": F.regexp_replace("path", "/?[^/]*$", ""),
+                "file_name": F.substring_index("path", "/", -1),
+            }
+        )
+    table = store.write_table("image_files", files.join(known, "path", "left"))
+    store.write_table("quarantine", table.where(F.isnull("format")).select(*names, "path"))
+    return table.select(*names, "format", "height", "width", "pixels")

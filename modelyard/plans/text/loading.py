@@ -36,14 +36,18 @@ def load_word_vector_file(
     *,
     vectors_file: str = "vectors.txt",
 ) -> DataFrame:
-    """Keep a file of `word number number ...` lines as `pretrained_words`, without word classes."""
+    """Number the `word number number ...` lines of a file, or folder of files, from 1.
+
+    Each is split at its first space, and none is checked or dropped. They are kept as
+    `pretrained_words`, without word classes.
+    """
     store = Store.for_job(spark, data_dir, output_dir, "load_word_vector_file")
     lines = in_file_order({"vectors": spark.read.text(f"{data_dir}/{vectors_file}")}, "line_no")
     fields = F.split("value", " ", 2)
-    table = lines.where(F.col("value") != "").select(
-        "line_no",
+    table = lines.select(
+        (F.col("line_no") + 1).alias("line_no"),
         F.get(fields, 0).alias("word"),
         F.get(fields, 1).alias("coefs"),
         F.lit(None).cast("string").alias("pos"),
     )
-    return store.write_table("pretrained_words", table)
+    return store.write_table("pretrained_words", table).drop("pos")

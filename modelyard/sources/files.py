@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from modelyard.operators.columns import union_splits
 from modelyard.operators.ranking import BLOCK, number_blocks
 from modelyard.session import materialize
-from modelyard.sources.store import Store, exists
+from modelyard.sources.store import Store, exists, qualified
 
 # Quotes inside a quoted field are doubled, and spaces around a field belong to it.
 CSV_DIALECT = {
@@ -25,6 +25,9 @@ CSV_DIALECT = {
 # The shares of blue, green and red in a grey value (ITU-R BT.601).
 LUMA = (0.114, 0.587, 0.299)
 
+# The bytes that files of each image format begin with.
+IMAGE_SIGNATURES = {"bmp": b"BM", "png": b"\x89PNG", "jpeg": b"\xff\xd8\xff", "gif": b"GIF8"}
+
 
 def _typed(fields: Mapping[str, Column], schema: str, path: str) -> list[Column]:
     """The declared columns from text fields; unreadable fields become null."""
@@ -85,7 +88,10 @@ def present_files(spark: SparkSession, folder: str, **files: str) -> dict[str, s
 
 
 def read_image_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Decode every file under `path` to grey `pixels`; other files get a null size and pixels."""
+    """Every file's `path` below a folder, with its `format`, size and grey `pixels`.
+
+    These come from the content alone, and are all null for a file that is no image.
+    """
 
     @F.arrow_udf("array<int>")
     def to_grey(contents: pa.Array, channels: pa.Array) -> pa.Array:
@@ -96,14 +102,22 @@ def read_image_folders(spark: SparkSession, path: str) -> DataFrame:
         images = zip(contents.to_pylist(), channels.to_pylist())
         return pa.array([greys(*i) if i[0] else None for i in images], pa.list_(pa.int32()))
 
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(path)
-    location = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    return images.select(
-        F.regexp_replace(location, "/[^/]*$", "").alias("folder"),
-        F.substring_index(location, "/", -1).alias("file_name"),
-        *(F.nullif(f"image.{side}", F.lit(-1)).alias(side) for side in ("height", "width")),
-        to_grey("image.data", "image.nChannels").alias("pixels"),
+    def scan(source: str, *columns: Column) -> DataFrame:
+        files = spark.read.format(source).option("recursiveFileLookup", True).load(path)
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        below = F.substr(location, F.lit(len(qualified(spark, path)) + 2))
+        return files.select(below.alias("path"), *columns)
+
+    formats = (
+        F.when(F.startswith("content", F.lit(signature)), name)
+        for name, signature in IMAGE_SIGNATURES.items()
+    )
+    files = scan("image", F.col("image.*")).join(
+        scan("binaryFile", F.coalesce(*formats).alias("format")), "path", "left"
     )
+    is_image, parts = F.isnotnull("format") & (F.col("height") > 0), ("format", "height", "width")
+    decoded = files.withColumns({c: F.when(is_image, F.col(c)) for c in (*parts, "data")})
+    return decoded.select("path", *parts, to_grey("data", "nChannels").alias("pixels"))
 
 
 def write_answers(
