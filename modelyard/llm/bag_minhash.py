@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from modelyard.llm.kernels import GOLDEN, owners, places, runs, scramble
+from modelyard.functions.draws import scramble
+from modelyard.llm.kernels import GOLDEN, owners, places, runs
 from modelyard.llm.words import Words, run_hashes
 
 # The shingles in one matrix product of the exact comparison.

@@ -1,4 +1,4 @@
-"""NumPy building blocks for work inside tasks: hashing, ragged arrays and bounded slices."""
+"""NumPy building blocks for work inside tasks: lookups, ragged arrays and bounded slices."""
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -7,24 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# 2^64 over the golden ratio: an odd multiplier that spreads consecutive numbers evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # What a row is taken to cost besides its text, so that slices of tiny texts stay small too.
 _ROW_OVERHEAD = 512
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit values."""
-    values = values ^ (values >> 30)
-    values *= _MIXERS[0]
-    values ^= values >> 27
-    values *= _MIXERS[1]
-    values ^= values >> 31
-    return values
-
-
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
     """Where lists of these sizes begin when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

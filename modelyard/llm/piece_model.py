@@ -8,7 +8,8 @@ from pathlib import Path
 
 import numpy as np
 
-from modelyard.llm.kernels import GOLDEN, find, offsets_of, places, scramble
+from modelyard.functions.draws import scramble
+from modelyard.llm.kernels import GOLDEN, find, offsets_of, places
 
 # Piece types and model types, as the model file numbers them.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6

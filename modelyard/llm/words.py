@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.llm.kernels import GOLDEN, offsets_of, owners, places, ranges, scramble
+from modelyard.functions.draws import scramble
+from modelyard.llm.kernels import GOLDEN, offsets_of, owners, places, ranges
 
 WORD = r"[^\x20\x09-\x0D]+"
 

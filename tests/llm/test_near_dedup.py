@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from modelyard.functions.draws import scramble
 from modelyard.llm import jobs
 from modelyard.llm.bag_minhash import Bags
-from modelyard.llm.kernels import scramble
 from modelyard.llm.near_dedup import NearDuplicates
 from tests.llm.support import DOCUMENTS, random_words, smallest_connected, table, words_of
 from tests.support import limits
