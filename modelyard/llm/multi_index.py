@@ -8,7 +8,6 @@ Cells are laid end to end and cut into shards of equal size, which splits a crow
 several. A query is sent once to each shard in which it probes something.
 """
 
-import heapq
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -77,30 +76,48 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(block, centroids).argmin(axis=1) for block in blocks])
 
 
-def _codebook(points: np.ndarray, size: int) -> np.ndarray:
-    """K-means centroids of shuffled points."""
+def _codebook(points: np.ndarray, size: int, spherical: bool) -> np.ndarray:
+    """K-means centroids of shuffled points.
+
+    A tight cluster gets a much longer centroid than scattered points do, and costs to it then swing
+    so widely that near vectors rank its cells quite differently. `spherical` centroids avoid that.
+    """
     centroids = points[:size].copy()
     for _ in range(CLUSTERING_STEPS):
         nearest = _nearest(points, centroids)
         order = np.argsort(nearest, kind="stable")
         begins, sizes = runs(nearest[order])
         centroids[nearest[order[begins]]] = np.add.reduceat(points[order], begins) / sizes[:, None]
+        if spherical:
+            centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
     return centroids
 
 
-def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
-    """All cells by rising sum of the costs of their `first` and `second` centroid."""
+def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray]:
+    """Step by step, each query's next cell by the sum of its `first` and `second` costs.
+
+    A query's binary heap holds the next cell of every row of the grid. The heaps of a batch lie in
+    one array and move together: the top is replaced by its row's next cell, which then sinks.
+    """
+    (count, size), query = first.shape, np.arange(len(first))
     rows, columns = np.argsort(first), np.argsort(second)
-    row_costs, column_costs = first[rows].tolist(), second[columns].tolist()
-    rows, columns = (rows * len(second)).tolist(), columns.tolist()
-    heap = [(row_costs[0] + column_costs[0], 0, 0)]
-    while heap:
-        _, row, place = heapq.heappop(heap)
-        yield rows[row] + columns[place]
-        if place + 1 < len(columns):
-            heapq.heappush(heap, (row_costs[row] + column_costs[place + 1], row, place + 1))
-        if place == 0 and row + 1 < len(rows):
-            heapq.heappush(heap, (row_costs[row + 1] + column_costs[0], row + 1, 0))
+    first, second = np.sort(first), np.pad(np.sort(second), ((0, 0), (0, 1)), constant_values=np.inf)
+    costs, items = np.full((count, 2 * size + 2), np.inf), np.zeros((count, 2 * size + 2), int)
+    costs[:, 1 : size + 1], items[:, 1 : size + 1] = first + second[:, :1], np.arange(size)
+    heaps, costs, items = query * costs.shape[1], costs.ravel(), items.ravel()
+    for _ in range(size**2):
+        place, row = np.divmod(items[heaps + 1], size)
+        yield rows[query, row] * size + columns[query, place]
+        cost, item = first[query, row] + second[query, place + 1], items[heaps + 1] + size
+        heap, slot = heaps, heaps + 1
+        while len(slot):
+            child = 2 * slot - heap
+            child += costs[child + 1] < costs[child]
+            costs[slot], items[slot] = cost, item
+            sinks = np.flatnonzero(costs[child] < cost)
+            slot, child = slot[sinks], child[sinks]
+            costs[slot], items[slot] = costs[child], items[child]
+            heap, slot, cost, item = heap[sinks], child, cost[sinks], item[sinks]
 
 
 def probed_blocks(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
@@ -149,7 +166,8 @@ class MultiIndex:
         size = min(math.ceil(math.sqrt(count / settings.cell_rows)), MOST_CENTROIDS)
         index = cls(measure, settings.shard_rows)
         halves = index._halves(to_matrix(sample["vector"]))
-        index = replace(index, codebooks=tuple(_codebook(half, size) for half in halves))
+        codebooks = tuple(_codebook(half, size, measure == "cosine") for half in halves)
+        index = replace(index, codebooks=codebooks)
 
         @F.arrow_udf("int")
         def cell_of(lists: pa.Array) -> pa.Array:
@@ -169,31 +187,33 @@ class MultiIndex:
         first, second = map(_nearest, self._halves(vectors), self.codebooks)
         return first * len(self.codebooks[1]) + second
 
-    def _costs(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _costs(self, queries: np.ndarray) -> list[np.ndarray]:
         """Each query's costs to the centroids of either half."""
         pairs = zip(self._halves(queries), self.codebooks)
         if self.measure == "cosine":
-            return zip(*(_distances(half, codebook) for half, codebook in pairs))
-        return zip(*(-half @ codebook.T for half, codebook in pairs))
+            return [_distances(half, codebook) for half, codebook in pairs]
+        return [-half @ codebook.T for half, codebook in pairs]
 
     def probes_for(self, queries: np.ndarray, wanted: list[np.ndarray], recall: float) -> int:
         """How many filled cells queries must visit to reach that share of their `wanted` cells."""
         needed = []
-        for (first, second), cells in zip(self._costs(queries), wanted):
+        for first, second, cells in zip(*self._costs(queries), wanted):
             costs = np.add.outer(first, second).ravel()
             filled = costs[self.sizes > 0]
             needed.extend(np.count_nonzero(filled <= cost) for cost in costs[cells])
         return max(int(np.quantile(needed or [1], recall, method="higher")), 1)
 
-    def _traverse(self, costs: tuple, probes: int, least_entries: int) -> list[int]:
-        cells, size_of = [], self.sizes.item
-        for cell in multi_sequence(*costs):
-            if size := size_of(cell):
-                cells.append(cell)
-                least_entries -= size
-                if len(cells) >= probes and least_entries <= 0:
-                    break
-        return cells
+    def _traverse(self, queries: np.ndarray, probes: int, least_entries: int) -> np.ndarray:
+        """Pairs of a query's row and a filled cell that it probes, as two rows."""
+        (cells, entries), found = np.zeros((2, len(queries)), np.int64), []
+        for cell in multi_sequence(*self._costs(queries)):
+            if not (wanting := (cells < probes) | (entries < least_entries)).any():
+                break
+            taken = np.flatnonzero(wanting & (self.sizes[cell] > 0))
+            cells[taken] += 1
+            entries[taken] += self.sizes[cell[taken]]
+            found.append([taken, cell[taken]])
+        return np.hstack(found)
 
     def search(
         self,
@@ -213,9 +233,7 @@ class MultiIndex:
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in in_slices(batches, max(1, min(BLOCK_ROWS, BLOCK_ROWS**2 // probes))):
-                costs = self._costs(to_matrix(batch["vector"]))
-                probed = [self._traverse(each, probes, least_entries) for each in costs]
-                query, cell = owners([len(cells) for cells in probed]), np.concatenate(probed)
+                query, cell = self._traverse(to_matrix(batch["vector"]), probes, least_entries)
                 spans = (before[cell + 1] - 1) // rows - before[cell] // rows + 1
                 visits = ranges(before[cell] // rows, spans) * len(batch) + query.repeat(spans)
                 order = np.argsort(visits)

@@ -38,8 +38,9 @@ def recall_of(result, ids: np.ndarray, vectors: np.ndarray, k: int) -> float:
 
 
 def test_the_heap_visits_every_cell_in_order_of_cost():
-    first, second = np.random.default_rng(0).normal(size=(2, 9))
-    assert list(multi_sequence(first, second)) == np.add.outer(first, second).argsort(None).tolist()
+    first, second = np.random.default_rng(0).normal(size=(2, 50, 9))
+    expected = [np.add.outer(*costs).argsort(None) for costs in zip(first, second)]
+    np.testing.assert_array_equal(np.transpose([*multi_sequence(first, second)]), expected)
 
 
 @pytest.mark.parametrize("settings", [IndexSettings(), SMALL_SHARDS])
