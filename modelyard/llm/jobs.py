@@ -155,19 +155,9 @@ FROM linked
 
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether they decode to its text.
-
-    A null text has null ids and 0 tokens. Repeated rows are all returned.
-    """
-    pieces = SentencePieces(model_path)
-    # As a generator, the encoder runs once; a plain projection would be repeated for the decoder.
-    ids = F.explode(F.array(pieces.encode("text"))).alias("token_ids")
-    return docs.select("doc_id", "text", ids).select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        pieces.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether they decode to its text."""
+    encoded = SentencePieces(model_path).encode(docs)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def tokenize_documents(

@@ -12,14 +12,17 @@ ids are those that the model is defined to give.
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.kernels import GOLDEN, as_strings, offsets_of, ranges, runs, text_slices
+from modelyard.llm.frames import SLICE_BYTES, column, with_outputs
+from modelyard.llm.kernels import GOLDEN, as_strings, offsets_of, runs
 from modelyard.llm.piece_model import (
     BPE,
     NO_PIECE,
@@ -37,7 +40,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How much worse than the worst piece an unknown character scores, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 
-_SLICE_BYTES = 3 << 20
 _MEMO_BITS = 20
 
 
@@ -51,7 +53,10 @@ class _Transitions:
 
     def __init__(self, merges: MergeOrder):
         self.merges = merges
-        self.pairs = np.full(1 << _MEMO_BITS, -1, np.int64)
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        return np.full(1 << _MEMO_BITS, -1, np.int64)
 
     def allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # The lowest bit of an entry holds the answer for the pair in its other bits.
@@ -81,20 +86,22 @@ class SentencePieces:
         self.byte_ids = np.array([model.pieces.index(f"<0x{byte:02X}>") for byte in range(256)])
         self.surfaces = pa.array(model.surfaces(), pa.large_binary())
 
-    def encode(self, text: Column | str) -> Column:
-        """The piece ids of a text: none for an empty one, and null for null.
+    def encode(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add each text's `token_ids`, `n_tokens` and `round_trip`, replacing such input columns.
 
-        Of equally good spellings, the one with the longer last piece wins.
+        `round_trip` says that decoding the ids gave the text back. An empty text has no ids and a
+        null text null ids. Of equally good spellings, the one with the longer last piece wins.
+        Repeated rows are all returned.
         """
+        transitions = self.merges and _Transitions(self.merges)
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            transitions = self.merges and _Transitions(self.merges)
-            for texts in batches:
-                for part in text_slices(texts, _SLICE_BYTES):
-                    yield self._encode(texts[part], transitions)
+        def kernel(texts: pa.Array) -> tuple:
+            ids = self._encode(texts, transitions)
+            round_trip = pc.equal(self._decode(ids), texts).fill_null(True)
+            return ids, ids.value_lengths().fill_null(0), round_trip
 
-        return encode_pieces(F.concat(text).cast("string"))
+        schema = "token_ids array<int>, n_tokens long, round_trip boolean"
+        return with_outputs(docs, kernel, schema, [column(text_column).cast("string")])
 
     def decode(self, ids: Column | str) -> Column:
         """The text of piece ids; null for null.
@@ -106,7 +113,7 @@ class SentencePieces:
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 before = offsets_of(np.asarray(lists.value_lengths().fill_null(0)))[:-1]
-                for start, count in zip(*runs(before // _SLICE_BYTES)):
+                for start, count in zip(*runs(before // SLICE_BYTES)):
                     yield self._decode(lists.slice(start, count))
 
         return decode_pieces(ids)

@@ -4,7 +4,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from modelyard.llm import jobs
@@ -75,7 +74,7 @@ def test_as_a_unigram_model_the_best_scoring_path_is_found(spark, tmp_path, piec
     model = PieceModel.read(str(path))
     scores = {p: s for p, s, kind in zip(model.pieces, model.scores, model.types) if kind == NORMAL}
     texts = table(spark, zip(piece_soup[:100]), "text string")
-    for text, ids in texts.select("text", SentencePieces(str(path)).encode(F.col("text"))).collect():
+    for text, ids in SentencePieces(str(path)).encode(texts).select("text", "token_ids").collect():
         marked, best = f" {text}", [0.0]
         for end in range(1, len(marked) + 1):
             starts = (n for n in range(max(end - 16, 0), end) if marked[n:end] in scores)
