@@ -26,11 +26,12 @@ ANCHOR_WORDS = 8
 USUAL_WINDOWS, MOST_WINDOWS = 32, 128
 
 _DOCUMENT = ["doc", "version"]
+_PASSAGE = [*_DOCUMENT, "start"]
 _LAST_ID = (1 << 63) - 1
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: int, words: int>>"
 
 
-def _anchors(min_words: int, texts: pa.Array, docs: pa.Array, versions: pa.Array) -> tuple:
+def _anchors(min_words: int, texts: pa.Array, *keys: pa.Array) -> tuple:
     """Each anchor with the span of the windows' first words that it stands for."""
     words, size = Words.of(as_bytes(texts)), min(ANCHOR_WORDS, min_words)
     hashes = run_hashes(words.hashes(), size)
@@ -41,9 +42,8 @@ def _anchors(min_words: int, texts: pa.Array, docs: pa.Array, versions: pa.Array
     text, first = words.windows(min_words)
     anchor = lowest[first].astype(np.uint32)
     begins, counts = runs(anchor)
-    text, start = text[begins], first[begins] - words.offsets[text[begins]]
-    keys = hashes[anchor[begins]].view(np.int64)
-    return keys, docs.take(text), versions.take(text), start, counts
+    text, offset = text[begins], first[begins] - words.offsets[text[begins]]
+    return hashes[anchor[begins]].view(np.int64), *(key.take(text) for key in keys), offset, counts
 
 
 def _covered(words: Words, spans: pa.Array) -> np.ndarray:
@@ -55,21 +55,20 @@ def _covered(words: Words, spans: pa.Array) -> np.ndarray:
     return covered
 
 
-def _passages(
-    min_words: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, spans: pa.Array
-) -> tuple:
-    """Passages that hold, once each, the windows whose first words lie in the `spans`."""
+def _passages(min_words: int, texts: pa.Array, unique: pa.Array, *keys: pa.Array) -> tuple:
+    """Passages that hold, once each, the windows that do not start in the `unique` spans."""
     words = Words.of([b" ".join(text.split()) for text in as_bytes(texts)])
-    first = np.flatnonzero(_covered(words, spans))
-    text = np.searchsorted(words.offsets, first, side="right") - 1
+    text, first = words.windows(min_words)
+    suspect = ~_covered(words, unique)[first]
+    text, first = text[suspect], first[suspect]
     hashes = run_hashes(words.hashes(), min(ANCHOR_WORDS, min_words))
     cuts = np.cumsum(hashes[first] % USUAL_WINDOWS == 0)
     _, unbroken = runs(first - np.arange(len(first)) + text + cuts)
     begins = np.flatnonzero(places(unbroken) % MOST_WINDOWS == 0)
     sizes = np.diff(begins, append=len(first)) + min_words - 1
     text, first = text[begins], first[begins]
-    start = first - words.offsets[text]
-    return words.excerpts(first, sizes), docs.take(text), versions.take(text), start, sizes
+    doc, version, start = (np.asarray(key)[text] for key in keys)
+    return words.excerpts(first, sizes), doc, version, start + first - words.offsets[text], sizes
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
@@ -102,19 +101,23 @@ def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
     )
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    gathered = F.collect_list(F.struct("start", "words")).alias("spans")
-    return spread_by(spans, _DOCUMENT).groupBy(*_DOCUMENT).agg(gathered)
+def _gathered(spans: DataFrame, keys: list[str], start: str) -> DataFrame:
+    """The spans of each text as one list, which has at most an entry for each of its words."""
+    span = F.struct(F.col(start).alias("start"), "words")
+    return spread_by(spans, keys).groupBy(*keys).agg(F.collect_list(span).alias("spans"))
 
 
-def _passages_that_may_repeat(texts: DataFrame, min_words: int) -> DataFrame:
-    span = "doc long, version long, start int, words int"
-    anchors = map_texts(texts, partial(_anchors, min_words), f"anchor long, {span}")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspects = settle(_by_document(anchors.join(shared, "anchor", "left_semi")))
-    texts = spread_by(texts, _DOCUMENT).dropDuplicates(_DOCUMENT).join(suspects, _DOCUMENT)
-    texts = texts.select("text", *_DOCUMENT, "spans")
-    return settle(map_texts(texts, partial(_passages, min_words), f"text binary, {span}"))
+def _parts_that_may_repeat(min_words: int, passages: DataFrame) -> DataFrame:
+    """The passages, cut down to the windows that share their anchor with another."""
+    passages = passages.select("text", *_PASSAGE)
+    place, columns = "doc long, version long, start int", [*_PASSAGE, "offset", "words"]
+    schema = f"anchor long, {place}, offset int, words int"
+    anchors = map_texts(passages, partial(_anchors, min_words), schema).groupBy("anchor")
+    anchors = anchors.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in columns))
+    unique = settle(_gathered(anchors.where("n = 1").select(*columns), _PASSAGE, "offset"))
+    passages = spread_by(passages, _PASSAGE).dropDuplicates(_PASSAGE).join(unique, _PASSAGE, "left")
+    passages, schema = passages.select("text", "spans", *_PASSAGE), f"text binary, {place}, words int"
+    return settle(map_texts(passages, partial(_passages, min_words), schema))
 
 
 def remove_repeats(
@@ -145,13 +148,12 @@ def remove_repeats(
     doc = F.coalesce(column(id_column).cast("long"), F.lit(_LAST_ID))
     rows = carrying(docs, doc=doc, version=F.xxhash64(text))
     text = F.col("row")[text_column].cast("string")
-    texts = rows.select(text.alias("text"), *_DOCUMENT)
+    texts = rows.select(text.alias("text"), *_DOCUMENT, F.lit(0).alias("start"))
 
-    passages = _passages_that_may_repeat(texts, min_words)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    prefixes = Prefixes.count(passages, min_words, group_words)
-    forest = Forest(prefixes, group_words, wave_words=max(corpus_bytes // 2, 8 * group_words))
-    spans = _by_document(forest.repeats(passages))
+    forest = Forest(min_words, group_words, wave_words=max(corpus_bytes // 2, 8 * group_words))
+    spans = forest.repeats(texts, partial(_parts_that_may_repeat, min_words))
+    spans = _gathered(spans, _DOCUMENT, "start")
 
     cut = with_outputs(rows.join(spans, _DOCUMENT, "left"), _cut, _CUT, [text, F.col("spans")])
     cut = cut.withColumn("row", F.col("row").withField(f"`{text_column}`", F.col("text")))

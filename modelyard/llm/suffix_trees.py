@@ -9,8 +9,9 @@ of a document, each followed by one space. `doc, version, start` also orders the
 """
 
 import math
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.draws import scramble
 from modelyard.limits import BROADCAST_BYTES
 from modelyard.llm.frames import SLICE_BYTES, map_texts, settle
-from modelyard.llm.kernels import GOLDEN, as_bytes, find, runs, scramble
+from modelyard.llm.kernels import GOLDEN, as_bytes, find, runs
 from modelyard.llm.words import Words
-from modelyard.operators.tasks import map_groups
+from modelyard.operators.tasks import spread_blocks
 
 # No prefix fills more than this share of a group, so that groups packed by hash come out even.
 PREFIX_SHARE = 1 / 8
@@ -46,8 +48,10 @@ class Prefixes:
     slices: np.ndarray | None = None
 
     @classmethod
-    def count(cls, passages: DataFrame, depth: int, group_words: int) -> "Prefixes":
-        """Count the prefixes of all suffixes, in one pass for each length that is still needed.
+    def count(
+        cls, passages: DataFrame, depth: int, group_words: int, leaves: Leaves = "suffixes"
+    ) -> "Prefixes":
+        """Count the prefixes of all leaves, in one pass for each length that is still needed.
 
         If more are frequent than may be broadcast, the rarest stay short and make larger groups.
         """
@@ -55,7 +59,10 @@ class Prefixes:
         limit = math.ceil(PREFIX_SHARE * group_words / depth)
         room = BROADCAST_BYTES.get(passages.sparkSession) // (8 * (len(prefixes.lengths) + 1))
         for length in prefixes.lengths:
-            counts = map_texts(passages.select("text"), prefixes._tally, "prefix long, n long")
+            text, tally = F.col("text"), partial(prefixes._tally, depth)
+            if leaves == "passages":
+                text, tally = F.substring_index(text, " ", length), partial(prefixes._tally, length)
+            counts = map_texts(passages.select(text), tally, "prefix long, n long", 4 * SLICE_BYTES)
             counts = counts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
             found = counts.orderBy(F.desc("n"), "prefix").limit(room).toArrow()
             if not len(found):
@@ -66,10 +73,10 @@ class Prefixes:
             prefixes = cls(prefixes.lengths, (*prefixes.frequent, hashes[order]), slices)
         return prefixes
 
-    def _tally(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _tally(self, least_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the prefixes of the first length that has not been counted yet."""
         words = Words.of(as_bytes(texts))
-        keys, longest = self._follow(words, words.windows(self.lengths[-1])[1])
+        keys, longest = self._follow(words, words.windows(least_words)[1])
         return np.unique(keys[longest].view(np.int64), return_counts=True)
 
     def _follow(self, words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,13 +107,13 @@ class Prefixes:
 
 def branch_depths(texts: pa.Array, lengths: np.ndarray) -> np.ndarray:
     """For sorted leaves, the depth in words of the internal node that joins each to the next."""
+    shorter, equal = np.minimum(lengths[:-1], lengths[1:]), pc.equal(texts[:-1], texts[1:])
+    depths, agreeing, depth = shorter * equal, np.flatnonzero(pc.invert(equal)), 0
     words = pc.split_pattern(texts, " ")
-    symbols = np.asarray(words.flatten().dictionary_encode().indices)
-    starts, shorter = np.asarray(words.offsets), np.minimum(lengths[:-1], lengths[1:])
-    depths, agreeing, depth = np.zeros(len(shorter), np.int64), np.arange(len(shorter)), 0
+    starts, words = np.asarray(words.offsets), words.flatten()
     while len(agreeing):
-        same = symbols[starts[agreeing] + depth] == symbols[starts[agreeing + 1] + depth]
-        agreeing, depth = agreeing[same], depth + 1
+        own, other = (words.take(starts[leaf] + depth) for leaf in (agreeing, agreeing + 1))
+        agreeing, depth = agreeing[pc.equal(own, other)], depth + 1
         depths[agreeing] = depth
         agreeing = agreeing[shorter[agreeing] > depth]
     return depths
@@ -148,61 +155,53 @@ def _unpack(packs: pa.ChunkedArray) -> pa.Table:
 
 @dataclass(frozen=True)
 class Forest:
-    """Builds subtrees of about `group_words` words a task, and `wave_words` words a shuffle."""
+    """Builds subtrees of about `group_words` words a task, and `wave_words` words a shuffle.
 
-    prefixes: Prefixes
+    A node is deep from `depth` words on.
+    """
+
+    depth: int
     group_words: int
     wave_words: int
 
-    @property
-    def depth(self) -> int:
-        return self.prefixes.lengths[-1]
-
-    def repeats(self, passages: DataFrame) -> DataFrame:
+    def repeats(self, texts: DataFrame, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Spans `doc, version, start, words` that hold just the windows that occurred earlier.
 
+        `prune` cuts texts into passages, and may leave out windows that occur in them only once.
+
         First each passage is one long leaf, and deep nodes give most repeats at their full length.
         A suffix inside such a repeat is neither new nor anyone's first occurrence, so it needs no
         leaf. Then all other suffixes get one, cut off at the depth that makes a node deep. Last,
         the oldest leaves of the slices of each overly frequent window meet.
         """
-        rounds: list[tuple[Forest, Leaves]] = [(self, "passages"), (self, "suffixes")]
-        if self.prefixes.slices is not None:
-            whole = replace(self, prefixes=replace(self.prefixes, slices=None))
-            rounds.append((whole, "slice_winners"))
-        spans = []
-        for forest, leaves in rounds:
-            findings = forest._search(passages, leaves)
-            spans.append(findings.where("repeated").select("doc", "version", "start", "words"))
-            passages = findings.where("not repeated")
-        return reduce(DataFrame.union, spans)
-
-    def _search(self, passages: DataFrame, leaves: Leaves) -> DataFrame:
-        """Repeats, and the passages that the next round must still look at."""
+        findings = []
+        for leaves in ("passages", "suffixes"):
+            passages = prune(texts)
+            prefixes = Prefixes.count(passages, self.depth, self.group_words, leaves)
+            findings.append(self._search(passages, prefixes, leaves))
+            texts = findings[-1].where("not repeated")
+        if prefixes.slices is not None:
+            findings.append(self._search(texts, Prefixes((self.depth,)), "slice_winners"))
+        return reduce(DataFrame.union, findings).where("repeated").drop("text", "repeated")
+
+    def _search(self, passages: DataFrame, prefixes: Prefixes, leaves: Leaves) -> DataFrame:
+        """Repeats, and the passages that must still be looked at."""
         words = F.col("words")
         volume = (words - self.depth + 1) * self.depth if leaves == "suffixes" else words
         total = passages.agg(F.sum(volume)).first()[0] or 1
         groups, waves = math.ceil(total / self.group_words), math.ceil(total / self.wave_words)
         located = passages.select("text", "doc", "version", "start")
 
-        def search_wave(wave: int) -> DataFrame:
-            def deal(*columns: pa.Array) -> tuple:
-                return self._deal(*columns, leaves, range(wave, groups, waves))
-
-            packs = map_texts(located, deal, "group long, leaves binary", 2 * SLICE_BYTES)
-            found = map_groups(packs, ["group"], lambda rows: self._read(rows, leaves), _FINDINGS)
-            return settle(found)
+        def search_wave(chosen: range) -> DataFrame:
+            deal = partial(self._deal, prefixes, leaves, chosen)
+            packs = map_texts(located, deal, "block int, leaves binary", 4 * SLICE_BYTES)
+            blocks = spread_blocks(packs, len(chosen)).groupBy("block")
+            return settle(blocks.applyInArrow(lambda rows: self._read(rows, leaves), _FINDINGS))
 
-        return reduce(DataFrame.union, map(search_wave, range(waves)))
+        return reduce(DataFrame.union, (search_wave(range(n, groups, waves)) for n in range(waves)))
 
     def _deal(
-        self,
-        texts: pa.Array,
-        docs: pa.Array,
-        versions: pa.Array,
-        starts: pa.Array,
-        leaves: Leaves,
-        groups: range,
+        self, prefixes: Prefixes, leaves: Leaves, groups: range, texts: pa.Array, *keys: pa.Array
     ) -> tuple[np.ndarray, list[bytes]]:
         """The leaves of some passages that fall into the given groups, packed by group."""
         words = Words.of(as_bytes(texts))
@@ -211,11 +210,10 @@ class Forest:
             sizes = np.full(len(first), self.depth)
         else:
             passage, first, sizes = np.arange(len(texts)), words.offsets[:-1], words.counts
-        version = np.asarray(versions)[passage]
-        start = np.asarray(starts)[passage] + first - words.offsets[passage]
-        doc = np.asarray(docs)[passage]
+        doc, version, start = (np.asarray(key)[passage] for key in keys)
+        start = start + first - words.offsets[passage]
         salt = scramble((doc ^ version).view(np.uint64)) + start.view(np.uint64)
-        subtree, sliced = self.prefixes.subtrees(words, first, salt)
+        subtree, sliced = prefixes.subtrees(words, first, salt)
         group = (subtree % groups.stop).view(np.int64)
         chosen = np.flatnonzero(group % groups.step == groups.start)
         chosen = chosen[np.argsort(group[chosen], kind="stable")]
@@ -230,7 +228,8 @@ class Forest:
             }
         )
         begins, counts = runs(group[chosen])
-        return group[chosen][begins], [_pack(table.slice(*run)) for run in zip(begins, counts)]
+        packs = [_pack(table.slice(*run)) for run in zip(begins, counts)]
+        return group[chosen][begins] // groups.step, packs
 
     def _read(self, packs: pa.Table, leaves: Leaves) -> pa.Table:
         """Build one group's subtrees and read the repeats off their deep internal nodes."""
@@ -240,7 +239,7 @@ class Forest:
             np.asarray(tree[name]) for name in ("doc", "version", "start", "words")
         )
         age = np.argsort(np.lexsort((start, version, doc)))
-        lengths = repeat_lengths(branch_depths(texts, words), age, self.depth)
+        lengths = repeat_lengths(branch_depths(texts, words), age, self.depth).astype(np.int32)
 
         decided = np.maximum(lengths - self.depth + 1, 0)
         unfinished = words - decided >= self.depth
