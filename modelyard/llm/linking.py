@@ -16,6 +16,7 @@ from modelyard.functions.numeric import hash_bucket
 from modelyard.llm.components import smallest_reachable
 from modelyard.llm.frames import map_batches, settle
 from modelyard.llm.kernels import offsets_of, owners
+from modelyard.operators.joins import lookup
 from modelyard.operators.tasks import spread_by
 
 _LINKED = (
@@ -44,7 +45,8 @@ class Linker:
         the members left over are compared with the whole group.
         """
         sizes = members.groupBy("group").agg(F.count("*").alias("n"), self._tiles().alias("tiles"))
-        rows = members.join(sizes.where("n > 1"), "group").join(payloads, "node")
+        rows = lookup(members, settle(sizes.where("n > 1").drop("n")), ["group"], ["node"], "inner")
+        rows = rows.join(payloads, "node")
         first = self._link(rows.withColumn("tile", hash_bucket(F.col("tiles"), "node")))
         found, split = [first], first.where("tiles > 1")
         if not split.isEmpty():
@@ -65,9 +67,10 @@ class Linker:
 
     def _link_strays(self, split: DataFrame, strays: DataFrame) -> DataFrame:
         sized = strays.withColumn("bytes", F.octet_length("payload"))
-        piles = sized.groupBy("group").agg(self._tiles().alias("piles"))
-        hosts = split.join(piles, "group").withColumn("pile", F.explode(positions(F.col("piles"))))
-        guests = strays.join(piles, "group").withColumn("pile", hash_bucket(F.col("piles"), "node"))
+        piles = settle(sized.groupBy("group").agg(self._tiles().alias("piles")))
+        hosts, guests = (lookup(df, piles, ["group"], ["node"], "inner") for df in (split, strays))
+        hosts = hosts.withColumn("pile", F.explode(positions(F.col("piles"))))
+        guests = guests.withColumn("pile", hash_bucket(F.col("piles"), "node"))
         return self._link(hosts, guests, ["pile"])
 
     def _link(
@@ -88,7 +91,8 @@ class Linker:
 
     def _link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            sizes, members = np.asarray(batch["members"].value_lengths()), batch["members"].flatten()
+            sizes = np.asarray(batch["members"].value_lengths())
+            members = batch["members"].flatten()
             nodes, payloads = members.field("node"), members.field("payload")
             bounds, tile = offsets_of(sizes), owners(sizes)
             roots, degrees = np.zeros(len(tile), np.int64), np.zeros(len(tile), np.int64)
