@@ -6,6 +6,7 @@ bytes, would coalesce it into a few tasks.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +31,14 @@ def spread_blocks(df: DataFrame, blocks: int) -> DataFrame:
     return df.repartitionById(min(blocks, _task_count(df.sparkSession)), "block")
 
 
+def reuse_freed_memory() -> None:
+    """Make a worker keep the memory of freed arrays, instead of faulting it in again each time.
+
+    The C allocator returns memory to the system from the size of the largest block yet freed.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def _conforming(schema: str) -> Callable[[pa.Table | None], pa.Table]:
     """A function that gives a task's result exactly the declared columns and types."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
