@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +33,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(flag, dest=name, default=default, help="default: %(default)s", **parsing)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="modelyard", description="Run one modelyard job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--output-dir", help="where to keep the result and all other outputs")
         for option in _options(job):
@@ -55,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. With an output folder, its result is kept there as `result`."""
-    job, given, keywords = JOBS[arguments.job], vars(arguments), {}
+    job, given, keywords = arguments.function, vars(arguments), {}
     for option in _options(job):
         if dataclasses.is_dataclass(option.default):
             fields = {f: given[f"{option.name}.{f}"] for f in dataclasses.asdict(option.default)}
@@ -70,6 +71,6 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     run(build_session(f"modelyard {arguments.job}"), arguments).show()
