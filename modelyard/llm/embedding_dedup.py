@@ -17,6 +17,7 @@ from modelyard.llm.multi_index import (
     MultiIndex,
     lengths_of,
     probed_blocks,
+    rescaled,
     sample_of,
     unit_rows,
     usable_vectors,
@@ -51,19 +52,13 @@ def _probes_at_threshold(
     return index.probes_for(vectors, index.cells(partners)[:, None], recall)
 
 
-def _scaled(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their lengths, scaled by a power of two so that no digit changes."""
-    vectors = to_matrix(lists)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
-
-
 def _verify(threshold: float, queries: pa.Table, entries: pa.Table) -> pa.Table:
     """One shard's link counts and a spanning forest of its links; the pairs are not kept.
 
     A pair belongs to its smaller id, so it is counted once in the whole search.
     """
-    (asked, asked_norms), (held, held_norms) = _scaled(queries["vector"]), _scaled(entries["vector"])
+    asked, held = (rescaled(to_matrix(side["vector"])) for side in (queries, entries))
+    asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
     ids, copies = (np.concatenate([queries[name], entries[name]]) for name in ("id", "copies"))
     nodes = np.arange(len(ids))
     links, pairs, pending = np.zeros(len(ids), np.int64), [(nodes, nodes)], 0

@@ -11,7 +11,9 @@ INLINE_TAGS = frozenset(
     "s samp small span strike strong sub sup time tt u var".split()
 )
 # Elements without content or an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not text for the reader.
 SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object picture script select style svg template "

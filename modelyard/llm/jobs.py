@@ -175,3 +175,17 @@ def plan_training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return TRAINING_MIX.plan(sized, F.col("words")).select(
         "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
     )
+
+
+JOBS = (
+    judge_page_urls,
+    remove_repeated_passages,
+    link_near_embeddings,
+    group_near_documents,
+    identify_languages,
+    extract_main_texts,
+    search_embeddings,
+    archive_pages,
+    tokenize_documents,
+    plan_training_mix,
+)

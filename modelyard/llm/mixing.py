@@ -95,6 +95,14 @@ class Mixture:
 
         `size` is the text's number of words unless another count, say of tokens, is given.
         """
+        outputs = ("size", "source_size", "target", "rate", "copies")
+        return unpacked(self._decide(docs, size), **{name: F.col(name) for name in outputs})
+
+    def mix(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
+        """Every row as often as the plan takes it, with the columns of the input."""
+        return self._decide(docs, size).select(F.inline(F.array_repeat("row", F.col("copies"))))
+
+    def _decide(self, docs: DataFrame, size: Column | None) -> DataFrame:
         size = word_count(column(self.text_column)) if size is None else size
         source = column(self.source_column).cast("string")
         rows = carrying(
@@ -114,29 +122,16 @@ class Mixture:
         )
         rounded = settle(rounded)
 
+        # A cell's extra copies go to the documents whose draw is at most its `last` one.
         ranked = sequential_ids(sized, ["draw"], "extra", by=_CELL)
         cuts = rounded.join(ranked.withColumnRenamed("draw", "last"), [*_CELL, "extra"], "left")
         targets = lookup(cells, sources.select("key", "source_size", "target"), ["key"], ["size"])
         decisions = settle(targets.join(cuts, _CELL, "left"))
         lucky = F.coalesce(F.col("draw") <= F.col("last"), F.lit(False)).cast("int")
-        return unpacked(
-            lookup(rows, decisions, _CELL, ["draw"]),
-            size=F.col("size"),
-            source_size=F.col("source_size"),
-            target=F.col("target"),
-            rate=F.coalesce("rate", F.lit(0.0)),
-            copies=F.coalesce("copies", F.lit(0)) + lucky,
+        return lookup(rows, decisions, _CELL, ["draw"]).withColumns(
+            {"rate": F.zeroifnull("rate"), "copies": F.zeroifnull("copies") + lucky}
         )
 
-    def mix(self, docs: DataFrame) -> DataFrame:
-        """Every row as often as the plan takes it, with the columns of the input."""
-        inputs = {name: column(name) for name in (self.id_column, self.source_column)}
-        wrapped = docs.select(F.struct(*map(column, docs.columns)), *inputs.values())
-        name = "_".join(["whole", *inputs])
-        wrapped = wrapped.toDF(name, *inputs)
-        planned = self.plan(wrapped, word_count(column(name)[self.text_column]))
-        return planned.select(F.inline(F.array_repeat(column(name), F.col("copies"))))
-
     def _targets(self, cells: DataFrame) -> DataFrame:
         """Each source's `target`: the words per unit of weight rise until the volume is placed."""
         sources = cells.groupBy("key").agg(

@@ -60,10 +60,14 @@ def sample_of(vectors: DataFrame, count: int, most: int) -> pa.Table:
     return drawn.orderBy(random_key(1, "id")).limit(most).toArrow()
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled by powers of two, which changes no digit, so that no square can overflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length 1, without overflow for any finite values."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    vectors = rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -100,8 +104,8 @@ def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray
     one array and move together: the top is replaced by its row's next cell, which then sinks.
     """
     (count, size), query = first.shape, np.arange(len(first))
-    rows, columns = np.argsort(first), np.argsort(second)
-    first, second = np.sort(first), np.pad(np.sort(second), ((0, 0), (0, 1)), constant_values=np.inf)
+    rows, columns, first = np.argsort(first), np.argsort(second), np.sort(first)
+    second = np.pad(np.sort(second), ((0, 0), (0, 1)), constant_values=np.inf)
     costs, items = np.full((count, 2 * size + 2), np.inf), np.zeros((count, 2 * size + 2), int)
     costs[:, 1 : size + 1], items[:, 1 : size + 1] = first + second[:, :1], np.arange(size)
     heaps, costs, items = query * costs.shape[1], costs.ravel(), items.ravel()
@@ -126,7 +130,7 @@ def probed_blocks(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.nda
     order = np.argsort(probed, kind="stable")
     query = owners(np.asarray(queries["cells"].combine_chunks().value_lengths()))[order]
     begins, counts = runs(probed[order])
-    lows, highs = (np.searchsorted(cells, probed[order[begins]], side) for side in ("left", "right"))
+    lows, highs = (cells.searchsorted(probed[order[begins]], side) for side in ("left", "right"))
     for begin, end, low, high in np.column_stack([begins, begins + counts, lows, highs]).tolist():
         for row in range(begin, end, BLOCK_ROWS):
             for start in range(low, high, BLOCK_ROWS):

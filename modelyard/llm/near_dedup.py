@@ -92,7 +92,9 @@ class NearDuplicates:
         itself = F.struct("doc", "digest")
         linked = texts.select("node", *_ROW_KEY).join(connected_components(links), "node", "left")
         linked = settle(linked.withColumn("component", F.coalesce("component", "node")))
-        leaders = linked.groupBy("component").agg(F.min(itself).alias("leader"), F.count("*").alias("n"))
+        leaders = linked.groupBy("component").agg(
+            F.min(itself).alias("leader"), F.count("*").alias("n")
+        )
         leaders = settle(leaders.where("n > 1").drop("n"))
         led = lookup(linked, leaders, ["component"], ["node"])
         return led.select(*_ROW_KEY, F.coalesce("leader", itself).alias("leader"))
@@ -121,7 +123,8 @@ class NearDuplicates:
         error = math.sqrt(self.threshold * (1 - self.threshold) / self._size)
         least = self._size * (self.threshold - SIGNATURE_TOLERANCE * error)
         blocks = (rows[start : start + 32, None] for start in range(0, len(rows), 32))
-        return np.vstack([(block == rows).sum(axis=2, dtype=np.uint16) for block in blocks]) >= least
+        agreeing = [(block == rows).sum(axis=2, dtype=np.uint16) for block in blocks]
+        return np.vstack(agreeing) >= least
 
     def _texts_alike(self, texts: list[bytes]) -> np.ndarray:
         return Bags.of_shingles(texts, self.shingle_words).similarities() >= self.threshold

@@ -45,9 +45,8 @@ def _rerank(k: int, queries: pa.Table, entries: pa.Table, held: np.ndarray, scor
         exact.append(score[best])
     found = entries.select(["id", "cell"]).take(np.concatenate(chosen))
     query_ids = np.repeat(np.asarray(queries["id"]), [len(rows) for rows in chosen])
-    return found.add_column(0, "query_id", [query_ids]).append_column(
-        "score", [np.concatenate(exact)]
-    )
+    found = found.add_column(0, "query_id", [query_ids])
+    return found.append_column("score", [np.concatenate(exact)])
 
 
 def _search_shard(k: int, queries: pa.Table, entries: pa.Table) -> pa.Table:

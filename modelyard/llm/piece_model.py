@@ -57,7 +57,8 @@ def character_hashes(codes: np.ndarray) -> np.ndarray:
 
 def pair_slots(codes: np.ndarray) -> np.ndarray:
     """A slot in the table of character pairs for each character and the next."""
-    return (codes[:-1] * np.uint32(0x85EBCA6B) + codes[1:]) * np.uint32(0x9E3779B1) >> 32 - _PAIR_BITS
+    hashes = (codes[:-1] * np.uint32(0x85EBCA6B) + codes[1:]) * np.uint32(0x9E3779B1)
+    return hashes >> (32 - _PAIR_BITS)
 
 
 @dataclass(frozen=True)

@@ -125,7 +125,9 @@ def _rule_keys(label_counts: list[int], path_lengths: list[int]) -> Column:
     counts = F.filter(F.lit(label_counts).cast("array<int>"), lambda n: n <= F.size(labels))
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda n: n <= F.length(path))
     hosts = F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
-    keys = F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, F.left(path, n))))
+    keys = F.transform(
+        hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, F.left(path, n)))
+    )
     return F.flatten(keys)
 
 

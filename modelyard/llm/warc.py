@@ -226,11 +226,15 @@ def index_records(chunks: DataFrame) -> DataFrame:
     record that it refers to, or null if that is not there. `intact` says if the digest is the
     declared one, and is null if either is unknown.
     """
-    records = settle(chunks.where("is_last").select(*HEADER_FIELDS, "payload_bytes", "running_digest"))
+    records = settle(
+        chunks.where("is_last").select(*HEADER_FIELDS, "payload_bytes", "running_digest")
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop("payload_bytes", "running_digest")
     originals = records.where(~is_revisit)
-    held = originals.select(F.col("record_id").alias("refers_to"), "payload_bytes", "running_digest")
+    held = originals.select(
+        F.col("record_id").alias("refers_to"), "payload_bytes", "running_digest"
+    )
     held = held.join(revisits.select("refers_to").distinct(), "refers_to")
     held = settle(held.dropDuplicates(["refers_to"]))
     resolved = originals.unionByName(lookup(revisits, held, ["refers_to"], ["record_id"]))

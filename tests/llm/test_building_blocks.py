@@ -28,7 +28,8 @@ def test_words_and_their_hashes_follow_the_pattern(texts):
 def test_column_functions_agree_with_the_pattern(spark):
     texts = table(spark, zip(ODD_TEXTS), "text string")
     text = F.col("text")
-    for original, count, joined in texts.select(text, word_count(text), single_spaced(text)).collect():
+    rows = texts.select(text, word_count(text), single_spaced(text))
+    for original, count, joined in rows.collect():
         assert (count, joined) == (len(words_of(original)), " ".join(words_of(original)))
 
 

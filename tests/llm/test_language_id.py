@@ -50,13 +50,15 @@ def test_the_model_does_not_depend_on_partitioning(spark, without_german, docume
 
 
 def test_odd_texts_and_clashing_columns(spark, without_german, documents):
-    longest = documents.groupBy("lang").agg(F.max_by("text", F.size(F.array_distinct(F.split("text", " ")))))
-    texts = dict(longest.collect())
+    variety = F.size(F.array_distinct(F.split("text", " ")))
+    texts = dict(documents.groupBy("lang").agg(F.max_by("text", variety)).collect())
     mostly_french = texts["en"] + texts["fr"] * 200
     rows = [(1, None), (2, ""), (3, "12 + 3 = ?!\n"), (4, "日本語の文章です"), (None, mostly_french)]
     docs = table(spark, [(*row, "old") for row in rows + rows[:1]], f"{DOCUMENTS}, score string")
     result = without_german.identify(docs).drop("text").collect()
-    assert [tuple(row) for row in result[:3] + result[5:]] == [(n, "und", 0, True) for n in (1, 2, 3, 1)]
+    assert [tuple(row) for row in result[:3] + result[5:]] == [
+        (n, "und", 0, True) for n in (1, 2, 3, 1)
+    ]
     assert result[3].lang_pred in without_german.languages and result[3].rejected
     assert result[4].lang_pred == "fr" and not result[4].rejected
 

@@ -45,7 +45,9 @@ def test_the_job_meets_its_targets_with_whole_copies(spark, small_dir):
 def test_rates_are_tilted_exponentially_and_a_hot_cell_is_rounded_exactly(spark):
     rng = random.Random(0)
     sized = [("hot", 7)] * 600 + [(rng.choice("abc"), rng.randint(1, 400)) for _ in range(1200)]
-    docs = table(spark, [(n, *row) for n, row in enumerate(sized)], "doc_id long, source string, n int")
+    docs = table(
+        spark, [(n, *row) for n, row in enumerate(sized)], "doc_id long, source string, n int"
+    )
     mixture = Mixture(named_weights({"hot": 0.05, "a": 2.5, "b": 0.4, "c": 0.05}), max_copies=3)
     plan = mixture.plan(docs, F.col("n"))
     for _, own in frame(plan).groupby("source"):

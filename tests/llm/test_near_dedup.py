@@ -84,7 +84,8 @@ def test_exact_similarities_count_repeated_shingles():
 def test_classes_match_brute_force_at_any_tile_size(spark, tile_rows):
     rows = families(random.Random(1))
     with limits(spark, broadcast_bytes=tile_rows**3):
-        result = NearDuplicates(tile_rows=tile_rows).classes(table(spark, rows, DOCUMENTS)).collect()
+        result = NearDuplicates(tile_rows=tile_rows).classes(table(spark, rows, DOCUMENTS))
+        result = result.collect()
     assert {row.doc_id: row.class_id for row in result} == brute_force(rows)
     assert all(row.kept == (row.doc_id == row.class_id) for row in result)
 

@@ -64,7 +64,9 @@ def test_decoding_ids_that_no_text_encodes_to(spark, library):
     word = library.encode("word")
     ids = [[1, *word, 2], [*word, 0], [*word, None, -1, 10**6], [library.piece_to_id("<0xFF>")]]
     decoded = table(spark, zip(ids), "ids array<int>").select(SentencePieces().decode("ids"))
-    assert [row[0] for row in decoded.collect()] == ["word", "word ⁇ ", "word" + " ⁇ " * 3, "\ufffd"]
+    assert [row[0] for row in decoded.collect()] == [
+        "word", "word ⁇ ", "word" + " ⁇ " * 3, "\ufffd"
+    ]
 
 
 def test_as_a_unigram_model_the_best_scoring_path_is_found(spark, tmp_path, piece_soup):

@@ -106,7 +106,9 @@ def test_deep_nodes_give_the_longest_earlier_match(leaves):
 
 def test_prefixes_grow_until_every_subtree_is_small(spark):
     rng = random.Random(4)
-    texts = [" ".join(random_words(rng, 200, 3) + ["same"] * 100 + [""]).encode() for _ in range(60)]
+    texts = [
+        " ".join(random_words(rng, 200, 3) + ["same"] * 100 + [""]).encode() for _ in range(60)
+    ]
     prefixes = Prefixes.count(table(spark, zip(texts), "text binary"), 20, group_words=32_000)
     words = Words.of(texts)
     first = words.windows(20)[1]

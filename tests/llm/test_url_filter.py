@@ -44,7 +44,9 @@ def test_listed_urls_ties_and_unusable_rules(spark):
     rules += [(None, "/", "block"), ("c.test", "/", None), ("", "", "block")]
     listed = table(spark, [("http://a.test/long/path/?y=2&x=1",), (None,)], "url string")
     expected = {
-        "https://A.test:443/long/path/?x=1&utm_source=f&y=2#top": ("a.test/long/path/?x=1&y=2", "block"),
+        "https://A.test:443/long/path/?x=1&utm_source=f&y=2#top": (
+            "a.test/long/path/?x=1&y=2", "block"
+        ),
         "https://a.test/long/path/?x=1": ("a.test/long/path/", "allow"),
         "https://b.test": ("b.test", "block"),
         "https://c.test/": (None, "allow"),

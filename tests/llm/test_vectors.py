@@ -77,7 +77,9 @@ def test_search_reaches_its_recall_with_unequal_lengths_and_a_crowded_cell(spark
     embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
     with limits(spark):
         queries = embeddings.where("vec_id % 20 = 0")
-        result = nearest_neighbours(queries, embeddings, calibration_queries=30, settings=SMALL_SHARDS)
+        result = nearest_neighbours(
+            queries, embeddings, calibration_queries=30, settings=SMALL_SHARDS
+        )
         result = frame(result, "query_id", "rank")
     assert recall_of(result, np.arange(1200), vectors.astype(float), 20) >= 0.9
 

@@ -23,7 +23,7 @@ PAGES = [
     (31, "http://a.test/", "x" * 999, None),
     (32, None, None, None),
     (33, "", "", None),
-    (34, "http://a.test/\r\nContent-Length: 1", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", None),
+    (34, "http://a.test/\r\nContent-Length: 1", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n", None),
     (35, "http://big.test/", random.Random(0).randbytes(1_500_000).hex(), None),
 ]
 
