@@ -2,6 +2,7 @@
 
 import math
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from modelyard.functions.matrices import to_matrix
 from modelyard.llm.components import connected_components, smallest_reachable
 from modelyard.llm.frames import column, settle
+from modelyard.llm.kernels import offsets_of
 from modelyard.llm.multi_index import (
     BLOCK_ROWS,
     IndexSettings,
     MultiIndex,
     lengths_of,
-    probed_blocks,
+    probed_cells,
     rescaled,
     sample_of,
     unit_rows,
@@ -28,6 +30,9 @@ from modelyard.operators.tasks import spread_by
 # The vectors on which the number of cells to visit is measured.
 CALIBRATION_ROWS = 2000
 
+# From this size on, a cell is searched for a core of mutually linked vectors.
+CROWDED_ROWS = 64
+
 _TALLIES = "id long, links long, root long"
 
 
@@ -52,32 +57,74 @@ def _probes_at_threshold(
     return index.probes_for(vectors, index.cells(partners)[:, None], recall)
 
 
-def _verify(threshold: float, queries: pa.Table, entries: pa.Table) -> pa.Table:
-    """One shard's link counts and a spanning forest of its links; the pairs are not kept.
+class _Tally:
+    """Link counts and a spanning forest among some vectors; the linked pairs are not kept.
 
-    A pair belongs to its smaller id, so it is counted once in the whole search.
+    A pair belongs to the query with the smaller id, so it is counted once in the whole search.
     """
-    asked, held = (rescaled(to_matrix(side["vector"])) for side in (queries, entries))
-    asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
-    ids, copies = (np.concatenate([queries[name], entries[name]]) for name in ("id", "copies"))
-    nodes = np.arange(len(ids))
-    links, pairs, pending = np.zeros(len(ids), np.int64), [(nodes, nodes)], 0
-
-    def roots() -> np.ndarray:
-        return smallest_reachable(len(ids), *map(np.concatenate, zip(*pairs)))
-
-    for rows, block in probed_blocks(queries, entries):
-        cosines = asked[rows] @ held[block].T / np.outer(asked_norms[rows], held_norms[block])
-        left, right = np.divmod(np.flatnonzero(cosines >= threshold), cosines.shape[1])
-        left, right = rows[left], right + block.start + len(queries)
-        ours = ids[left] < ids[right]
-        left, right = left[ours], right[ours]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        pairs.append((left, right))
-        if (pending := pending + len(left)) > BLOCK_ROWS**2:
-            pairs, pending = [(nodes, roots())], 0
-    return pa.table({"id": ids, "links": links, "root": ids[roots()]}).filter(links > 0)
+
+    def __init__(self, rows: pa.Table, threshold: float):
+        self.ids, self.copies = np.asarray(rows["id"]), np.asarray(rows["copies"])
+        self.vectors, self.threshold = rescaled(to_matrix(rows["vector"])), threshold
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.links, self.pairs, self.pending = np.zeros(len(rows), np.int64), [], 0
+
+    def roots(self) -> np.ndarray:
+        ends = np.hstack([np.zeros((2, 0), np.int64), *self.pairs])
+        return smallest_reachable(len(self.ids), *ends)
+
+    def meet(self, queries: np.ndarray, entries: np.ndarray) -> None:
+        """Link some queries with one cell's entries.
+
+        Vectors within half the threshold's angle of one centre are all linked with each other, so
+        the core of a crowded cell is counted without comparing its pairs.
+        """
+        if len(entries) >= CROWDED_ROWS:
+            centre = np.median(self.vectors[entries] / self.norms[entries, None], axis=0)
+            least = (math.sqrt((1 + self.threshold) / 2) + 1e-9) * np.linalg.norm(centre)
+            asking, held = (
+                self.vectors[n] @ centre > least * self.norms[n] for n in (queries, entries)
+            )
+            self._link_all(queries[asking], entries[held])
+            self._compare(queries[asking], entries[~held])
+            queries = queries[~asking]
+        self._compare(queries, entries)
+
+    def _link_all(self, queries: np.ndarray, entries: np.ndarray) -> None:
+        linked = []
+        for own, others, ranks in ((entries, queries, self.ids), (queries, entries, ~self.ids)):
+            others = others[np.argsort(ranks[others])]
+            counts = offsets_of(self.copies[others])[np.searchsorted(ranks[others], ranks[own])]
+            self.links[own] += counts
+            linked.append(own[counts > 0])
+        linked = np.concatenate(linked)
+        self.pairs.append([linked[1:], linked[:-1]])
+
+    def _compare(self, queries: np.ndarray, entries: np.ndarray) -> None:
+        starts = (range(0, len(side), BLOCK_ROWS) for side in (queries, entries))
+        for row, start in product(*starts):
+            left, right = queries[row : row + BLOCK_ROWS], entries[start : start + BLOCK_ROWS]
+            products = self.vectors[left] @ self.vectors[right].T
+            cosines = products / np.outer(self.norms[left], self.norms[right])
+            asker, other = np.divmod(np.flatnonzero(cosines >= self.threshold), len(right))
+            ours = self.ids[left[asker]] < self.ids[right[other]]
+            left, right = left[asker[ours]], right[other[ours]]
+            np.add.at(self.links, left, self.copies[right])
+            np.add.at(self.links, right, self.copies[left])
+            self.pairs.append([left, right])
+            self.pending += len(left)
+            if self.pending > BLOCK_ROWS**2:
+                self.pairs, self.pending = [[np.arange(len(self.ids)), self.roots()]], 0
+
+
+def _verify(threshold: float, queries: pa.Table, entries: pa.Table) -> pa.Table:
+    """One shard's share of each vector's `links`, and the `root` that they connect it to."""
+    sides = [side.select(["id", "copies", "vector"]) for side in (entries, queries)]
+    tally = _Tally(pa.concat_tables(sides, promote_options="default"), threshold)
+    for rows, cell in probed_cells(queries, entries):
+        tally.meet(rows + len(entries), np.arange(cell.start, cell.stop))
+    found = pa.table({"id": tally.ids, "links": tally.links, "root": tally.ids[tally.roots()]})
+    return found.filter(tally.links > 0)
 
 
 def link_embeddings(

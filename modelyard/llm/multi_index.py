@@ -124,18 +124,14 @@ def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray
             heap, slot, cost, item = heap[sinks], child, cost[sinks], item[sinks]
 
 
-def probed_blocks(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
-    """Within a shard, blocks of query rows with the rows of the cell-sorted entries they probe."""
+def probed_cells(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
+    """For each cell of a shard, the queries that probe it and its rows of the sorted entries."""
     probed, cells = flat_values(queries["cells"]), np.asarray(entries["cell"])
     order = np.argsort(probed, kind="stable")
     query = owners(np.asarray(queries["cells"].combine_chunks().value_lengths()))[order]
-    begins, counts = runs(probed[order])
+    begins, _ = runs(probed[order])
     lows, highs = (cells.searchsorted(probed[order[begins]], side) for side in ("left", "right"))
-    for begin, end, low, high in np.column_stack([begins, begins + counts, lows, highs]).tolist():
-        for row in range(begin, end, BLOCK_ROWS):
-            for start in range(low, high, BLOCK_ROWS):
-                rows = query[row : min(row + BLOCK_ROWS, end)]
-                yield rows, slice(start, min(start + BLOCK_ROWS, high))
+    return zip(np.split(query, begins[1:]), map(slice, lows.tolist(), highs.tolist()))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from modelyard.llm.multi_index import (
     IndexSettings,
     MultiIndex,
     lengths_of,
-    probed_blocks,
+    probed_cells,
     sample_of,
     usable_vectors,
 )
@@ -54,8 +54,8 @@ def _search_shard(k: int, queries: pa.Table, entries: pa.Table) -> pa.Table:
     for start in range(0, len(queries), QUERY_ROWS):
         some = queries.slice(start, QUERY_ROWS)
         asked, scores = to_matrix(some["vector"]), np.full((len(some), len(held)), -np.inf)
-        for rows, block in probed_blocks(some, entries):
-            scores[rows, block] = asked[rows] @ held[block].T
+        for rows, cell in probed_cells(some, entries):
+            scores[rows, cell] = asked[rows] @ held[cell].T
         found.append(_rerank(k, some, entries, held, scores))
     return pa.concat_tables(found)
 
