@@ -148,7 +148,8 @@ def _search_leaves(points: DataFrame, sample: DataFrame, k: int, leaf_rows: int,
     paths = map_cogroups(
         chunked, copies, ["group", "chunk"], partial(_tree_paths, seed=seed), schema
     )
-    ranked = sequential_ids(materialize(paths), ["path", "id"], "rank", 0, by=["group", "tree"])
+    order = ["path", random_key(seed, "tree", "id")]
+    ranked = sequential_ids(materialize(paths), order, "rank", start=0, by=["group", "tree"])
     leaf = F.floor(F.col("rank") / F.col("n_points") * F.ceil(F.col("n_points") / leaf_rows))
     plain = points.select("group", "id", "vec")
     leaves = ranked.select("id", "tree", leaf.alias("leaf")).join(plain, "id")

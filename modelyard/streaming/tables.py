@@ -74,7 +74,9 @@ class UpsertTable:
         return hash_bucket(self.buckets, *self.bucket_by or self.keys)
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        bucketed = rows.withColumn(BUCKET, self._bucket())
+        if self.buckets > 1:
+            bucketed = bucketed.hint("rebalance", BUCKET)
         return self.store.write_table(name, bucketed, [BUCKET]).drop(BUCKET)
 
     def _folders(self, name: str) -> dict[int, str]:
