@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.frames import carrying, column, map_texts, settle, unpacked, with_outputs
 from modelyard.llm.kernels import as_bytes, places, ranges, runs
-from modelyard.llm.suffix_trees import Forest, Prefixes
+from modelyard.llm.suffix_trees import Forest
 from modelyard.llm.words import Words, run_hashes
 from modelyard.operators.tasks import spread_by
 
@@ -27,6 +27,7 @@ USUAL_WINDOWS, MOST_WINDOWS = 32, 128
 
 _DOCUMENT = ["doc", "version"]
 _PASSAGE = [*_DOCUMENT, "start"]
+_PLACE = "doc long, version long, start int"
 _LAST_ID = (1 << 63) - 1
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: int, words: int>>"
 
@@ -84,7 +85,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
     for row, original in enumerate(originals):
         pieces, end = [], position + len(original)
         for span in range(bounds[row], bounds[row + 1]):
-            piece, after = words.data[position : words.starts[first[span]]], first[span] + sizes[span]
+            piece = words.data[position : words.starts[first[span]]]
+            after = first[span] + sizes[span]
             is_tail = after == words.offsets[row + 1]
             pieces.append(piece.rstrip() if is_tail else piece)
             position = end if is_tail else words.starts[after]
@@ -107,17 +109,18 @@ def _gathered(spans: DataFrame, keys: list[str], start: str) -> DataFrame:
     return spread_by(spans, keys).groupBy(*keys).agg(F.collect_list(span).alias("spans"))
 
 
-def _parts_that_may_repeat(min_words: int, passages: DataFrame) -> DataFrame:
-    """The passages, cut down to the windows that share their anchor with another."""
-    passages = passages.select("text", *_PASSAGE)
-    place, columns = "doc long, version long, start int", [*_PASSAGE, "offset", "words"]
-    schema = f"anchor long, {place}, offset int, words int"
-    anchors = map_texts(passages, partial(_anchors, min_words), schema).groupBy("anchor")
-    anchors = anchors.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in columns))
-    unique = settle(_gathered(anchors.where("n = 1").select(*columns), _PASSAGE, "offset"))
-    passages = spread_by(passages, _PASSAGE).dropDuplicates(_PASSAGE).join(unique, _PASSAGE, "left")
-    passages, schema = passages.select("text", "spans", *_PASSAGE), f"text binary, {place}, words int"
-    return settle(map_texts(passages, partial(_passages, min_words), schema))
+def _parts_that_may_repeat(min_words: int, texts: DataFrame) -> DataFrame:
+    """Documents or passages, cut down to the windows that share their anchor with another."""
+    keys = [key for key in _PASSAGE if key in texts.columns]
+    place = *_DOCUMENT, "start" if "start" in keys else F.lit(0)
+    schema = f"anchor long, {_PLACE}, offset int, words int"
+    anchors = map_texts(texts.select("text", *place), partial(_anchors, min_words), schema)
+    only = (F.min(name).alias(name) for name in (*keys, "offset", "words"))
+    unique = anchors.groupBy("anchor").agg(F.count("*").alias("n"), *only).where("n = 1")
+    unique = settle(_gathered(unique, keys, "offset"))
+    texts = spread_by(texts, keys).dropDuplicates(keys).join(unique, keys, "left")
+    cut, schema = partial(_passages, min_words), f"text binary, {_PLACE}, words int"
+    return settle(map_texts(texts.select("text", "spans", *place), cut, schema))
 
 
 def remove_repeats(
@@ -148,7 +151,7 @@ def remove_repeats(
     doc = F.coalesce(column(id_column).cast("long"), F.lit(_LAST_ID))
     rows = carrying(docs, doc=doc, version=F.xxhash64(text))
     text = F.col("row")[text_column].cast("string")
-    texts = rows.select(text.alias("text"), *_DOCUMENT, F.lit(0).alias("start"))
+    texts = rows.select(text.alias("text"), *_DOCUMENT)
 
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     forest = Forest(min_words, group_words, wave_words=max(corpus_bytes // 2, 8 * group_words))
