@@ -62,7 +62,7 @@ class Prefixes:
             text, tally = F.col("text"), partial(prefixes._tally, depth)
             if leaves == "passages":
                 text, tally = F.substring_index(text, " ", length), partial(prefixes._tally, length)
-            counts = map_texts(passages.select(text), tally, "prefix long, n long", 4 * SLICE_BYTES)
+            counts = map_texts(passages.select(text), tally, "prefix long, n long", 2 * SLICE_BYTES)
             counts = counts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
             found = counts.orderBy(F.desc("n"), "prefix").limit(room).toArrow()
             if not len(found):
@@ -194,7 +194,7 @@ class Forest:
 
         def search_wave(chosen: range) -> DataFrame:
             deal = partial(self._deal, prefixes, leaves, chosen)
-            packs = map_texts(located, deal, "block int, leaves binary", 4 * SLICE_BYTES)
+            packs = map_texts(located, deal, "block int, leaves binary")
             blocks = spread_blocks(packs, len(chosen)).groupBy("block")
             return settle(blocks.applyInArrow(lambda rows: self._read(rows, leaves), _FINDINGS))
 
