@@ -23,6 +23,7 @@ from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import sequential_ids, top_k
 from modelyard.operators.tasks import map_cogroups, spread_by
 from modelyard.session import cores, materialize
+from modelyard.sources.store import scratch_table
 
 USERS_PER_CHUNK, USERS_PER_PRODUCT = 50_000, 256
 BOUND_SLACK = 1e-6
@@ -104,7 +105,7 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
     visits = users.withColumns({"tile": F.lit(0), "threshold": F.lit(-np.inf)})
     found = _search(visits, movies.where("tile = 0"), rated.where("tile = 0"), k)
     for tier in range((movies.agg(F.max("tile")).first()[0] or 0).bit_length()):
-        found, chosen = materialize(found), F.shiftright("tile", tier) == 1
+        found, chosen = scratch_table(found), F.shiftright("tile", tier) == 1
         visits = _visits(users, found, movies.where(chosen), k)
         more = _search(visits, movies.where(chosen), rated.where(chosen), k)
         found = best(found.union(more)).drop("place")

@@ -23,6 +23,7 @@ from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import sequential_ids, top_k
 from modelyard.operators.tasks import map_cogroups, map_groups
 from modelyard.session import materialize
+from modelyard.sources.store import scratch_table
 
 QUERIES_PER_PRODUCT = 256
 # The relative error allowed for in distances that come from matrix products.
@@ -241,7 +242,7 @@ class PointSets:
             growth = F.least(F.try_divide(F.log(F.lit(1 - recall)), F.log("missed")), F.lit(4))
             trees = F.ceil(1.1 * growth * F.col("trees")).cast("int")
             growing = misses.where(F.col("missed") > 1 - recall).select("group", "trees", trees)
-            growing = materialize(growing.toDF("group", "grown", "trees"))
+            growing = scratch_table(growing.toDF("group", "grown", "trees"))
             marked = lookup(best, growing.drop("trees"), ["group"], ["id"])
             finished.append(marked.where("grown is null").drop("grown"))
             found = [marked.where("grown is not null").drop("grown", "trees")]

@@ -126,3 +126,13 @@ class Store:
         names = (entry.getPath().getName() for entry in _list_folder(self.spark, parent))
         matches = (re.fullmatch(r"v(\d+)(-\w+)?", entry) for entry in names)
         return sorted((int(match[1]), f"{parent}/{match[0]}") for match in matches if match)
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write `df` to the session's shared folder and return a scan of it.
+
+    Use this instead of `materialize` in a loop that joins a table with itself. A checkpoint keeps
+    its plan's size estimate, which each such join squares until planning alone takes hours.
+    """
+    store = Store(df.sparkSession, f"{shared_folder(df.sparkSession)}/scratch")
+    return store.write_table(secrets.token_hex(8), df)
