@@ -9,6 +9,7 @@ from modelyard.functions.numeric import random_key
 from modelyard.limits import GROUP_ROWS
 from modelyard.llm.frames import settle
 from modelyard.operators.joins import lookup
+from modelyard.sources.store import scratch_table
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,8 +50,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     half = lookup(links.toDF("node", "other"), hosts, ["node"], ["other"]).select("other", "host")
     half = settle(half.distinct()).toDF("node", "other")
     merged = lookup(half, hosts, ["node"], ["other"]).select("other", "host")
-    wholes = connected_components(merged, seed + 1).toDF("host", "whole")
+    wholes = connected_components(scratch_table(merged), seed + 1).toDF("host", "whole")
     members = lookup(hosts, wholes, ["host"], ["node"])
     members = settle(members.select("node", F.coalesce("whole", "host").alias("whole")))
     names = settle(members.groupBy("whole").agg(F.min("node").alias("component")))
-    return settle(lookup(members, names, ["whole"], ["node"]).select("node", "component"))
+    return scratch_table(lookup(members, names, ["whole"], ["node"]).select("node", "component"))

@@ -41,7 +41,10 @@ def test_components_are_the_same_with_and_without_contraction(spark):
     frame = table(spark, links * 2, "a long, b long")
     assert dict(connected_components(frame).collect()) == expected
     with limits(spark, group_rows=90):
-        assert dict(connected_components(frame).collect()) == expected
+        contracted = connected_components(frame)
+    assert dict(contracted.collect()) == expected
+    # An estimate that grew with every step would make deep contractions impossible to plan.
+    assert int(contracted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1 << 20
 
 
 def test_a_settled_table_and_its_source_both_stay_readable(spark):
