@@ -27,6 +27,8 @@ from modelyard.llm.min_cut import source_side
 ZONE_EVIDENCE = {"article": 9.0, "dense": 2.5, "sparse": -2.5, "outside": -6.0, "furniture": -12.0}
 HEADLINE_EVIDENCE = 5.0
 MOST_TEXT_EVIDENCE = 4.0
+# What a block of the dense zone gains by being all of that zone's text, however short.
+SOLE_TEXT_EVIDENCE = 2.0
 
 # The share of a zone's evidence for content that a block forfeits by being all links.
 LINK_DISCOUNT = 0.75
@@ -174,9 +176,13 @@ class Extractor:
 
     def log_odds(self, page: Page) -> Iterator[float]:
         """For each block, the cost of calling it boilerplate less that of calling it content."""
-        for block, zone in zip(page.blocks, block_zones(page)):
+        zoned = list(zip(page.blocks, block_zones(page)))
+        dense_text = sum(len(block.text) for block, zone in zoned if zone == "dense")
+        for block, zone in zoned:
             text = math.sumprod(self.weights, _features(block))
             place = ZONE_EVIDENCE[zone]
+            if zone == "dense":
+                place += SOLE_TEXT_EVIDENCE * len(block.text) / dense_text
             if zone != "furniture" and page.elements[block.element].tag == "h1":
                 place += HEADLINE_EVIDENCE
             if place > 0:
