@@ -150,9 +150,12 @@ class LanguageIdentifier:
         labelled = docs.select(
             column(label_column).cast("string").alias("lang"),
             column(text_column).cast("string").alias("text"),
-        ).dropna()
-        sizes = settle(labelled.groupBy("lang").count())
-        languages, documents = sizes.agg(F.count("*"), F.sum("count")).first()
+        )
+        labelled = labelled.dropna().where(F.col("text").rlike(r"\p{L}"))
+        # Copies share one draw, so the sampling rate goes by a language's distinct texts.
+        distinct = F.approx_count_distinct("text").alias("texts")
+        sizes = settle(labelled.groupBy("lang").agg(F.count("*").alias("documents"), distinct))
+        languages, documents = sizes.agg(F.count("*"), F.sum("documents")).first()
         width = 1 << feature_bits
         if 4 * width * clusters * languages > BROADCAST_BYTES.get(docs.sparkSession):
             raise ValueError(
@@ -168,7 +171,7 @@ class LanguageIdentifier:
 
         drawn = lookup(labelled, sizes, ["lang"], ["text"], "inner")
         drawn = drawn.withColumn("draw", random_uniform(0, "text"))
-        drawn = drawn.where(F.col("draw") * F.col("count") < 1.5 * examples_per_language).distinct()
+        drawn = drawn.where(F.col("draw") * F.col("texts") < 1.5 * examples_per_language).distinct()
         schema = "features array<int>, values array<float>, letters long"
         vectors = with_outputs(drawn, vectorize, schema, [F.col("text")], _SLICE_BYTES)
         vectors = vectors.where("letters > 0").drop("text")

@@ -71,3 +71,13 @@ def test_ties_go_to_the_first_language_and_unusable_rows_teach_nothing(spark):
     assert model.identify(docs).first().lang_pred == "aa"
     unlabelled = docs.where("lang is null")
     assert LanguageIdentifier.fit(unlabelled).identify(unlabelled).first().lang_pred == "und"
+
+
+def test_copies_and_letterless_texts_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [("the same notice again", "copied")] * 3000 + [("uno dos tres", "buried")]
+    rows += [(str(number), "buried") for number in range(3000)]
+    docs = table(spark, rows, "text string, lang string")
+    model = LanguageIdentifier.fit(docs, examples_per_language=10)
+    assert model.languages == ("buried", "copied")
+    kept = model.identify(docs).where("not rejected and lang_pred = lang")
+    assert kept.count() == 3001
