@@ -70,6 +70,21 @@ def _round_cells(cells: pa.Table) -> pa.Table:
     return cells.append_column("copies", [copies]).append_column("extra", [extra])
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Fix a unique `place` for each row, so that a sort can split equal rows over tasks."""
+    return settle(rows.withColumn("place", F.monotonically_increasing_id()))
+
+
+def _cut_draws(cells: DataFrame, sized: DataFrame) -> DataFrame:
+    """Add the `last` draw of each cell to get an extra copy, and how many `spare` rows share it."""
+    ranked = sequential_ids(sized, ["draw", "place"], "extra", by=_CELL)
+    ranked = ranked.select(*_CELL, "extra", F.col("draw").alias("last"))
+    ties = ranked.groupBy(*_CELL, "last").agg(F.max("extra").alias("end"), F.count("*").alias("n"))
+    cuts = cells.join(ranked, [*_CELL, "extra"], "left")
+    cuts = cuts.join(ties.where("n > 1"), [*_CELL, "last"], "left")
+    return cuts.withColumn("spare", F.col("end") - F.col("extra")).drop("end", "n")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """A mix of `volume` times the corpus's words, shared among the sources by their `weights`.
@@ -78,8 +93,9 @@ class Mixture:
     of its size and the excess is shared among the others by weight.
 
     A null source is a source of its own. Documents without words, null texts included, are not
-    taken. The `seed` and the id choose among documents of equal source and size, so reruns agree;
-    rows that also share their id, or have none, share one decision.
+    taken. The `seed` and the id choose among documents of equal source and size, so reruns agree.
+    Every row counts on its own: those that share an id, or have none, are chosen by their content,
+    and of fully equal rows some may get one copy more than the others.
     """
 
     weights: Weights
@@ -111,7 +127,7 @@ class Mixture:
             size=F.greatest(size.cast("long"), F.lit(0)),
             draw=random_key(self.seed, column(self.id_column)),
         )
-        sized = settle(rows.drop("row"))
+        sized = _with_places(rows.drop("row"))
         cells = settle(sized.groupBy(*_CELL).agg(F.count("*").alias("documents")))
         sources = self._targets(cells)
         rounded = map_groups(
@@ -122,15 +138,23 @@ class Mixture:
         )
         rounded = settle(rounded)
 
-        # A cell's extra copies go to the documents whose draw is at most its `last` one.
-        ranked = sequential_ids(sized, ["draw"], "extra", by=_CELL)
-        cuts = rounded.join(ranked.withColumnRenamed("draw", "last"), [*_CELL, "extra"], "left")
         targets = lookup(cells, sources.select("key", "source_size", "target"), ["key"], ["size"])
-        decisions = settle(targets.join(cuts, _CELL, "left"))
-        lucky = F.coalesce(F.col("draw") <= F.col("last"), F.lit(False)).cast("int")
-        return lookup(rows, decisions, _CELL, ["draw"]).withColumns(
-            {"rate": F.zeroifnull("rate"), "copies": F.zeroifnull("copies") + lucky}
-        )
+        decisions = settle(targets.join(_cut_draws(rounded, sized), _CELL, "left"))
+        decided = lookup(rows, decisions, _CELL, ["draw"])
+        decided = decided.withColumn("lucky", F.col("draw") <= F.col("last"))
+        if not decisions.where("spare > 0").isEmpty():
+            decided = self._break_ties(decided)
+        copies = F.zeroifnull("copies") + F.zeroifnull(F.col("lucky").cast("int"))
+        return decided.withColumns({"rate": F.zeroifnull("rate"), "copies": copies})
+
+    def _break_ties(self, decided: DataFrame) -> DataFrame:
+        """Take the extra copy back from `spare` of the rows that share a cell's last draw."""
+        is_tied = (F.col("draw") == F.col("last")) & (F.zeroifnull("spare") > 0)
+        content = random_key(self.seed, F.col("row").cast("string"))
+        tied = _with_places(decided.where(is_tied).withColumn("content", content))
+        tied = sequential_ids(tied, ["content", "place"], "turn", by=_CELL)
+        tied = tied.withColumn("lucky", F.col("turn") > F.col("spare"))
+        return decided.where(~is_tied).union(tied.select(*decided.columns))
 
     def _targets(self, cells: DataFrame) -> DataFrame:
         """Each source's `target`: the words per unit of weight rise until the volume is placed."""

@@ -77,3 +77,16 @@ def test_mixing_repeats_whole_rows_and_keeps_clashing_columns(spark):
     docs = table(spark, rows, f"{SCHEMA}, copies string")
     mixture = replace(jobs.TRAINING_MIX, weights=named_weights({"twice": 1}))
     assert [tuple(row) for row in mixture.mix(docs).collect()] == rows[:2] * 2
+
+
+def test_rows_with_one_id_or_none_still_meet_the_target(spark):
+    rows = [(7, "repeated", "a b c")] * 300 + [(None, "unnamed", f"w{n} x") for n in range(300)]
+    rows += [(n, "plain", "a b c d e") for n in range(300)]
+    docs = table(spark, rows, SCHEMA)
+    mixture = Mixture(named_weights({"repeated": 3, "unnamed": 2, "plain": 5}), volume=1.5)
+    plan = mixture.plan(docs)
+    assert plan.count() == len(rows)
+    taken = plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
+    assert dict(taken.collect()) == {"repeated": 1350, "unnamed": 900, "plain": 2250}
+    with limits(spark, group_rows=100, broadcast_bytes=0):
+        assert_same_rows(mixture.plan(docs.repartition(3)), plan)
