@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -30,9 +31,10 @@ from modelyard.llm.frames import column, map_batches, settle
 from modelyard.llm.kernels import text_slices
 from modelyard.operators.joins import lookup
 from modelyard.operators.tasks import spread_by
-from modelyard.sources.store import exists
+from modelyard.sources.store import exists, qualified, scratch_table
 
 CHUNK_BYTES = 64 * 1024
+ARCHIVE_BYTES = 256 << 20
 
 # The header columns of a record, and their WARC fields.
 HEADER_FIELDS = {
@@ -103,9 +105,13 @@ def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     return map_batches(records, lambda batches: _in_batches(cut(batches)), CHUNK_SCHEMA)
 
 
+def arrow_uri(location: str) -> str:
+    """A location in full, as Spark reports it, in the spelling that PyArrow takes."""
+    return quote(re.sub("^s3[an]:", "s3:", location), ":/@")
+
+
 def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    has_scheme = re.match(r"[a-z][a-z0-9+.-]*:/", location)
-    return pyarrow.fs.FileSystem.from_uri(quote(location, ":/@") if has_scheme else location)
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(location))
 
 
 def _head(chunk: dict) -> bytes:
@@ -120,8 +126,8 @@ def _head(chunk: dict) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _END + chunk["http_head"]
 
 
-def _write_records(chunks: Iterator[dict], stream: BinaryIO, level: int) -> int:
-    """Write each record as a gzip member of its own, checking its chunks; returns how many."""
+def _write_records(chunks: Iterator[dict], stream: BinaryIO, level: int, full_at: int) -> int:
+    """Write checked records, a gzip member each, until the stream is full; returns how many."""
     records, member = 0, None
     for chunk in chunks:
         if member is None:
@@ -136,37 +142,58 @@ def _write_records(chunks: Iterator[dict], stream: BinaryIO, level: int) -> int:
         if is_complete:
             stream.write(member.compress(_END) + member.flush())
             records, member = records + 1, None
+            if stream.tell() >= full_at:
+                break
     if member is not None:
         raise ValueError("the last record has a missing or altered chunk")
     return records
 
 
+def _publish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Give staged archives their names, unless an earlier attempt has done so."""
+    for archive in _rows(batches, "path"):
+        (files, staged), (_, path) = _locate(archive["staged"]), _locate(archive["path"])
+        if not files.get_file_info(path).is_file:
+            files.move(staged, path)
+        yield [archive["path"]], [archive["records"]]
+
+
 def write_archives(
-    chunks: DataFrame, folder: str, regroup: bool = False, compression_level: int = 3
+    chunks: DataFrame,
+    folder: str,
+    regroup: bool = False,
+    compression_level: int = 3,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a chunk table into a new `folder`, one `.warc.gz` a partition; list `path, records`.
+    """Write a chunk table into a new `folder` of `.warc.gz` files; list their `path, records`.
 
     A record's chunks must follow each other, as they do after `chunk_records` or `read_archives`;
     otherwise set `regroup`, which also folds repeated rows. A missing or altered chunk is an error.
-    An archive gets its name only when it is complete, so a repeated task does no harm.
+    An archive ends with the record that takes it to `archive_bytes`, which bounds a reader's task.
+
+    Archives are written under hidden names, and only those of the attempts that Spark accepted are
+    renamed, once all are complete. A repeated task therefore never repeats a record.
     """
+    folder = qualified(chunks.sparkSession, folder)
     if exists(chunks.sparkSession, folder):
         raise FileExistsError(f"{folder} exists already")
     if regroup:
         order = ["record_id", "chunk_no"]
         chunks = spread_by(chunks.dropDuplicates(order), order[:1]).sortWithinPartitions(*order)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        location = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-        files, path = _locate(location)
-        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.open")
-        files.create_dir(posixpath.dirname(path))
-        with files.open_output_stream(unfinished, None, buffer_size=_BATCH_BYTES) as stream:
-            records = _write_records(_rows(batches, "data"), stream, compression_level)
-        files.move(unfinished, path)
-        yield [location], [records]
-
-    written = map_batches(chunks.select(*_CHUNK_TYPES), write, "path string, records long")
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows, part = _rows(batches, "data"), TaskContext.get().partitionId()
+        for number, first in enumerate(rows):
+            files, path = _locate(hidden := f"{folder}/.{uuid.uuid4().hex}.open")
+            files.create_dir(posixpath.dirname(path))
+            with files.open_output_stream(path, None, buffer_size=_BATCH_BYTES) as stream:
+                remaining = chain([first], rows)
+                records = _write_records(remaining, stream, compression_level, archive_bytes)
+            yield [hidden], [f"{folder}/part-{part:05d}-{number:04d}.warc.gz"], [records]
+
+    listed = "path string, records long"
+    staged = map_batches(chunks.select(*_CHUNK_TYPES), stage, f"staged string, {listed}")
+    written = map_batches(scratch_table(staged), _publish, listed)
     written.write.parquet(f"{folder}/manifest")
     return chunks.sparkSession.read.schema(written.schema).parquet(f"{folder}/manifest")
 

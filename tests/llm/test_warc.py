@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import random
 from pathlib import Path
 
@@ -66,7 +67,7 @@ def test_the_file_format_repeated_rows_and_missing_ids(spark, tmp_path):
     records = warc.page_records(table(spark, rows, SCHEMA), DATE).coalesce(1)
     folder = str(tmp_path / "out")
     path = warc.write_archives(warc.chunk_records(records), folder).first().path
-    lines = gzip.decompress(Path(path).read_bytes()).decode().split("\r\n")
+    lines = gzip.decompress(Path(path.removeprefix("file:")).read_bytes()).decode().split("\r\n")
     assert lines[:2] == ["WARC/1.1", "WARC-Type: response"]
     assert lines.count("WARC-Payload-Digest: sha1:YIVV7ELYGQTASQUNN5I3FRNPJQF542SC") == 2
     index = warc.index_records(warc.read_archives(spark, folder))
@@ -94,3 +95,19 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
 def test_a_missing_chunk_stops_the_writer(tmp_path, chunks):
     with pytest.raises(Exception, match="missing or altered chunk"):
         warc.write_archives(chunks.where("chunk_no != 3"), str(tmp_path / "out"))
+    assert not list(tmp_path.rglob("*.warc.gz"))
+
+
+def test_a_folder_means_what_it_means_to_spark(spark, tmp_path, chunks):
+    relative = os.path.relpath(tmp_path / "out")
+    warc.write_archives(chunks, relative)
+    assert_same_rows(warc.read_archives(spark, relative), chunks)
+    assert warc.arrow_uri("s3a://bucket/a crawl/1.warc.gz") == "s3://bucket/a%20crawl/1.warc.gz"
+
+
+def test_one_large_partition_becomes_several_archives(spark, tmp_path, chunks):
+    folder = str(tmp_path / "out")
+    manifest = warc.write_archives(chunks.coalesce(1), folder, archive_bytes=2000).collect()
+    assert len(manifest) == len(list(tmp_path.rglob("*.warc.gz"))) > 4
+    assert sum(archive.records for archive in manifest) == len(PAGES)
+    assert_same_rows(warc.read_archives(spark, folder), chunks)
