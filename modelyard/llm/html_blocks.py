@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that run on within a block of text. All others begin and end one.
 INLINE_TAGS = frozenset(
@@ -42,6 +43,18 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Whole subheadings that announce comments, adverts or links to other pages, in English, German,
+# French and Spanish. Numbers and punctuation in them are ignored.
+FURNITURE_HEADINGS = frozenset(
+    "comments, reader comments, leave a comment, leave a reply, advertisement, sponsored content, "
+    "related articles, related posts, related stories, share this, you may also like, "
+    "kommentare, leserkommentare, anzeige, ähnliche artikel, "
+    "commentaires, laisser un commentaire, publicité, articles similaires, à lire aussi, "
+    "comentarios, deja un comentario, publicidad, artículos relacionados".split(", ")
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+_LETTERS = re.compile(r"[^\W\d_]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -53,6 +66,7 @@ class Element:
     """An element that holds blocks. Its `role` is `article`, `main`, `furniture` or empty."""
 
     tag: str
+    attributes: dict[str, str]
     role: str
     parent: int
     depth: int
@@ -60,12 +74,30 @@ class Element:
 
 @dataclass
 class Block:
-    """Text directly inside an `element`, so many tree `steps` from the block before it."""
+    """Text directly inside an `element`, so many tree `steps` from the block before it.
+
+    It is `furniture` if inline markup says so of all its text, or a heading above it does.
+    """
 
     text: str
     link_share: float
     element: int
     steps: int
+    furniture: bool
+
+
+class _OpenTag(NamedTuple):
+    """A tag that has not ended yet, and what holds for the text inside it."""
+
+    tag: str = ""
+    element: int = 0
+    in_link: bool = False
+    in_furniture: bool = False
+    unseen: bool = False
+
+
+def _wording(text: str) -> str:
+    return " ".join(_LETTERS.findall(text.lower()))
 
 
 def _role(tag: str, attributes: dict[str, str]) -> str:
@@ -95,10 +127,10 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.elements, self.blocks = [Element("", "", 0, 0)], []
-        # Each open tag with what holds inside it: the element, and being in a link or unseen.
-        self._open, self._open_count = [("", 0, False, False)], Counter()
-        self._pieces, self._linked, self._shallowest = [], 0, 0
+        self.elements, self.blocks = [Element("", {}, "", 0, 0)], []
+        self._open, self._open_count = [_OpenTag()], Counter()
+        self._pieces, self._linked, self._all_furniture, self._shallowest = [], 0, True, 0
+        self._announcer: Element | None = None
         # Browsers read `<![...>` as a comment and take numbers of any length; this parser does not.
         self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
         # What is left unread and begins like a tag is markup that was cut off.
@@ -118,43 +150,69 @@ class Page(HTMLParser):
         if not silent and tag not in INLINE_TAGS:
             while (holder := self._holder()) == "p" or tag in ENDED_BY.get(holder, ()):
                 self.handle_endtag(holder)
-        _, element, in_link, unseen = self._open[-1]
-        if not (unseen or silent or tag in INLINE_TAGS):
+        _, element, in_link, in_furniture, unseen = self._open[-1]
+        if tag in INLINE_TAGS:
+            in_furniture = in_furniture or _role(tag, attributes) == "furniture"
+        elif not (unseen or silent):
             self._end_block()
             depth = self.elements[element].depth + 1
-            self.elements.append(Element(tag, _role(tag, attributes), element, depth))
-            element = len(self.elements) - 1
+            self.elements.append(Element(tag, attributes, _role(tag, attributes), element, depth))
+            element, in_furniture = len(self.elements) - 1, False
         in_link = in_link or tag == "a" and "href" in attributes
-        self._open.append((tag, element, in_link, unseen or silent or _is_hidden(attributes)))
+        unseen = unseen or silent or _is_hidden(attributes)
+        self._open.append(_OpenTag(tag, element, in_link, in_furniture, unseen))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         closed = None if self._open_count[tag] else tag
         while closed != tag:
-            outer = self._open[-2][1]
-            if outer != self._open[-1][1]:
+            outer = self._open[-2].element
+            if outer != self._open[-1].element:
                 self._end_block()
                 self._shallowest = min(self._shallowest, self.elements[outer].depth)
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_count[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        _, _, in_link, unseen = self._open[-1]
-        if not unseen:
+        inside = self._open[-1]
+        if not inside.unseen:
             self._pieces.append(data)
-            self._linked += len(data.strip()) if in_link else 0
+            self._linked += len(data.strip()) if inside.in_link else 0
+            self._all_furniture &= inside.in_furniture or data.isspace()
 
     def _holder(self) -> str:
-        return self.elements[self._open[-1][1]].tag
+        return self.elements[self._open[-1].element].tag
 
     def _end_block(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1][1]
+            element = self._open[-1].element
             depth = self.elements[element].depth
             before = self.elements[self.blocks[-1].element].depth if self.blocks else 0
             steps = before + depth - 2 * self._shallowest
-            self.blocks.append(Block(text, min(self._linked / len(text), 1.0), element, steps))
+            link_share, furniture = min(self._linked / len(text), 1.0), self._is_furniture(text)
+            self.blocks.append(Block(text, link_share, element, steps, furniture))
             self._shallowest = depth
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._all_furniture = [], 0, True
+
+    def _is_furniture(self, text: str) -> bool:
+        """Judge the block that is ending. What a heading announces ends with its parent."""
+        if self._announcer and self._shallowest < self._announcer.depth - 1:
+            self._announcer = None
+        holder = self.elements[self._open[-1].element]
+        if holder.tag in HEADING_TAGS:
+            self._read_heading(holder, _wording(text))
+            return bool(self._announcer)
+        return bool(self._announcer) or self._all_furniture and holder.tag != "pre"
+
+    def _read_heading(self, heading: Element, wording: str) -> None:
+        earlier = self._announcer
+        if earlier is None or heading.parent == earlier.parent and heading.tag <= earlier.tag:
+            self._announcer = heading if wording in FURNITURE_HEADINGS else None
+        if heading.tag == "h1":
+            self._announcer = None
+        # An id such as "related-work" that spells out its heading is an anchor and names no role.
+        for element in (heading, self.elements[heading.parent]):
+            if " " in wording and _wording(element.attributes.get("id", "")) == wording:
+                element.role = _role(element.tag, element.attributes | {"id": ""})

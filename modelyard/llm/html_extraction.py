@@ -7,6 +7,7 @@ article, and drops a wordy one amid menus, where labelling blocks one by one wou
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,21 +74,43 @@ def _marked_zones(page: Page, prose: list[float]) -> list[str]:
             role = ""
         zones.append(outer if outer == "furniture" else role or outer)
         holder = page.elements[element.parent]
-        if element.tag == "h1" and outer == "furniture" and zones[holder.parent] == "article":
-            zones[-1] = "article"
+        if element.tag == "h1" and outer == "furniture":
+            if zones[holder.parent] == "article":
+                zones[-1] = "article"
+            elif zones[holder.parent] == "main" and holder.tag == "header":
+                zones[-1] = "main"
     return zones
 
 
-def block_zones(page: Page) -> list[str]:
-    """The zone of each block, as named in `ZONE_EVIDENCE`."""
+def _follow_headline(page: Page, prose: list[float], zones: list[str]) -> list[str]:
+    """Settle which article is the page's own.
+
+    If one holds a headline, shorter ones without are teasers or replies. If none does, the
+    headline of the main part is theirs.
+    """
+    owners, held = [0], Counter()
+    for number, element in enumerate(page.elements[1:], 1):
+        owners.append(number if element.tag == "article" else owners[element.parent])
+        held[owners[-1]] += prose[number] if zones[number] == "article" else 0
+    headlines = {number for number, element in enumerate(page.elements) if element.tag == "h1"}
+    stories = {owners[number] for number in headlines if zones[number] == "article"}
+    if not stories:
+        adopted = {n for n in headlines if zones[n] == "main"} if held.total() else ()
+        return ["article" if number in adopted else zone for number, zone in enumerate(zones)]
+    longest = max(held[story] for story in stories)
+    lesser = {owner for owner, amount in held.items() if owner and amount < longest} - stories
+    return ["outside" if z == "article" and o in lesser else z for z, o in zip(zones, owners)]
+
+
+def _element_zones(page: Page) -> list[str]:
     prose = [0.0] * len(page.elements)
     for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    zones = _marked_zones(page, prose)
+        prose[block.element] += 0 if block.furniture else len(block.text) * (1 - block.link_share)
+    zones = _follow_headline(page, prose, _marked_zones(page, prose))
     for marker in ("article", "main"):
         if any(amount and zone == marker for amount, zone in zip(prose, zones)):
             names = {marker: "article", "furniture": "furniture"}
-            return [names.get(zones[block.element], "outside") for block in page.blocks]
+            return [names.get(zone, "outside") for zone in zones]
 
     prose = [0.0 if zone == "furniture" else amount for amount, zone in zip(prose, zones)]
     held = _totals(page, prose)
@@ -98,7 +121,13 @@ def block_zones(page: Page) -> list[str]:
             dense.add(number)
         if zones[number] != "furniture":
             zones[number] = "dense" if number in dense else "sparse"
-    return [zones[block.element] for block in page.blocks]
+    return zones
+
+
+def block_zones(page: Page) -> list[str]:
+    """The zone of each block, as named in `ZONE_EVIDENCE`."""
+    zones = _element_zones(page)
+    return ["furniture" if block.furniture else zones[block.element] for block in page.blocks]
 
 
 def smoothness_edges(page: Page) -> Iterator[tuple[int, int, float]]:
