@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import warc
+from modelyard.llm.byte_pairs import BytePairs, packed_ids
 from modelyard.llm.embedding_dedup import link_embeddings
 from modelyard.llm.frames import settle
 from modelyard.llm.html_extraction import Extractor
 from modelyard.llm.language_id import LanguageIdentifier
+from modelyard.llm.merkle import Manifest
 from modelyard.llm.mixing import Mixture, cyclic_weights
 from modelyard.llm.near_dedup import NearDuplicates
 from modelyard.llm.nearest_neighbours import nearest_neighbours
+from modelyard.llm.periodic_runs import find_runs
 from modelyard.llm.sentence_pieces import SentencePieces
 from modelyard.llm.substring_dedup import remove_repeats
 from modelyard.llm.url_filter import judge_urls
@@ -36,6 +39,9 @@ URL_RULES = (
 # The training mix: one and a half times the corpus, with no document more than twice.
 TRAINING_MIX = Mixture(cyclic_weights([5, 2, 1]), volume=1.5, max_copies=2)
 
+# What the manifest vouches for in each document.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `documents`, `pages` or `embeddings`, in enough partitions to occupy every core."""
@@ -177,6 +183,50 @@ def plan_training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_byte_pairs(
+    spark: SparkSession, data_dir: str, *, ranks_path: str | None = None
+) -> DataFrame:
+    """Encode every document as byte-level BPE ids, with the byte at which each token begins."""
+    encoded = BytePairs(ranks_path).encode(read_corpus_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "token_offsets")
+
+
+def digest_byte_pairs(
+    spark: SparkSession, data_dir: str, *, ranks_path: str | None = None
+) -> DataFrame:
+    """Give digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    codec = BytePairs(ranks_path)
+    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def build_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a Merkle manifest of the documents, and give its root with each language's subroot."""
+    store = Store.for_job(spark, data_dir, output_dir, "manifest")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    manifest = Manifest.build(docs, store, "doc_id", "lang", MANIFEST_FIELDS)
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return manifest.shards.select(F.col("shard.value").alias("lang"), "subroot", root)
+
+
+def verify_documents(
+    spark: SparkSession, data_dir: str, *, manifest_dir: str | None = None
+) -> DataFrame:
+    """Prove every document against a manifest that was built earlier, and so find changed ones."""
+    manifest = Manifest.load(Store.for_job(spark, data_dir, manifest_dir, "manifest"))
+    return manifest.prove(read_corpus_table(spark, data_dir, "documents"))
+
+
+def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches that every document repeats back to back, and keep one copy of each."""
+    found = find_runs(read_corpus_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "runs", "collapsed")
+
+
 JOBS = (
     judge_page_urls,
     remove_repeated_passages,
@@ -188,4 +238,9 @@ JOBS = (
     archive_pages,
     tokenize_documents,
     plan_training_mix,
+    encode_byte_pairs,
+    digest_byte_pairs,
+    build_manifest,
+    verify_documents,
+    collapse_periodic_runs,
 )

@@ -1,10 +1,12 @@
 """Made-up texts and vectors for the corpus tests, and brute-force versions of the operators."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,3 +44,61 @@ def smallest_connected(ids: Sequence[int], links: Iterable[tuple[int, int]]) ->
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def leaf_of(fields: Iterable) -> str:
+    return sha256("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(hashes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top of one tree, and for each leaf the siblings before and after it on every level."""
+    if len(hashes) == 1:
+        return hashes[0], [[]]
+    runs = [hashes[start : start + arity] for start in range(0, len(hashes), arity)]
+    top, above = merkle_tree([sha256("".join(run)) for run in runs], arity)
+    return top, [
+        [("".join(run[:place]), "".join(run[place + 1 :])), *path]
+        for run, path in zip(runs, above)
+        for place in range(len(run))
+    ]
+
+
+def merkle_proofs(rows: Iterable[tuple], arity: int = 2) -> list[tuple]:
+    """Key, leaf, subroot, root and proof in manifest order, for rows of shard, key and leaf."""
+    shards = {}
+    for shard, key, leaf in sorted(rows, key=lambda row: [(v is not None, v) for v in row]):
+        shards.setdefault(shard, []).append((key, leaf))
+    trees = [merkle_tree([leaf for _, leaf in members], arity) for members in shards.values()]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (key, leaf, subroot, root, path + onward)
+        for members, (subroot, paths), onward in zip(shards.values(), trees, upper)
+        for (key, leaf), path in zip(members, paths)
+    ]
+
+
+def folded(leaf: str, proof: Iterable[tuple[str, str]]) -> str:
+    for before, after in proof:
+        leaf = sha256(before + leaf + after)
+    return leaf
+
+
+def periodic_runs(words: Sequence, min_length: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Start, length and period of every run, by trying each period at each word."""
+    codes, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        equal = np.concatenate([[False], codes[period:] == codes[:-period], [False]])
+        stretches = np.flatnonzero(np.diff(equal)).reshape(-1, 2) + [0, period]
+        long = np.diff(stretches).ravel() >= max(min_length, min_repeats * period)
+        for start, stop in stretches[long].tolist():
+            smallest.setdefault((start, stop - start), period)
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple]) -> list[str]:
+    gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in gone]
