@@ -32,7 +32,7 @@ BAND_LEAVES = 64
 
 _HEADER = "key string, fields array<string>, root string, root_id long, tables array<string>"
 _NODES = (
-    "first_leaf long, last_leaf long, node_id long, hash string, parent_id long, level int, "
+    "first_leaf long, last_leaf long, node_id long, hash string, parent_id long, depth int, "
     "before string, after string"
 )
 
@@ -41,11 +41,12 @@ _CLIMB = """
 WITH RECURSIVE climb(claim, band, node_id, proof, folded) AS (
     SELECT claim, band, node_id, proof, folded FROM {starts}
     UNION ALL
-    SELECT claim, climb.band, ramp.parent_id, concat(proof, path),
+    SELECT /*+ SHUFFLE_HASH(ramp) */ claim, climb.band, ramp.parent_id, concat(proof, path),
         aggregate(path, folded, (hash, step) ->
-            sha2(lower(hex(step.before)) || hash || lower(hex(step.after)), 256))
-    FROM climb JOIN {ramps} AS ramp ON ramp.node_id = climb.node_id AND ramp.band = climb.band)
-SELECT claim, proof, folded FROM climb WHERE node_id = :root_id LIMIT ALL
+            unhex(sha2(lower(hex(concat(step.before, hash, step.after))), 256)))
+    FROM climb JOIN {ramps} AS ramp ON ramp.node_id = climb.node_id AND ramp.band = climb.band
+    WHERE climb.node_id <> :root_id)
+SELECT claim, proof, lower(hex(folded)) AS folded FROM climb WHERE node_id = :root_id LIMIT ALL
 """
 
 
@@ -66,6 +67,10 @@ def _as_hex(proof: Column) -> Column:
     return F.transform(proof, lambda at: F.struct(*(F.lower(F.hex(at[s])).alias(s) for s in sides)))
 
 
+def _is_leaf() -> Column:
+    return F.col("node_id") % _HEIGHTS == 0
+
+
 def _node(first_leaf: Column, last_leaf: Column, height: int, digest: Column) -> Column:
     return F.struct(
         first_leaf.alias("first_leaf"),
@@ -79,9 +84,12 @@ def _link_levels(tips: DataFrame, arity: int, height: int) -> tuple[list[DataFra
     """The node rows of every level below the trees' tops, and each `tree` with its top `node`.
 
     `tips` holds the lowest level: each `node` with its `position` among the tree's `width` nodes.
+    Depths count from the top of each tree.
     """
     widest, levels, tops = tips.agg(F.max("width")).first()[0] or 1, [], []
     run, place = F.col("run"), F.col("place")
+    full_widths = F.lit([arity**n for n in range(widest.bit_length()) if arity**n <= widest])
+    depth = 1 + F.size(F.filter(full_widths, lambda full: full < F.col("width")))
     while widest > 1:
         tops.append(tips.where("width = 1").select("tree", "node"))
         runs = tips.where("width > 1").groupBy(
@@ -98,7 +106,7 @@ def _link_levels(tips: DataFrame, arity: int, height: int) -> tuple[list[DataFra
             children.select(
                 "child.*",
                 F.col("node.node_id").alias("parent_id"),
-                F.lit(len(levels)).alias("level"),
+                depth.alias("depth"),
                 F.array_join(F.slice(run.hash, 1, place), "").alias("before"),
                 F.array_join(F.slice(run.hash, place + 2, arity), "").alias("after"),
             )
@@ -113,7 +121,7 @@ class Manifest:
 
     `leaves` has each row's `key`, `shard`, `leaf` hash and `number` in the overall order, and
     `shards` each `shard` with its `subroot`. `nodes` has every node but the root: its `node_id`,
-    `hash`, `parent_id`, `level` within its tree, the leaves below it, and the hashes `before` and
+    `hash`, `parent_id`, `depth` below the root, the leaves under it, and the hashes `before` and
     `after` it in its run. Keys and shards are wrapped in structs, in which null equals null.
     """
 
@@ -160,6 +168,7 @@ class Manifest:
         lower, subroots = _link_levels(tips, arity, 0)
         subroots = materialize(sequential_ids(subroots, ["tree"], "position", 0, total="width"))
         upper, top = _link_levels(subroots.withColumn("tree", F.lit(0)), arity, _ABOVE_SHARDS)
+        lower = [level.withColumn("depth", F.col("depth") + len(upper)) for level in lower]
 
         store.write_tables(
             nodes=union_all([small_table(store.spark, [], _NODES), *lower, *upper]),
@@ -178,16 +187,18 @@ class Manifest:
         return cls(*header, *(store.spark.read.parquet(store.root + table) for table in tables))
 
     def _ramps(self, levels: int) -> DataFrame:
-        """From every `levels`-th level, the siblings on the `path` up that many parent links."""
+        """From leaves and every `levels`-th depth, the siblings on the `path` to the next such."""
         step = F.struct(*(F.unhex(side).alias(side) for side in ("before", "after")))
         links = self.nodes.withColumn("path", F.array(step)).drop("hash", "before", "after")
-        ramps = links.where(F.col("level") % levels == levels - 1)
-        for offset in reversed(range(levels - 1)):
-            above = ramps.select("node_id", "parent_id", "path").toDF("parent_id", "top", "onward")
-            ramps = links.where(F.col("level") % levels == offset).join(above, "parent_id", "left")
-            path = F.coalesce(F.concat("path", "onward"), "path")
-            ramps = ramps.withColumns({"path": path, "parent_id": F.coalesce("top", "parent_id")})
-        return settle(ramps.select("node_id", "parent_id", "path", "first_leaf", "last_leaf"))
+        at_offset = [links.where((F.col("depth") - 1) % levels == n) for n in range(levels)]
+        ramps, from_leaves = at_offset[0], []
+        for below in at_offset[1:]:
+            from_leaves.append(ramps.where(_is_leaf()))
+            above = ramps.where(~_is_leaf()).select("node_id", "parent_id", "path")
+            above = above.toDF("parent_id", "top", "onward").hint("shuffle_hash")
+            longer = {"path": F.concat("path", "onward"), "parent_id": F.col("top")}
+            ramps = below.join(above, "parent_id").withColumns(longer).select(*links.columns)
+        return settle(union_all([ramps, *from_leaves]).drop("depth"))
 
     def _claims(self, rows: DataFrame) -> DataFrame:
         """Each distinct row's `key`, `copies`, `own` hash and the stored leaf that it claims."""
@@ -204,7 +215,7 @@ class Manifest:
         claims = claims.withColumn("stored", F.coalesce("equal", "namesake"))
         return settle(claims.select("key", "own", "copies", "stored.*"))
 
-    def prove(self, rows: DataFrame, levels_per_step: int = 6) -> DataFrame:
+    def prove(self, rows: DataFrame, levels_per_step: int = 8) -> DataFrame:
         """Per row: its key, the stored `leaf`, `subroot` and `root`, and the `proof` between them.
 
         A proof has the sibling hashes `before` and `after` the path on every level. `folded_root`
@@ -216,19 +227,19 @@ class Manifest:
         therefore follows `levels_per_step` parent links; their number does not change the result.
         """
         ramps, claims = self._ramps(levels_per_step), self._claims(rows)
-        is_leaf = F.col("node_id") % _HEIGHTS == 0
-        no_path = F.array().cast(ramps.schema["path"].dataType)
+        path = F.coalesce("path", F.array().cast(ramps.schema["path"].dataType))
         known = claims.where("number is not null").withColumn("node_id", F.col("number") * _HEIGHTS)
         # The first step is taken here, so that the recursion joins only the far fewer inner nodes.
-        starts = known.join(ramps.where(is_leaf), "node_id", "left").select(
+        starts = known.hint("shuffle_hash").join(ramps.where(_is_leaf()), "node_id", "left")
+        starts = starts.select(
             F.struct("key", "copies", "shard", F.unhex("leaf").alias("leaf")).alias("claim"),
             F.expr(f"number div {BAND_LEAVES}").alias("band"),
             F.coalesce("parent_id", "node_id").alias("node_id"),
-            F.coalesce("path", no_path).alias("proof"),
-            fold_proof(F.col("own"), _as_hex(F.coalesce("path", no_path))).alias("folded"),
+            path.alias("proof"),
+            F.unhex(fold_proof(F.col("own"), _as_hex(path))).alias("folded"),
         )
         bands = F.expr(f"sequence(first_leaf div {BAND_LEAVES}, last_leaf div {BAND_LEAVES})")
-        inner = ramps.where(~is_leaf).withColumn("band", F.explode(bands))
+        inner = ramps.where(~_is_leaf()).withColumn("band", F.explode(bands))
         arrived = rows.sparkSession.sql(
             _CLIMB, {"root_id": self.root_id}, starts=starts, ramps=materialize(inner)
         )

@@ -32,7 +32,7 @@ def test_fields_are_framed_so_that_null_empty_and_shifted_values_differ(spark):
     assert [row[0] for row in rows.collect()] == [sha256("2:-5-0:"), sha256("1:12:é1:-")]
 
 
-@pytest.mark.parametrize(("arity", "levels_per_step"), [(2, 6), (2, 1), (3, 2)])
+@pytest.mark.parametrize(("arity", "levels_per_step"), [(2, 8), (2, 1), (3, 2)])
 def test_proofs_equal_those_of_a_plain_tree(spark, store, arity, levels_per_step):
     manifest = build(spark, store, ROWS, arity=arity)
     proved = manifest.prove(table(spark, ROWS, SCHEMA), levels_per_step)
