@@ -30,23 +30,34 @@ _HEIGHTS, _ABOVE_SHARDS = 128, 64
 # A node is copied for each band of this many leaves below it, so that no join key is hot.
 BAND_LEAVES = 64
 
-_HEADER = "key string, fields array<string>, root string, root_id long, tables array<string>"
+# The parents that one task hashes. Upper levels thus take ever fewer tasks and files.
+TASK_PARENTS = 25_000
+
+_HEADER = "key string, fields array<string>, root string, tables array<string>"
 _NODES = (
     "first_leaf long, last_leaf long, node_id long, hash string, parent_id long, depth int, "
     "before string, after string"
 )
 
-# `LIMIT ALL` lifts Spark's bound on the rows of a recursion, which ends at the root by itself.
+# A step joins each climber to its band's `links` in the next tier of levels, deepest first, and
+# follows those that start where it stands. `LIMIT ALL` lifts Spark's bound on a recursion's rows.
 _CLIMB = """
-WITH RECURSIVE climb(claim, band, node_id, proof, folded) AS (
-    SELECT claim, band, node_id, proof, folded FROM {starts}
+WITH RECURSIVE climb(claim, band, tier, reached) AS (
+    SELECT claim, band, tier, named_struct(
+        'node_id', node_id,
+        'proof', CAST(array() AS array<struct<before binary, after binary>>),
+        'folded', unhex(own))
+    FROM {starts}
     UNION ALL
-    SELECT /*+ SHUFFLE_HASH(ramp) */ claim, climb.band, ramp.parent_id, concat(proof, path),
-        aggregate(path, folded, (hash, step) ->
-            unhex(sha2(lower(hex(concat(step.before, hash, step.after))), 256)))
-    FROM climb JOIN {ramps} AS ramp ON ramp.node_id = climb.node_id AND ramp.band = climb.band
-    WHERE climb.node_id <> :root_id)
-SELECT claim, proof, lower(hex(folded)) AS folded FROM climb WHERE node_id = :root_id LIMIT ALL
+    SELECT /*+ SHUFFLE_HASH(above) */ claim, climb.band, climb.tier - 1,
+        aggregate(links, reached, (at, link) -> if(link.node_id <> at.node_id, at, named_struct(
+            'node_id', link.parent_id,
+            'proof', array_append(at.proof, link.siblings),
+            'folded', unhex(sha2(lower(hex(
+                concat(link.siblings.before, at.folded, link.siblings.after))), 256)))))
+    FROM climb JOIN {tiers} AS above ON above.band = climb.band AND above.tier = climb.tier
+    WHERE climb.tier > 0)
+SELECT claim.*, reached.* FROM climb WHERE tier = 0 LIMIT ALL
 """
 
 
@@ -67,8 +78,10 @@ def _as_hex(proof: Column) -> Column:
     return F.transform(proof, lambda at: F.struct(*(F.lower(F.hex(at[s])).alias(s) for s in sides)))
 
 
-def _is_leaf() -> Column:
-    return F.col("node_id") % _HEIGHTS == 0
+def _height(arity: int) -> Column:
+    """The levels above a level of `width` nodes."""
+    full_widths = F.lit([arity**n for n in range(63) if arity**n < 2**63])
+    return F.size(F.filter(full_widths, lambda full: full < F.col("width")))
 
 
 def _node(first_leaf: Column, last_leaf: Column, height: int, digest: Column) -> Column:
@@ -86,10 +99,9 @@ def _link_levels(tips: DataFrame, arity: int, height: int) -> tuple[list[DataFra
     `tips` holds the lowest level: each `node` with its `position` among the tree's `width` nodes.
     Depths count from the top of each tree.
     """
-    widest, levels, tops = tips.agg(F.max("width")).first()[0] or 1, [], []
-    run, place = F.col("run"), F.col("place")
-    full_widths = F.lit([arity**n for n in range(widest.bit_length()) if arity**n <= widest])
-    depth = 1 + F.size(F.filter(full_widths, lambda full: full < F.col("width")))
+    widest, count = tips.agg(F.zeroifnull(F.max("width")), F.count("*")).first()
+    run, place, levels, tops = F.col("run"), F.col("place"), [], []
+    depth = _height(arity) + 1
     while widest > 1:
         tops.append(tips.where("width = 1").select("tree", "node"))
         runs = tips.where("width > 1").groupBy(
@@ -100,7 +112,9 @@ def _link_levels(tips: DataFrame, arity: int, height: int) -> tuple[list[DataFra
         runs = runs.agg(F.sort_array(F.collect_list("node")).alias("run"))
         digest, height = F.sha2(F.array_join(run.hash, ""), 256), height + 1
         parent = _node(run[0].first_leaf, F.element_at(run, -1).last_leaf, height, digest)
-        tips = materialize(runs.withColumn("node", parent))
+        widest, count = -(-widest // arity), count / arity
+        tasks = math.ceil(count / TASK_PARENTS)
+        tips = materialize(runs.withColumn("node", parent).coalesce(tasks))
         children = tips.select("*", F.posexplode(run).alias("place", "child"))
         levels.append(
             children.select(
@@ -111,7 +125,6 @@ def _link_levels(tips: DataFrame, arity: int, height: int) -> tuple[list[DataFra
                 F.array_join(F.slice(run.hash, place + 2, arity), "").alias("after"),
             )
         )
-        widest = -(-widest // arity)
     return levels, union_all([*tops, tips.select("tree", "node")])
 
 
@@ -120,15 +133,15 @@ class Manifest:
     """The stored tables of a manifest, and its `root`, which is None for an empty table.
 
     `leaves` has each row's `key`, `shard`, `leaf` hash and `number` in the overall order, and
-    `shards` each `shard` with its `subroot`. `nodes` has every node but the root: its `node_id`,
-    `hash`, `parent_id`, `depth` below the root, the leaves under it, and the hashes `before` and
-    `after` it in its run. Keys and shards are wrapped in structs, in which null equals null.
+    `shards` each `shard` with its `subroot` and its leaves' `depth`. `nodes` has every node but the
+    root: its `node_id`, `hash`, `parent_id`, `depth` below the root, the leaves under it, and the
+    hashes `before` and `after` it in its run. Keys and shards are wrapped in structs, in which null
+    equals null.
     """
 
     key: str
     fields: Sequence[str]
     root: str | None
-    root_id: int
     leaves: DataFrame
     shards: DataFrame
     nodes: DataFrame
@@ -170,14 +183,15 @@ class Manifest:
         upper, top = _link_levels(subroots.withColumn("tree", F.lit(0)), arity, _ABOVE_SHARDS)
         lower = [level.withColumn("depth", F.col("depth") + len(upper)) for level in lower]
 
+        shards = sizes.join(subroots.selectExpr("tree", "node.hash as subroot"), "tree")
         store.write_tables(
             nodes=union_all([small_table(store.spark, [], _NODES), *lower, *upper]),
-            shards=sizes.join(subroots, "tree").selectExpr("shard", "node.hash as subroot"),
+            shards=shards.select("shard", "subroot", (_height(arity) + len(upper)).alias("depth")),
         )
         # Written last, so that a manifest exists only once all of its tables do.
-        root = top.select("node.hash", "node.node_id").first() or (None, 0)
+        root = top.agg(F.max("node.hash")).first()[0]
         folders = map(store.current, ("leaves", "shards", "nodes"))
-        header = key, fields, *root, [folder.removeprefix(store.root) for folder in folders]
+        header = key, fields, root, [folder.removeprefix(store.root) for folder in folders]
         store.write_table("header", small_table(store.spark, [header], _HEADER))
         return cls.load(store)
 
@@ -186,19 +200,13 @@ class Manifest:
         *header, tables = store.read_table("header").first()
         return cls(*header, *(store.spark.read.parquet(store.root + table) for table in tables))
 
-    def _ramps(self, levels: int) -> DataFrame:
-        """From leaves and every `levels`-th depth, the siblings on the `path` to the next such."""
-        step = F.struct(*(F.unhex(side).alias(side) for side in ("before", "after")))
-        links = self.nodes.withColumn("path", F.array(step)).drop("hash", "before", "after")
-        at_offset = [links.where((F.col("depth") - 1) % levels == n) for n in range(levels)]
-        ramps, from_leaves = at_offset[0], []
-        for below in at_offset[1:]:
-            from_leaves.append(ramps.where(_is_leaf()))
-            above = ramps.where(~_is_leaf()).select("node_id", "parent_id", "path")
-            above = above.toDF("parent_id", "top", "onward").hint("shuffle_hash")
-            longer = {"path": F.concat("path", "onward"), "parent_id": F.col("top")}
-            ramps = below.join(above, "parent_id").withColumns(longer).select(*links.columns)
-        return settle(union_all([ramps, *from_leaves]).drop("depth"))
+    def _tiers(self, tier: Column) -> DataFrame:
+        """For each `band` of leaves and `tier` of levels, the `links` of the nodes above it."""
+        siblings = F.struct(*(F.unhex(side).alias(side) for side in ("before", "after")))
+        link = F.struct("depth", "node_id", "parent_id", siblings.alias("siblings"))
+        bands = F.expr(f"sequence(first_leaf div {BAND_LEAVES}, last_leaf div {BAND_LEAVES})")
+        banded = self.nodes.withColumn("band", F.explode(bands)).groupBy("band", tier)
+        return settle(banded.agg(F.sort_array(F.collect_list(link), asc=False).alias("links")))
 
     def _claims(self, rows: DataFrame) -> DataFrame:
         """Each distinct row's `key`, `copies`, `own` hash and the stored leaf that it claims."""
@@ -226,26 +234,18 @@ class Manifest:
         returned, and no rows give none. Each step of the recursion shuffles the proofs so far, and
         therefore follows `levels_per_step` parent links; their number does not change the result.
         """
-        ramps, claims = self._ramps(levels_per_step), self._claims(rows)
-        path = F.coalesce("path", F.array().cast(ramps.schema["path"].dataType))
-        known = claims.where("number is not null").withColumn("node_id", F.col("number") * _HEIGHTS)
-        # The first step is taken here, so that the recursion joins only the far fewer inner nodes.
-        starts = known.hint("shuffle_hash").join(ramps.where(_is_leaf()), "node_id", "left")
-        starts = starts.select(
-            F.struct("key", "copies", "shard", F.unhex("leaf").alias("leaf")).alias("claim"),
+        tier = F.ceil(F.col("depth") / levels_per_step).alias("tier")
+        claims = self._claims(rows)
+        starts = lookup(claims, self.shards, ["shard"], ["own"], "inner").select(
+            F.struct("key", "copies", "subroot", F.unhex("leaf").alias("leaf")).alias("claim"),
             F.expr(f"number div {BAND_LEAVES}").alias("band"),
-            F.coalesce("parent_id", "node_id").alias("node_id"),
-            path.alias("proof"),
-            F.unhex(fold_proof(F.col("own"), _as_hex(path))).alias("folded"),
-        )
-        bands = F.expr(f"sequence(first_leaf div {BAND_LEAVES}, last_leaf div {BAND_LEAVES})")
-        inner = ramps.where(~_is_leaf()).withColumn("band", F.explode(bands))
-        arrived = rows.sparkSession.sql(
-            _CLIMB, {"root_id": self.root_id}, starts=starts, ramps=materialize(inner)
+            tier,
+            (F.col("number") * _HEIGHTS).alias("node_id"),
+            "own",
         )
-        proved = arrived.select("claim.*", _as_hex(F.col("proof")).alias("proof"), "folded")
+        proved = rows.sparkSession.sql(_CLIMB, starts=starts, tiers=self._tiers(tier))
+        proved = proved.withColumn("folded", F.lower(F.hex("folded")))
         unknown = claims.where("number is null").select("key", "copies")
-        proved = lookup(proved, self.shards, ["shard"], ["key", "folded"])
         every = proved.unionByName(unknown, allowMissingColumns=True)
         root = F.lit(self.root).cast("string")
         return every.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -253,7 +253,7 @@ class Manifest:
             F.lower(F.hex("leaf")).alias("leaf"),
             "subroot",
             root.alias("root"),
-            "proof",
+            _as_hex(F.col("proof")).alias("proof"),
             F.col("folded").alias("folded_root"),
             F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"),
         )
