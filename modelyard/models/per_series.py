@@ -22,7 +22,7 @@ from modelyard.session import materialize
 FUTURE = -1
 
 
-def _keyed(result: pa.Table | None, group: pa.Table, timeline: Timeline) -> pa.Table | None:
+def keyed(result: pa.Table | None, group: pa.Table, timeline: Timeline) -> pa.Table | None:
     """Add a group's series key to the rows that a task made for it."""
     if result is None:
         return None
@@ -44,7 +44,7 @@ def map_series(
     order = [(column, "ascending") for column in timeline.order if column in rows.columns]
 
     def run(group: pa.Table) -> pa.Table | None:
-        return _keyed(task(group.sort_by(order) if order else group), group, timeline)
+        return keyed(task(group.sort_by(order) if order else group), group, timeline)
 
     schema = f"{column_types(rows, timeline.series)}, {schema}"
     return map_groups(rows, keys, run, schema, tasks_per_core)
@@ -82,7 +82,7 @@ def map_slices(
     copies = copies.select(*models.columns, F.explode(positions(F.col("slices"))).alias("slice"))
 
     def run(rows: pa.Table, fits: pa.Table) -> pa.Table:
-        return _keyed(task(rows, fits.drop_columns(keys)), rows, timeline)
+        return keyed(task(rows, fits.drop_columns(keys)), rows, timeline)
 
     return map_cogroups(sliced, copies, keys, run, f"{column_types(sliced, series)}, {schema}")
 

@@ -39,7 +39,7 @@ def reuse_freed_memory() -> None:
     np.empty(16 << 20, np.uint8)
 
 
-def _conforming(schema: str) -> Callable[[pa.Table | None], pa.Table]:
+def conforming(schema: str) -> Callable[[pa.Table | None], pa.Table]:
     """A function that gives a task's result exactly the declared columns and types."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -57,7 +57,7 @@ def map_groups(
     tasks_per_core: int = 1,
 ) -> DataFrame:
     """Run `task` on the rows of each group."""
-    conform = _conforming(schema)
+    conform = conforming(schema)
     groups = spread_by(df, keys, tasks_per_core).groupBy(*keys)
     return groups.applyInArrow(lambda rows: conform(task(rows)), schema)
 
@@ -74,7 +74,7 @@ def map_cogroups(
 
     If the one key is a `block` number, pass how many `blocks` there are for an even deal.
     """
-    conform = _conforming(schema)
+    conform = conforming(schema)
 
     def grouped(df: DataFrame):
         # Fresh column identities let both sides derive from the same table.

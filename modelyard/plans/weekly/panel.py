@@ -59,6 +59,11 @@ class Features:
     def needed(self) -> list[str]:
         return sorted(set(self.measures).union(*self.by_city.values()))
 
+    @property
+    def names(self) -> list[str]:
+        """The vector's entries, for cities without measures of their own."""
+        return [lag_name(measure, k) for measure in self.measures for k in range(self.lags + 1)]
+
     def vector(self) -> Column:
         def assemble(measures: Sequence[str]) -> Column:
             return assemble_features(
@@ -123,15 +128,19 @@ class Panel:
     def labelled_weeks(self) -> DataFrame:
         return self.attach_labels(self.weather([])).where(F.isnotnull("total_cases"))
 
+    def usable_weeks(self, features: Features) -> DataFrame:
+        """The weeks that have all `features`. No week depends on a later one, or on any label."""
+        weeks = self.filled(features.needed, features.lags)
+        weeks = weeks.select(*self.timeline.keys, features.vector().alias("features"))
+        return weeks.where(has_no_nulls(F.col("features")))
+
     def model_rows(self, features: Features, fold: Column) -> DataFrame:
         """The weeks that have all features, laid out for the per-series estimators.
 
         Labelled weeks are numbered within their city and take their fold from `fold`. Template
         weeks get the fold `FUTURE`. Lags reach back from them into the training weeks.
         """
-        weeks = self.filled(features.needed, features.lags)
-        weeks = weeks.select(*self.timeline.keys, features.vector().alias("features"))
-        usable = self.attach_labels(weeks.where(has_no_nulls(F.col("features"))))
+        usable = self.attach_labels(self.usable_weeks(features))
         is_future = F.col("split") == "test"
         kept = usable.where(is_future | F.isnotnull("total_cases"))
         numbered = number_rows(kept, self.timeline.within("split"))

@@ -1,8 +1,9 @@
 """Spark sessions, the shared working folder and the spreading of small scans."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Turn adaptive execution off for a loop that sets its own partitions.
+
+    Each action is then a single job, and checkpointed and cached tables keep their partitioning.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of independent Spark actions, run together so that none leaves cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
