@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.ranking import sequential_ids
-from modelyard.session import materialize
-from modelyard.sources.files import CSV_DIALECT, in_file_order, present_files, read_image_folders
+from modelyard.sources.files import CSV_DIALECT, in_file_order, present_files
+from modelyard.sources.images import read_image_folders
 from modelyard.sources.store import Store
 
 
@@ -40,14 +40,14 @@ def load_image_folders(
 
     Files are named by their paths and numbered in that order. Where they are stored under opaque
     keys, `catalogue` is a Parquet table of each relative `path` with its `file_id`, `folder` and
-    `file_name`. Files that are no images have no pixels, and are also listed in `quarantine`.
+    `file_name`. Every file gets a row, whatever its name. Those that are empty or no images have no
+    pixels, and are also listed in `quarantine`.
     """
     store = Store.for_job(spark, data_dir, output_dir, "load_image_folders")
     files, names = read_image_folders(spark, data_dir), ["file_id", "folder", "file_name"]
     if catalogue:
         known = spark.read.parquet(catalogue)
     else:
-        files = materialize(files)
         known = sequential_ids(files.select("path"), ["path"], "file_id", start=0).withColumns(
             {
                 "folder": F.regexp_replace("path", "/?[^/]*$", ""),
