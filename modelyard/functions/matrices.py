@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The relative error allowed for in distances that come from matrix products.
+SLACK = 1e-10
+
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of all lists, end to end."""
@@ -36,6 +39,16 @@ def rowwise_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", rows, matrix)
 
 
+def squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances between two blocks of rows, and each left row's error bound."""
+    left, right = left - right[0], right - right[0]
+    left_sizes, right_sizes = np.square(left).sum(axis=1)[:, None], np.square(right).sum(axis=1)
+    squares = (-2 * left) @ right.T
+    squares += right_sizes
+    squares += left_sizes
+    return squares, SLACK * (left_sizes + right_sizes.max())
+
+
 def places_in_runs(labels: np.ndarray) -> np.ndarray:
     """For sorted labels, each entry's place from 0 among the entries equal to it."""
     return np.arange(len(labels)) - np.searchsorted(labels, labels)

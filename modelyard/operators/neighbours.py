@@ -1,8 +1,9 @@
 """Nearest neighbours within point sets, and the spectra of neighbourhoods.
 
 Distances exist only inside tasks, as matrix products of bounded tiles, and only each point's k best
-leave a task. The exact search lets every two tiles of a set meet once. The approximate one compares
-points only within the leaves of random projection trees.
+leave a task. The exact search looks in a point's own pivot cell first, and then only in the cells
+that come closer than its k-th neighbour so far. The approximate one compares points only within the
+leaves of random projection trees.
 """
 
 from collections.abc import Sequence
@@ -15,35 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import positions
-from modelyard.functions.matrices import places_in_runs, shortlist, to_lists, to_matrix
-from modelyard.functions.numeric import hash_bucket, random_key
+from modelyard.functions.matrices import (
+    places_in_runs,
+    shortlist,
+    squared_distances,
+    to_lists,
+    to_matrix,
+)
+from modelyard.functions.numeric import hash_bucket, random_key, random_uniform
 from modelyard.limits import TILE_ROWS
 from modelyard.operators.columns import column_types, union_all
 from modelyard.operators.joins import lookup
+from modelyard.operators.pivots import CELL, PivotCells
 from modelyard.operators.ranking import sequential_ids, top_k
 from modelyard.operators.tasks import map_cogroups, map_groups
 from modelyard.session import materialize
 from modelyard.sources.store import scratch_table
 
 QUERIES_PER_PRODUCT = 256
-# The relative error allowed for in distances that come from matrix products.
-SLACK = 1e-10
+# A task searches one tile of candidates for this many tiles of queries.
+QUERY_TILES = 4
 # Points per set that place the cuts of its trees, and whose true neighbours measure the recall.
 CALIBRATION_POINTS = 128
 # The directions along which a tree cuts in turn, each at up to 255 quantiles.
 DIRECTIONS = 24
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances between two blocks of rows, and each left row's error bound."""
-    left, right = left - right[0], right - right[0]
-    left_sizes, right_sizes = np.square(left).sum(axis=1)[:, None], np.square(right).sum(axis=1)
-    squares = (-2 * left) @ right.T
-    squares += right_sizes
-    squares += left_sizes
-    return squares, SLACK * (left_sizes + right_sizes.max())
-
-
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Query row, candidate row and exact distance of each query's k nearest other points.
 
@@ -58,7 +56,7 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarra
     ids, vectors = ids[useful], vectors[useful]
     for start in range(0, len(own), QUERIES_PER_PRODUCT):
         few = slice(start, start + QUERIES_PER_PRODUCT)
-        rough, slack = _squared_distances(own[few], vectors)
+        rough, slack = squared_distances(own[few], vectors)
         rows, columns = shortlist(rough, k + 1, np.full(len(rough), np.inf), slack)
         others = own_ids[few][rows] != ids[columns]
         rows, columns = rows[others], columns[others]
@@ -90,9 +88,10 @@ def _found_schema(queries: DataFrame) -> str:
 
 def _search(queries: DataFrame, candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Each query's k nearest in every tile of the candidates that share its `keys`."""
-    tiles = F.ceil(F.count("*") / TILE_ROWS.get(queries.sparkSession)).cast("int")
-    grid = queries.groupBy(*keys).agg(tiles.alias("row"))
-    grid = materialize(grid.join(candidates.groupBy(*keys).agg(tiles.alias("column")), list(keys)))
+    tiles = F.count("*") / TILE_ROWS.get(queries.sparkSession)
+    rows = queries.groupBy(*keys).agg(F.ceil(tiles / QUERY_TILES).cast("int").alias("row"))
+    columns = candidates.groupBy(*keys).agg(F.ceil(tiles).cast("int").alias("column"))
+    grid = materialize(rows.join(columns, list(keys)))
 
     def tiled(points: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup(points, grid, keys, ["id"], "inner")
@@ -121,6 +120,43 @@ def _meet_tiles(points: pa.Table, k: int) -> pa.Table | None:
     return pa.concat_tables([_search_tile(low, high, k), _search_tile(high, low, k)])
 
 
+def _search_all_tiles(points: DataFrame, k: int) -> DataFrame:
+    """Each point's k nearest in every tile of its set. Every two tiles meet once."""
+    tiles = F.ceil(F.col("n_points") / TILE_ROWS.get(points.sparkSession)).cast("int")
+    dealt = points.withColumn("tile", hash_bucket(tiles, "id"))
+    dealt = dealt.withColumn("other", F.explode(positions(tiles))).withColumns(
+        {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    )
+    schema = _found_schema(dealt.select("group", "id"))
+    return map_groups(dealt, ["group", "low", "high"], lambda rows: _meet_tiles(rows, k), schema)
+
+
+def _search_near_cells(points: DataFrame, k: int) -> DataFrame:
+    """Neighbours that include each point's k nearest, from only the cells that can hold any."""
+    cells, columns = PivotCells.of(points), ["group", "id", "neighbour_id", "distance"]
+    # Of equal vectors, only the k + 1 lowest ids can be anyone's neighbours.
+    candidates = materialize(top_k(cells.points, ["group", "vec"], ["id"], k + 1))
+    at_home = materialize(_best(_search(cells.points, candidates, CELL, k).select(*columns), k))
+    reaches = at_home.where(F.col("place") == k).select("id", F.col("distance").alias("reach"))
+    balls = cells.points.join(reaches, "id", "left").fillna({"reach": float("inf")})
+
+    # In many dimensions a ball reaches most cells, and meeting all tiles then moves fewer copies.
+    sizes, draw = points.select("id", "n_points"), random_uniform(-1, "id") * F.col("n_points")
+    trial = cells.visits(materialize(balls.join(sizes.where(draw < CALIBRATION_POINTS), "id")))
+    tiles = F.col("n_points") / TILE_ROWS.get(points.sparkSession)
+    hopeless = trial.groupBy("group", "n_points").count()
+    hopeless = hopeless.where(F.col("count") / CALIBRATION_POINTS > tiles).select("group", "count")
+    hopeless = materialize(hopeless)
+
+    def of_pruned_sets(rows: DataFrame) -> DataFrame:
+        return lookup(rows, hopeless, ["group"], ["id"]).where("count is null").drop("count")
+
+    abroad = _search(cells.visits(materialize(of_pruned_sets(balls))), candidates, CELL, k)
+    unpruned = _search_all_tiles(lookup(points, hopeless, ["group"], ["id"], "inner"), k)
+    found = of_pruned_sets(at_home), abroad.where("distance <= reach"), unpruned
+    return union_all(rows.select(*columns) for rows in found)
+
+
 def _tree_paths(points: pa.Table, sample: pa.Table, seed: int) -> pa.Table:
     """Each point's `path` down each new tree of its set, as bytes that sort like the leaves.
 
@@ -203,18 +239,12 @@ class PointSets:
     def neighbours(self, k: int) -> DataFrame:
         """Per point, the `neighbour_id`, `distance` and `place` of its k nearest in its set.
 
-        Ties go to the lower id. A point is sent to as many tasks as its set has tiles.
+        Ties go to the lower id. The result is exact whichever cells or tiles a set is cut into.
         """
-        tiles = F.ceil(F.col("n_points") / TILE_ROWS.get(self.small.sparkSession)).cast("int")
-        dealt = self.points.withColumn("tile", hash_bucket(tiles, "id"))
-        dealt = dealt.withColumn("other", F.explode(positions(tiles))).withColumns(
-            {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-        )
-        schema = _found_schema(dealt.select("group", "id"))
-        found = map_groups(
-            dealt, ["group", "low", "high"], lambda rows: _meet_tiles(rows, k), schema
-        )
-        return found if self.large is None else _best(found.drop("place"), k)
+        found = _search_all_tiles(self.small, k)
+        if self.large is None:
+            return found
+        return found.unionByName(_best(_search_near_cells(self.large, k), k))
 
     def approximate_neighbours(self, k: int, recall: float, leaf_rows: int, seed: int) -> DataFrame:
         """`neighbours` among the points that share a leaf in any of a set's random `trees`.
