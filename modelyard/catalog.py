@@ -9,7 +9,7 @@ from modelyard.plans.ratings import ingest as rating_ingest
 from modelyard.plans.text import corpus, encoding, summaries, taggers
 from modelyard.plans.text import loading as text_loading
 from modelyard.plans.text import runs as tag_runs
-from modelyard.plans.weekly import forecasts, panel, regression
+from modelyard.plans.weekly import forecasts, panel, regression, saved_models
 from modelyard.plans.weekly import ingest as weekly_ingest
 from modelyard.streaming import jobs as streams
 
@@ -22,6 +22,9 @@ _JOBS = (
     forecasts.forecast_nonlinear,
     forecasts.compare_forecast_learners,
     forecasts.forecast_feature_importance,
+    saved_models.train_forecast_trees,
+    saved_models.forecast_saved_models,
+    saved_models.explain_saved_models,
     weekly_ingest.ingest_weekly_files,
     panel.prepare_weekly_panel,
     panel.lag_weekly_panel,
@@ -81,6 +84,7 @@ _JOBS = (
     image_loading.load_pixel_files,
     image_loading.load_image_folders,
     classifier.train_image_classifier,
+    classifier.resume_image_training,
     classifier.classify_images,
     classifier.evaluate_image_classifier,
     classifier.image_saliency_masks,

@@ -22,6 +22,7 @@ from modelyard.operators.images import (
 )
 from modelyard.operators.partial_sums import Examples
 from modelyard.session import materialize
+from modelyard.sources.journal import Journal
 
 # Sobel filters, row by row, for vertical, horizontal and the two diagonal edges.
 EDGE_FILTERS = (
@@ -75,7 +76,13 @@ def pack_images(images: DataFrame, key: str, side: int) -> Examples:
 
 
 def fit_image_classifier(
-    examples: Examples, key: str, side: int, classes: int, epochs: int, seed: int
+    examples: Examples,
+    key: str,
+    side: int,
+    classes: int,
+    epochs: int,
+    seed: int,
+    journal: Journal | None = None,
 ) -> tuple[LogisticModel, DataFrame]:
     """Learn from packed images, augmenting those that are not `held_out` anew each epoch."""
 
@@ -95,7 +102,7 @@ def fit_image_classifier(
     trainer = Trainer(
         (width, classes), True, epochs, _is_correct, PENALTY, encode=encode, augments=True
     )
-    return trainer.fit(examples)
+    return trainer.fit(examples, journal)
 
 
 @dataclass(frozen=True)

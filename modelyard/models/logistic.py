@@ -6,7 +6,7 @@ needs no learning rate, and adds Nesterov's momentum. MLlib's estimator has no m
 no history of held-out rows and no way to draw fresh augmentations each epoch.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,17 +14,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.functions.matrices import in_slices, rowwise_product, to_lists, to_matrix
 from modelyard.functions.numeric import EPSILON
 from modelyard.limits import BROADCAST_BYTES
 from modelyard.operators.columns import small_table
 from modelyard.operators.partial_sums import Examples
+from modelyard.sources.journal import Journal
 
 HISTORY_SCHEMA = (
     "epoch int, n_train bigint, n_valid bigint, "
     "train_loss double, train_score double, valid_loss double, valid_score double"
 )
+
+# An epoch's own `weights`, the next one's that lie `ahead`, and those without momentum.
+_OPTIMISER_STATE = ("weights", "ahead", "settled")
+JOURNAL_SCHEMA = (
+    f"{HISTORY_SCHEMA}, attempt int, terms int, exclusive boolean, "
+    "weights array<double>, ahead array<double>, settled array<double>"
+)
 SLICE_ROWS = 512
 
 # Turns rows into (inputs, targets): as they are for None, and otherwise as that epoch's variants.
@@ -100,29 +109,58 @@ class Trainer:
     encode: Encoder = encode_vectors
     augments: bool = False
 
-    def fit(self, examples: Examples) -> tuple[LogisticModel, DataFrame]:
-        """The kept model and one `HISTORY_SCHEMA` row per epoch."""
-        spark, terms = examples.rows.sparkSession, self.shape[0] + 1
-        weights = settled = np.zeros((terms, self.shape[1]))
-        if weights.nbytes > BROADCAST_BYTES.get(spark):
-            raise ValueError(f"{weights.size} weights exceed {BROADCAST_BYTES.setting}")
-        model, best, history = LogisticModel(weights, self.exclusive), -np.inf, []
-        if examples.count:
-            step = self._stepper(examples.total(self._sum_products, np.zeros(1)), terms)
+    def fit(
+        self, examples: Examples, journal: Journal | None = None
+    ) -> tuple[LogisticModel, DataFrame]:
+        """The kept model and one `HISTORY_SCHEMA` row per epoch.
+
+        With a `journal`, every epoch is recorded there as it ends, and training carries on after
+        the last one recorded. The result is the same however often it was stopped.
+        """
+        spark, start = examples.rows.sparkSession, np.zeros((self.shape[0] + 1, self.shape[1]))
+        if start.nbytes > BROADCAST_BYTES.get(spark):
+            raise ValueError(f"{start.size} weights exceed {BROADCAST_BYTES.setting}")
+        names, history = StructType.fromDDL(HISTORY_SCHEMA).names, []
+        last = best = {"epoch": 0, "attempt": 0} | dict.fromkeys(_OPTIMISER_STATE, start)
+        if journal and (saved := journal.read()):
+            history = saved.select(*names).orderBy("epoch").collect()
+            needed = history[-1].epoch, max(history, key=self._merit).epoch
+            last, best = (saved.where(F.col("epoch") == epoch).first().asDict() for epoch in needed)
+        for entry in self._train(examples, last):
+            if journal:
+                journal.append(entry["epoch"], entry, JOURNAL_SCHEMA)
+            history.append([entry[name] for name in names])
+            best = max(best, entry, key=self._merit) if best["epoch"] else entry
+        weights = np.reshape(best["weights"], start.shape)
+        model = LogisticModel(weights, self.exclusive, best["epoch"])
+        return model, small_table(spark, history, HISTORY_SCHEMA)
+
+    def _merit(self, entry: Mapping) -> float:
+        is_judged = self.keep_best and entry["n_valid"]
+        return round(entry["valid_score"], 9) if is_judged else entry["epoch"]
+
+    def _train(self, examples: Examples, last: Mapping) -> Iterator[dict]:
+        """A `JOURNAL_SCHEMA` row for each epoch after the `last`."""
+        if not examples.count or last["epoch"] >= self.epochs:
+            return
+        if last["epoch"] and last["n_train"] + last["n_valid"] != examples.count:
+            raise ValueError("the examples have changed since training was stopped")
+        terms = self.shape[0] + 1
+        step = self._stepper(examples.total(self._sum_products, np.zeros(1)), terms)
+        ahead, settled = (np.reshape(last[s], (terms, self.shape[1])) for s in ("ahead", "settled"))
         # A pass measures the weights of the finished epoch while it sums the next one's gradient.
-        for finished in range(self.epochs + 1 if examples.count else 0):
-            total = examples.total(partial(self._visit, finished), weights)
-            (n_train, *train), (n_valid, *valid) = total[:6].reshape(2, 3).tolist()
-            train = [value / n_train for value in train]
-            valid = [value / n_valid if n_valid else None for value in valid]
-            if finished:
-                history.append((finished, int(n_train), int(n_valid), *train, *valid))
-                merit = round(valid[1], 9) if self.keep_best and n_valid else finished
-                if merit > best:
-                    model, best = LogisticModel(weights, self.exclusive, finished), merit
+        for finished in range(last["epoch"] + 1 if last["epoch"] else 0, self.epochs + 1):
+            total = examples.total(partial(self._visit, finished), weights := ahead)
             before, settled = settled, weights - step(total[6:].reshape(weights.shape), weights)
-            weights = settled + min(finished / (finished + 3), 0.9) * (settled - before)
-        return model, small_table(spark, history, HISTORY_SCHEMA)
+            ahead = settled + min(finished / (finished + 3), 0.9) * (settled - before)
+            entry = dict(zip(_OPTIMISER_STATE, map(np.ravel, (weights, ahead, settled))))
+            entry.update(epoch=finished, attempt=last["attempt"] + 1)
+            for role, (count, loss, score) in zip(("train", "valid"), total[:6].reshape(2, 3)):
+                entry[f"n_{role}"] = int(count)
+                entry[f"{role}_loss"] = loss / count if count else None
+                entry[f"{role}_score"] = score / count if count else None
+            if finished:
+                yield entry | {"terms": terms, "exclusive": self.exclusive}
 
     def _stepper(self, products: np.ndarray, terms: int) -> Callable:
         products = products.reshape(terms, terms)

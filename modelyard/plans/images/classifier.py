@@ -1,7 +1,9 @@
 """Training, applying and inspecting the expression classifier.
 
-Each training makes a new folder `run-<number>` with its `history` and `model`. The other jobs
-load the run they are given, or the latest, and train only if it has no model.
+Each training makes a new folder `run-<number>` and records every epoch in its `progress` as that
+epoch ends. A finished run also has its `history`, the final `model`, and the `best_model` by
+held-out loss. The other jobs load the run they are given, or the latest, and train only if it has
+no model.
 """
 
 from dataclasses import replace
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax_class, array_sum
 from modelyard.models.image_classifier import ImageClassifier, fit_image_classifier, pack_images
-from modelyard.models.logistic import LogisticModel
-from modelyard.operators.columns import evaluate_once
+from modelyard.models.logistic import JOURNAL_SCHEMA, LogisticModel
+from modelyard.operators.columns import evaluate_once, small_table
 from modelyard.operators.images import mask_by_saliency
-from modelyard.operators.ranking import sequential_ids
+from modelyard.operators.ranking import mark_best, sequential_ids
 from modelyard.operators.splits import random_holdout
 from modelyard.plans.images.pixels import CLASSES, SIDE, parse_images, read_images
 from modelyard.session import materialize
 from modelyard.sources.files import write_answers
+from modelyard.sources.journal import Journal
 from modelyard.sources.store import Store
 from modelyard.sources.tables import as_logged_scores, read_table
 
@@ -28,22 +31,40 @@ EPOCHS = 80
 VALIDATION_SHARE, MOST_VALIDATION_IMAGES = Fraction(1, 7), 4000
 RUN_PREFIX = "run-"
 DEFAULT_FOLDER = "image_classifier"
+ACCURACIES = {"train_score": "train_accuracy", "valid_score": "valid_accuracy"}
+
+
+def _journal(run: Store) -> Journal:
+    return Journal(run.spark, f"{run.root}/progress")
+
+
+def read_progress(run: Store) -> DataFrame:
+    """The epochs that a run has finished, even if it was stopped, with `is_best` marked."""
+    epochs = _journal(run).read() or small_table(run.spark, [], JOURNAL_SCHEMA)
+    marked = mark_best(epochs, ["n_train"], F.col("valid_loss"), "epoch")
+    return marked.withColumnsRenamed(ACCURACIES)
 
 
 def _train(images: DataFrame, run: Store, epochs: int, seed: int) -> DataFrame:
-    """Fill a run's folder, including the ids of its `held_out` images, and return its history."""
+    """Fill a run's folder, including the ids of its `held_out` images, and return its history.
+
+    A run that was begun earlier carries on, with the seed that it began with.
+    """
+    spark, journal = images.sparkSession, _journal(run)
+    seed = run.fit_or_load("seed", lambda: small_table(spark, [(seed,)], "seed long")).first().seed
     packed = pack_images(images.dropna(subset="label"), KEY, SIDE)
     held_out = random_holdout(packed.rows, KEY, VALIDATION_SHARE, seed, MOST_VALIDATION_IMAGES)
     labelled = packed.rows.withColumn("held_out", held_out)
     examples = replace(packed, rows=labelled)
-    model, history = fit_image_classifier(examples, KEY, SIDE, CLASSES, epochs, seed)
-    names = {"train_score": "train_accuracy", "valid_score": "valid_accuracy"}
-    history, _ = run.write_tables(
-        history=history.withColumnsRenamed(names),
+    model, history = fit_image_classifier(examples, KEY, SIDE, CLASSES, epochs, seed, journal)
+    final = model.to_table(spark)
+    history, *_ = run.write_tables(
+        history=history.withColumnsRenamed(ACCURACIES),
+        best_model=read_progress(run).where("is_best").select(*final.columns),
         held_out=labelled.where("held_out").select(KEY, "held_out"),
     )
     # The model comes last, because its presence marks the run as finished.
-    run.write_table("model", model.to_table(images.sparkSession))
+    run.write_table("model", final)
     return history
 
 
@@ -78,6 +99,28 @@ def train_image_classifier(
     return _train(read_images(spark, data_dir), store.child(f"{RUN_PREFIX}{number}"), epochs, seed)
 
 
+def resume_image_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run: int | None = None,
+    epochs: int = EPOCHS,
+) -> DataFrame:
+    """Carry a stopped run, by default the latest, on to `epochs`, and return its whole history.
+
+    No finished epoch is trained again, and the weights end as if the run had never stopped. Each
+    row names the `attempt` that trained it, and `is_best` marks the lowest held-out loss.
+    """
+    store = Store.for_job(spark, data_dir, output_dir, DEFAULT_FOLDER)
+    folder = store.child(f"{RUN_PREFIX}{run or max(store.numbers(RUN_PREFIX), default=1)}")
+    if not folder.has("seed"):
+        raise FileNotFoundError(f"no training was begun in {folder.root}")
+    _train(read_images(spark, data_dir), folder, epochs, folder.read_table("seed").first().seed)
+    figures = "n_train", "n_valid", "train_loss", "valid_loss", "valid_accuracy"
+    return read_progress(folder).select("epoch", "attempt", *figures, "is_best")
+
+
 def classify_images(
     spark: SparkSession,
     data_dir: str,

@@ -19,26 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.session import concurrently, shared_folder
 
 
-def _locate(spark: SparkSession, location: str) -> tuple:
+def locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    files, path = _locate(spark, location)
+    files, path = locate(spark, location)
     return files.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location in full, with its scheme, as Spark reports it."""
-    files, path = _locate(spark, location)
+    files, path = locate(spark, location)
     return files.makeQualified(path).toString()
 
 
 def _list_folder(spark: SparkSession, folder: str) -> list:
     """The Hadoop file statuses within a folder; none if it does not exist."""
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     return list(files.listStatus(path)) if files.exists(path) else []
 
 
