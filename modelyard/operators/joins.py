@@ -61,12 +61,13 @@ def plan_lookup(
     # The hints keep Spark from broadcasting after all, as it underestimates array columns.
     if (hot := hot_keys(rows, keys)) is None:
         return lambda table: rows.join(table.hint("merge"), keys, how)
-    hot, slices = F.broadcast(hot), F.coalesce("slices", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("slices", hash_bucket(slices, *salt_by))
+    hot = F.broadcast(hot.toDF(*keys, "_salt"))
+    slices = F.coalesce("_salt", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", hash_bucket(slices, *salt_by))
 
     def salted(table: DataFrame) -> DataFrame:
-        copied = table.join(hot, keys, "left").withColumn("slices", F.explode(positions(slices)))
-        return dealt.join(copied.hint("merge"), [*keys, "slices"], how).drop("slices")
+        copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(positions(slices)))
+        return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     return salted
 
