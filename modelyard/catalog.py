@@ -4,7 +4,7 @@ from modelyard.plans.images import classifier, folders, pixels
 from modelyard.plans.images import loading as image_loading
 from modelyard.plans.images import runs as image_runs
 from modelyard.plans.points import dimensions, geometry
-from modelyard.plans.ratings import baselines, matrix, profiles, recommenders
+from modelyard.plans.ratings import baselines, matrix, new_movies, profiles, recommenders
 from modelyard.plans.ratings import ingest as rating_ingest
 from modelyard.plans.text import corpus, encoding, summaries, taggers
 from modelyard.plans.text import loading as text_loading
@@ -56,6 +56,8 @@ _JOBS = (
     recommenders.score_pairs_saved_model,
     recommenders.score_pairs_saved_hybrid,
     recommenders.recommend_top_movies,
+    new_movies.predict_new_movie_ratings,
+    new_movies.score_new_movie_pairs,
     text_loading.load_text_files,
     text_loading.load_word_vector_file,
     corpus.top_corpus_words,
@@ -81,6 +83,8 @@ _JOBS = (
     taggers.tag_documents_pretrained,
     taggers.evaluate_text_tagger,
     taggers.tag_documents_saved_models,
+    taggers.fit_tag_word_weights,
+    taggers.tag_documents_by_word_weights,
     image_loading.load_pixel_files,
     image_loading.load_image_folders,
     classifier.train_image_classifier,

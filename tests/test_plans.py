@@ -79,6 +79,9 @@ def test_the_choice_of_a_city_reaches_the_scans(spark, tiny_dir, plan_of):
         ("score_pairs_saved_hybrid", 0),
         ("approximate_point_neighbours", 0),
         ("word_map", 0),
+        ("forecast_saved_models", 0),
+        ("score_new_movie_pairs", 0),
+        ("tag_documents_by_word_weights", 0),
         ("classify_images", 0),
         ("face_reconstruction_error", 0),
         ("estimate_set_dimensions", 0),
