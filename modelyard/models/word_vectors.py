@@ -2,7 +2,8 @@
 
 The skip-gram objective depends on the text only through how often each pair of words shares a
 window, so the pairs are counted once and dealt into blocks by their first word. In each pass, a
-block is sent the vectors that its pairs need and improves those of its own words against them.
+block is sent the vectors that it needs and improves those of its own words against them. Every word
+draws its own negatives for every pass from the whole vocabulary, by count to the power 3/4.
 Nothing grows with the vocabulary in any one place, and the result does not depend on the blocks.
 """
 
@@ -16,17 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import positions
 from modelyard.functions.draws import uniform_draws
 from modelyard.functions.matrices import flat_values, to_lists, to_matrix
 from modelyard.functions.numeric import hash_bucket, random_uniform
 from modelyard.limits import GROUP_ROWS
 from modelyard.operators.joins import lookup
+from modelyard.operators.sampling import draw_by_weight
 from modelyard.operators.statistics import mean_vector
 from modelyard.operators.tasks import map_cogroups, spread_blocks
 from modelyard.session import cores, materialize
 
-# The negatives of a pass are weighted draws from a pool of this many words.
-NOISE_WORDS = 128
+# The `turn` of a route by which a vector is sent in every pass, not only in one.
+EVERY_TURN = -1
 
 # The AdaGrad steps that a word takes on all its pairs in one pass.
 STEPS_PER_PASS = 3
@@ -40,13 +43,15 @@ class SkipGram:
     """Training settings; words that occur fewer than `min_count` times get no vector.
 
     A word that may have more than `slice_pairs` distinct neighbours learns from random shares of
-    them in separate tasks, and gets the mean of the results.
+    them in separate tasks, and gets the mean of the results. In a pass, `noise_words` draws stand
+    for the `negatives` of all a word's pairs.
     """
 
     width: int = 100
     window: int = 5
     min_count: int = 10
     negatives: int = 10
+    noise_words: int = 32
     passes: int = 5
     rate: float = 0.07
     slice_pairs: int = 100_000
@@ -100,53 +105,67 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _improve(
-    own: np.ndarray, others: np.ndarray, shares: np.ndarray, noise: tuple, settings: SkipGram
+    own: np.ndarray, others: np.ndarray, shares: np.ndarray, noise: np.ndarray, settings: SkipGram
 ) -> np.ndarray:
     """Vectors after AdaGrad steps towards their `others`, by `shares`, and away from the noise.
 
     Logits are offset by the log of the number of negatives, as in noise-contrastive estimation, so
     that the vectors need no common direction to stand for that constant.
     """
-    (pool, chances), offset = noise, np.float32(math.log(settings.negatives))
+    offset, each = np.float32(math.log(settings.negatives)), settings.negatives / noise.shape[1]
     squares = np.full((len(own), 1), 1e-20, np.float32)
     for _ in range(STEPS_PER_PASS):
         pull = shares * _sigmoid(offset - (others @ own[:, :, None])[:, :, 0])
-        push = settings.negatives * chances * _sigmoid(own @ pool.T - offset)
-        gradient = (pull[:, None] @ others)[:, 0] - push @ pool
+        push = each * _sigmoid((noise @ own[:, :, None])[:, :, 0] - offset)
+        gradient = (pull[:, None] @ others - push[:, None] @ noise)[:, 0]
         squares += np.square(gradient).mean(axis=1, keepdims=True)
         own = own + settings.rate * gradient / np.sqrt(squares)
     return own
 
 
-def _train_block(settings: SkipGram, noise: tuple, words: pa.Table, sent: pa.Table) -> pa.Table:
+def _train_block(settings: SkipGram, words: pa.Table, sent: pa.Table) -> pa.Table:
     """One pass over a block. A `vec` holds a word's vector and then its vector as a context."""
     vectors = to_matrix(sent["vec"], np.float32).reshape(len(sent), 2, -1).swapaxes(0, 1).copy()
     own = np.asarray(pc.index_in(words["id"], sent["id"]))
     others = np.asarray(pc.index_in(pc.list_flatten(words["others"]), sent["id"]))
+    noise = np.asarray(pc.index_in(pc.list_flatten(words["noise"]), sent["id"]))
+    noise = noise.reshape(len(words), -1)
     weights = flat_values(words["weights"]).astype(np.float32)
     lengths = np.asarray(pc.list_value_length(words["others"]))
     starts, learned = lengths.cumsum() - lengths, vectors[:, own]
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        for few in np.array_split(alike, min(len(alike), len(alike) * length // PAIRS_AT_ONCE + 1)):
+        pairs = len(alike) * (int(length) + settings.noise_words)
+        for few in np.array_split(alike, min(len(alike), pairs // PAIRS_AT_ONCE + 1)):
             entries = starts[few, None] + np.arange(length)
             shares = weights[entries] / weights[entries].sum(axis=1, keepdims=True)
             for side, facing in ((0, 1), (1, 0)):
-                met, against = vectors[facing][others[entries]], (noise[0][:, facing], noise[1])
+                met, against = vectors[facing][others[entries]], vectors[facing][noise[few]]
                 learned[side, few] = _improve(learned[side, few], met, shares, against, settings)
     return sent.drop_columns("vec").take(own).append_column("vec", to_lists(learned.swapaxes(0, 1)))
 
 
-def _draw_noise(vectors: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of words by count to the power 3/4, with their unbiased shares."""
-    weight = F.pow("n", 0.75)
-    drawn = vectors.select("vec", weight, weight / (1 - random_uniform(seed, "id")))
-    pool = drawn.toDF("vec", "weight", "priority").orderBy(F.desc("priority"))
-    pool = pool.limit(NOISE_WORDS + 1).toArrow()
-    threshold = pool["priority"][-1].as_py() if len(pool) > NOISE_WORDS else 0
-    pool = pool.slice(0, NOISE_WORDS)
-    chances = np.maximum(pool["weight"], threshold).astype(np.float32)
-    return to_matrix(pool["vec"], np.float32).reshape(len(pool), 2, -1), chances / chances.sum()
+def draw_negatives(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
+    """For each word's `id`, the ids of its `noise` words in all passes, one pass after the other.
+
+    A pass takes one draw from each of `noise_words` equally likely stretches of the vocabulary.
+    """
+    each, slot = settings.noise_words, F.col("slot")
+    slots = vocabulary.select("id", F.explode(positions(settings.passes * each)).alias("slot"))
+    uniform = (slot % each + random_uniform(settings.seed, "id", slot)) / each
+    drawn = draw_by_weight(slots, uniform, vocabulary, F.ceil(16 * F.pow("n", 0.75)), "drawn")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "drawn")))["drawn"]
+    return drawn.groupBy("id").agg(in_order.alias("noise"))
+
+
+def _routes(lists: DataFrame, noise_words: int) -> DataFrame:
+    """Per `id`, its `routes`: each `block` that needs its vectors, and in which `turn`."""
+    blocks = F.explode(F.array_append("needed_by", F.col("block")))
+    always = lists.select("id", F.lit(EVERY_TURN).alias("turn"), blocks.alias("block"))
+    drawn = lists.select("block", F.posexplode("noise").alias("slot", "id"))
+    needs = always.union(drawn.select("id", (F.col("slot") / noise_words).cast("int"), "block"))
+    routes = F.collect_list(F.struct("turn", "block")).alias("routes")
+    return needs.distinct().groupBy("id").agg(routes)
 
 
 def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
@@ -169,24 +188,26 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
     most_pairs, most_slices = vocabulary.agg(F.sum(neighbours), F.max("slices")).first()
     blocks = max(cores(spark), math.ceil((most_pairs or 0) / GROUP_ROWS.get(spark)))
     lists = _neighbour_lists(lines, vocabulary, settings.window, blocks)
-
-    sent_to = F.explode(F.array_append("needed_by", F.col("block"))).alias("block")
-    routes = lists.select("id", sent_to).groupBy("id")
-    routes = routes.agg(F.collect_set("block").alias("needed_by"))
-    vectors = vocabulary.drop("word").join(routes, "id").withColumn("vec", random_start("id"))
-    vectors, lists = materialize(vectors), lists.drop("needed_by")
-    for number in range(0 if vectors.isEmpty() else settings.passes):
-        train = partial(_train_block, settings, _draw_noise(vectors, settings.seed + number))
-        sent = vectors.withColumn("block", F.explode("needed_by"))
-        schema = "id bigint, n bigint, slices int, needed_by array<int>, vec array<float>"
-        trained = materialize(map_cogroups(lists, sent, ["block"], train, schema, blocks))
-        if most_slices > 1:
-            means = mean_vector(trained.where("slices > 1"), "vec", ["id"]).select("id", "mean")
-            merged = vectors.join(means, "id").withColumn("vec", F.col("mean").cast("array<float>"))
-            trained = materialize(trained.where("slices = 1").unionByName(merged.drop("mean")))
-        vectors = trained
-
-    placed = vocabulary.join(vectors.select("id", "vec"), "id", "left")
-    both = F.coalesce("vec", random_start("id")).cast("array<double>")
+    lists = spread_blocks(lists.join(draw_negatives(vocabulary, settings), "id"), blocks)
+    routes = materialize(_routes(lists := materialize(lists), settings.noise_words))
+
+    # Words without pairs never learn, but can still be drawn as negatives.
+    starts = vocabulary.select("id", "slices", random_start("id").alias("vec"))
+    idle, vectors = materialize(starts.join(lists, "id", "left_anti")), starts
+    for turn in range(settings.passes):
+        noise = F.slice("noise", turn * settings.noise_words + 1, settings.noise_words)
+        words = lists.drop("needed_by").withColumn("noise", noise)
+        due = F.filter("routes", lambda route: route.turn.isin(EVERY_TURN, turn))["block"]
+        sent = vectors.join(routes, "id").withColumn("block", F.explode(F.array_distinct(due)))
+        train, schema = partial(_train_block, settings), "id bigint, slices int, vec array<float>"
+        trained = map_cogroups(words, sent.drop("routes"), ["block"], train, schema, blocks)
+        trained = materialize(trained)
+        if (most_slices or 0) > 1:
+            means = mean_vector(trained.where("slices > 1"), "vec", ["id", "slices"])
+            merged = means.select("id", "slices", F.col("mean").cast("array<float>"))
+            trained = materialize(trained.where("slices = 1").union(merged))
+        vectors = trained.union(idle)
+
+    placed, both = vocabulary.join(vectors, "id"), F.col("vec").cast("array<double>")
     halves = (F.slice(both, start, settings.width) for start in (1, settings.width + 1))
     return placed.select("word", "n", F.zip_with(*halves, lambda a, b: a + b).alias("vec"))
