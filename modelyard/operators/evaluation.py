@@ -17,6 +17,7 @@ from modelyard.functions.metrics import (
 from modelyard.functions.numeric import clip, deviation
 
 Metric = Callable[[Column, Column], Column]
+NAMED_METRICS = {"mae": mean_absolute_error, "mse": mean_squared_error}
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

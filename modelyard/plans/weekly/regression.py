@@ -11,7 +11,7 @@ from modelyard.functions.numeric import to_count
 from modelyard.models.count_regression import expected_counts, fit_count_models
 from modelyard.models.least_squares import fit_least_squares
 from modelyard.models.per_series import FUTURE, linear_predictor
-from modelyard.operators.evaluation import fold_summary
+from modelyard.operators.evaluation import NAMED_METRICS, Metric, fold_summary
 from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import mark_best
 from modelyard.operators.timeline import (
@@ -22,7 +22,6 @@ from modelyard.operators.timeline import (
     shift_predictions,
 )
 from modelyard.plans.weekly.panel import CORE_MEASURES, WEEK, Features, Panel, training_summary
-from modelyard.session import materialize
 from modelyard.sources.store import Store
 
 # In sj, relative humidity says more than the minimum air temperature.
@@ -57,13 +56,14 @@ def _complete_folds(predictions: DataFrame, folds: int, *extras: str) -> DataFra
 
 
 def _score_alphas(
-    rows: DataFrame, timeline: Timeline, alphas: Sequence[float]
+    rows: DataFrame, timeline: Timeline, alphas: Sequence[float], metric: Metric | str
 ) -> tuple[DataFrame, DataFrame]:
-    """Per city and alpha: the holdout `mae`, and the model refitted on all labelled weeks."""
+    """Per city and alpha: the holdout `mae` and `loss`, and the model refitted on all weeks."""
     models = fit_count_models(rows, timeline, [HOLDOUT, FUTURE], alphas)
     scored = expected_counts(rows.where(F.col("fold") == HOLDOUT), models, timeline)
-    mae = mean_absolute_error(F.col("label"), to_count(F.col("expected"), "truncate"))
-    errors = scored.groupBy("city", "alpha").agg(mae.alias("mae"))
+    compared = F.col("label"), to_count(F.col("expected"), "truncate")
+    loss = (NAMED_METRICS[metric] if isinstance(metric, str) else metric)(*compared).alias("loss")
+    errors = scored.groupBy("city", "alpha").agg(mean_absolute_error(*compared).alias("mae"), loss)
     return errors, models.where(F.col("fold") == FUTURE)
 
 
@@ -82,17 +82,24 @@ def fit_count_regression(
 
 
 def tune_count_dispersion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    city: str | None = None,
+    metric: Metric | str = "mae",
 ) -> DataFrame:
     """Score seven dispersions on the last sixth of each city's labelled weeks and mark the best.
 
-    Keeps each city's best regression, refitted on all its labelled weeks, as `model`.
+    The best has the lowest `metric`: `mae`, `mse`, or any function from the actual and predicted
+    counts to an aggregate. Keeps all `scores`, with that metric as `loss`, and each city's best
+    regression, refitted on all its labelled weeks, as `model`.
     """
     panel = Panel.read(spark, data_dir, city)
     store = Store.for_job(spark, data_dir, output_dir, "tune_count_dispersion")
     rows = panel.model_rows(SHORT_COUNT_FEATURES, last_sixth_as_holdout())
-    errors, refits = _score_alphas(rows, panel.timeline, ALPHA_GRID)
-    scores = materialize(mark_best(errors, ["city"], F.col("mae"), "alpha"))
+    errors, refits = _score_alphas(rows, panel.timeline, ALPHA_GRID, metric)
+    scores = store.write_table("scores", mark_best(errors, ["city"], F.col("loss"), "alpha"))
     store.write_table("model", refits.join(scores.where("is_best"), ["city", "alpha"], "left_semi"))
     exponent = F.rint(F.log10("alpha")).cast("int").alias("alpha_exponent")
     return scores.select("city", exponent, "mae", "is_best")
@@ -145,19 +152,21 @@ def forecast_count_regression(
     city: str | None = None,
     folds: int = 12,
     fallback: int = 0,
+    metric: Metric | str = "mae",
 ) -> DataFrame:
     """Forecast the template weeks with each city's tuned and delayed count regression.
 
-    Keeps the `model`, a `training_summary`, the `fold_errors` and the `answers` file.
+    The dispersion is tuned by `metric`, as in `tune_count_dispersion`. Keeps the `model`, a
+    `training_summary`, the `fold_errors` and the `answers` file.
     """
     panel = Panel.read(spark, data_dir, city)
     store = Store.for_job(spark, data_dir, output_dir, "forecast_count_regression")
     timeline = panel.timeline
     rows = panel.model_rows(COUNT_FEATURES, last_sixth_as_holdout())
-    errors, refits = _score_alphas(rows, timeline, ALPHA_GRID)
+    errors, refits = _score_alphas(rows, timeline, ALPHA_GRID, metric)
     # A city too short to be scored still gets a model, at the smallest alpha.
-    candidates = refits.join(errors, ["city", "alpha"], "left").fillna({"mae": float("inf")})
-    chosen = mark_best(candidates, ["city"], F.col("mae"), "alpha").where("is_best")
+    candidates = refits.join(errors, ["city", "alpha"], "left").fillna({"loss": float("inf")})
+    chosen = mark_best(candidates, ["city"], F.col("loss"), "alpha").where("is_best")
     summary = training_summary(panel, COUNT_FEATURES.needed)
     model, _ = store.write_tables(model=chosen.select(*refits.columns), training_summary=summary)
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.models.count_regression import fit_count_models
 from modelyard.models.least_squares import fit_least_squares
@@ -196,3 +197,12 @@ def test_a_fit_that_does_not_converge_is_reported(spark, tiny_dir, monkeypatch,
     monkeypatch.setattr("modelyard.models.count_regression.MAX_STEPS", 1)
     assert regression.fit_count_regression(spark, tiny_dir).isEmpty()
     assert "did not converge" in caplog.text and "'sj'" in caplog.text
+
+
+def test_a_callers_metric_picks_the_dispersion(spark, tiny_dir, store):
+    def favours_noise(actual, predicted):
+        return F.max(F.abs(actual - predicted) - 1e9 * F.col("alpha"))
+
+    scores = regression.tune_count_dispersion(spark, tiny_dir, store.root, metric=favours_noise)
+    assert {row.alpha_exponent for row in scores.where("is_best").collect()} == {-4}
+    assert {row.alpha for row in store.read_table("model").collect()} == {1e-4}
