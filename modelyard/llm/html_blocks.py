@@ -30,18 +30,23 @@ ENDED_BY = {
     "tr": ("tr",),
 }
 
-# Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
+# Elements, ARIA roles and words in class names and ids that hint at what surrounds an article, by
+# the kind of cue. An `anchor` is such a word in what looks like the name of a section.
+CUES = ("landmark", "form", "header", "talk", "advert", "frame", "notice", "anchor")
+CUE_TAGS = dict.fromkeys("aside dialog footer menu nav".split(), "landmark")
+CUE_TAGS |= {"form": "form", "header": "header"}
+LANDMARK_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer disqus footer header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
+CUE_WORDS = {
+    "talk": "comment comments disqus replies reply",
+    "advert": "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored",
+    "frame": "breadcrumb breadcrumbs footer masthead menu nav navbar navigation pager pagination "
+    "sidebar toolbar topbar widget",
+    "notice": "banner consent cookie cookies copyright disclaimer login modal newsletter notice "
+    "popup related share sharing signup social subscribe",
+    "header": "header",
+}
 
 # Whole subheadings that announce comments, adverts or links to other pages, in English, German,
 # French and Spanish. Numbers and punctuation in them are ignored.
@@ -54,6 +59,10 @@ FURNITURE_HEADINGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+_CUE_PATTERNS = {
+    cue: re.compile("|".join(rf"\b{word}" + r"\b" * (len(word) < 6) for word in words.split()))
+    for cue, words in CUE_WORDS.items()
+}
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
@@ -63,11 +72,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass
 class Element:
-    """An element that holds blocks. Its `role` is `article`, `main`, `furniture` or empty."""
+    """An element that holds blocks, with any `role` (`main`, `article` or `body`) and `cue`."""
 
     tag: str
     attributes: dict[str, str]
     role: str
+    cue: str
     parent: int
     depth: int
 
@@ -101,19 +111,28 @@ def _wording(text: str) -> str:
 
 
 def _role(tag: str, attributes: dict[str, str]) -> str:
-    role = attributes.get("role")
-    if tag in ("html", "body"):
-        return ""
-    if tag == "main" or role == "main":
-        return "main"
-    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
-        return "furniture"
-    if "class" in attributes or "id" in attributes:
-        names = _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        if not FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names)):
-            return "furniture"
-    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
-    return "article" if is_article else ""
+    for role in ("main", "article"):
+        if role in (tag, attributes.get("role")):
+            return role
+    return "body" if attributes.get("itemprop") == "articleBody" else ""
+
+
+def _named_cue(names: str) -> str:
+    """The cue of any word in the names. A long one also counts as the start of a compound."""
+    words = " ".join(_NAME_WORD.findall(_STATE_NAME.sub("", names))).lower()
+    return next((cue for cue, pattern in _CUE_PATTERNS.items() if pattern.search(words)), "")
+
+
+def _cue(tag: str, attributes: dict[str, str]) -> str:
+    if tag in ("html", "body") or not attributes:
+        return CUE_TAGS.get(tag, "")
+    if attributes.get("role") in LANDMARK_ROLES:
+        return "landmark"
+    if cue := CUE_TAGS.get(tag) or _named_cue(attributes.get("class", "")):
+        return cue
+    cue = _named_cue(attributes.get("id", ""))
+    is_anchor = tag == "section" and cue in ("frame", "notice") and attributes["id"].isalpha()
+    return "anchor" if is_anchor else cue
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -127,7 +146,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.elements, self.blocks = [Element("", {}, "", 0, 0)], []
+        self.elements, self.blocks = [Element("", {}, "", "", 0, 0)], []
         self._open, self._open_count = [_OpenTag()], Counter()
         self._pieces, self._linked, self._all_furniture, self._shallowest = [], 0, True, 0
         self._announcer: Element | None = None
@@ -152,11 +171,12 @@ class Page(HTMLParser):
                 self.handle_endtag(holder)
         _, element, in_link, in_furniture, unseen = self._open[-1]
         if tag in INLINE_TAGS:
-            in_furniture = in_furniture or _role(tag, attributes) == "furniture"
+            in_furniture = in_furniture or bool(_cue(tag, attributes))
         elif not (unseen or silent):
             self._end_block()
             depth = self.elements[element].depth + 1
-            self.elements.append(Element(tag, attributes, _role(tag, attributes), element, depth))
+            marks = _role(tag, attributes), _cue(tag, attributes)
+            self.elements.append(Element(tag, attributes, *marks, element, depth))
             element, in_furniture = len(self.elements) - 1, False
         in_link = in_link or tag == "a" and "href" in attributes
         unseen = unseen or silent or _is_hidden(attributes)
@@ -212,7 +232,7 @@ class Page(HTMLParser):
             self._announcer = heading if wording in FURNITURE_HEADINGS else None
         if heading.tag == "h1":
             self._announcer = None
-        # An id such as "related-work" that spells out its heading is an anchor and names no role.
+        # An id such as "related-work" that spells out its heading is only an anchor.
         for element in (heading, self.elements[heading.parent]):
-            if " " in wording and _wording(element.attributes.get("id", "")) == wording:
-                element.role = _role(element.tag, element.attributes | {"id": ""})
+            if element.cue and _wording(element.attributes.get("id", "")) == wording:
+                element.cue = _cue(element.tag, element.attributes | {"id": ""}) or "anchor"

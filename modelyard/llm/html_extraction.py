@@ -7,9 +7,8 @@ article, and drops a wordy one amid menus, where labelling blocks one by one wou
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,173 +18,129 @@ from pyspark.sql import functions as F
 from modelyard.functions.matrices import to_matrix
 from modelyard.functions.numeric import random_uniform
 from modelyard.llm.frames import column, map_texts, with_outputs
-from modelyard.llm.html_blocks import Block, Page
+from modelyard.llm.html_blocks import CUES, Page
+from modelyard.llm.html_features import FEATURES, block_features
 from modelyard.llm.kernels import as_strings
 from modelyard.llm.min_cut import source_side
 
-# The log-odds of being content that a block's zone adds to those of its text. A page that marks no
-# article has a `dense` zone, the element that holds most of its prose, and a `sparse` rest.
-ZONE_EVIDENCE = {"article": 9.0, "dense": 2.5, "sparse": -2.5, "outside": -6.0, "furniture": -12.0}
-HEADLINE_EVIDENCE = 5.0
-MOST_TEXT_EVIDENCE = 4.0
-# What a block of the dense zone gains by being all of that zone's text, however short.
-SOLE_TEXT_EVIDENCE = 2.0
-
-# The share of a zone's evidence for content that a block forfeits by being all links.
-LINK_DISCOUNT = 0.75
-# The share of a page's prose that its dense zone holds at least.
-DENSE_SHARE = 0.7
+# The classifier's weights, as fitted on 3,000 generated pages whose main texts are known.
+DEFAULT_WEIGHTS = {
+    "constant": -2.29,
+    "length": 1.24,
+    "sentence": -1.68,
+    "heading": -0.39,
+    "links": -4.74,
+    "links_around": -4.09,
+    "headline": 4.0,
+    "in_story": 3.26,
+    "near_story": 4.41,
+    "own_article": 0.95,
+    "other_article": -1.31,
+    "beside_article": -0.2,
+    "announced": -8.91,
+    "counted": -6.85,
+    "landmark": -5.49,
+    "form": -3.92,
+    "header": -2.98,
+    "talk": -6.32,
+    "advert": -5.18,
+    "frame": -3.1,
+    "notice": -4.35,
+    "anchor": 4.15,
+}
 
 # What different labels cost two blocks for being adjacent, and at most for being near in the tree.
-ADJACENCY_COST, PROXIMITY_COST = 0.25, 1.0
+ADJACENCY_COST, PROXIMITY_COST = 0.1, 0.7
 
-# How many labelled blocks the default weights count for in a fit, as a share of the sample.
-PRIOR_STRENGTH = 0.02
+# The precision of the prior around the present weights, when labels are true and when guessed.
+LABELLED_PRECISION, GUESSED_PRECISION = 1.0, 400.0
 
-_SENTENCE_ENDS = tuple('.!?:"”。！？')
 _CAPACITY_UNIT = 100
 
 
-def _features(block: Block) -> tuple[float, ...]:
-    """A constant, the log length around 60 characters, the link share and ending a sentence."""
-    length = math.log(len(block.text) / 60)
-    return 1.0, length, block.link_share, float(block.text.endswith(_SENTENCE_ENDS))
-
-
-def _totals(page: Page, own: list[float]) -> list[float]:
-    """Amounts per element, summed over all that each contains."""
-    totals = list(own)
-    for number in range(len(totals) - 1, 0, -1):
-        totals[page.elements[number].parent] += totals[number]
-    return totals
-
-
-def _marked_zones(page: Page, prose: list[float]) -> list[str]:
-    """Each element's nearest role. Furniture passes its role on to all inside it."""
-    held = _totals(page, prose)
-    mains = _totals(page, [element.role == "main" for element in page.elements])
-    headlines = _totals(page, [element.tag == "h1" for element in page.elements])
-    zones = [""]
-    for number, element in enumerate(page.elements[1:], 1):
-        outer, role = zones[element.parent], element.role
-        # A form or a "sidebar-layout" around the whole article is no furniture.
-        holds_story = headlines[number] and element.tag != "header" and held[number] > held[0] / 2
-        if role == "furniture" and (mains[number] or holds_story):
-            role = ""
-        zones.append(outer if outer == "furniture" else role or outer)
-        holder = page.elements[element.parent]
-        if element.tag == "h1" and outer == "furniture":
-            if zones[holder.parent] == "article":
-                zones[-1] = "article"
-            elif zones[holder.parent] == "main" and holder.tag == "header":
-                zones[-1] = "main"
-    return zones
-
-
-def _follow_headline(page: Page, prose: list[float], zones: list[str]) -> list[str]:
-    """Settle which article is the page's own.
-
-    If one holds a headline, shorter ones without are teasers or replies. If none does, the
-    headline of the main part is theirs.
-    """
-    owners, held = [0], Counter()
-    for number, element in enumerate(page.elements[1:], 1):
-        owners.append(number if element.tag == "article" else owners[element.parent])
-        held[owners[-1]] += prose[number] if zones[number] == "article" else 0
-    headlines = {number for number, element in enumerate(page.elements) if element.tag == "h1"}
-    stories = {owners[number] for number in headlines if zones[number] == "article"}
-    if not stories:
-        adopted = {n for n in headlines if zones[n] == "main"} if held.total() else ()
-        return ["article" if number in adopted else zone for number, zone in enumerate(zones)]
-    longest = max(held[story] for story in stories)
-    lesser = {owner for owner, amount in held.items() if owner and amount < longest} - stories
-    return ["outside" if z == "article" and o in lesser else z for z, o in zip(zones, owners)]
-
-
-def _element_zones(page: Page) -> list[str]:
-    prose = [0.0] * len(page.elements)
-    for block in page.blocks:
-        prose[block.element] += 0 if block.furniture else len(block.text) * (1 - block.link_share)
-    zones = _follow_headline(page, prose, _marked_zones(page, prose))
-    for marker in ("article", "main"):
-        if any(amount and zone == marker for amount, zone in zip(prose, zones)):
-            names = {marker: "article", "furniture": "furniture"}
-            return [names.get(zone, "outside") for zone in zones]
-
-    prose = [0.0 if zone == "furniture" else amount for amount, zone in zip(prose, zones)]
-    held = _totals(page, prose)
-    holders = (n for n, amount in enumerate(held) if amount > max(DENSE_SHARE * held[0], prose[n]))
-    dense = {max(holders, default=0)}
-    for number, element in enumerate(page.elements):
-        if element.parent in dense:
-            dense.add(number)
-        if zones[number] != "furniture":
-            zones[number] = "dense" if number in dense else "sparse"
-    return zones
-
-
-def block_zones(page: Page) -> list[str]:
-    """The zone of each block, as named in `ZONE_EVIDENCE`."""
-    zones = _element_zones(page)
-    return ["furniture" if block.furniture else zones[block.element] for block in page.blocks]
-
-
 def smoothness_edges(page: Page) -> Iterator[tuple[int, int, float]]:
     """Edges between adjacent blocks, and between siblings that nested blocks stand between."""
     last_child = {}
     for number, block in enumerate(page.blocks):
         if number:
-            yield number - 1, number, ADJACENCY_COST + PROXIMITY_COST / max(block.steps - 1, 1)
+            yield number - 1, number, ADJACENCY_COST + PROXIMITY_COST / max(block.steps - 1, 1) ** 2
         parent = page.elements[block.element].parent
         if last_child.get(parent, number) < number - 1:
             yield last_child[parent], number, PROXIMITY_COST / 2
         last_child[parent] = number
 
 
-def _marked_blocks(pages: pa.Array) -> tuple[list, list]:
-    """The features and the label of the blocks that their page's own markup labels."""
-    features, labels = [], []
-    for page in map(Page, as_strings(pages)):
-        for block, zone in zip(page.blocks, block_zones(page)):
-            if zone in ("article", "furniture"):
-                features.append(_features(block))
-                labels.append(zone == "article")
-    return features, labels
+def _guessed_label(features: Sequence[float]) -> bool | None:
+    """What semantic markup says of a block, where it leaves no doubt."""
+    named = dict(zip(FEATURES, features))
+    if named["landmark"] > 0.95:
+        return False
+    doubts = (named[name] for name in (*CUES, "links", "announced", "counted"))
+    return True if min(named["own_article"], named["in_story"], 1 - max(doubts)) > 0.95 else None
+
+
+def labelled_blocks(pages: pa.Array, texts: pa.Array) -> tuple[list, list]:
+    """The features and labels of blocks: by a page's true main text, or else by its markup."""
+    examples, labels = [], []
+    for page, text in zip(map(Page, as_strings(pages)), texts.to_pylist()):
+        content = set((text or "").split("\n\n"))
+        for block, features in zip(page.blocks, block_features(page)):
+            label = _guessed_label(features) if text is None else block.text in content
+            if label is not None:
+                examples.append([*map(float, features)])
+                labels.append(label)
+    return examples, labels
+
+
+def fit_weights(
+    features: np.ndarray, content: np.ndarray, prior: np.ndarray, precision: float
+) -> np.ndarray:
+    """A logistic regression that is shrunk towards `prior`, by Newton steps of bounded length."""
+    weights = prior
+    for _ in range(40):
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        curvature = features.T * (chances * (1 - chances)) @ features
+        slope = (chances - content) @ features + precision * (weights - prior)
+        step = np.linalg.solve(curvature + precision * np.eye(len(prior)), slope)
+        weights = weights - step / max(1, np.abs(step).max())
+    return weights
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """Extracts main text with a logistic block classifier of these `weights`."""
+    """Extracts main text with a logistic classifier of these `weights` for the block `FEATURES`.
+
+    `smoothness` scales the costs of the edges; at 0, every block is judged on its own.
+    """
 
-    weights: tuple[float, ...] = (0.0, 1.0, -5.0, 0.5)
+    weights: tuple[float, ...] = tuple(DEFAULT_WEIGHTS[name] for name in FEATURES)
+    smoothness: float = 1.0
 
     def fit(
         self,
         pages: DataFrame,
         html_column: str = "html",
+        text_column: str | None = None,
         sample_pages: int = 1000,
         sample_blocks: int = 20_000,
     ) -> "Extractor":
-        """Adapt the classifier to a crawl, taking its semantic markup as labels.
+        """Fit the classifier to the true main texts in `text_column`, or adapt it to a crawl.
 
-        It is fitted on at most `sample_blocks` blocks of about `sample_pages` pages, both drawn by
-        hash, and shrunk towards the present weights. Without such markup it stays as it is.
+        Without such texts, clear semantic markup gives the labels, and the weights stay close to
+        the present ones. Either way it is fitted on at most `sample_blocks` blocks of about
+        `sample_pages` pages, both drawn by hash. With no labelled block, it stays as it is.
         """
-        html = pages.select(column(html_column).cast("string").alias("html"))
+        columns = column(html_column), column(text_column) if text_column else F.lit(None)
+        html = pages.select(*(values.cast("string") for values in columns)).toDF("html", "text")
         drawn = html.where(random_uniform(0, "html") * pages.count() < sample_pages).distinct()
-        blocks = map_texts(drawn, _marked_blocks, "features array<double>, content boolean")
+        blocks = map_texts(drawn, labelled_blocks, "features array<double>, content boolean")
         sample = blocks.orderBy(F.xxhash64("features", "content")).limit(sample_blocks).toArrow()
         if not len(sample):
             return self
         features, content = to_matrix(sample["features"]), np.asarray(sample["content"])
-        prior, weights = np.array(self.weights), np.array(self.weights)
-        shrinkage = PRIOR_STRENGTH * max(len(sample), 1000)
-        # This bound on the Hessian makes every Newton step an improvement.
-        curvature = features.T @ features / 4 + shrinkage * np.eye(len(prior))
-        for _ in range(100):
-            errors = (1 + np.tanh(features @ weights / 2)) / 2 - content
-            weights -= np.linalg.solve(curvature, errors @ features + shrinkage * (weights - prior))
-        return Extractor(tuple(weights.round(6).tolist()))
+        precision = LABELLED_PRECISION if text_column else GUESSED_PRECISION
+        weights = fit_weights(features, content, np.array(self.weights), precision)
+        return replace(self, weights=tuple(weights.round(6).tolist()))
 
     def extract(self, pages: DataFrame, html_column: str = "html") -> DataFrame:
         """Add the main `text` of each whole page and its `n_chars`, replacing such input columns.
@@ -193,7 +148,7 @@ class Extractor:
         Character references are decoded, white space within a block becomes one space, and blocks
         are joined in page order by an empty line. A page that is null, empty or all boilerplate
         gives an empty text. Broken markup is read as far as it goes, a block whose labels tie is
-        left out, and repeated pages are all returned.
+        left out, repeated pages are all returned, and an empty table gives an empty table.
         """
 
         def kernel(html: pa.Array) -> tuple[list[str], list[int]]:
@@ -205,22 +160,11 @@ class Extractor:
 
     def log_odds(self, page: Page) -> Iterator[float]:
         """For each block, the cost of calling it boilerplate less that of calling it content."""
-        zoned = list(zip(page.blocks, block_zones(page)))
-        dense_text = sum(len(block.text) for block, zone in zoned if zone == "dense")
-        for block, zone in zoned:
-            text = math.sumprod(self.weights, _features(block))
-            place = ZONE_EVIDENCE[zone]
-            if zone == "dense":
-                place += SOLE_TEXT_EVIDENCE * len(block.text) / dense_text
-            if zone != "furniture" and page.elements[block.element].tag == "h1":
-                place += HEADLINE_EVIDENCE
-            if place > 0:
-                place *= 1 - LINK_DISCOUNT * block.link_share
-            yield place + max(-MOST_TEXT_EVIDENCE, min(text, MOST_TEXT_EVIDENCE))
+        return (math.sumprod(self.weights, features) for features in block_features(page))
 
     def main_text(self, html: str) -> str:
-        page = Page(html)
+        page, unit = Page(html), _CAPACITY_UNIT * self.smoothness
         gains = [round(_CAPACITY_UNIT * odds) for odds in self.log_odds(page)]
-        edges = ((a, b, round(_CAPACITY_UNIT * cost)) for a, b, cost in smoothness_edges(page))
+        edges = ((a, b, round(unit * cost)) for a, b, cost in smoothness_edges(page))
         labelled = zip(page.blocks, source_side(gains, edges))
         return "\n\n".join(block.text for block, is_content in labelled if is_content)
