@@ -139,7 +139,8 @@ def remove_repeats(
     the same names.
 
     A null text has no words and stays null. Rows equal in id and text are one document and get the
-    same result. Null ids come last, and different texts under one id are ordered by their hash.
+    same result. Null ids come last, and different texts under one id are ordered by their hash. A
+    text of any length is read to its end, and an empty table gives an empty table.
 
     A task builds subtrees over about `group_words` words. If the suffixes outgrow three times the
     corpus or so, their groups take turns, so the disk needed does not depend on how much

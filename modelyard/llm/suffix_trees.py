@@ -30,6 +30,10 @@ from modelyard.operators.tasks import spread_blocks
 # No prefix fills more than this share of a group, so that groups packed by hash come out even.
 PREFIX_SHARE = 1 / 8
 
+# From this many leaves of one slice and group on, compressing them outweighs a pack's header.
+PACK_LEAVES = 32
+
+_LEAF = "text binary, doc long, version long, start int, words int, sliced boolean"
 _FINDINGS = "text binary, doc long, version long, start int, words int, repeated boolean"
 
 Leaves = Literal["passages", "suffixes", "slice_winners"]
@@ -147,10 +151,13 @@ def _pack(leaves: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packs: pa.ChunkedArray) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
+def _unpack(rows: pa.Table) -> pa.Table:
+    """The leaves of a group, both those in packs and those that came as plain rows."""
+    options, packs = pa.ipc.IpcReadOptions(use_threads=False), rows["pack"].drop_null()
     streams = (pa.ipc.open_stream(pack.as_buffer(), options=options) for pack in packs)
-    return pa.concat_tables(stream.read_all() for stream in streams).combine_chunks()
+    plain = rows.filter(rows["pack"].is_null()).drop_columns(["block", "pack"])
+    tables = [plain, *(stream.read_all() for stream in streams)]
+    return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -194,7 +201,7 @@ class Forest:
 
         def search_wave(chosen: range) -> DataFrame:
             deal = partial(self._deal, prefixes, leaves, chosen)
-            packs = map_texts(located, deal, "block int, leaves binary")
+            packs = map_texts(located, deal, f"block int, pack binary, {_LEAF}")
             blocks = spread_blocks(packs, len(chosen)).groupBy("block")
             return settle(blocks.applyInArrow(lambda rows: self._read(rows, leaves), _FINDINGS))
 
@@ -202,8 +209,11 @@ class Forest:
 
     def _deal(
         self, prefixes: Prefixes, leaves: Leaves, groups: range, texts: pa.Array, *keys: pa.Array
-    ) -> tuple[np.ndarray, list[bytes]]:
-        """The leaves of some passages that fall into the given groups, packed by group."""
+    ) -> tuple:
+        """The leaves of some passages that fall into the given groups, packed by group.
+
+        A group's few leaves go as plain rows, which bounds their cost for any number of groups.
+        """
         words = Words.of(as_bytes(texts))
         if leaves == "suffixes":
             passage, first = words.windows(self.depth)
@@ -228,12 +238,16 @@ class Forest:
             }
         )
         begins, counts = runs(group[chosen])
-        packs = [_pack(table.slice(*run)) for run in zip(begins, counts)]
-        return group[chosen][begins] // groups.step, packs
+        many = counts >= PACK_LEAVES
+        packs = [_pack(table.slice(*run)) for run in zip(begins[many], counts[many])]
+        rows = np.append(begins[many], np.flatnonzero(~many.repeat(counts)))
+        plain = table.take(pa.array(rows, mask=np.arange(len(rows)) < len(packs)))
+        packs += [None] * (len(rows) - len(packs))
+        return group[chosen][rows] // groups.step, packs, *(c.combine_chunks() for c in plain)
 
     def _read(self, packs: pa.Table, leaves: Leaves) -> pa.Table:
         """Build one group's subtrees and read the repeats off their deep internal nodes."""
-        tree = _unpack(packs["leaves"]).sort_by("text")
+        tree = _unpack(packs).sort_by("text")
         texts = tree["text"].combine_chunks()
         doc, version, start, words = (
             np.asarray(tree[name]) for name in ("doc", "version", "start", "words")

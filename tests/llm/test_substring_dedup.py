@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from modelyard.llm import jobs
 from modelyard.llm.substring_dedup import remove_repeats
-from modelyard.llm.suffix_trees import PREFIX_SHARE, Prefixes, branch_depths, repeat_lengths
+from modelyard.llm.suffix_trees import PREFIX_SHARE, Forest, Prefixes, branch_depths, repeat_lengths
 from modelyard.llm.words import Words
 from tests.llm.support import DOCUMENTS, random_words, run_sql, table, words_of
 from tests.support import assert_same_rows, limits
@@ -72,6 +72,18 @@ def test_other_window_sizes_on_a_tiny_vocabulary(spark, size):
     assert_matches_brute_force(spark, rows, size)
 
 
+def test_more_groups_cannot_make_a_suffix_cost_more_than_a_plain_row():
+    text = pa.array([" ".join(random_words(random.Random(0), 20_019)).encode() + b" "])
+
+    def bytes_per_suffix(groups: int) -> float:
+        origin, forest = [pa.array([0])] * 3, Forest(20, 1, 1)
+        dealt = forest._deal(Prefixes((20,)), "suffixes", range(groups), text, *origin)
+        return sum(pa.array(column).nbytes for column in dealt) / 20_000
+
+    few, many, most = map(bytes_per_suffix, (50, 5000, 5_000_000))
+    assert few < many == most < 20 * 6 + 50
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     words = random_words(random.Random(3), 250_000)
     rows = [(1, " ".join(words + words[:25])), (2, " ".join(words[-30:]))]
