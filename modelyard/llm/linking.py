@@ -1,7 +1,7 @@
 """Links that connect everything alike within groups of any size, without listing the pairs."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
@@ -30,11 +30,14 @@ class Linker:
     """Compares a group's members in tiles of about `tile_rows` members or `tile_bytes` bytes.
 
     `alike` takes some members' payloads and returns the symmetric matrix of which are linked.
+    `regroup`, if given, takes rows of `group, node, payload` and gives the `component` of each
+    `node` in smaller groups that still hold every link.
     """
 
     alike: Callable[[list[bytes]], np.ndarray]
     tile_rows: int
     tile_bytes: int = 2 << 20
+    regroup: Callable[[DataFrame], DataFrame] | None = None
 
     def links(self, members: DataFrame, payloads: DataFrame) -> DataFrame:
         """Links `node, root` with the same components as all alike pairs within a group have.
@@ -42,7 +45,8 @@ class Linker:
         `members` holds `group, node, bytes` and `payloads` holds `node, payload`. Each tile gives a
         spanning forest. In a group of several tiles, every tile next meets the group's
         best-connected member; those who reach it are connected and need not meet each other. Only
-        the members left over are compared with the whole group.
+        the members left over are compared with the whole group. If they fill more than one tile,
+        the group is first taken apart by `regroup`.
         """
         sizes = members.groupBy("group").agg(F.count("*").alias("n"), self._tiles().alias("tiles"))
         rows = lookup(members, settle(sizes.where("n > 1").drop("n")), ["group"], ["node"], "inner")
@@ -54,7 +58,7 @@ class Linker:
             found.append(second)
             strays = second.where("not reaches_first")
             if not strays.isEmpty():
-                found.append(self._link_strays(split, strays))
+                found.extend(self._link_strays(split, strays))
         return reduce(DataFrame.union, (linked.select("node", "root") for linked in found))
 
     def _tiles(self) -> Column:
@@ -65,13 +69,19 @@ class Linker:
         best = F.max_by(F.struct("tiles", "node", "payload"), F.struct("degree", "node"))
         return split.groupBy("group").agg(best.alias("hub")).select("group", "hub.*")
 
-    def _link_strays(self, split: DataFrame, strays: DataFrame) -> DataFrame:
+    def _link_strays(self, split: DataFrame, strays: DataFrame) -> Iterator[DataFrame]:
         sized = strays.withColumn("bytes", F.octet_length("payload"))
         piles = settle(sized.groupBy("group").agg(self._tiles().alias("piles")))
+        if self.regroup and not (loose := piles.where("piles > 1")).isEmpty():
+            members = lookup(split, loose, ["group"], ["node"], "inner")
+            payloads, piles = members.select("node", "payload"), piles.where("piles = 1")
+            sizes = payloads.select("node", F.octet_length("payload").alias("bytes"))
+            smaller = self.regroup(members).toDF("node", "group").join(sizes, "node")
+            yield replace(self, regroup=None).links(settle(smaller), payloads)
         hosts, guests = (lookup(df, piles, ["group"], ["node"], "inner") for df in (split, strays))
         hosts = hosts.withColumn("pile", F.explode(positions(F.col("piles"))))
         guests = guests.withColumn("pile", hash_bucket(F.col("piles"), "node"))
-        return self._link(hosts, guests, ["pile"])
+        yield self._link(hosts, guests, ["pile"])
 
     def _link(
         self, rows: DataFrame, guests: DataFrame | None = None, by: Sequence[str] = ()

@@ -1,8 +1,10 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their word shingles.
 
-Exact copies are folded into one text first. BagMinHash signatures are cut into bands, and texts
-that share a band and most of their signature are gathered into candidate clusters. Within those,
-the exact multiset overlap decides every link. Classes are the connected components of the links.
+Every row gets a BagMinHash signature where it lies, and exact copies are then folded into one text.
+Signatures are cut into bands, and texts that share a band and most of their signature are gathered
+into candidate clusters. Within those, the exact multiset overlap decides every link. A large
+cluster with few links, such as the pages of one template, is first taken apart by its rarest
+shingles. Classes are the connected components of the links.
 """
 
 import math
@@ -10,15 +12,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.bag_minhash import Bags
 from modelyard.llm.components import connected_components
-from modelyard.llm.frames import SLICE_BYTES, carrying, column, settle, unpacked, with_outputs
+from modelyard.llm.frames import (
+    SLICE_BYTES,
+    carrying,
+    column,
+    map_texts,
+    settle,
+    unpacked,
+    with_outputs,
+)
 from modelyard.llm.kernels import as_bytes
 from modelyard.llm.linking import Linker
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import lookup, plan_lookup
 
 # How many standard errors below the threshold two signatures may agree and still be verified.
 SIGNATURE_TOLERANCE = 5
@@ -37,6 +47,7 @@ class NearDuplicates:
     A text too short for a shingle is one shingle, so it is alike only to texts of the same words.
     A null text counts as empty, and all texts without words form one class. Null ids come last.
     Ties on the threshold link. `tile_rows` bounds a task's work and does not change the result.
+    Texts of any length are compared whole, and an empty table gives an empty table.
     """
 
     threshold: float = 0.8
@@ -84,7 +95,7 @@ class NearDuplicates:
 
         members = texts.join(self._candidate_clusters(texts), "node")
         payloads = rows.join(members.select("node", *_ROW_KEY), _ROW_KEY).dropDuplicates(_ROW_KEY)
-        links = Linker(self._texts_alike, self.tile_rows).links(
+        links = Linker(self._texts_alike, self.tile_rows, regroup=self._prefix_clusters).links(
             members.select(F.col("component").alias("group"), "node", "bytes"),
             payloads.select("node", "payload"),
         )
@@ -109,6 +120,33 @@ class NearDuplicates:
         linker = Linker(self._signatures_alike, self.tile_rows)
         return connected_components(linker.links(buckets, signatures))
 
+    def _prefix_clusters(self, members: DataFrame) -> DataFrame:
+        """Split clusters without losing a link, by positional prefix filtering (Xiao et al. 2008).
+
+        Two texts overlap by at most their rarest common shingle and all commoner ones. For each of
+        a text's shingles, that bounds the size of a partner that it could first meet there.
+        """
+
+        def shingles(texts: pa.Array, groups: pa.Array, nodes: pa.Array) -> tuple:
+            bags = Bags.of_shingles(as_bytes(texts), self.shingle_words)
+            names = bags.element.view(np.int64) ^ np.asarray(groups)[bags.bag]
+            return names, nodes.take(bags.bag), bags.weight, bags.totals()[bags.bag]
+
+        def by_shingle(rows: DataFrame, table: DataFrame) -> DataFrame:
+            return plan_lookup(rows, ["shingle"], ["node"], math.inf, "inner")(table)
+
+        schema = "shingle long, node long, weight long, size double"
+        rows = settle(map_texts(members.select("payload", "group", "node"), shingles, schema))
+        shared = by_shingle(rows, rows.groupBy("shingle").count().where("count > 1"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        overlap, size = F.sum("weight").over(commonest_first), F.col("size")
+        bounded = shared.withColumn("partner", overlap * (1 + 1 / self.threshold) - size + 1e-6)
+        prefixes = settle(bounded.where(F.col("partner") >= self.threshold * size))
+        smallest = F.min(F.struct("size", "node")).alias("host")
+        hosts = prefixes.where("partner >= size").groupBy("shingle").agg(smallest)
+        met = by_shingle(prefixes, hosts).where("partner >= host.size")
+        return connected_components(met.select("node", F.col("host.node").alias("other")))
+
     @property
     def _size(self) -> int:
         return self.bands * self.band_rows

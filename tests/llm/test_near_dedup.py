@@ -90,6 +90,24 @@ def test_classes_match_brute_force_at_any_tile_size(spark, tile_rows):
     assert all(row.kept == (row.doc_id == row.class_id) for row in result)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    compared, rng = spark.sparkContext.accumulator(0), random.Random(4)
+    template = random_words(rng, 168)
+
+    class Counting(NearDuplicates):
+        def _texts_alike(self, texts):
+            compared.add(len(texts))
+            return super()._texts_alike(texts)
+
+    # Any two pages have a similarity of about 0.72, and every twentieth has a true near copy.
+    pages = [template + random_words(rng, 32) for _ in range(600)]
+    pages += [[*page, "again"] for page in pages[::20]]
+    docs = table(spark, enumerate(map(" ".join, pages)), DOCUMENTS)
+    classes = Counting(tile_rows=20).classes(docs).orderBy("doc_id").collect()
+    assert [row.class_id for row in classes] == [*range(600), *range(0, 600, 20)]
+    assert compared.value < 2.5 * len(pages)
+
+
 def test_one_row_stays_despite_odd_ids_long_texts_and_clashing_columns(spark):
     rng = random.Random(2)
     long = random_words(rng, 150_000)
