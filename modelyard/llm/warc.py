@@ -200,15 +200,17 @@ def write_archives(
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
     """Lines up to and including the first empty one, within `limit` bytes."""
-    lines = []
+    lines, limit = [], min(limit, _MOST_HEADER_BYTES + 1)
     while limit and (line := stream.readline(limit)):
         lines.append(line)
         limit = 0 if line in (b"\r\n", b"\n") else limit - len(line)
+    if sum(map(len, lines)) > _MOST_HEADER_BYTES:
+        raise ValueError(f"a header is longer than {_MOST_HEADER_BYTES} bytes")
     return b"".join(lines)
 
 
 def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    while head := _read_head(stream, _MOST_HEADER_BYTES):
+    while head := _read_head(stream, _MOST_HEADER_BYTES + 1):
         if head.isspace():
             continue
         version, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
@@ -222,7 +224,7 @@ def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             record["payload_digest"] = sha1[1] if is_hex else base64.b32decode(sha1[1]).hex()
         size = int(fields["content-length"])
         is_http = (record["content_type"] or "").startswith("application/http")
-        http_head = _read_head(stream, min(size, _MOST_HEADER_BYTES)) if is_http else b""
+        http_head = _read_head(stream, size) if is_http else b""
         record |= {"http_head": http_head, "payload_bytes": size - len(http_head)}
         yield from _chunks(record, stream.read, chunk_bytes)
 
@@ -288,7 +290,7 @@ def page_records(
     Of pages with equal payloads of at least `least_revisit_bytes`, the one with the largest id is a
     response and the others are revisits that refer to it and store no payload. Null HTML is empty
     and a missing URL is `about:blank`. Repeated rows give repeated records, a page without an id is
-    always a response, and other columns are not read.
+    always a response, and other columns are not read. An empty table gives no records.
     """
     payload = F.coalesce(column(html_column).cast("string"), F.lit("")).cast("binary")
     url = F.coalesce(F.nullif(column(url_column).cast("string"), F.lit("")), F.lit("about:blank"))

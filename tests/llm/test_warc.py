@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import os
 import random
 from pathlib import Path
@@ -41,6 +42,19 @@ def test_the_job_agrees_with_sql(spark, tmp_path, broadcast_bytes):
     with limits(spark, group_rows=10, broadcast_bytes=broadcast_bytes):
         result = jobs.archive_pages(spark, str(tmp_path))
         assert_same_rows(result, run_sql(jobs.ARCHIVED_PAYLOADS, pages=pages))
+    payloads = {page: (html or "").encode() for page, _, html, _ in PAGES}
+    for page, size, digest, kind, refers_to in result.collect():
+        own = payloads[page]
+        keeper = max(n for n, other in payloads.items() if other == own) if size >= 1000 else page
+        assert (size, digest) == (len(own), hashlib.sha1(own).hexdigest())
+        assert (kind, refers_to) == (("response", None) if keeper == page else ("revisit", keeper))
+
+
+def test_an_overlong_http_head_is_an_error(monkeypatch):
+    monkeypatch.setattr(warc, "_MOST_HEADER_BYTES", 100)
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 200\r\n\r\n"
+    with pytest.raises(ValueError, match="header is longer"):
+        list(warc._read_records(io.BytesIO(head + b"x" * 200), 64))
 
 
 def test_shuffled_chunks_make_the_same_archives(spark, tmp_path, chunks):
