@@ -138,13 +138,14 @@ def link_embeddings(
     """Link the vectors whose cosine, in double precision, is at least `threshold`.
 
     Each vector visits as many cells as it takes to find the share `recall` of pairs that lie right
-    at the threshold; closer pairs are found more surely still, and equal vectors always.
+    at the threshold; closer pairs are found more surely still, and equal vectors always. With a
+    `recall` of 1 every cell is visited, and the result is exact.
 
     Returns one row per input row: its id, `n_links` (other vectors linked directly),
     `component_id` (the smallest id reachable by links) and `kept` (it is that id). Other columns
     are not read. Vectors that are null, zero or hold null or non-finite components link with
     nothing, nor do vectors of different lengths with each other. Rows that share an id are one
-    vector, and a row without an id links with nothing and is kept.
+    vector, and a row without an id links with nothing and is kept. An empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")

@@ -196,6 +196,8 @@ class MultiIndex:
 
     def probes_for(self, queries: np.ndarray, wanted: list[np.ndarray], recall: float) -> int:
         """How many filled cells queries must visit to reach that share of their `wanted` cells."""
+        if recall >= 1:
+            return np.count_nonzero(self.sizes)
         needed = []
         for first, second, cells in zip(*self._costs(queries), wanted):
             costs = np.add.outer(first, second).ravel()

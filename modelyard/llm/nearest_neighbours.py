@@ -91,12 +91,14 @@ def nearest_neighbours(
 
     At most `calibration_queries` queries are first answered by brute force. All queries then visit
     as many cells as those needed for the given `recall`, and the entries of these cells are
-    reranked on their original vectors in double precision.
+    reranked on their original vectors in double precision. With a `recall` of 1 every cell is
+    visited, and the result is exact.
 
     Returns `query_id`, `rank` from 1, the candidate's id and its `score`; ties go to the smaller
     id. A candidate with the query's own id is left out, and other columns are not read. Rows
     without an id, and vectors that are null, zero or hold null or non-finite components, take no
-    part. Rows that share an id are one vector. Vectors meet only those of the same length.
+    part. Rows that share an id are one vector. Vectors meet only those of the same length. An
+    empty table on either side gives no rows.
     """
     queries = settle(usable_vectors(queries, id_column, vector_column))
     candidates = settle(usable_vectors(candidates, id_column, vector_column))

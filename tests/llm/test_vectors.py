@@ -59,6 +59,20 @@ def test_links_are_true_and_nearly_complete(spark, settings):
     assert (result.kept == (result.vec_id == result.component_id)).all()
 
 
+def test_full_recall_is_exact_and_a_cosine_on_the_threshold_links(spark):
+    # The first vector and the second, of length 10, have a cosine of exactly 0.9.
+    vectors = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32).astype(float)
+    vectors[:2] = np.pad([[1, 0, 0, 0], [9, 3, 3, 1]], ((0, 0), (0, 4)))
+    embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    norms = np.linalg.norm(vectors, axis=1)
+    linked = vectors @ vectors.T / np.outer(norms, norms) >= 0.9
+    links = frame(link_embeddings(embeddings, recall=1, settings=SMALL_SHARDS), "vec_id")
+    assert linked[0, 1] and links.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    queries = embeddings.where("vec_id % 20 = 0")
+    found = nearest_neighbours(queries, embeddings, 20, 1, 1, settings=SMALL_SHARDS)
+    assert recall_of(frame(found, "query_id", "rank"), np.arange(300), vectors, 20) == 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3e30, 1e30]), (3, [8e-30, 6e-30])]
     rows += [(4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [-1.0, 0.0]), (None, [1.0, 0.0])]
