@@ -1,12 +1,13 @@
 """From raw documents to a deduplicated, mixed and tokenised training corpus.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [SENTENCEPIECE_MODEL]
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns of `documents` and drop any others. An empty table gives an
 empty table; the operators' own docstrings say how they treat nulls, ties and repeated rows.
 """
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,29 @@ from pyspark.sql import functions as F
 from modelyard.llm import jobs
 from modelyard.llm.language_id import LanguageIdentifier
 from modelyard.llm.near_dedup import NearDuplicates
+from modelyard.llm.piece_model import PieceModel
+from modelyard.llm.sentence_pieces import default_model_path
 from modelyard.llm.substring_dedup import remove_repeats
 from modelyard.session import build_session, spread
 from modelyard.sources.store import Store
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, drop the texts far from all of them, and fill missing labels.
 
-    Texts that are null or have no letter are dropped, and so is everything if no row has a label.
+    Texts that are null or have no letter are dropped. If no row has a label, there is nothing to be
+    far from, and all other texts stay.
     """
     docs = spread(docs.select(*COLUMNS))
-    known = LanguageIdentifier.fit(docs).identify(docs).where("not rejected")
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages:
+        log.warning("no document has a language label, so none is rejected for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identifier.identify(docs).where("not rejected")
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -52,9 +62,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.TRAINING_MIX.mix(spread(docs.select(*COLUMNS)))
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_pieces(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode every row as SentencePiece ids and decode them again; a null text has null ids."""
-    return jobs.tokenize(spread(docs.select(*COLUMNS)))
+    return jobs.tokenize(spread(docs.select(*COLUMNS)), model_path)
 
 
 STAGES = [
@@ -66,12 +78,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each is kept as Parquet under its name and read again."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Apply all stages to `documents`. Each is kept as Parquet under its name and read again.
+
+    The SentencePiece model is read first, so a wrong path fails at once. With `resume`, the leading
+    stages that the output folder already holds are not run again.
+    """
+    PieceModel.read(model_path := model_path or default_model_path())
     store = Store.for_job(spark, sf_dir, output_dir, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = store.write_table(name, stage(spark, docs, sf_dir))
+        options = {"model_path": model_path} if stage is encode_pieces else {}
+        if resume := resume and store.has(name):
+            docs = store.read_table(name)
+        else:
+            docs = store.write_table(name, stage(spark, docs, sf_dir, **options))
     return docs
 
 
