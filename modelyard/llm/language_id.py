@@ -195,6 +195,7 @@ class LanguageIdentifier:
         the cosine to it, from the whole text. A text is `rejected` if that is less than
         `least_closeness` times the cosine expected at its length. A text that is null or has no
         letter, and every text if no language was learned, is `und` with score 0 and rejected.
+        Repeated rows are all returned, and an empty table gives an empty table.
         """
         schema = "lang_pred string, score double, rejected boolean"
         kernel, text = partial(self._classify, least_closeness), column(text_column).cast("string")

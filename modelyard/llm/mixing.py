@@ -95,7 +95,9 @@ class Mixture:
     A null source is a source of its own. Documents without words, null texts included, are not
     taken. The `seed` and the id choose among documents of equal source and size, so reruns agree.
     Every row counts on its own: those that share an id, or have none, are chosen by their content,
-    and of fully equal rows some may get one copy more than the others.
+    and of fully equal rows some may get one copy more than the others. A very long document is
+    taken whole or not at all, so its source can miss its target by up to that document's size. An
+    empty table gives an empty table.
     """
 
     weights: Weights

@@ -148,7 +148,8 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path and fits nothing. A rule without a
     host or a known verdict fits nothing, and a null path fits every path. Repeated pages are all
-    returned, and repeated rules count once.
+    returned, and repeated rules count once. A URL of any length is read whole, and an empty table
+    gives an empty table.
     """
     entries = settle(_entries(rules, blocked_urls))
     bloom = BlockedBloomFilter.build(entries, bits_per_key)

@@ -1,6 +1,8 @@
 """Language identification, by held-out accuracy and on odd rows."""
 
+import math
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,34 @@ def test_held_out_documents_are_identified_and_kept(spark, small_dir, documents)
     assert result.score.between(0, 1).all()
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    known = [("en", "the cat sat"), ("en", "The other hat"), ("de", "der Hund"), ("de", "die Hüte")]
+
+    def ngrams(text):
+        words = [f" {word} " for word in text.lower().split()]
+        grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+        return Counter(gram for gram in grams if gram != " ")
+
+    def unit(vector):
+        return Counter({gram: v / math.hypot(*vector.values()) for gram, v in vector.items()})
+
+    def tf_idf(text):
+        spread = Counter(gram for _, example in known for gram in ngrams(example))
+        idf = {gram: 1 + math.log(5 / (1 + spread[gram])) for gram in ngrams(text)}
+        return unit({gram: (1 + math.log(n)) * idf[gram] for gram, n in ngrams(text).items()})
+
+    def cosine(text, lang):
+        centroid = unit(sum((tf_idf(t) for own, t in known if own == lang), Counter()))
+        return sum(value * centroid[gram] for gram, value in tf_idf(text).items())
+
+    examples = table(spark, known, "lang string, text string")
+    model = LanguageIdentifier.fit(examples, clusters=1, feature_bits=20)
+    texts = table(spark, enumerate(["that cat", "die Hunde", "the Hund hat"]), DOCUMENTS)
+    for row in model.identify(texts).collect():
+        score, lang = max((cosine(row.text, lang), lang) for lang in ("de", "en"))
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-6))
+
+
 def test_a_language_that_was_not_learned_is_rejected(without_german, documents):
     result = frame(without_german.identify(documents.where("n_chars > 500")))
     assert result[result.lang == "de"].rejected.mean() >= 0.9
