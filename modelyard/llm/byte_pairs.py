@@ -1,16 +1,12 @@
 """Byte-level BPE encoding and decoding from a file of ranked byte strings.
 
-A batch of texts is cut into slices all at once, and only its distinct slices are looked at in
-Python. Each is spelled by merging its lowest-ranked pair again and again, and a bounded cache
-keeps the spellings for the rest of the task. Nothing is shuffled and nothing is trained.
+A batch of texts is cut into slices all at once, and only the distinct slices that are not yet in
+the task's cache have their pairs merged. Nothing is shuffled and nothing is trained.
 """
 
 import base64
-import heapq
 import os
-import struct
-from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +17,11 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.frames import column, with_outputs
 from modelyard.llm.kernels import as_bytes, offsets_of
+from modelyard.llm.pair_merging import Speller
 from modelyard.llm.pre_tokens import PreTokenizer
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# A task remembers the spellings of this many slices of up to this many bytes.
-CACHED_SLICES, CACHED_BYTES = 1 << 18, 64
-
 
 def read_tokens(path: str) -> list[bytes]:
     """The byte strings by rank, from lines of Base64 text and rank. Unused ranks are empty."""
@@ -38,28 +32,7 @@ def read_tokens(path: str) -> list[bytes]:
     return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids left after merging the lowest-ranked pair, the leftmost of equals, while any is."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # For each part's first byte, where the part ends and where the part before it begins.
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heapq.heappush(heap, (rank, previous[start], start, end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
-def _byte_strings(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.Array:
+def _byte_strings(data: bytes, bounds: np.ndarray) -> pa.Array:
     """The parts of `data` between consecutive `bounds`, without a copy."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -76,11 +49,12 @@ def packed_ids(ids: Column | str) -> Column:
     """Ids as little-endian unsigned 32-bit integers, as training loaders read them."""
 
     @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        values = np.asarray(lists.flatten().fill_null(0)).astype("<u4")
-        bounds = 4 * offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
-        packed = _byte_strings(values.tobytes(), bounds).cast(pa.binary())
-        return pc.if_else(lists.is_valid(), packed, None)
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            values = np.asarray(lists.flatten().fill_null(0)).astype("<u4")
+            bounds = 4 * offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
+            packed = _byte_strings(values.tobytes(), bounds).cast(pa.binary())
+            yield pc.if_else(lists.is_valid(), packed, None)
 
     return pack(ids)
 
@@ -95,29 +69,13 @@ class BytePairs:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a rank file, or set TOKENIZER_DIR")
         tokens = read_tokens(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
-        self.tokens, self.splitter = pa.array(tokens, pa.large_binary()), PreTokenizer()
-        self.sizes = np.asarray(pc.binary_length(self.tokens))
-
-    @cached_property
-    def _speller(self) -> Callable[[bytes], bytes]:
-        """A slice's packed ids. It is made on first use, so every task has a cache of its own."""
-        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-
-        def spell(piece: bytes) -> bytes:
-            ids = merge_pairs(piece, ranks)
-            return struct.pack(f"<{len(ids)}i", *ids)
-
-        cached = lru_cache(CACHED_SLICES)(spell)
-        return lambda piece: cached(piece) if len(piece) <= CACHED_BYTES else spell(piece)
+        self.splitter, self.speller = PreTokenizer(), Speller(tokens)
+        self.sizes = np.array([*map(len, tokens)])
 
     def encode_texts(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, and the byte of the text at which each of its tokens begins."""
         texts = as_bytes(texts)
-        slices = _byte_strings(b"".join(texts), self.splitter.boundaries(texts)).dictionary_encode()
-        spellings = pa.array(map(self._speller, slices.dictionary.to_pylist()), pa.large_binary())
-        spelled = spellings.take(slices.indices)
-        ids = np.frombuffer(spelled.buffers()[2], "<i4", spelled.total_values_length // 4)
-
+        ids = self.speller.spell(_byte_strings(b"".join(texts), self.splitter.boundaries(texts)))
         places, text_places = offsets_of(self.sizes.take(ids)), offsets_of([*map(len, texts)])
         bounds = np.searchsorted(places, text_places).astype(np.int32)
         offsets = (places[:-1] - text_places[:-1].repeat(np.diff(bounds))).astype(np.int32)
@@ -143,7 +101,7 @@ class BytePairs:
 
         A text's ids give exactly its bytes back. Part of them can end within a character.
         """
-        tokens = pa.concat_arrays([self.tokens, pa.array([b""], self.tokens.type)])
+        tokens = pa.concat_arrays([self.speller.tokens, pa.array([b""], pa.large_binary())])
 
         @F.arrow_udf("binary")
         def spell_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,8 +15,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from modelyard.llm import jobs
-from modelyard.llm.byte_pairs import DEFAULT_RANKS, BytePairs, merge_pairs, packed_ids, read_tokens
+from modelyard.llm import jobs, pair_merging
+from modelyard.llm.byte_pairs import DEFAULT_RANKS, BytePairs, packed_ids, read_tokens
+from modelyard.llm.pair_merging import merge_pairs
 from modelyard.llm.pre_tokens import PreTokenizer, prefix_scan
 from tests.llm.support import DOCUMENTS, sha256, table
 
@@ -68,6 +69,15 @@ def test_ids_equal_the_librarys_on_odd_and_long_words(name):
     assert ids.to_pylist() == library(name).encode_ordinary_batch(texts, num_threads=1)
 
 
+def test_a_cache_that_overflows_changes_no_id(monkeypatch):
+    monkeypatch.setattr(pair_merging, "CACHED_SPELLINGS", 20)
+    codec, known, rng = BytePairs(), library(), random.Random(2)
+    for size in [0, *[300] * 30, 0]:
+        text = "".join(rng.choices("aab ", k=size))
+        assert codec.encode_texts(pa.array([text]))[0].to_pylist() == [known.encode_ordinary(text)]
+    assert len(codec.speller.cached) == 20
+
+
 def test_every_code_point_has_the_librarys_class():
     everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
     by_byte = {bytes([byte]): byte for byte in range(256)}
