@@ -10,7 +10,6 @@ whole batch of texts.
 import unicodedata
 from collections.abc import Sequence
 from enum import IntEnum
-from functools import cache
 
 import numpy as np
 
@@ -81,7 +80,6 @@ _CONTINUES = (
 )
 
 
-@cache
 def _code_point_classes() -> np.ndarray:
     by_category = {"L": Symbol.LETTER, "N": Symbol.NUMBER, "Z": Symbol.BLANK}
     categories = (unicodedata.category(chr(code))[0] for code in range(0x110000))

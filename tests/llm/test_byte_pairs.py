@@ -3,6 +3,8 @@
 import os
 import random
 import struct
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +15,7 @@ import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from modelyard.llm import jobs, pair_merging
@@ -78,6 +81,11 @@ def test_a_cache_that_overflows_changes_no_id(monkeypatch):
     assert len(codec.speller.cached) == 20
 
 
+def test_a_worker_without_this_package_can_load_the_codec(tmp_path):
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(BytePairs()), cwd=tmp_path, check=True)
+
+
 def test_every_code_point_has_the_librarys_class():
     everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
     by_byte = {bytes([byte]): byte for byte in range(256)}
