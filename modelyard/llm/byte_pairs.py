@@ -38,25 +38,16 @@ def _byte_strings(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _joined(parts: pa.Array, lists: pa.Array) -> pa.Array:
-    """One byte string for each of the `lists`, from the `parts` for their items; null for null."""
-    bounds = offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
-    grouped = pa.LargeListArray.from_arrays(bounds, parts, mask=lists.is_null())
-    return pc.binary_join(grouped, pa.scalar(b"", parts.type)).cast(pa.binary())
+def _bounds(lists: pa.Array) -> np.ndarray:
+    return offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, as training loaders read them."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            values = np.asarray(lists.flatten().fill_null(0)).astype("<u4")
-            bounds = 4 * offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
-            packed = _byte_strings(values.tobytes(), bounds).cast(pa.binary())
-            yield pc.if_else(lists.is_valid(), packed, None)
-
-    return pack(ids)
+def _spell_out(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; null for null. The last token stands for unknown ids."""
+    ids = np.asarray(lists.flatten().fill_null(-1)).clip(-1, len(tokens) - 1)
+    parts = tokens.take(ids % len(tokens))
+    grouped = pa.LargeListArray.from_arrays(_bounds(lists), parts, mask=lists.is_null())
+    return pc.binary_join(grouped, tokens[-1]).cast(pa.binary())
 
 
 class BytePairs:
@@ -70,6 +61,7 @@ class BytePairs:
             raise ValueError("give the path of a rank file, or set TOKENIZER_DIR")
         tokens = read_tokens(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
         self.splitter, self.speller = PreTokenizer(), Speller(tokens)
+        self.tokens = pa.array([*tokens, b""], pa.large_binary())
         self.sizes = np.array([*map(len, tokens)])
 
     def encode_texts(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -96,18 +88,31 @@ class BytePairs:
         schema = "token_ids array<int>, token_offsets array<int>, n_tokens long"
         return with_outputs(docs, kernel, schema, [column(text_column).cast("string")])
 
+    def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """`encode` and `decode` in one worker. Adds `packed_ids`, `n_tokens` and `decoded` bytes.
+
+        The ids are packed as little-endian unsigned 32-bit integers, as training loaders read them.
+        """
+
+        def kernel(texts: pa.Array) -> tuple:
+            ids, _ = self.encode_texts(texts)
+            packed = np.asarray(ids.flatten()).astype("<u4").tobytes()
+            decoded = _spell_out(self.tokens, ids)
+            return _byte_strings(packed, 4 * _bounds(ids)), ids.value_lengths(), decoded
+
+        schema = "packed_ids binary, n_tokens long, decoded binary"
+        return with_outputs(docs, kernel, schema, [column(text_column).cast("string")])
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null for null. Null and unknown ids stand for nothing.
 
         A text's ids give exactly its bytes back. Part of them can end within a character.
         """
-        tokens = pa.concat_arrays([self.speller.tokens, pa.array([b""], pa.large_binary())])
+        tokens = self.tokens
 
         @F.arrow_udf("binary")
         def spell_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                known = np.asarray(lists.flatten().fill_null(-1)).clip(-1, len(tokens) - 1)
-                yield _joined(tokens.take(known % len(tokens)), lists)
+            return (_spell_out(tokens, lists) for lists in batches)
 
         return spell_out(ids)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import warc
-from modelyard.llm.byte_pairs import BytePairs, packed_ids
+from modelyard.llm.byte_pairs import BytePairs
 from modelyard.llm.embedding_dedup import link_embeddings
 from modelyard.llm.frames import settle
 from modelyard.llm.html_extraction import Extractor
@@ -195,12 +195,12 @@ def digest_byte_pairs(
     spark: SparkSession, data_dir: str, *, ranks_path: str | None = None
 ) -> DataFrame:
     """Give digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    codec = BytePairs(ranks_path)
-    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return BytePairs(ranks_path).round_trip(docs).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from modelyard.llm import jobs, pair_merging
-from modelyard.llm.byte_pairs import DEFAULT_RANKS, BytePairs, packed_ids, read_tokens
+from modelyard.llm.byte_pairs import DEFAULT_RANKS, BytePairs, read_tokens
 from modelyard.llm.pair_merging import merge_pairs
 from modelyard.llm.pre_tokens import PreTokenizer, prefix_scan
 from tests.llm.support import DOCUMENTS, sha256, table
@@ -108,6 +108,9 @@ def test_odd_rows_survive_the_round_trip(spark):
         sizes = map(len, known.decode_tokens_bytes(row.token_ids))
         assert row.token_offsets == np.cumsum([0, *sizes])[:-1].tolist()
     assert codec.encode(table(spark, [], DOCUMENTS)).collect() == []
+    for row, trip in zip(rows, codec.round_trip(docs).collect(), strict=True):
+        assert np.frombuffer(trip.packed_ids, "<u4").tolist() == row.token_ids
+        assert trip.decoded == row.decoded
 
 
 def test_broken_utf8_and_unknown_ids(spark):
@@ -117,7 +120,6 @@ def test_broken_utf8_and_unknown_ids(spark):
     assert encoded.select(codec.decode("token_ids")).first()[0] == broken
     ids = table(spark, [([64, None, -4, 10**6, 65],), (None,), ([],)], "ids array<int>")
     assert [row[0] for row in ids.select(codec.decode("ids")).collect()] == [b"ab", None, b""]
-    assert [row[0] for row in ids.select(packed_ids("ids")).collect()][1:] == [None, b""]
 
 
 def test_offsets_decode_any_span(spark):
