@@ -3,6 +3,7 @@
 The SQL beside a job states its result for DuckDB, and the tests compare the two.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -221,6 +222,20 @@ def verify_documents(
     return manifest.prove(read_corpus_table(spark, data_dir, "documents"))
 
 
+def list_changed_documents(
+    spark: SparkSession, data_dir: str, *, manifest_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """List the documents that were added, removed or changed since a manifest was built.
+
+    The manifest is first audited against the published `root`, by default its own, so that a change
+    cannot be hidden by editing the manifest's hashes too.
+    """
+    manifest = Manifest.load(Store.for_job(spark, data_dir, manifest_dir, "manifest"))
+    if damage := replace(manifest, root=root or manifest.root).audit().first():
+        raise ValueError(f"the manifest fails its audit: {damage.fault} at node {damage.node_id}")
+    return manifest.changes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches that every document repeats back to back, and keep one copy of each."""
     found = find_runs(read_corpus_table(spark, data_dir, "documents"))
@@ -242,5 +257,6 @@ JOBS = (
     digest_byte_pairs,
     build_manifest,
     verify_documents,
+    list_changed_documents,
     collapse_periodic_runs,
 )

@@ -7,6 +7,9 @@ consecutive nodes, as hex text; the last run of a level may be shorter, down to
 All levels are stored as node rows that link to their parents. A recursive query proves rows: from
 each leaf it follows those links, appending the siblings it passes and folding them into the hash of
 the row as it is now. Only SQL functions are used, and no text is shuffled.
+
+A proof shows that a row belongs to the table, but not that the table is complete. `changes` also
+finds removed and repeated rows, and `audit` checks the whole stored tree against its root.
 """
 
 import math
@@ -257,3 +260,53 @@ class Manifest:
             F.col("folded").alias("folded_root"),
             F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"),
         )
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Each key whose rows differ from its leaves, as `added`, `removed` or `changed`.
+
+        `n_missing` counts its leaves without a row and `n_new` its rows without a leaf, so another
+        copy of a row is added. Null is a key like any other. An unchanged table gives no rows.
+        """
+        key, surplus = F.struct(column(self.key).alias("value")), F.col("surplus")
+        stored = self.leaves.select("key", "leaf", F.lit(-1).alias("surplus"))
+        both = stored.union(rows.select(key, leaf_hash(self.fields), F.lit(1)))
+        unmatched = both.groupBy("key", "leaf").agg(F.sum(surplus).alias("surplus"))
+        missing, new = (F.sum(F.greatest(side, F.lit(0))) for side in (-surplus, surplus))
+        change = F.when(missing == 0, "added").when(new == 0, "removed").otherwise("changed")
+        by_key = unmatched.where(surplus != 0).groupBy("key.value").agg(change, missing, new)
+        return by_key.toDF(self.key, "change", "n_missing", "n_new")
+
+    def audit(self) -> DataFrame:
+        """The `node_id`, `first_leaf` and `fault` of each place where the stored tree is damaged.
+
+        Every node must be stored once and be the hash of its complete run of children, or of its
+        leaf. No rows therefore prove that the leaves' hashes are exactly those under `root`. All
+        nodes are checked side by side, without a climb.
+        """
+        top = self.nodes.where("depth = 1").agg(F.zeroifnull(F.max("parent_id"))).first()[0]
+        roots = [(top, self.root)] if self.root else []
+        stated = small_table(self.nodes.sparkSession, roots, "node_id long, hash string")
+        stated = stated.union(self.nodes.select("node_id", "hash")).groupBy("node_id")
+        stated = stated.agg(F.count("*").alias("copies"), F.min("hash").alias("hash"))
+
+        run = F.concat("before", "hash", "after")
+        place, size = (F.try_divide(F.length(text), F.length("hash")) for text in ("before", run))
+        children = self.nodes.select("parent_id", F.sha2(run, 256), place, size)
+        leaves = self.leaves.select(F.col("number") * _HEIGHTS, "leaf", F.lit(0), F.lit(1))
+        below = children.union(leaves).toDF("node_id", "implied", "place", "size")
+        places = below.fillna({"implied": ""}).groupBy("node_id", "place")
+        extremes = F.min("implied").alias("least"), F.max("implied").alias("most")
+        places = places.agg(F.count("*").alias("n"), F.max("size").alias("size"), *extremes)
+        runs = places.groupBy("node_id").agg(
+            ((F.max("n") == 1) & (F.count("*") == F.max("size"))).alias("is_complete"),
+            F.when(F.min("least") == F.max("most"), F.min("least")).alias("implied"),
+        )
+        fault = (
+            F.when(F.isnull("copies"), "missing node")
+            .when(F.col("copies") > 1, "repeated node")
+            .when(F.expr("is_complete is not true"), "missing or repeated child")
+            .when(F.expr("(implied = hash) is not true"), "wrong hash")
+        )
+        first_leaf = F.expr(f"node_id div {_HEIGHTS}").alias("first_leaf")
+        checked = stated.join(runs, "node_id", "full")
+        return checked.select("node_id", first_leaf, fault.alias("fault")).dropna(subset="fault")

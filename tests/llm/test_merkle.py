@@ -1,5 +1,7 @@
 """Merkle manifests and their proofs, against a tree built in plain Python."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,10 +75,38 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, store):
     lone = build(spark, store, ROWS[:1])
     [row] = lone.prove(table(spark, ROWS[:1], SCHEMA)).collect()
     assert row.leaf == row.subroot == row.root == leaf_of(ROWS[0])
-    assert row.proof == [] and row.verified
+    assert row.proof == [] and row.verified and lone.audit().isEmpty()
     empty = build(spark, store, [])
     assert empty.root is None and empty.prove(table(spark, [], SCHEMA)).collect() == []
     assert not empty.prove(table(spark, ROWS[:1], SCHEMA)).first().verified
+    assert empty.audit().isEmpty() and empty.changes(table(spark, [], SCHEMA)).isEmpty()
+
+
+def test_changes_show_what_proofs_cannot_and_the_audit_shows_a_cover_up(spark, store):
+    rows = [(None, None, None), (1, "en", "a"), (1, "en", "a"), *((n, "en", "") for n in (2, 3, 4))]
+    manifest = build(spark, store, rows, arity=3)
+    given = table(spark, [rows[1], (2, "en", None), rows[4], *rows[4:], (9, "fr", "")], SCHEMA)
+    assert {*manifest.changes(given.withColumn("surplus", F.lit(5))).collect()} == {
+        (None, "removed", 1, 0),
+        (1, "removed", 1, 0),
+        (2, "changed", 1, 1),
+        (3, "added", 0, 1),
+        (9, "added", 0, 1),
+    }
+
+    def faults(**damage):
+        return {row[1:] for row in replace(manifest, **damage).audit().collect()}
+
+    leaves, nodes = manifest.leaves, manifest.nodes
+    fewer, own_node = leaves.where("number <> 5"), F.col("first_leaf") == 5
+    forged = F.when(F.col("number") == 5, sha256("forged")).otherwise(F.col("leaf"))
+    assert faults() == set()
+    assert faults(root=sha256("forged")) == {(0, "wrong hash")}
+    assert faults(leaves=leaves.withColumn("leaf", forged)) == {(5, "wrong hash")}
+    assert faults(leaves=fewer) == {(5, "missing or repeated child")}
+    assert faults(leaves=fewer, nodes=nodes.where(~own_node)) == {(4, "missing or repeated child")}
+    assert (5, "missing node") in faults(nodes=nodes.where(~own_node))
+    assert (5, "repeated node") in faults(nodes=nodes.union(nodes.where(own_node)))
 
 
 def test_the_jobs_verify_an_unchanged_corpus(spark, tiny_dir, store):
@@ -85,3 +115,6 @@ def test_the_jobs_verify_an_unchanged_corpus(spark, tiny_dir, store):
     assert len(proved) == spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
     assert all(row.verified for row in proved)
     assert {(r.subroot, r.root) for r in proved} == {(r.subroot, r.root) for r in subroots}
+    assert jobs.list_changed_documents(spark, tiny_dir, manifest_dir=store.root).isEmpty()
+    with pytest.raises(ValueError, match="audit"):
+        jobs.list_changed_documents(spark, tiny_dir, manifest_dir=store.root, root=sha256("other"))
