@@ -2,8 +2,9 @@
 
 The skip-gram objective depends on the text only through how often each pair of words shares a
 window, so the pairs are counted once and dealt into blocks by their first word. In each pass, a
-block is sent the vectors that it needs and improves those of its own words against them. Every word
-draws its own negatives for every pass from the whole vocabulary, by count to the power 3/4.
+block is sent the vectors that it needs and improves those of its own words against them. Words form
+small cohorts, which stay in one block and draw fresh negatives for every pass from the whole
+vocabulary, by count to the power 3/4. A negative's vector thus travels once for a whole cohort.
 Nothing grows with the vocabulary in any one place, and the result does not depend on the blocks.
 """
 
@@ -44,7 +45,7 @@ class SkipGram:
 
     A word that may have more than `slice_pairs` distinct neighbours learns from random shares of
     them in separate tasks, and gets the mean of the results. In a pass, `noise_words` draws stand
-    for the `negatives` of all a word's pairs.
+    for the `negatives` of all a word's pairs, and about `cohort_words` words share those draws.
     """
 
     width: int = 100
@@ -52,6 +53,7 @@ class SkipGram:
     min_count: int = 10
     negatives: int = 10
     noise_words: int = 32
+    cohort_words: int = 8
     passes: int = 5
     rate: float = 0.07
     slice_pairs: int = 100_000
@@ -67,7 +69,7 @@ def count_words(lines: DataFrame, min_count: int) -> DataFrame:
 
 
 def _neighbour_lists(
-    lines: DataFrame, vocabulary: DataFrame, window: int, blocks: int
+    lines: DataFrame, vocabulary: DataFrame, window: int, cohorts: int, blocks: int
 ) -> DataFrame:
     """Per word, or slice of one, its `block`, `others` and `weights`, and who it is `needed_by`.
 
@@ -82,7 +84,7 @@ def _neighbour_lists(
     pairs = pairs.agg(F.sum(window + 1 - F.col("gap")).alias("weight"))
     for end, other in ("ab", "ba"):
         known = vocabulary.select(F.col("id").alias(end), "slices")
-        block = (hash_bucket(blocks, end) + F.col("slice")) % blocks
+        block = (hash_bucket(cohorts, end) + F.col("slice")) % blocks
         pairs = lookup(pairs, known, [end], [other], "inner")
         pairs = pairs.withColumn("slice", hash_bucket(F.col("slices"), other)).drop("slices")
         place = F.struct(F.col(end).alias("id"), "slice", block.alias("block"))
@@ -145,17 +147,27 @@ def _train_block(settings: SkipGram, words: pa.Table, sent: pa.Table) -> pa.Tabl
     return sent.drop_columns("vec").take(own).append_column("vec", to_lists(learned.swapaxes(0, 1)))
 
 
+def _cohort_count(words: int, settings: SkipGram) -> int:
+    return words // settings.cohort_words + 1
+
+
 def draw_negatives(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
     """For each word's `id`, the ids of its `noise` words in all passes, one pass after the other.
 
     A pass takes one draw from each of `noise_words` equally likely stretches of the vocabulary.
+    The cohorts' draws lie evenly over a stretch, so every word is drawn about as often as is due.
     """
     each, slot = settings.noise_words, F.col("slot")
-    slots = vocabulary.select("id", F.explode(positions(settings.passes * each)).alias("slot"))
-    uniform = (slot % each + random_uniform(settings.seed, "id", slot)) / each
+    count = _cohort_count(vocabulary.count(), settings)
+    cohorts = vocabulary.sparkSession.range(count).toDF("cohort")
+    slots = cohorts.withColumn("slot", F.explode(positions(settings.passes * each)))
+    place = (F.col("cohort") / count + random_uniform(settings.seed, slot)) % 1
+    uniform = (slot % each + place) / each
     drawn = draw_by_weight(slots, uniform, vocabulary, F.ceil(16 * F.pow("n", 0.75)), "drawn")
     in_order = F.sort_array(F.collect_list(F.struct("slot", "drawn")))["drawn"]
-    return drawn.groupBy("id").agg(in_order.alias("noise"))
+    noise = drawn.groupBy("cohort").agg(in_order.alias("noise"))
+    members = vocabulary.select("id", hash_bucket(count, "id").cast("long").alias("cohort"))
+    return members.join(noise.hint("shuffle_hash"), "cohort").drop("cohort")
 
 
 def _routes(lists: DataFrame, noise_words: int) -> DataFrame:
@@ -182,12 +194,14 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
 
     spark, lines = lines.sparkSession, materialize(lines.select("words"))
     counts = materialize(count_words(lines, settings.min_count))
-    neighbours = F.least(2 * settings.window * F.col("n"), F.lit(counts.count()))
+    n_words = counts.count()
+    neighbours = F.least(2 * settings.window * F.col("n"), F.lit(n_words))
     slices = F.ceil(neighbours / settings.slice_pairs).cast("int")
     vocabulary = counts.withColumns({"id": F.xxhash64("word"), "slices": slices})
     most_pairs, most_slices = vocabulary.agg(F.sum(neighbours), F.max("slices")).first()
     blocks = max(cores(spark), math.ceil((most_pairs or 0) / GROUP_ROWS.get(spark)))
-    lists = _neighbour_lists(lines, vocabulary, settings.window, blocks)
+    cohorts = _cohort_count(n_words, settings)
+    lists = _neighbour_lists(lines, vocabulary, settings.window, cohorts, blocks)
     lists = spread_blocks(lists.join(draw_negatives(vocabulary, settings), "id"), blocks)
     routes = materialize(_routes(lists := materialize(lists), settings.noise_words))
 
