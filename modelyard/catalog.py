@@ -81,6 +81,7 @@ _JOBS = (
     summaries.approximate_tag_vocabulary,
     taggers.train_text_tagger,
     taggers.tag_documents_pretrained,
+    taggers.resume_text_training,
     taggers.evaluate_text_tagger,
     taggers.tag_documents_saved_models,
     taggers.fit_tag_word_weights,

@@ -10,8 +10,8 @@ storage's retention policy.
 import hashlib
 import re
 import secrets
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +53,14 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 @dataclass(frozen=True)
 class Store:
-    """Named, versioned outputs under one folder on any file system that Spark can write to."""
+    """Named, versioned outputs under one folder on any file system that Spark can write to.
+
+    `pins` holds some outputs at the versions that `versions_of` gave, whatever is written later.
+    """
 
     spark: SparkSession
     root: str
+    pins: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def for_job(
@@ -78,12 +82,18 @@ class Store:
         return sorted(int(ending) for ending in endings if ending.isdecimal())
 
     def current(self, name: str) -> str | None:
-        """The folder of the latest complete version, if there is one."""
+        """The folder of the pinned or else the latest complete version, if there is one."""
+        if name in self.pins:
+            return f"{self.root}/{name}/{self.pins[name]}"
         for _, folder in reversed(self._versions(name)):
             if exists(self.spark, f"{folder}/_SUCCESS"):
                 return folder
         return None
 
+    def versions_of(self, names: Sequence[str]) -> dict[str, str]:
+        """The current version of those outputs that exist. It stays valid if the root is moved."""
+        return {name: folder.rsplit("/", 1)[1] for name in names if (folder := self.current(name))}
+
     def has(self, name: str) -> bool:
         return self.current(name) is not None
 

@@ -4,8 +4,9 @@ import pytest
 
 from modelyard.operators.partial_sums import Examples
 from modelyard.plans.images import classifier
+from modelyard.plans.text import taggers
 from modelyard.sources.journal import Journal
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 FIGURES = ["epoch", "n_train", "n_valid", "train_loss", "valid_loss", "valid_accuracy"]
 
@@ -59,3 +60,37 @@ def test_there_must_be_a_run_but_it_may_have_no_images(spark, empty_dir, store):
         classifier.resume_image_training(spark, empty_dir, store.root)
     classifier.train_image_classifier(spark, empty_dir, store.root, epochs=2)
     assert classifier.resume_image_training(spark, empty_dir, store.root).collect() == []
+
+
+def test_a_stopped_retraining_leaves_the_saved_tagger_whole_and_can_be_finished(
+    spark, tiny_dir, small_dir, store, tmp_path, monkeypatch
+):
+    with pytest.raises(FileNotFoundError):
+        taggers.resume_text_training(spark, tiny_dir, store.root)
+    before = taggers.evaluate_text_tagger(spark, tiny_dir, store.root, epochs=2).toArrow()
+    tagger, total, passes = store.child(taggers.PRETRAINED), Examples.total, []
+    old_tags = frame(tagger.read_table("tag_vocabulary"), "index").label.tolist()
+
+    def failing(*arguments):
+        passes.append(None)
+        if len(passes) == 5:
+            raise ConnectionError
+        return total(*arguments)
+
+    monkeypatch.setattr(Examples, "total", failing)
+    with pytest.raises(ConnectionError):
+        taggers.tag_documents_pretrained(spark, small_dir, store.root, epochs=4)
+    assert frame(tagger.read_table("tag_vocabulary"), "index").label.tolist() != old_tags
+    assert_same_rows(taggers.evaluate_text_tagger(spark, tiny_dir, store.root), before)
+
+    resumed = taggers.resume_text_training(spark, str(tmp_path / "gone"), store.root, epochs=4)
+    resumed, model = frame(resumed, "epoch"), tagger.read_table("model").first()
+    assert resumed.attempt.tolist() == [1, 1, 2, 2]
+    assert [model.epoch] == [*resumed.epoch[resumed.is_best]] == [resumed.valid_f1.idxmax() + 1]
+    assert tagger.current("tag_vocabulary").endswith(model.companions["tag_vocabulary"])
+
+    unstopped = store.child("unstopped")
+    taggers.tag_documents_pretrained(spark, small_dir, unstopped.root, epochs=4)
+    whole = frame(unstopped.read_table("pretrained/history"), "epoch")
+    assert resumed.valid_loss.tolist() == pytest.approx(whole.valid_loss.tolist())
+    assert model.weights == pytest.approx(unstopped.read_table("pretrained/model").first().weights)
