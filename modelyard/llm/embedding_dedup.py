@@ -38,7 +38,7 @@ _TALLIES = "id long, links long, root long"
 
 def _probes_at_threshold(
     index: MultiIndex, entries: DataFrame, threshold: float, recall: float
-) -> int:
+) -> np.ndarray:
     """The cells to visit for that recall of the hardest pairs, those right at the threshold.
 
     A sample rarely holds such pairs, so each sampled vector is turned towards another one until
@@ -51,7 +51,7 @@ def _probes_at_threshold(
     aside = others - vectors * (others * vectors).sum(axis=1, keepdims=True)
     distinct = np.linalg.norm(aside, axis=1) > 1e-9
     if not distinct.any():
-        return len(index.sizes)
+        return index.all_probes()
     vectors, aside = vectors[distinct], unit_rows(aside[distinct])
     partners = threshold * vectors + math.sqrt(1 - threshold**2) * aside
     return index.probes_for(vectors, index.cells(partners)[:, None], recall)
@@ -60,25 +60,29 @@ def _probes_at_threshold(
 class _Tally:
     """Link counts and a spanning forest among some vectors; the linked pairs are not kept.
 
-    A pair belongs to the query with the smaller id, so it is counted once in the whole search.
+    A pair is counted once in the whole search: where its query has the lower rank. Vectors of one
+    home rank by id, and a guest from another ranks below all, as its visit is never returned.
     """
 
     def __init__(self, rows: pa.Table, threshold: float):
         self.ids, self.copies = np.asarray(rows["id"]), np.asarray(rows["copies"])
         self.vectors, self.threshold = rescaled(to_matrix(rows["vector"])), threshold
         self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.id_ranks = np.unique(self.ids, return_inverse=True)[1]
+        self.ranks = self.id_ranks.copy()
         self.links, self.pairs, self.pending = np.zeros(len(rows), np.int64), [], 0
 
     def roots(self) -> np.ndarray:
         ends = np.hstack([np.zeros((2, 0), np.int64), *self.pairs])
         return smallest_reachable(len(self.ids), *ends)
 
-    def meet(self, queries: np.ndarray, entries: np.ndarray) -> None:
+    def meet(self, queries: np.ndarray, is_guest: np.ndarray, entries: np.ndarray) -> None:
         """Link some queries with one cell's entries.
 
         Vectors within half the threshold's angle of one centre are all linked with each other, so
         the core of a crowded cell is counted without comparing its pairs.
         """
+        self.ranks[queries] = np.where(is_guest, -1, self.id_ranks[queries])
         if len(entries) >= CROWDED_ROWS:
             centre = np.median(self.vectors[entries] / self.norms[entries, None], axis=0)
             least = (math.sqrt((1 + self.threshold) / 2) + 1e-9) * np.linalg.norm(centre)
@@ -92,7 +96,7 @@ class _Tally:
 
     def _link_all(self, queries: np.ndarray, entries: np.ndarray) -> None:
         linked = []
-        for own, others, ranks in ((entries, queries, self.ids), (queries, entries, ~self.ids)):
+        for own, others, ranks in ((entries, queries, self.ranks), (queries, entries, -self.ranks)):
             others = others[np.argsort(ranks[others])]
             counts = offsets_of(self.copies[others])[np.searchsorted(ranks[others], ranks[own])]
             self.links[own] += counts
@@ -107,7 +111,7 @@ class _Tally:
             products = self.vectors[left] @ self.vectors[right].T
             cosines = products / np.outer(self.norms[left], self.norms[right])
             asker, other = np.divmod(np.flatnonzero(cosines >= self.threshold), len(right))
-            ours = self.ids[left[asker]] < self.ids[right[other]]
+            ours = self.ranks[left[asker]] < self.ranks[right[other]]
             left, right = left[asker[ours]], right[other[ours]]
             np.add.at(self.links, left, self.copies[right])
             np.add.at(self.links, right, self.copies[left])
@@ -117,12 +121,14 @@ class _Tally:
                 self.pairs, self.pending = [[np.arange(len(self.ids)), self.roots()]], 0
 
 
-def _verify(threshold: float, queries: pa.Table, entries: pa.Table) -> pa.Table:
+def _verify(threshold: float, homes: np.ndarray, queries: pa.Table, entries: pa.Table) -> pa.Table:
     """One shard's share of each vector's `links`, and the `root` that they connect it to."""
     sides = [side.select(["id", "copies", "vector"]) for side in (entries, queries)]
     tally = _Tally(pa.concat_tables(sides, promote_options="default"), threshold)
+    query_homes, entry_homes = (homes[np.asarray(side["cell"])] for side in (queries, entries))
     for rows, cell in probed_cells(queries, entries):
-        tally.meet(rows + len(entries), np.arange(cell.start, cell.stop))
+        is_guest = query_homes[rows] != entry_homes[cell.start]
+        tally.meet(rows + len(entries), is_guest, np.arange(cell.start, cell.stop))
     found = pa.table({"id": tally.ids, "links": tally.links, "root": tally.ids[tally.roots()]})
     return found.filter(tally.links > 0)
 
@@ -157,7 +163,8 @@ def link_embeddings(
         space = distinct.where(F.size("vector") == length)
         index, entries = MultiIndex.build(space, "cosine", settings)
         probes = _probes_at_threshold(index, entries, threshold, recall)
-        return index.search(space, entries, probes, 0, partial(_verify, threshold), _TALLIES)
+        verify = partial(_verify, threshold, index.homes)
+        return index.search(None, entries, probes, 0, verify, _TALLIES)
 
     nothing = embeddings.sparkSession.createDataFrame([], _TALLIES).limit(0)
     tallies = settle(reduce(DataFrame.union, map(search, lengths_of(distinct)), nothing))

@@ -4,13 +4,19 @@ Each half of a vector is quantised by a codebook of its own, and the pairs of ce
 of cells. A query's cost to a cell is the sum of its costs to the two centroids, so a heap yields
 the cells in order without scoring the whole grid.
 
-Cells are laid end to end and cut into shards of equal size, which splits a crowded cell over
-several. A query is sent once to each shard in which it probes something.
+The grid tells directions apart. Inner products also grow with length, so for them each pair of
+centroids has one cell per band of lengths, and the bands are searched to depths of their own.
+
+Near centroids have near numbers. Cells are laid end to end in an order that keeps such neighbours
+together, and cut into shards of equal size: tiles of the grid, or parts of a crowded cell. A query
+is sent once to each shard in which it probes something.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import product
 from typing import Literal
 
 import numpy as np
@@ -26,13 +32,16 @@ from modelyard.llm.kernels import offsets_of, owners, ranges, runs
 from modelyard.operators.joins import lookup
 from modelyard.operators.tasks import map_cogroups, spread_by
 
-# The largest codebook, which keeps the table of cell sizes at 32 MiB. Beyond it, cells grow.
-MOST_CENTROIDS = 2048
 CLUSTERING_STEPS = 12
 
+# Bands set apart about these shares of the longest vectors, at a few fixed lengths per doubling.
+LONGEST_SHARES, BANDS_PER_OCTAVE = 0.5 ** np.arange(1, 9), 4
+
 # The most queries and entries in one matrix product.
 BLOCK_ROWS = 1024
 
+_ROUTES = "routes array<struct<shard long, cells array<int>>>"
+
 Measure = Literal["cosine", "inner_product"]
 
 
@@ -50,7 +59,10 @@ def usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFra
 
 
 def lengths_of(vectors: DataFrame) -> list[int]:
-    """The distinct vector lengths. Each is a space of its own and gets its own index."""
+    """The distinct numbers of components. Each is a space of its own and gets its own index.
+
+    There are no more of them than the widest vector has components.
+    """
     return sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect())
 
 
@@ -70,6 +82,23 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _halves(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(unit_rows(vectors), 2, axis=1)
+
+
+def _log_lengths(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1)
+    return np.log2(largest) + np.log2(np.linalg.norm(vectors / largest[:, None], axis=1))
+
+
+def _band_edges(sample: np.ndarray) -> np.ndarray:
+    """The log lengths at which bands begin; none if all vectors are about equally long."""
+    lengths = _log_lengths(sample)
+    steps = np.unique(np.rint(np.quantile(lengths, 1 - LONGEST_SHARES) * BANDS_PER_OCTAVE))
+    edges = (steps - 0.5) / BANDS_PER_OCTAVE
+    return edges[edges > lengths.min()]
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less the points' own squared lengths."""
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
@@ -80,13 +109,32 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(block, centroids).argmin(axis=1) for block in blocks])
 
 
+def _bisected(points: np.ndarray, count: int) -> list[np.ndarray]:
+    """The means of `count` equal parts, found by halving along the widest direction repeatedly.
+
+    Two halves are joined by their nearest ends, so that consecutive parts lie close together.
+    """
+    if count == 1:
+        return [points.mean(axis=0)]
+    centred = points - points.mean(axis=0)
+    along = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(CLUSTERING_STEPS):
+        along = centred @ (along @ centred) / max(np.abs(along).max(), 1e-300)
+    half = count // 2
+    lower, upper = np.split(points[along.argsort(kind="stable")], [len(points) * half // count])
+    lower, upper = _bisected(lower, half), _bisected(upper, count - half)
+    ways = product((lower, lower[::-1]), (upper, upper[::-1]))
+    lower, upper = min(ways, key=lambda way: np.linalg.norm(way[0][-1] - way[1][0]))
+    return lower + upper
+
+
 def _codebook(points: np.ndarray, size: int, spherical: bool) -> np.ndarray:
-    """K-means centroids of shuffled points.
+    """K-means centroids. They start from a bisection, so that a range of them covers one region.
 
     A tight cluster gets a much longer centroid than scattered points do, and costs to it then swing
     so widely that near vectors rank its cells quite differently. `spherical` centroids avoid that.
     """
-    centroids = points[:size].copy()
+    centroids = np.array(_bisected(points, min(size, len(points))))
     for _ in range(CLUSTERING_STEPS):
         nearest = _nearest(points, centroids)
         order = np.argsort(nearest, kind="stable")
@@ -134,40 +182,80 @@ def probed_cells(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndar
     return zip(np.split(query, begins[1:]), map(slice, lows.tolist(), highs.tolist()))
 
 
+def cheapest_depths(needed: list[list[int]], band_rows: np.ndarray, recall: float) -> np.ndarray:
+    """How deep to search each band, given the depths at which its sample neighbours were found.
+
+    Each step deepens the band that gains the most neighbours for the rows that it adds.
+    """
+    depths, needed = np.zeros(len(needed), np.int64), [*map(np.sort, needed)]
+    missing = math.ceil(recall * sum(map(len, needed)))
+    while missing > 0:
+        offers = []
+        for band, own in enumerate(needed):
+            if len(further := own[own > depths[band]]):
+                gains = np.minimum(further.searchsorted(further, "right"), missing)
+                worth = gains / (further - depths[band]) / max(band_rows[band], 1)
+                best = worth.argmax()
+                offers.append((worth[best], band, further[best], gains[best]))
+        _, band, depth, gain = max(offers)
+        depths[band], missing = depth, missing - gain
+    return depths
+
+
+def _travels(home: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether one shard's vectors visit another. Of two shards one does, and each to about half."""
+    return (home == other) | ((home < other) == (home + other) % 2)
+
+
 @dataclass(frozen=True)
 class IndexSettings:
     """An index has cells of about `cell_rows` vectors and holds every row.
 
     Its codebooks are fitted on a sample of at most `sample_values` vector components. A task meets
-    about `shard_rows` entries and as many queries.
+    about `shard_rows` entries and as many queries. Every task is sent three numbers for each of at
+    most `most_cells` cells; a larger index has fuller cells, which are still searched whole.
     """
 
     cell_rows: int = 32
     sample_values: int = 1 << 21
     shard_rows: int = 16384
+    most_cells: int = 1 << 22
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two `codebooks`, and the number of entries in each cell of their grid."""
+    """Two `codebooks`, the bands' `edges`, and the cells' `sizes` as bands x centroid pairs."""
 
     measure: Measure
     shard_rows: int
-    codebooks: tuple[np.ndarray, ...] = ()
+    codebooks: tuple[np.ndarray, ...]
+    edges: np.ndarray
     sizes: np.ndarray | None = None
 
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, count: int, measure: Measure, settings: IndexSettings
+    ) -> "MultiIndex":
+        """An index without entries, for `count` vectors like those of the sample."""
+        edges = np.zeros(0) if measure == "cosine" else _band_edges(sample)
+        pairs = min(count / settings.cell_rows, settings.most_cells) / (len(edges) + 1)
+        size, spherical = math.ceil(math.sqrt(pairs)), measure == "cosine"
+        codebooks = tuple(_codebook(half, size, spherical) for half in _halves(sample))
+        return cls(measure, settings.shard_rows, codebooks, edges)
+
+    def holding(self, cells: np.ndarray, counts: np.ndarray) -> "MultiIndex":
+        sizes = np.zeros((len(self.edges) + 1, len(self.codebooks[0]) ** 2), np.int64)
+        sizes.flat[cells] = counts
+        return replace(self, sizes=sizes)
+
     @classmethod
     def build(
         cls, vectors: DataFrame, measure: Measure, settings: IndexSettings
     ) -> tuple["MultiIndex", DataFrame]:
-        """The index of one or more equally long `id, vector` rows, and those with their `cell`."""
+        """The index of one or more equally wide `id, vector` rows, and those with their `cell`."""
         count, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = sample_of(vectors, count, max(settings.sample_values // length, 1))
-        size = min(math.ceil(math.sqrt(count / settings.cell_rows)), MOST_CENTROIDS)
-        index = cls(measure, settings.shard_rows)
-        halves = index._halves(to_matrix(sample["vector"]))
-        codebooks = tuple(_codebook(half, size, measure == "cosine") for half in halves)
-        index = replace(index, codebooks=codebooks)
+        index = cls.fit(to_matrix(sample["vector"]), count, measure, settings)
 
         @F.arrow_udf("int")
         def cell_of(lists: pa.Array) -> pa.Array:
@@ -175,82 +263,124 @@ class MultiIndex:
 
         entries = settle(vectors.withColumn("cell", cell_of("vector")))
         counts = entries.groupBy("cell").count().toArrow()
-        sizes = np.zeros(len(index.codebooks[0]) ** 2, np.int64)
-        sizes[np.asarray(counts["cell"])] = counts["count"]
-        return replace(index, sizes=sizes), entries
-
-    def _halves(self, vectors: np.ndarray) -> list[np.ndarray]:
-        scaled = unit_rows(vectors) if self.measure == "cosine" else vectors
-        return np.array_split(scaled, 2, axis=1)
+        return index.holding(*map(np.asarray, counts.columns)), entries
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        first, second = map(_nearest, self._halves(vectors), self.codebooks)
-        return first * len(self.codebooks[1]) + second
+        first, second = map(_nearest, _halves(vectors), self.codebooks)
+        size = len(self.codebooks[0])
+        return (self.edges.searchsorted(_log_lengths(vectors)) * size + first) * size + second
+
+    @cached_property
+    def _before(self) -> np.ndarray:
+        """The entries laid out before each cell: band by band, to and fro along strips of the grid.
+
+        Strips are about as wide as a shard is long, and end where the bisection's parts do.
+        """
+        size, sizes = len(self.codebooks[0]), self.sizes.ravel()
+        band, first, second = np.indices((len(self.sizes), size, size), np.int32).reshape(3, -1)
+        shards = np.maximum(self.sizes.sum(axis=1) / self.shard_rows, 1)
+        strip = (first << np.rint(np.log2(shards) / 2).astype(np.int32)[band]) // size
+        order = np.lexsort((np.where(strip % 2, -second, second), strip, band))
+        before = np.empty_like(sizes)
+        before[order] = offsets_of(sizes[order])[:-1]
+        return before
+
+    @property
+    def homes(self) -> np.ndarray:
+        """The shard in which each cell begins."""
+        return self._before // self.shard_rows
 
     def _costs(self, queries: np.ndarray) -> list[np.ndarray]:
         """Each query's costs to the centroids of either half."""
-        pairs = zip(self._halves(queries), self.codebooks)
+        pairs = zip(_halves(queries), self.codebooks)
         if self.measure == "cosine":
             return [_distances(half, codebook) for half, codebook in pairs]
         return [-half @ codebook.T for half, codebook in pairs]
 
-    def probes_for(self, queries: np.ndarray, wanted: list[np.ndarray], recall: float) -> int:
-        """How many filled cells queries must visit to reach that share of their `wanted` cells."""
+    def all_probes(self) -> np.ndarray:
+        """The probes of an exact search."""
+        return np.full(len(self.sizes), np.count_nonzero(self.sizes.any(axis=0)))
+
+    def probes_for(
+        self, queries: np.ndarray, wanted: list[np.ndarray], recall: float
+    ) -> np.ndarray:
+        """Per band, the filled centroid pairs to visit for that share of the `wanted` cells."""
         if recall >= 1:
-            return np.count_nonzero(self.sizes)
-        needed = []
+            return self.all_probes()
+        needed, is_filled = [[] for _ in self.sizes], self.sizes.any(axis=0)
         for first, second, cells in zip(*self._costs(queries), wanted):
             costs = np.add.outer(first, second).ravel()
-            filled = costs[self.sizes > 0]
-            needed.extend(np.count_nonzero(filled <= cost) for cost in costs[cells])
-        return max(int(np.quantile(needed or [1], recall, method="higher")), 1)
+            filled = costs[is_filled]
+            for band, pair in zip(*np.divmod(cells, len(costs))):
+                needed[band].append(max(np.count_nonzero(filled <= costs[pair]), 1))
+        return cheapest_depths(needed, self.sizes.sum(axis=1), recall)
 
-    def _traverse(self, queries: np.ndarray, probes: int, least_entries: int) -> np.ndarray:
+    def traverse(self, queries: np.ndarray, probes: np.ndarray, least_entries: int) -> np.ndarray:
         """Pairs of a query's row and a filled cell that it probes, as two rows."""
-        (cells, entries), found = np.zeros((2, len(queries)), np.int64), []
-        for cell in multi_sequence(*self._costs(queries)):
-            if not (wanting := (cells < probes) | (entries < least_entries)).any():
+        (depth, entries), found = np.zeros((2, len(queries)), np.int64), [np.zeros((2, 0), int)]
+        for pair in multi_sequence(*self._costs(queries)):
+            if not (wanting := (depth < probes[:, None]) | (entries < least_entries)).any():
                 break
-            taken = np.flatnonzero(wanting & (self.sizes[cell] > 0))
-            cells[taken] += 1
-            entries[taken] += self.sizes[cell[taken]]
-            found.append([taken, cell[taken]])
+            sizes = self.sizes.take(pair, axis=1)
+            depth += sizes.any(axis=0)
+            sizes *= wanting
+            entries += sizes.sum(axis=0)
+            band, query = sizes.nonzero()
+            found.append([query, band * self.sizes.shape[1] + pair[query]])
         return np.hstack(found)
 
+    def routes(self, probed: np.ndarray, count: int, own: np.ndarray | None = None) -> pa.Array:
+        """For each of `count` queries, every `shard` to visit and the `cells` probed in it.
+
+        Queries that are entries themselves give their `own` cells. Two of them need to meet only
+        once, so of two cells with different homes only one is visited from the other.
+        """
+        (query, cell), rows, before = probed, self.shard_rows, self._before
+        if own is not None:
+            query, cell = probed[:, _travels(before[own[query]] // rows, before[cell] // rows)]
+        first, last = before[cell] // rows, (before[cell] + self.sizes.take(cell) - 1) // rows
+        spans, shards = last - first + 1, last.max(initial=0) + 1
+        visits = query.repeat(spans) * shards + ranges(first, spans)
+        order = np.argsort(visits)
+        begins, counts = runs(visits[order])
+        query, shard = np.divmod(visits[order[begins]], shards)
+        cells = pa.LargeListArray.from_arrays(offsets_of(counts), cell.repeat(spans)[order])
+        stops = pa.StructArray.from_arrays([shard, cells], ["shard", "cells"])
+        return pa.LargeListArray.from_arrays(query.searchsorted(np.arange(count + 1)), stops)
+
     def search(
         self,
-        queries: DataFrame,
+        queries: DataFrame | None,
         entries: DataFrame,
-        probes: int,
+        probes: np.ndarray,
         least_entries: int,
         task: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
         """Run `task` on queries, with the `cells` they probe in a shard, and that shard's entries.
 
-        Each query probes its `probes` nearest filled cells, and more until they hold
-        `least_entries`. A shard that many queries probe is copied, and each copy gets some of them.
+        In each band, a query probes the cells of that band's `probes` nearest filled centroid
+        pairs, and more until they hold `least_entries`. Without `queries`, the entries search each
+        other, as `routes` describes. A shard that many queries probe is copied, and each copy gets
+        some of them. A query is stored once with its routes, and copied only into the shuffle.
         """
-        rows, before = self.shard_rows, offsets_of(self.sizes)
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in in_slices(batches, max(1, min(BLOCK_ROWS, BLOCK_ROWS**2 // probes))):
-                query, cell = self._traverse(to_matrix(batch["vector"]), probes, least_entries)
-                spans = (before[cell + 1] - 1) // rows - before[cell] // rows + 1
-                visits = ranges(before[cell] // rows, spans) * len(batch) + query.repeat(spans)
-                order = np.argsort(visits)
-                begins, counts = runs(visits[order])
-                shard, query = np.divmod(visits[order[begins]], len(batch))
-                cells = pa.LargeListArray.from_arrays(offsets_of(counts), cell.repeat(spans)[order])
-                yield *batch.take(query).columns, shard, cells
+        rows, before, is_mutual = self.shard_rows, self._before, queries is None
+        queries = entries if is_mutual else queries
+        at_once = max(1, min(BLOCK_ROWS, BLOCK_ROWS**2 // max(int(probes.sum()), 1)))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in in_slices(batches, at_once):
+                probed = self.traverse(to_matrix(batch["vector"]), probes, least_entries)
+                own = np.asarray(batch["cell"]) if is_mutual else None
+                yield *batch.columns, self.routes(probed, len(batch), own)
 
         @F.arrow_udf("long")
         def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
             cell = np.asarray(cells)
-            return pa.array((before[cell] + np.asarray(draws) % self.sizes[cell]) // rows)
+            return pa.array((before[cell] + np.asarray(draws) % self.sizes.take(cell)) // rows)
 
-        schema_of_visits = f"{queries.schema.toDDL()}, shard long, cells array<int>"
-        visits = settle(map_batches(queries, visit, schema_of_visits))
+        routed = settle(map_batches(queries, route, f"{queries.schema.toDDL()}, {_ROUTES}"))
+        visits = routed.select(*queries.columns, F.inline("routes"))
         copies = F.ceil(F.count("*") / rows).cast("int").alias("shard_copies")
         demand = settle(visits.groupBy("shard").agg(copies))
         visits = lookup(visits, demand, ["shard"], ["id"], "inner")

@@ -90,9 +90,9 @@ def nearest_neighbours(
     """Each query's `k` candidates of largest inner product, or all candidates if there are fewer.
 
     At most `calibration_queries` queries are first answered by brute force. All queries then visit
-    as many cells as those needed for the given `recall`, and the entries of these cells are
-    reranked on their original vectors in double precision. With a `recall` of 1 every cell is
-    visited, and the result is exact.
+    as many cells as those needed for the given `recall`, more among long vectors than among short
+    ones, and the entries of these cells are reranked on their original vectors in double precision.
+    With a `recall` of 1 every cell is visited, and the result is exact.
 
     Returns `query_id`, `rank` from 1, the candidate's id and its `score`; ties go to the smaller
     id. A candidate with the query's own id is left out, and other columns are not read. Rows

@@ -6,7 +6,7 @@ import pytest
 
 from modelyard.llm import jobs
 from modelyard.llm.embedding_dedup import link_embeddings
-from modelyard.llm.multi_index import IndexSettings, multi_sequence
+from modelyard.llm.multi_index import IndexSettings, MultiIndex, cheapest_depths, multi_sequence
 from modelyard.llm.nearest_neighbours import nearest_neighbours
 from tests.llm.support import EMBEDDINGS, smallest_connected, table
 from tests.support import INF, NAN, frame, limits
@@ -37,12 +37,66 @@ def recall_of(result, ids: np.ndarray, vectors: np.ndarray, k: int) -> float:
     return np.mean(shares)
 
 
+def index_of(vectors: np.ndarray, measure: str, settings: IndexSettings) -> MultiIndex:
+    index = MultiIndex.fit(vectors, len(vectors), measure, settings)
+    return index.holding(*np.unique(index.cells(vectors), return_counts=True))
+
+
 def test_the_heap_visits_every_cell_in_order_of_cost():
     first, second = np.random.default_rng(0).normal(size=(2, 50, 9))
     expected = [np.add.outer(*costs).argsort(None) for costs in zip(first, second)]
     np.testing.assert_array_equal(np.transpose([*multi_sequence(first, second)]), expected)
 
 
+def test_depth_is_spent_on_the_bands_where_it_is_cheapest():
+    needed = [[1, 2, 3, 40], [5, 10, 20, 30, 50, 90], []]
+    assert cheapest_depths(needed, np.array([1000, 10, 5]), 0.6).tolist() == [0, 90, 0]
+    assert cheapest_depths(needed, np.array([1000, 10, 5]), 0.9).tolist() == [3, 90, 0]
+    assert cheapest_depths([range(1, 101)], np.array([7]), 0.97).tolist() == [97]
+
+
+def test_short_vectors_are_hardly_probed():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(20_000, 64)) * rng.lognormal(0, 0.5, (20_000, 1))
+    index = index_of(vectors, "inner_product", IndexSettings())
+    queries = rng.normal(size=(400, 64))
+    wanted = index.cells(vectors)[np.argpartition(queries @ vectors.T, -20)[:, -20:]]
+    probes = index.probes_for(queries[200:], wanted[200:], 0.97)
+    query, cell = index.traverse(queries[:200], probes, 21)
+    assert np.mean([np.isin(wanted[n], cell[query == n]) for n in range(200)]) >= 0.95
+    assert index.sizes.take(cell).sum() / 200 < 0.15 * len(vectors)
+
+
+def test_near_cells_share_their_shards():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20_000, 6))
+    index = index_of(vectors, "cosine", IndexSettings(cell_rows=5, shard_rows=320))
+    probed = index.traverse(vectors[:200], np.array([64]), 0)
+    # Row by row, with centroids in any order, 64 cells lie in about 17 of these 63 shards.
+    assert len(index.routes(probed, 200).flatten()) / 200 < 10
+
+
+def test_entries_that_search_each_other_travel_to_half_of_the_shards():
+    vectors = np.random.default_rng(6).normal(size=(4000, 16))
+    index = index_of(vectors, "cosine", IndexSettings(cell_rows=4, shard_rows=200))
+    own = index.cells(vectors[:300])
+    routes = index.routes(index.traverse(vectors[:300], index.all_probes(), 0), 300, own)
+    visits = np.array([np.isin(own, stops.values.field("cells").flatten()) for stops in routes])
+    same_home = np.equal.outer(index.homes[own], index.homes[own])
+    np.testing.assert_array_equal(visits.astype(int) + visits.T, 1 + same_home)
+    assert visits.mean(axis=1).max() < 0.7
+
+
+def test_an_index_at_its_most_cells_is_still_searched_whole(spark):
+    vectors = crowded(np.random.default_rng(7)).astype(float)
+    settings = IndexSettings(shard_rows=100, most_cells=4)
+    assert index_of(vectors, "cosine", settings).sizes.size == 4
+    embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    result = frame(link_embeddings(embeddings, recall=1, settings=settings), "vec_id")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert result.n_links.tolist() == ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 @pytest.mark.parametrize("settings", [IndexSettings(), SMALL_SHARDS])
 def test_links_are_true_and_nearly_complete(spark, settings):
     vectors = crowded(np.random.default_rng(1))
