@@ -45,23 +45,25 @@ class Prefixes:
 
     `frequent[i]` holds the sorted hashes of those of `lengths[i]` words. Those of the last length
     cannot grow further, and their suffixes are dealt into as many `slices` instead.
+
+    A list has `room` for so many of the most frequent prefixes. If it is full, every other prefix
+    is treated like the rarest one listed, which costs more work but keeps all subtrees small.
     """
 
     lengths: tuple[int, ...]
     frequent: tuple[np.ndarray, ...] = ()
     slices: np.ndarray | None = None
+    room: float = math.inf
 
     @classmethod
     def count(
         cls, passages: DataFrame, depth: int, group_words: int, leaves: Leaves = "suffixes"
     ) -> "Prefixes":
-        """Count the prefixes of all leaves, in one pass for each length that is still needed.
-
-        If more are frequent than may be broadcast, the rarest stay short and make larger groups.
-        """
+        """Count the prefixes of all leaves, in one pass for each length that is still needed."""
         prefixes = cls((*(length for length in (1, 2, 4, 8) if length < depth), depth))
         limit = math.ceil(PREFIX_SHARE * group_words / depth)
         room = BROADCAST_BYTES.get(passages.sparkSession) // (8 * (len(prefixes.lengths) + 1))
+        room = max(room, 1)
         for length in prefixes.lengths:
             text, tally = F.col("text"), partial(prefixes._tally, depth)
             if leaves == "passages":
@@ -74,7 +76,7 @@ class Prefixes:
             hashes = np.asarray(found["prefix"]).view(np.uint64)
             order = np.argsort(hashes)
             slices = -(-np.asarray(found["n"])[order] // limit) if length == depth else None
-            prefixes = cls(prefixes.lengths, (*prefixes.frequent, hashes[order]), slices)
+            prefixes = cls(prefixes.lengths, (*prefixes.frequent, hashes[order]), slices, room)
         return prefixes
 
     def _tally(self, least_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +94,7 @@ class Prefixes:
             for step in range(read, length):
                 key = key * GOLDEN + hashes[start + step]
             keys[growing], read = key, length
-            if level < len(self.frequent):
+            if level < len(self.frequent) and len(self.frequent[level]) < self.room:
                 growing = growing[find(self.frequent[level], key)[1]]
         return keys, growing
 
@@ -103,7 +105,8 @@ class Prefixes:
         keys, longest = self._follow(words, first)
         sliced = np.zeros(len(first), bool)
         if self.slices is not None:
-            slices = self.slices[find(self.frequent[-1], keys[longest])[0]]
+            place, is_listed = find(self.frequent[-1], keys[longest])
+            slices = np.where(is_listed, self.slices[place], self.slices.min())
             keys[longest] += scramble(salt[longest]) % slices.astype(np.uint64)
             sliced[longest] = True
         return scramble(keys), sliced

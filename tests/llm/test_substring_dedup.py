@@ -129,6 +129,19 @@ def test_prefixes_grow_until_every_subtree_is_small(spark):
     assert sliced.sum() == 60 * 81
 
 
+def test_subtrees_stay_small_with_more_frequent_prefixes_than_can_be_listed(spark):
+    passages = [f"start{n} " * 4 for n in range(10)]
+    texts = [passage.encode() for passage in passages * 1000]
+    with limits(spark, broadcast_bytes=64):
+        prefixes = Prefixes.count(table(spark, zip(texts), "text binary"), 4, group_words=3200)
+        assert_matches_brute_force(spark, list(enumerate(passages * 20)), 2, group_words=160)
+    assert [len(listed) for listed in prefixes.frequent] == [2, 2, 2]
+    words = Words.of(texts)
+    first = words.windows(4)[1]
+    subtrees, _ = prefixes.subtrees(words, first, first.astype(np.uint64))
+    assert np.unique(subtrees, return_counts=True)[1].max() <= 1.5 * PREFIX_SHARE * 3200 / 4
+
+
 def test_the_job_agrees_with_sql(spark, tiny_dir):
     documents = pq.read_table(f"{tiny_dir}/documents.parquet")
     expected = run_sql(jobs.WORDS_LEFT_AFTER_REPEATS, documents=documents)
