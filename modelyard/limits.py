@@ -25,5 +25,8 @@ BROADCAST_BYTES = Limit("spark.modelyard.broadcastBytes", 64 * 1024 * 1024)
 # The most rows of one series or key that a single task takes.
 GROUP_ROWS = Limit("spark.modelyard.groupRows", 200_000)
 
+# The largest list of the keys that have more rows than that, which every executor is sent.
+HOT_KEY_BYTES = Limit("spark.modelyard.hotKeyBytes", 64 * 1024 * 1024)
+
 # The vectors on each side of one matrix product in the neighbour and recommendation searches.
 TILE_ROWS = Limit("spark.modelyard.tileRows", 4096)

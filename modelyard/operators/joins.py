@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from modelyard.functions.arrays import positions
 from modelyard.functions.numeric import hash_bucket
-from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS
+from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_BYTES
 
 # What a row costs in a join's hash table besides its values.
 ROW_OVERHEAD = 32
@@ -30,20 +30,36 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(contents, F.lit(0)).cast("long") + 8
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return sum(values, F.lit(ROW_OVERHEAD))
+
+
 def table_bytes(table: DataFrame) -> int:
     """Measure the memory that a copy of the table takes, strings and arrays included."""
-    values = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return table.agg(F.sum(sum(values, F.lit(ROW_OVERHEAD)))).first()[0] or 0
+    return table.agg(F.sum(_row_bytes(table))).first()[0] or 0
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys, if any, with more rows than one task should take, and the `slices` each needs.
 
-    There are fewer such keys than the rows have tasks, so they are safe to gather and broadcast.
+    The list is measured before it is gathered, and never exceeds `HOT_KEY_BYTES`. If it would, a
+    key is listed only if its share of all slices is at least its share of those bytes. The others
+    are shuffled unsplit; by default, a short one then has about a millionth of the rows at most.
     """
-    slices = F.ceil(F.count("*") / GROUP_ROWS.get(rows.sparkSession)).cast("int")
-    hot = rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1").toArrow()
-    return rows.sparkSession.createDataFrame(hot) if len(hot) else None
+    spark = rows.sparkSession
+    slices = F.ceil(F.count("*") / GROUP_ROWS.get(spark)).cast("int")
+    hot = rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1").persist()
+    try:
+        size, total = hot.agg(F.sum(_row_bytes(hot)), F.sum("slices")).first()
+        if not size:
+            return None
+        room = HOT_KEY_BYTES.get(spark)
+        earns_its_room = F.col("slices") / total * room >= _row_bytes(hot)
+        listed = (hot if size <= room else hot.where(earns_its_room)).toArrow()
+    finally:
+        hot.unpersist()
+    return spark.createDataFrame(listed) if len(listed) else None
 
 
 def plan_lookup(

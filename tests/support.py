@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS, TILE_ROWS
+from modelyard.limits import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_BYTES, TILE_ROWS
 from modelyard.sources.store import Store
 from modelyard.sources.tables import SCHEMAS
 
@@ -83,9 +83,15 @@ def limits(
     group_rows: int | None = None,
     broadcast_bytes: int | None = None,
     tile_rows: int | None = None,
+    hot_key_bytes: int | None = None,
 ) -> Iterator[None]:
     """Make small inputs take the plans meant for large ones, over several partitions."""
-    given = {GROUP_ROWS: group_rows, BROADCAST_BYTES: broadcast_bytes, TILE_ROWS: tile_rows}
+    given = {
+        GROUP_ROWS: group_rows,
+        BROADCAST_BYTES: broadcast_bytes,
+        TILE_ROWS: tile_rows,
+        HOT_KEY_BYTES: hot_key_bytes,
+    }
     settings = {limit.setting: value for limit, value in given.items() if value is not None}
     settings["spark.sql.adaptive.coalescePartitions.enabled"] = False
     settings["spark.sql.autoBroadcastJoinThreshold"] = -1
