@@ -25,6 +25,8 @@ _JOBS = (
     saved_models.train_forecast_trees,
     saved_models.forecast_saved_models,
     saved_models.explain_saved_models,
+    saved_models.attribute_saved_forecasts,
+    saved_models.tune_forecast_trees,
     weekly_ingest.ingest_weekly_files,
     panel.prepare_weekly_panel,
     panel.lag_weekly_panel,

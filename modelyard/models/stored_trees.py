@@ -1,11 +1,12 @@
-"""Predictions and feature importances from a table of trees, as `fit_trees` makes it.
+"""Predictions, their explanations and learning curves from the table that `fit_trees` makes.
 
 Each slice of a series' rows meets only that series' trees. All its rows descend all those trees
 together, a level at a time, so nothing is broadcast and nothing is fitted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ DESCENDING_CELLS = 1 << 16
 class _Ensemble:
     """The nodes of one series' trees, end to end."""
 
-    def __init__(self, trees: pa.Table):
+    def __init__(self, trees: pa.Table, method: str):
+        trees, self.method = trees.sort_by("tree"), method
+        self.votes = np.asarray(trees["vote"])
+        self.base = trees["base"][0].as_py() if method == "boosting" else 0.0
         sizes = np.asarray(pc.list_value_length(trees["nodes"]), np.int64)
         self.roots, self.values = sizes.cumsum() - sizes, flat_values(trees["values"])
         tested = pc.list_flatten(trees["positions"])
@@ -38,26 +42,45 @@ class _Ensemble:
         self.lefts = np.where(is_split, children, np.arange(len(is_split)))
         self.depth = int(flat_values(trees["nodes"]).max()).bit_length() - 1
 
-    def leaf_values(self, features: np.ndarray) -> np.ndarray:
-        """What each tree says about each row, as rows x trees."""
-        at = np.tile(self.roots, (len(features), 1))
+    def batches(self, rows: pa.Table) -> list[pa.RecordBatch]:
+        return rows.combine_chunks().to_batches(DESCENDING_CELLS // len(self.roots) + 1)
+
+    def descend(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """Level by level, each row's node in each tree. A row stays at the leaf it reaches."""
+        yield (at := np.tile(self.roots, (len(features), 1)))
         starts = np.arange(0, features.size, features.shape[1])[:, None]
         for _ in range(self.depth):
             goes_right = features.take(starts + self.tested.take(at)) > self.limits.take(at)
-            at = self.lefts.take(at) + goes_right
-        return self.values.take(at)
+            yield (at := self.lefts.take(at) + goes_right)
+
+    def leaf_values(self, features: np.ndarray) -> np.ndarray:
+        """What each tree says about each row, as rows x trees."""
+        *_, leaves = self.descend(features)
+        return self.values.take(leaves)
+
+    def weights(self, values: np.ndarray) -> np.ndarray:
+        """The weight of each leaf value in a prediction by just the first trees, which gave them.
+
+        AdaBoost's weighted median is the answer of one tree, which then has all the weight.
+        """
+        votes = self.votes[: values.shape[1]]
+        if self.method != "adaboost":
+            own = votes if self.method == "boosting" else votes / votes.sum()
+            return np.broadcast_to(own, values.shape)
+        order = values.argsort(axis=1, kind="stable")
+        running = votes.take(order).cumsum(axis=1)
+        middle = (running < running[:, -1:] / 2).sum(axis=1, keepdims=True)
+        return np.arange(len(votes)) == np.take_along_axis(order, middle, axis=1)
 
 
 def _cast_ballots(method: str, order: Sequence[str], rows: pa.Table, trees: pa.Table) -> pa.Table:
-    trees, features = trees.sort_by("tree"), to_matrix(rows["features"])
-    ensemble, votes, answers = _Ensemble(trees), np.asarray(trees["vote"]), []
-    at_once = DESCENDING_CELLS // len(trees) + 1
-    for start in range(0, len(rows), at_once):
-        values = ensemble.leaf_values(features[start : start + at_once])
-        if method == "boosting":
-            values[:, 0] += trees["base"][0].as_py()
+    ensemble, answers = _Ensemble(trees, method), []
+    for batch in ensemble.batches(rows):
+        values = ensemble.leaf_values(to_matrix(batch["features"]))
+        values[:, 0] += ensemble.base
         # Adding tree by tree repeats the training run to the last bit.
         answers.append(values if method == "adaboost" else values.cumsum(axis=1)[:, -1:].copy())
+    votes = ensemble.votes
     votes = {"adaboost": votes, "boosting": [1.0], "forest": [votes.sum()]}[method]
     ballots = rows.select(order).append_column("answers", to_lists(np.vstack(answers)))
     return ballots.append_column("votes", to_lists(np.tile(votes, (len(rows), 1))))
@@ -75,6 +98,71 @@ def predict_with_trees(
     return ballots.groupBy(*timeline.keys).agg(prediction)
 
 
+def _attribute(method: str, order: Sequence[str], rows: pa.Table, trees: pa.Table) -> pa.Table:
+    ensemble, explained = _Ensemble(trees, method), []
+    for batch in ensemble.batches(rows):
+        features = to_matrix(batch["features"])
+        path = list(ensemble.descend(features))
+        weights, sums = ensemble.weights(ensemble.values.take(path[-1])), np.zeros(features.size)
+        starts = np.arange(0, features.size, features.shape[1])[:, None]
+        for parents, children in pairwise(path):
+            change = weights * (ensemble.values.take(children) - ensemble.values.take(parents))
+            tested = starts + ensemble.tested.take(parents)
+            sums += np.bincount(tested.ravel(), change.ravel(), len(sums))
+        baseline = ensemble.base + (weights * ensemble.values.take(path[0])).sum(axis=1)
+        own = batch.select(order).append_column("baseline", pa.array(baseline))
+        explained.append(own.append_column("contributions", to_lists(sums.reshape(features.shape))))
+    return pa.Table.from_batches(explained)
+
+
+def feature_contributions(
+    rows: DataFrame, trees: DataFrame, timeline: Timeline, method: str
+) -> DataFrame:
+    """Per row, a `baseline` and the features' `contributions`, which add up to its prediction.
+
+    A row starts at the value of a tree's root. Each split on its way to a leaf changes that value,
+    and the change is put down to the feature that the split tests.
+    """
+    sliced = slice_series(rows.select(*timeline.keys, "features"), timeline)
+    schema = f"{column_types(rows, timeline.order)}, baseline double, contributions array<double>"
+    task = partial(_attribute, method, timeline.order)
+    return map_slices(sliced, trees.drop("n_rows", "gains"), timeline, task, schema)
+
+
+def _staged_misses(method: str, step: int, rows: pa.Table, trees: pa.Table) -> pa.Table:
+    ensemble, sizes = _Ensemble(trees, method), [*range(step, len(trees), step), len(trees)]
+    folds, counts = np.unique(rows["fold"], return_counts=True)
+    missed = np.zeros((len(sizes), len(folds)))
+    for batch in ensemble.batches(rows):
+        values = ensemble.leaf_values(to_matrix(batch["features"]))
+        target, fold = np.asarray(batch["label"]) - ensemble.base, folds.searchsorted(batch["fold"])
+        for total, size in zip(missed, sizes):
+            predicted = (ensemble.weights(values[:, :size]) * values[:, :size]).sum(axis=1)
+            total += np.bincount(fold, np.abs(predicted - target), len(folds))
+    n_trees, fold = np.repeat(sizes, len(folds)), np.tile(folds, len(sizes))
+    n_rows = np.tile(counts, len(sizes))
+    return pa.table({"n_trees": n_trees, "fold": fold, "n_rows": n_rows, "missed": missed.ravel()})
+
+
+def learning_curves(
+    rows: DataFrame, trees: DataFrame, timeline: Timeline, method: str, step: int
+) -> DataFrame:
+    """Per series and `fold` of labelled rows, the `mae` of its first `n_trees` over its `n_rows`.
+
+    Sizes go up by `step` and end with all of the series' trees. One descent serves every size, and
+    a slice returns only its sums.
+    """
+    if step < 1:
+        raise ValueError("a step adds at least one tree")
+    labelled = rows.select(*timeline.keys, "features", "label", "fold").dropna(subset="label")
+    sliced, task = slice_series(labelled, timeline), partial(_staged_misses, method, step)
+    schema = "n_trees int, fold int, n_rows long, missed double"
+    sums = map_slices(sliced, trees.drop("n_rows", "gains"), timeline, task, schema)
+    return sums.groupBy(*timeline.series, "fold", "n_trees").agg(
+        F.sum("n_rows").alias("n_rows"), (F.sum("missed") / F.sum("n_rows")).alias("mae")
+    )
+
+
 def feature_importance(trees: DataFrame, by: Sequence[str], width: int) -> DataFrame:
     """Per series and feature `position` below `width`, its share of the error that splits remove.
 

@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import array_sum
 from modelyard.functions.numeric import Rounding, to_count
 from modelyard.models.ensembles import fit_trees
-from modelyard.models.stored_trees import predict_with_trees
+from modelyard.models.stored_trees import feature_contributions, learning_curves, predict_with_trees
 from modelyard.models.trees import Learner
 from modelyard.operators.columns import union_splits
+from modelyard.operators.ranking import mark_best
 from modelyard.plans.weekly.forecasts import (
     BOOSTING,
     LAGGED_FEATURES,
@@ -24,6 +26,7 @@ from modelyard.plans.weekly.forecasts import (
     measure_importance,
 )
 from modelyard.plans.weekly.panel import WEEK, Features, Panel
+from modelyard.plans.weekly.regression import HOLDOUT, last_sixth_as_holdout
 from modelyard.session import concurrently, materialize
 from modelyard.sources.store import Store
 from modelyard.sources.tables import MEASURES
@@ -49,10 +52,18 @@ class ForecastModel:
     trees: DataFrame
 
     @classmethod
-    def train(cls, panel: Panel, recipe: Recipe, store: Store, name: str) -> "ForecastModel":
-        """Fit every city's labelled weeks, and save the result under `name`."""
+    def train(
+        cls, panel: Panel, recipe: Recipe, store: Store, name: str, sizes: DataFrame | None = None
+    ) -> "ForecastModel":
+        """Fit every city's labelled weeks, and save the result under `name`.
+
+        A `city` that is listed in `sizes` keeps only its first `n_trees`.
+        """
         rows = panel.model_rows(recipe.features, F.lit(0))
         trees = fit_trees(rows, panel.timeline, recipe.learner, recipe.seed)
+        if sizes is not None:
+            trees = trees.join(sizes.select("city", "n_trees"), "city", "left")
+            trees = trees.where("n_trees is null or tree <= n_trees").drop("n_trees")
         trees = trees.withColumn("settings", F.lit(json.dumps(asdict(recipe))))
         saved = store.write_table(name, trees.hint("rebalance", "city"))
         return cls(recipe, saved.drop("settings"))
@@ -78,6 +89,21 @@ class ForecastModel:
         count = to_count(F.col("prediction"), self.recipe.rounding)
         return scored.select(*WEEK, count.alias(column))
 
+    def attribute(self, panel: Panel) -> DataFrame:
+        """The same weeks' unrounded `prediction`, as a `baseline` and the features' effects."""
+        features, method = self.recipe.features, self.recipe.learner.method
+        weeks, parts = materialize(panel.usable_weeks(features)), F.col("contributions")
+        explained = feature_contributions(weeks, self.trees, panel.timeline, method)
+        names, strengths = F.lit(features.names), F.transform(parts, lambda part: F.abs(part))
+        strongest = F.array_position(strengths, F.nullifzero(F.array_max(strengths)))
+        return explained.select(
+            *WEEK,
+            (F.col("baseline") + array_sum(parts)).alias("prediction"),
+            "baseline",
+            F.get(names, strongest.cast("int") - 1).alias("main_feature"),
+            F.arrays_zip(names.alias("feature"), parts.alias("cases")).alias("effects"),
+        )
+
 
 def _boosted(learner: Learner, seed: int) -> Recipe:
     return Recipe(learner, Features(MEASURES), "truncate", seed)
@@ -117,6 +143,38 @@ def train_forecast_trees(
     return trees.select("city", "tree", "base", "nodes", measures, "thresholds", n_weeks, "values")
 
 
+def tune_forecast_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    learner: Learner = BOOSTING,
+    step: int = 10,
+    seed: int = 1,
+) -> DataFrame:
+    """Find how many boosted trees each city should keep, and save that model as `boosted`.
+
+    Trees are fitted to all but the last sixth of a city's labelled weeks. Per city and every `step`
+    trees, the result has the `train_mae` and `valid_mae` of their unrounded forecasts, and is kept
+    as `learning_curves`. `is_best` marks the lowest held-out error, with ties to fewer trees. The
+    saved model is fitted anew to all labelled weeks; a city too short to validate keeps all trees.
+    """
+    panel, recipe = Panel.read(spark, data_dir), _boosted(learner, seed)
+    store = Store.for_job(spark, data_dir, output_dir, "tune_forecast_trees")
+    rows = panel.model_rows(recipe.features, last_sixth_as_holdout())
+    held_out, mae = F.col("fold") == HOLDOUT, F.col("mae")
+    trees = materialize(fit_trees(rows.where(~held_out), panel.timeline, learner, seed))
+    errors = learning_curves(rows, trees, panel.timeline, learner.method, step)
+    curves = errors.groupBy("city", "n_trees").agg(
+        F.max(F.when(~held_out, mae)).alias("train_mae"),
+        F.max(F.when(held_out, mae)).alias("valid_mae"),
+    )
+    curves = mark_best(curves, ["city"], F.col("valid_mae"), "n_trees")
+    curves = store.write_table("learning_curves", curves)
+    ForecastModel.train(panel, recipe, store, "boosted", curves.where("is_best"))
+    return curves
+
+
 def forecast_saved_models(
     spark: SparkSession,
     data_dir: str,
@@ -169,3 +227,25 @@ def explain_saved_models(
     models = _both_models(Panel.read(spark, data_dir), store, boosted, randomized, seed)
     shares = {name: measure_importance(m.trees, m.recipe.features) for name, m in models.items()}
     return union_splits("model", **shares)
+
+
+def attribute_saved_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    boosted: Learner = BOOSTING,
+    randomized: Learner = RANDOMIZED_MEDIANS,
+    seed: int = 1,
+) -> DataFrame:
+    """Why each saved `model` forecasts what it does, for every week that it can forecast.
+
+    `effects` lists the `cases` that each `feature` adds to the city's `baseline` or takes from it;
+    together they give the unrounded `prediction`. `main_feature` has the largest effect either way:
+    the first of equals, and null if none has any. As in `forecast_saved_models`, a model is trained
+    only if `model_dir` does not hold it.
+    """
+    panel = Panel.read(spark, data_dir)
+    store = Store.for_job(spark, data_dir, model_dir, DEFAULT_FOLDER)
+    models = _both_models(panel, store, boosted, randomized, seed)
+    return union_splits("model", **{name: model.attribute(panel) for name, model in models.items()})

@@ -91,3 +91,35 @@ def test_new_weeks_are_scored_without_labels_or_fitting(
     shares = frame(saved_models.explain_saved_models(spark, data_dir, model_dir=store.root))
     totals = shares[shares.city == "iq"].groupby("model").importance.agg(["size", "sum"])
     assert totals.round(9).values.tolist() == [[20, 1], [76, 1]]
+
+
+def test_effects_add_up_to_the_saved_forecasts(spark, odd_dir, saved, monkeypatch):
+    store, forecast = saved
+    monkeypatch.delattr(saved_models, "fit_trees")
+    result = saved_models.attribute_saved_forecasts(spark, odd_dir, model_dir=store.root)
+    result = frame(result, *WEEK)
+    for name, whole in (("boosted", np.trunc), ("randomized", np.rint)):
+        own, expected = result[result.model == name], forecast[f"{name}_pred"].dropna()
+        np.testing.assert_array_equal(whole(own.prediction.round(9)), expected)
+    for week in result.itertuples():
+        cases = {effect["feature"]: effect["cases"] for effect in week.effects}
+        assert week.baseline + sum(cases.values()) == pytest.approx(week.prediction)
+        strongest = max(cases, key=lambda feature: abs(cases[feature]))
+        assert week.main_feature == strongest if cases[strongest] else pd.isna(week.main_feature)
+
+
+def test_tuning_saves_as_many_trees_as_validate_best(spark, odd_dir, store):
+    curves = saved_models.tune_forecast_trees(spark, odd_dir, store.root, learner=BOOSTING, step=4)
+    curves = frame(curves, "city", "n_trees")
+    kept = dict(store.read_table("boosted").groupBy("city").count().collect())
+    expected = {city.name: 30 for city in cities(odd_dir, Features(MEASURES)) if len(city.counts)}
+    for city, own in curves.dropna().groupby("city"):
+        assert own.n_trees.tolist() == [*range(4, 30, 4), 30]
+        expected[city] = own.n_trees[own.valid_mae.round(9).idxmin()]
+        assert own.n_trees[own.is_best].tolist() == [expected[city]]
+    assert kept == expected and min(kept.values()) < 30
+    assert curves[curves.city == "iq"].train_mae.is_monotonic_decreasing
+
+
+def test_tuning_on_empty_tables_gives_no_curves(spark, empty_dir, store):
+    assert saved_models.tune_forecast_trees(spark, empty_dir, store.root).isEmpty()
