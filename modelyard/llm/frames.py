@@ -1,17 +1,15 @@
 """DataFrame plumbing shared by the corpus operators."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
 
 import pyarrow as pa
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.llm.kernels import text_slices
-from modelyard.session import materialize
+from modelyard.session import settle as settle
 
 # The text that a task works on at a time. Kernels need some tens of bytes for each byte of it.
 SLICE_BYTES = 1 << 20
@@ -28,19 +26,6 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the shared folder and free the shuffle files that computing it left.
-
-    Spark would otherwise keep them until its next garbage collection, and a job of many steps
-    would need the disk of all its steps at once. DataFrames have no public call for this, so it is
-    skipped where Spark does not offer it; the result never depends on it.
-    """
-    settled = materialize(df)
-    with suppress(AttributeError, Py4JError):
-        df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return settled
-
-
 def typed_columns(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Lists, NumPy arrays or Arrow arrays as a batch of the declared types."""
     arrays = [
