@@ -1,8 +1,9 @@
 """Exact top-k recommendations from a factor model, without scoring every user and movie pair.
 
-Movies are ranked by how high they could score and cut into tiles, which are searched in tiers of
-doubling size. A user's k-th score so far rules out every tile whose largest bias and factor norm
-cannot reach it, by the Cauchy-Schwarz inequality (Teflioudi et al. 2015).
+Movies are ranked by how high they could score and cut into tiles, which are searched in that order.
+A user's k-th score so far rules out every tile whose largest bias and factor norm cannot reach it,
+by the Cauchy-Schwarz inequality (Teflioudi et al. 2015). A user's factors travel once for a whole
+band of tiles, and only one band's copies are on disk at a time.
 """
 
 import math
@@ -11,72 +12,83 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import root_mean_square
-from modelyard.functions.matrices import flat_values, places_in_runs, shortlist, to_matrix
+from modelyard.functions.arrays import positions, root_mean_square
+from modelyard.functions.matrices import blob_values, flat_values, places_in_runs, shortlist
 from modelyard.functions.numeric import destandardize, hash_bucket
 from modelyard.limits import TILE_ROWS
 from modelyard.models.factorization import FactorModel
-from modelyard.operators.joins import lookup
+from modelyard.models.pair_grid import packed
+from modelyard.operators.columns import small_table
+from modelyard.operators.joins import lookup_by_ids
 from modelyard.operators.ranking import sequential_ids, top_k
-from modelyard.operators.tasks import map_cogroups, spread_by
-from modelyard.session import cores, materialize
+from modelyard.operators.tasks import map_blocks, reuse_freed_memory
+from modelyard.session import cores, materialize, release, settle
 from modelyard.sources.store import scratch_table
 
 USERS_PER_CHUNK, USERS_PER_PRODUCT = 50_000, 256
+BAND_TILES = 32
 BOUND_SLACK = 1e-6
 
+_FOUND = "user_id bigint, movie_id bigint, score double"
+
+
+def _terms(rows: pa.Table) -> np.ndarray:
+    return blob_values(rows["terms"], np.float32).reshape(len(rows), -1)
 
-def _best_in_tile(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
-    """Each user's k best unrated movies, among those that reach the user's `threshold`."""
-    movies = movies.sort_by("movie_id")
-    movie_ids, factors, found = np.asarray(movies["movie_id"]), to_matrix(movies["factors"]), []
-    for batch in users.to_batches(USERS_PER_PRODUCT):
-        scores = to_matrix(batch["factors"]) @ factors.T + np.asarray(movies["bias"])
-        rated = np.searchsorted(movie_ids, flat_values(batch["rated"]))
-        scores[pc.list_parent_indices(batch["rated"]), rated] = -np.inf
-        needed = np.asarray(batch["threshold"]) - np.asarray(batch["bias"]) - BOUND_SLACK
-        rows, columns = shortlist(-scores, k, np.nan_to_num(-needed))
-        kept = np.lexsort((-scores[rows, columns], rows))[places_in_runs(rows) < k]
-        rows, columns = rows[kept], columns[kept]
-        totals = scores[rows, columns] + np.asarray(batch["bias"])[rows]
-        best = {
-            "user_id": batch["user_id"].take(rows),
-            "movie_id": movie_ids[columns],
-            "score": totals,
-        }
-        found.append(pa.table(best))
-    return pa.concat_tables(found)
-
-
-def _search(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """Each user's best unrated movies in every `tile` that they visit."""
-    keys = ["tile", "chunk"]
-    seen = rated.groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("rated"))
-    users = visits.join(seen, ["user_id", "tile"], "left")
-    meetings = spread_by(visits.select(*keys).distinct(), keys)
-    copies = lookup(meetings, movies, ["tile"], ["chunk"], "inner")
-    schema = "user_id bigint, movie_id bigint, score double"
-    return map_cogroups(users, copies, keys, partial(_best_in_tile, k=k), schema)
-
-
-def _visits(users: DataFrame, found: DataFrame, tier: DataFrame, k: int) -> DataFrame:
-    """The users with their `threshold`, once for each `tile` of a tier that could match it."""
-    threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
-    users = users.join(found.groupBy("user_id").agg(threshold), "user_id", "left")
-    bounds = tier.groupBy("tile").agg(F.max("bias").alias("bias"), F.max("norm").alias("norm"))
-    together = F.lit(0).alias("tier")
-    bounds = bounds.groupBy(together).agg(F.collect_list(F.struct(*bounds.columns)).alias("bounds"))
 
-    def in_reach(bound: Column) -> Column:
-        highest = F.col("bias") + bound.bias + F.col("norm") * bound.norm
-        return highest + BOUND_SLACK >= F.col("threshold")
+def _hopeful(users: pa.Table, terms: np.ndarray, movies: pa.Table, floor: np.ndarray) -> np.ndarray:
+    """The users who may reach their `floor` in a tile: by the bound, then in single precision."""
+    own, needed = _terms(movies), floor - np.asarray(users["bias"]) - BOUND_SLACK
+    reach = np.asarray(users["norm"]) * np.max(movies["norm"].to_numpy())
+    rounding = (reach + np.abs(own[:, 0]).max()) * own.shape[1] * np.finfo(np.float32).eps
+    near = np.flatnonzero(own[:, 0].max() + reach >= needed)
+    groups = np.split(near, range(USERS_PER_PRODUCT, len(near), USERS_PER_PRODUCT))
+    highest = np.concatenate([(terms[few] @ own.T).max(axis=1) for few in groups])
+    return near[highest + rounding[near] >= needed[near]]
 
-    users = users.fillna({"threshold": -np.inf}).select("*", together)
-    informed = lookup(users, materialize(bounds), ["tier"], ["user_id"], "inner")
-    return informed.withColumn("tile", F.explode(F.filter("bounds", in_reach).tile)).drop("bounds")
+
+def _best_in_band(users: pa.Table, band: pa.Table, k: int, tile_rows: int) -> pa.Table:
+    """Each user's k best unrated movies, among those that reach the user's `threshold`."""
+    reuse_freed_memory()
+    band, terms, biases = band.sort_by("rank"), _terms(users), np.asarray(users["bias"])
+    rated, floor = users["rated"].combine_chunks(), np.asarray(users["threshold"]).copy()
+    best, best_ids = np.full((len(users), k), -np.inf), np.zeros((len(users), k), np.int64)
+    for start in range(0, len(band), tile_rows):
+        movies = band.slice(start, tile_rows).sort_by("movie_id")
+        own, movie_ids = _terms(movies).astype(float), np.asarray(movies["movie_id"])
+        column_of, hopeful = np.argsort(movies["rank"]), _hopeful(users, terms, movies, floor)
+        for first in range(0, len(hopeful), USERS_PER_PRODUCT):
+            few = hopeful[first : first + USERS_PER_PRODUCT]
+            scores, seen = terms[few, 1:].astype(float) @ own[:, 1:].T + own[:, 0], rated.take(few)
+            places = flat_values(seen) - band["rank"][start].as_py()
+            here = (places >= 0) & (places < len(movies))
+            scores[pc.list_parent_indices(seen).to_numpy()[here], column_of[places[here]]] = -np.inf
+            needed = floor[few] - biases[few] - BOUND_SLACK
+            rows, columns = shortlist(-scores, k, np.nan_to_num(-needed))
+            totals = np.append(best[few], scores[rows, columns] + biases[few][rows])
+            ids = np.append(best_ids[few], movie_ids[columns])
+            rows = np.append(np.arange(len(few)).repeat(k), rows)
+            order = np.lexsort((ids, -totals, rows))
+            kept = order[places_in_runs(rows[order]) < k].reshape(-1, k)
+            best[few], best_ids[few] = totals[kept], ids[kept]
+            floor[few] = np.maximum(floor[few], best[few, -1])
+    found = np.isfinite(best)
+    columns = users["user_id"].take(found.nonzero()[0]), best_ids[found], best[found]
+    return pa.table([*columns], ["user_id", "movie_id", "score"])
+
+
+def _visits(users: DataFrame, found: DataFrame, rated: DataFrame, band: Row, k: int) -> DataFrame:
+    """The users whose `threshold` a band could match, with the ranks that they `rated` in it."""
+    threshold = F.when(F.count("*") == k, F.min("score")).alias("threshold")
+    thresholds = found.groupBy("user_id").agg(threshold)
+    seen = rated.groupBy("user_id").agg(F.collect_set("rank").alias("rated"))
+    for known in (thresholds, seen):
+        users = users.join(known.hint("merge"), "user_id", "left")
+    highest = F.col("bias").cast("double") + band.bias + F.col("norm") * band.norm
+    return users.fillna({"threshold": -np.inf}).where(highest + BOUND_SLACK >= F.col("threshold"))
 
 
 def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataFrame:
@@ -85,28 +97,34 @@ def recommend(model: FactorModel, ratings: DataFrame, key: str, k: int) -> DataF
     tile_rows = TILE_ROWS.get(spark)
 
     def side(kind: str) -> DataFrame:
-        norm = root_mean_square(F.col("factors")) * math.sqrt(model.rank)
+        """The product of a user's and a movie's `terms` is their score less the user's bias."""
+        norm = (root_mean_square(F.col("factors")) * math.sqrt(model.rank)).alias("norm")
+        lead = F.col("bias") if kind == "movie" else F.lit(1).cast("float")
+        terms = packed(F.array_prepend("factors", lead), np.float32).alias("terms")
         rows = model.factors.where(F.col("kind") == kind)
-        return rows.select(F.col("id").alias(f"{kind}_id"), "bias", "factors", norm.alias("norm"))
-
-    users = materialize(side("user"))
-    n_users, usual_norm = users.agg(F.count("*"), F.zeroifnull(F.avg("norm"))).first()
-    chunks = max(2 * cores(spark), math.ceil(n_users / USERS_PER_CHUNK))
-    users = users.withColumn("chunk", hash_bucket(chunks, "user_id"))
-    movies = materialize(side("movie"))
-    promise = F.col("bias") + usual_norm * F.col("norm")
-    movies = sequential_ids(movies, [promise.desc(), "movie_id"], "tile", start=0)
-    movies = materialize(movies.withColumn("tile", F.floor(F.col("tile") / tile_rows).cast("int")))
-    rated = lookup(ratings, movies.select("movie_id", "tile"), ["movie_id"], [key], "inner")
+        return materialize(rows.select(F.col("id").alias(f"{kind}_id"), "bias", terms, norm))
 
     def best(found: DataFrame) -> DataFrame:
         return top_k(found, ["user_id"], [F.desc("score"), "movie_id"], k)
 
-    visits = users.withColumns({"tile": F.lit(0), "threshold": F.lit(-np.inf)})
-    found = _search(visits, movies.where("tile = 0"), rated.where("tile = 0"), k)
-    for tier in range((movies.agg(F.max("tile")).first()[0] or 0).bit_length()):
-        found, chosen = scratch_table(found), F.shiftright("tile", tier) == 1
-        visits = _visits(users, found, movies.where(chosen), k)
-        more = _search(visits, movies.where(chosen), rated.where(chosen), k)
-        found = best(found.union(more)).drop("place")
+    users = side("user")
+    n_users, usual_norm = users.agg(F.count("*"), F.zeroifnull(F.avg("norm"))).first()
+    chunks = max(2 * cores(spark), math.ceil(n_users / USERS_PER_CHUNK))
+    users = users.withColumn("block", hash_bucket(chunks, "user_id"))
+    promise = F.col("bias") + usual_norm * F.col("norm")
+    movies = sequential_ids(side("movie"), [promise.desc(), "movie_id"], "rank", start=0)
+    movies, band_of = scratch_table(movies), F.floor(F.col("rank") / (BAND_TILES * tile_rows))
+    rated = lookup_by_ids(ratings, [movies.select("movie_id", "rank")], [key])
+    rated = scratch_table(rated.select("user_id", "rank"))
+    bounds = (F.max(name).alias(name) for name in ("bias", "norm"))
+
+    found = small_table(spark, [], _FOUND)
+    search = partial(_best_in_band, k=k, tile_rows=tile_rows)
+    for band in sorted(movies.groupBy(band_of.alias("number")).agg(*bounds).collect() if k else ()):
+        visits = _visits(users, found, rated.where(band_of == band.number), band, k)
+        copies = movies.where(band_of == band.number)
+        copies = copies.withColumn("block", F.explode(positions(chunks)))
+        more = map_blocks(visits, copies, search, _FOUND, chunks)
+        found = scratch_table(merged := settle(best(found.union(more)).drop("place")))
+        release(merged)
     return best(found.withColumn("score", destandardize(F.col("score"), model.mean, model.scale)))
