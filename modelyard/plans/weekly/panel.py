@@ -123,7 +123,8 @@ class Panel:
         return self.case_rows.where(F.col("split") == "test").select(*WEEK).distinct()
 
     def attach_labels(self, weeks: DataFrame) -> DataFrame:
-        return weeks.join(self.cases(), WEEK, "left")
+        # Case files compress so well that Spark would take millions of weeks for a small table.
+        return weeks.join(self.cases().hint("merge"), WEEK, "left")
 
     def labelled_weeks(self) -> DataFrame:
         return self.attach_labels(self.weather([])).where(F.isnotnull("total_cases"))

@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import fill_template
 from modelyard.plans.ratings.profiles import rating_side_features
+from modelyard.plans.weekly.panel import WEEK, Panel
 from tests.support import assert_same_rows, frame, limits, write_tables
 
 
@@ -27,3 +29,10 @@ def test_large_profile_tables_are_attached_without_sorting_the_ratings(spark, tm
         attached = rating_side_features(spark, data_dir)
         assert "SortMergeJoin" not in plan_of(attached, capsys)
         assert_same_rows(attached, expected)
+
+
+def test_tables_with_a_row_for_every_week_are_never_broadcast(spark, odd_dir, capsys):
+    panel = Panel.read(spark, odd_dir)
+    filled = fill_template(panel.template(), panel.cases(), WEEK, "total_cases", F.lit(0))
+    for joined in (panel.labelled_weeks(), filled):
+        assert "Broadcast" not in plan_of(joined, capsys)
