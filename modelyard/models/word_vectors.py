@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import positions
@@ -26,8 +26,8 @@ from modelyard.limits import GROUP_ROWS
 from modelyard.operators.joins import lookup
 from modelyard.operators.sampling import draw_by_weight
 from modelyard.operators.statistics import mean_vector
-from modelyard.operators.tasks import map_cogroups, spread_blocks
-from modelyard.session import cores, materialize
+from modelyard.operators.tasks import map_blocks
+from modelyard.session import cores, fixed_plans, materialize, settle
 
 # The `turn` of a route by which a vector is sent in every pass, not only in one.
 EVERY_TURN = -1
@@ -38,6 +38,9 @@ STEPS_PER_PASS = 3
 # The pairs whose vectors a task holds at a time.
 PAIRS_AT_ONCE = 4096
 
+# A pair is far smaller than a word's vectors, so a block takes this many times `GROUP_ROWS` pairs.
+BLOCK_GROUPS = 64
+
 
 @dataclass(frozen=True)
 class SkipGram:
@@ -68,6 +71,25 @@ def count_words(lines: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("n") >= min_count)
 
 
+def block_count(vocabulary: DataFrame, neighbours: Column, settings: SkipGram) -> int:
+    """Few blocks, as each is sent its own copy of a vector, but enough for a block to fit a task.
+
+    `neighbours` is the most that a word can have. A block expects `GROUP_ROWS` vectors at most.
+    """
+    spark = vocabulary.sparkSession
+    groups = (vocabulary.agg(F.sum(neighbours)).first()[0] or 0) / GROUP_ROWS.get(spark)
+    sizes = (BLOCK_GROUPS >> halvings for halvings in range(BLOCK_GROUPS.bit_length()))
+    counts = sorted({max(cores(spark), math.ceil(groups / size)) for size in sizes})
+    calls = neighbours + settings.noise_words / settings.cohort_words
+    sent = vocabulary.agg(*(F.sum(F.least(calls / count, F.lit(1.0))) for count in counts)).first()
+    fitting = (count for count, own in zip(counts, sent) if (own or 0) <= GROUP_ROWS.get(spark))
+    return next(fitting, counts[-1])
+
+
+def _block_of(word: str, cohorts: int, blocks: int) -> Column:
+    return (hash_bucket(cohorts, word) + F.col("slice")) % blocks
+
+
 def _neighbour_lists(
     lines: DataFrame, vocabulary: DataFrame, window: int, cohorts: int, blocks: int
 ) -> DataFrame:
@@ -84,7 +106,7 @@ def _neighbour_lists(
     pairs = pairs.agg(F.sum(window + 1 - F.col("gap")).alias("weight"))
     for end, other in ("ab", "ba"):
         known = vocabulary.select(F.col("id").alias(end), "slices")
-        block = (hash_bucket(cohorts, end) + F.col("slice")) % blocks
+        block = _block_of(end, cohorts, blocks)
         pairs = lookup(pairs, known, [end], [other], "inner")
         pairs = pairs.withColumn("slice", hash_bucket(F.col("slices"), other)).drop("slices")
         place = F.struct(F.col(end).alias("id"), "slice", block.alias("block"))
@@ -92,13 +114,10 @@ def _neighbour_lists(
     both_ways = F.stack(F.lit(2), "at_a", "at_b", "at_b", "at_a").alias("own", "other")
     pairs = pairs.select("weight", both_ways).select("own.*", "other", "weight")
     entries = F.sort_array(F.collect_list(F.struct("other.id", "weight")))
-    lists = spread_blocks(pairs, blocks).groupBy("block", "id", "slice")
-    return materialize(
-        lists.agg(
-            entries["id"].alias("others"),
-            entries["weight"].alias("weights"),
-            F.collect_set("other.block").alias("needed_by"),
-        )
+    return pairs.repartitionById(blocks, "block").groupBy("block", "id", "slice").agg(
+        entries["id"].alias("others"),
+        entries["weight"].alias("weights"),
+        F.collect_set("other.block").alias("needed_by"),
     )
 
 
@@ -198,12 +217,17 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
     neighbours = F.least(2 * settings.window * F.col("n"), F.lit(n_words))
     slices = F.ceil(neighbours / settings.slice_pairs).cast("int")
     vocabulary = counts.withColumns({"id": F.xxhash64("word"), "slices": slices})
-    most_pairs, most_slices = vocabulary.agg(F.sum(neighbours), F.max("slices")).first()
-    blocks = max(cores(spark), math.ceil((most_pairs or 0) / GROUP_ROWS.get(spark)))
+    most_slices = vocabulary.agg(F.max("slices")).first()[0]
+    blocks = block_count(vocabulary, neighbours, settings)
     cohorts = _cohort_count(n_words, settings)
+    drawn = vocabulary.select("id", F.explode(positions(F.col("slices"))).alias("slice"))
+    drawn = drawn.withColumn("block", _block_of("id", cohorts, blocks))
+    drawn = settle(drawn.hint("shuffle_hash").join(draw_negatives(vocabulary, settings), "id"))
+    drawn = drawn.repartitionById(blocks, "block").hint("shuffle_hash")
     lists = _neighbour_lists(lines, vocabulary, settings.window, cohorts, blocks)
-    lists = spread_blocks(lists.join(draw_negatives(vocabulary, settings), "id"), blocks)
-    routes = materialize(_routes(lists := materialize(lists), settings.noise_words))
+    with fixed_plans(spark):
+        lists = settle(lists.join(drawn, ["block", "id", "slice"]))
+    routes = settle(_routes(lists, settings.noise_words))
 
     # Words without pairs never learn, but can still be drawn as negatives.
     starts = vocabulary.select("id", "slices", random_start("id").alias("vec"))
@@ -214,8 +238,8 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
         due = F.filter("routes", lambda route: route.turn.isin(EVERY_TURN, turn))["block"]
         sent = vectors.join(routes, "id").withColumn("block", F.explode(F.array_distinct(due)))
         train, schema = partial(_train_block, settings), "id bigint, slices int, vec array<float>"
-        trained = map_cogroups(words, sent.drop("routes"), ["block"], train, schema, blocks)
-        trained = materialize(trained)
+        trained = map_blocks(words, sent.drop("routes"), train, schema, blocks, in_place=True)
+        trained = settle(trained)
         if (most_slices or 0) > 1:
             means = mean_vector(trained.where("slices > 1"), "vec", ["id", "slices"])
             merged = means.select("id", "slices", F.col("mean").cast("array<float>"))

@@ -3,9 +3,11 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
 from modelyard.plans.ratings.profiles import rating_side_features
 from modelyard.plans.weekly.panel import WEEK, Panel
+from modelyard.session import BATCH_BYTES, BATCH_BYTES_SETTING, cores
 from tests.support import assert_same_rows, frame, limits, write_tables
 
 
@@ -36,3 +38,9 @@ def test_tables_with_a_row_for_every_week_are_never_broadcast(spark, odd_dir, ca
     filled = fill_template(panel.template(), panel.cases(), WEEK, "total_cases", F.lit(0))
     for joined in (panel.labelled_weeks(), filled):
         assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_a_vocabulary_that_fits_a_task_is_copied_to_few_blocks(spark):
+    with limits(spark, group_rows=1000):
+        small, large = (block_count(spark.range(n), F.lit(500), SkipGram()) for n in (1000, 4000))
+    assert small == max(cores(spark), 8) and large >= 2000
