@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from modelyard.models.genre_tastes import _SUM, _user_sums
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
 from modelyard.plans.ratings.profiles import rating_side_features
@@ -44,3 +45,14 @@ def test_a_vocabulary_that_fits_a_task_is_copied_to_few_blocks(spark):
     with limits(spark, group_rows=1000):
         small, large = (block_count(spark.range(n), F.lit(500), SkipGram()) for n in (1000, 4000))
     assert small == max(cores(spark), 8) and large >= 2000
+
+
+def test_a_very_active_users_sums_are_merged_from_slices(spark, tmp_path):
+    ratings = spark.read.parquet(f"{rating_tables(tmp_path)}/ratings.parquet")
+    viewers = spark.range(1).selectExpr("id as user_id", "array(1d) as features")
+    movies = spark.range(11).selectExpr("id as movie_id", "array(2, 3) as genres")
+    with limits(spark, group_rows=50):
+        users = frame(_user_sums(ratings, viewers, movies, 3.0, 4), "user_id")
+    assert users.user_id.tolist() == list(range(13)) and users.features[0].tolist() == [1]
+    sums, terms = np.frombuffer(users.sums[0], _SUM)["sum"].reshape(4, 4), np.sqrt([1, 0.5, 0.5])
+    np.testing.assert_allclose(sums[1:, 1:], (120 + 9) * np.outer(terms, terms))
