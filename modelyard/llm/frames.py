@@ -3,29 +3,21 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.llm.kernels import text_slices
+from modelyard.session import bound_batches
 from modelyard.session import settle as settle
 
 # The text that a task works on at a time. Kernels need some tens of bytes for each byte of it.
 SLICE_BYTES = 1 << 20
 
-# The most that Spark hands to Python at once, unless the session sets its own bound.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 Kernel = Callable[..., Sequence]
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Spark's default of 64 MiB is held several times over, and outside the executor's heap."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def typed_columns(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Lists, NumPy arrays or Arrow arrays as a batch of the declared types."""
     arrays = [
@@ -39,7 +31,7 @@ def map_batches(
     df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a task that yields plain sequences of columns."""
-    _bound_batches(df.sparkSession)
+    bound_batches(df.sparkSession)
     declared = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(
         lambda batches: (typed_columns(columns, declared) for columns in task(batches)), schema
@@ -79,7 +71,7 @@ def with_outputs(
 
     They replace columns of the same names. Only the inputs are sent to Python.
     """
-    _bound_batches(df.sparkSession)
+    bound_batches(df.sparkSession)
     outputs = StructType.fromDDL(schema)
     declared = to_arrow_schema(outputs)
 

@@ -9,7 +9,7 @@ from modelyard.functions.arrays import one_hot
 from modelyard.operators.columns import evaluate_once
 from modelyard.operators.images import DRAWS, augment, filter_responses, parse_pixels, rms_normalize
 from modelyard.operators.ranking import top_k
-from modelyard.session import materialize, spread
+from modelyard.session import bound_batches, materialize, spread
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
@@ -31,6 +31,7 @@ def is_class(label: Column) -> Column:
 
 def parse_images(rows: DataFrame) -> DataFrame:
     """Make `pixels` an array, null if invalid. Only valid train images keep a valid `label`."""
+    bound_batches(rows.sparkSession)
     parsed = evaluate_once(rows, "pixels", parse_pixels(F.col("pixels"), SIDE * SIDE))
     usable = F.isnotnull("pixels") & (F.col("split") == "train") & is_class(F.col("label"))
     return parsed.withColumn("label", F.when(usable, F.col("label")))

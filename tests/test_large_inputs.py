@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from modelyard.models.genre_tastes import _SUM, _user_sums
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
+from modelyard.plans.images.pixels import read_images
 from modelyard.plans.ratings.profiles import rating_side_features
 from modelyard.plans.weekly.panel import WEEK, Panel
 from modelyard.session import BATCH_BYTES, BATCH_BYTES_SETTING, cores
@@ -56,3 +57,18 @@ def test_a_very_active_users_sums_are_merged_from_slices(spark, tmp_path):
     assert users.user_id.tolist() == list(range(13)) and users.features[0].tolist() == [1]
     sums, terms = np.frombuffer(users.sums[0], _SUM)["sum"].reshape(4, 4), np.sqrt([1, 0.5, 0.5])
     np.testing.assert_allclose(sums[1:, 1:], (120 + 9) * np.outer(terms, terms))
+
+
+def largest_batch(images):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.slice(0, 1).select([]).append_column("size", [batch.nbytes])
+
+    return images.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+
+def test_pixel_rows_reach_python_in_small_batches(spark, tmp_path):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    rows = [(number, "train", 0, "7 " * 48 * 48) for number in range(1200)]
+    images = read_images(spark, write_tables(tmp_path, pixel_rows=rows))
+    assert largest_batch(images.repartition(1)) < 2 * BATCH_BYTES
