@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from modelyard.models.genre_tastes import _SUM, _user_sums
+from modelyard.models.tagger import count_word_tags, tag_evidence
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
 from modelyard.plans.images.pixels import read_images
@@ -72,3 +73,13 @@ def test_pixel_rows_reach_python_in_small_batches(spark, tmp_path):
     rows = [(number, "train", 0, "7 " * 48 * 48) for number in range(1200)]
     images = read_images(spark, write_tables(tmp_path, pixel_rows=rows))
     assert largest_batch(images.repartition(1)) < 2 * BATCH_BYTES
+
+
+def test_tag_evidence_is_added_up_within_blocks_of_documents(spark, capsys):
+    rows = [(1, ["a", "b", "a"], [1, 0]), (2, ["a"], [1, 0]), (3, ["b"], [0, 1]), (4, [], [0, 1])]
+    documents = spark.createDataFrame(rows, "id long, tokens array<string>, target array<int>")
+    words = count_word_tags(documents, spark.range(2).selectExpr("int(id) index", "0.5d share"))
+    evidence = tag_evidence(documents, words, "id", 2, counted=True)
+    assert "hashpartitioning(id" not in plan_of(evidence, capsys)
+    expected = np.array([[0.5**0.5, 0.5**0.5], [1, 0], [1, 0], [0, 0]]) * 0.5 / 6
+    np.testing.assert_allclose(np.stack(frame(evidence, "id").features), expected, rtol=1e-6)
