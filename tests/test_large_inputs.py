@@ -8,6 +8,7 @@ from modelyard.models.tagger import count_word_tags, tag_evidence
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
 from modelyard.plans.images.pixels import read_images
+from modelyard.plans.ratings.baselines import fit_rating_biases
 from modelyard.plans.ratings.profiles import rating_side_features
 from modelyard.plans.weekly.panel import WEEK, Panel
 from modelyard.session import BATCH_BYTES, BATCH_BYTES_SETTING, cores
@@ -83,3 +84,8 @@ def test_tag_evidence_is_added_up_within_blocks_of_documents(spark, capsys):
     assert "hashpartitioning(id" not in plan_of(evidence, capsys)
     expected = np.array([[0.5**0.5, 0.5**0.5], [1, 0], [1, 0], [0, 0]]) * 0.5 / 6
     np.testing.assert_allclose(np.stack(frame(evidence, "id").features), expected, rtol=1e-6)
+
+
+def test_biases_reach_the_ratings_without_a_broadcast(spark, tmp_path, capsys):
+    fitted = fit_rating_biases(spark, rating_tables(tmp_path), tolerance=0.1)
+    assert "Broadcast" not in plan_of(fitted, capsys)
