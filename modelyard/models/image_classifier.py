@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import uniform_draws
-from modelyard.functions.matrices import to_lists
+from modelyard.functions.matrices import blob_values, to_lists
 from modelyard.functions.numeric import EPSILON
 from modelyard.models.logistic import LogisticModel, Trainer
 from modelyard.operators.images import (
@@ -58,7 +58,7 @@ def _in_groups(count: int, size: int) -> Iterator[slice]:
 
 
 def _stacked(blobs: pa.Array, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs.to_pylist()), dtype).reshape(len(blobs), -1)
+    return blob_values(blobs, dtype).reshape(len(blobs), -1)
 
 
 def pack_images(images: DataFrame, key: str, side: int) -> Examples:

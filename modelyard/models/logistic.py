@@ -21,6 +21,7 @@ from modelyard.functions.numeric import EPSILON
 from modelyard.limits import BROADCAST_BYTES
 from modelyard.operators.columns import small_table
 from modelyard.operators.partial_sums import Examples
+from modelyard.operators.tasks import reuse_freed_memory
 from modelyard.sources.journal import Journal
 
 HISTORY_SCHEMA = (
@@ -50,7 +51,10 @@ def encode_vectors(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray,
 
 
 def _design(inputs: np.ndarray) -> np.ndarray:
-    return np.insert(inputs.reshape(-1, inputs.shape[-1]).astype(float), 0, 1.0, axis=1)
+    rows = inputs.reshape(-1, inputs.shape[-1])
+    design = np.empty((len(rows), rows.shape[1] + 1))
+    design[:, 0], design[:, 1:] = 1.0, rows
+    return design
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,9 @@ class LogisticModel:
 
     def predict(self, inputs: np.ndarray, product=rowwise_product) -> np.ndarray:
         """Probabilities; by default, a row's do not depend on its place in the batch."""
-        logits = product(_design(inputs), self.weights).reshape(len(inputs), -1)
+        return self.chances(product(_design(inputs), self.weights).reshape(len(inputs), -1))
+
+    def chances(self, logits: np.ndarray) -> np.ndarray:
         if not self.exclusive:
             return (1 + np.tanh(logits / 2)) / 2
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -188,15 +194,23 @@ class Trainer:
         """A partition's (rows, loss, score) sums per role, then its gradient."""
         model = LogisticModel(weights, self.exclusive)
         sums, gradient = np.zeros((2, 3)), np.zeros_like(weights)
+        reuse_freed_memory()
+
+        def evaluate(rows: pa.RecordBatch, epoch: int | None) -> tuple[np.ndarray, ...]:
+            inputs, targets = self.encode(rows, epoch)
+            design, learns = _design(inputs), ~np.asarray(rows["held_out"])[:, None]
+            outputs = model.chances((design @ weights).reshape(len(rows), -1))
+            errors = ((outputs - targets) * learns).reshape(len(design), -1)
+            return outputs, targets, design.T @ errors
+
         for rows in in_slices(batches, SLICE_ROWS):
-            held_out, (inputs, targets) = np.asarray(rows["held_out"]), self.encode(rows, None)
-            outputs = model.predict(inputs, np.matmul)
+            held_out, (outputs, targets, slope) = np.asarray(rows["held_out"]), evaluate(rows, None)
             chances = np.where(targets > 0, outputs, 1 if self.exclusive else 1 - outputs)
             losses = -np.log(np.maximum(chances, EPSILON))
             losses = losses.sum(axis=1) if self.exclusive else losses.mean(axis=1)
             figures = np.column_stack([np.ones(len(rows)), losses, self.score(outputs, targets)])
             sums += np.array([~held_out, held_out]) @ figures
-            for inputs, targets in self._training_slices([rows], finished + 1):
-                design, errors = _design(inputs), model.predict(inputs, np.matmul) - targets
-                gradient += design.T @ errors.reshape(len(design), -1)
+            gradient += slope
+            if self.augments and len(training := rows.filter(~held_out)):
+                gradient += evaluate(training, finished + 1)[2]
         return np.append(sums, gradient)

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from modelyard.models.genre_tastes import _SUM, _user_sums
+from modelyard.models.logistic import Trainer, encode_vectors
 from modelyard.models.tagger import count_word_tags, tag_evidence
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
@@ -89,3 +90,16 @@ def test_tag_evidence_is_added_up_within_blocks_of_documents(spark, capsys):
 def test_biases_reach_the_ratings_without_a_broadcast(spark, tmp_path, capsys):
     fitted = fit_rating_biases(spark, rating_tables(tmp_path), tolerance=0.1)
     assert "Broadcast" not in plan_of(fitted, capsys)
+
+
+def test_an_epoch_encodes_a_row_once_as_it_is_and_once_augmented(spark):
+    columns = "array(double(id)) as features", "array(id % 2) as target", "id < 2 as held_out"
+    batches, calls = spark.range(0, 6, 1, 1).selectExpr(*columns).toArrow().to_batches(), []
+
+    def encode(rows, epoch):
+        calls.append((len(rows), epoch))
+        return encode_vectors(rows, epoch)
+
+    trainer = Trainer((1, 1), False, 1, lambda own, _: own[:, 0], encode=encode, augments=True)
+    gradient = trainer._visit(0, batches, np.zeros((2, 1)))[6:]
+    assert calls == [(6, None), (4, 1)] and gradient.tolist() == [0, -2]
