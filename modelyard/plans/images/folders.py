@@ -8,7 +8,7 @@ from modelyard.functions.images import WHITE, is_intact, resize
 from modelyard.functions.numeric import snap_to_zero
 from modelyard.models.pca import Basis, fit_basis
 from modelyard.operators.statistics import mean_by_position
-from modelyard.session import materialize, spread
+from modelyard.session import bound_batches, materialize, spread
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
@@ -44,6 +44,7 @@ def with_thumbnails(files: DataFrame, side: int = THUMBNAIL_SIDE) -> DataFrame:
 
 
 def read_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_batches(spark)
     files = spread(read_table(spark, data_dir, "image_files"))
     return files.where(is_face() & has_face_size() & is_whole()).select("file_id", "pixels")
 

@@ -8,6 +8,7 @@ from modelyard.models.logistic import Trainer, encode_vectors
 from modelyard.models.tagger import count_word_tags, tag_evidence
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
+from modelyard.plans.images.folders import read_faces
 from modelyard.plans.images.pixels import read_images
 from modelyard.plans.ratings.baselines import fit_rating_biases
 from modelyard.plans.ratings.profiles import rating_side_features
@@ -103,3 +104,10 @@ def test_an_epoch_encodes_a_row_once_as_it_is_and_once_augmented(spark):
     trainer = Trainer((1, 1), False, 1, lambda own, _: own[:, 0], encode=encode, augments=True)
     gradient = trainer._visit(0, batches, np.zeros((2, 1)))[6:]
     assert calls == [(6, None), (4, 1)] and gradient.tolist() == [0, -2]
+
+
+def test_faces_reach_python_in_small_batches(spark, tmp_path):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    rows = [(number, str(number), "A00.bmp", 64, 64, [7] * 64 * 64) for number in range(700)]
+    faces = read_faces(spark, write_tables(tmp_path, image_files=rows))
+    assert largest_batch(faces.repartition(1)) < 2 * BATCH_BYTES
