@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from modelyard.models.factorization import Setting, factorize
 from modelyard.models.pair_grid import PairGrid
 from modelyard.operators import tasks
+from modelyard.plans.ratings import recommenders
 from modelyard.session import cores, shared_folder
 from tests.support import assert_same_rows, limits
+from tests.test_large_inputs import rating_tables
 
 
 def made_up_ratings(spark, count=600):
@@ -35,3 +37,22 @@ def test_a_vector_travels_once_a_block_and_a_repeated_pair_is_spread(spark):
     with limits(spark, group_rows=100):
         sizes = PairGrid.deal(repeated, ["rating_id"], 2).rows.groupBy("block").count()
         assert sizes.agg(F.max("count")).first()[0] < 1200
+
+
+def shared_entries(spark, pattern):
+    return set(Path(urlsplit(shared_folder(spark)).path).glob(pattern))
+
+
+def test_a_wave_holds_the_copies_of_only_one_block_a_core(spark):
+    blocks = 2 * cores(spark)
+    rows = spark.range(blocks).selectExpr("id", "int(id) as block")
+    routed = rows.selectExpr("id", "array(block) as needed_by")
+    waves = tasks.map_blocks_in_waves(rows, routed, lambda _, sent: sent, "id long", blocks)
+    assert [wave.count() for wave in waves] == [cores(spark)] * 2
+
+
+def test_a_saved_model_leaves_no_working_copy_of_its_factors(spark, tmp_path):
+    before = shared_entries(spark, "rdd-*")
+    saved = recommenders.train_rating_factors(spark, rating_tables(tmp_path), rank=2, epochs=2)
+    assert shared_entries(spark, "rdd-*") <= before
+    assert saved.count() == 13 + 11
