@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
-from modelyard.models.factorization import Setting, factorize
+from modelyard.models.factorization import FactorModel, Setting, factorize
 from modelyard.models.pair_grid import PairGrid
 from modelyard.operators import tasks
 from modelyard.plans.ratings import recommenders
@@ -56,3 +56,14 @@ def test_a_saved_model_leaves_no_working_copy_of_its_factors(spark, tmp_path):
     saved = recommenders.train_rating_factors(spark, rating_tables(tmp_path), rank=2, epochs=2)
     assert shared_entries(spark, "rdd-*") <= before
     assert saved.count() == 13 + 11
+
+
+def test_a_large_grid_is_scored_in_waves_with_the_same_scores(spark, monkeypatch):
+    columns = "if(id < 30, 'user', 'movie') as kind", "id % 30 as id", "float(id / 8) as bias"
+    factors = spark.range(50).selectExpr(*columns, "array(float(id), 0.5f) as factors")
+    model, waves, run = FactorModel(factors, 2, 3.0, 1.0), [], tasks.map_blocks
+    expected = model.score(made_up_ratings(spark), "rating_id").toArrow()
+    monkeypatch.setattr(tasks, "map_blocks", lambda *own: waves.append(own[-1]) or run(*own))
+    with limits(spark, group_rows=max(1, 60 // cores(spark))):
+        assert_same_rows(model.score(made_up_ratings(spark), "rating_id"), expected)
+    assert len(waves) > 1 and max(waves) == cores(spark)
