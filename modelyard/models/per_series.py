@@ -78,7 +78,11 @@ def map_slices(
     """Run `task(rows, models)` on every slice of the series that have models."""
     series = list(timeline.series)
     keys = [*series, "slice"]
-    copies = models.join(sliced.select(*series, "slices").distinct(), series)
+    if timeline.long:
+        # Stored models compress so well that Spark would broadcast them.
+        copies = models.join(sliced.select(*series, "slices").distinct().hint("merge"), series)
+    else:
+        copies = models.dropna(subset=series).withColumn("slices", F.lit(1))
     copies = copies.select(*models.columns, F.explode(positions(F.col("slices"))).alias("slice"))
 
     def run(rows: pa.Table, fits: pa.Table) -> pa.Table:
