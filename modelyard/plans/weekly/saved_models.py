@@ -65,7 +65,7 @@ class ForecastModel:
             trees = trees.join(sizes.select("city", "n_trees"), "city", "left")
             trees = trees.where("n_trees is null or tree <= n_trees").drop("n_trees")
         trees = trees.withColumn("settings", F.lit(json.dumps(asdict(recipe))))
-        saved = store.write_table(name, trees.hint("rebalance", "city"))
+        saved = store.write_table(name, trees)
         return cls(recipe, saved.drop("settings"))
 
     @classmethod
