@@ -67,3 +67,10 @@ def test_a_large_grid_is_scored_in_waves_with_the_same_scores(spark, monkeypatch
     with limits(spark, group_rows=max(1, 60 // cores(spark))):
         assert_same_rows(model.score(made_up_ratings(spark), "rating_id"), expected)
     assert len(waves) > 1 and max(waves) == cores(spark)
+
+
+def test_the_hybrid_writes_out_the_rows_to_predict_only_once(spark, tmp_path):
+    before = shared_entries(spark, "scratch/*/v*")
+    recommenders.predict_ratings_hybrid(spark, rating_tables(tmp_path), rank=2, epochs=1)
+    written = shared_entries(spark, "scratch/*/v*") - before
+    assert sum("taste" in spark.read.parquet(str(table)).columns for table in written) == 1
