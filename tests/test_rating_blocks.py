@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
+from modelyard.models import factorization
 from modelyard.models.factorization import FactorModel, Setting, factorize
 from modelyard.models.pair_grid import PairGrid
 from modelyard.operators import tasks
@@ -74,3 +75,23 @@ def test_the_hybrid_writes_out_the_rows_to_predict_only_once(spark, tmp_path):
     recommenders.predict_ratings_hybrid(spark, rating_tables(tmp_path), rank=2, epochs=1)
     written = shared_entries(spark, "scratch/*/v*") - before
     assert sum("taste" in spark.read.parquet(str(table)).columns for table in written) == 1
+
+
+def test_wide_settings_are_fitted_in_turn_with_the_same_errors_and_model(spark, monkeypatch):
+    ratings, settings = made_up_ratings(spark), [Setting(1), Setting(2, True), Setting(5)]
+    held_out, fitted = ratings.withColumn("offset", F.lit(0.0)), []
+    together = factorize(ratings, settings, 2, 1, held_out)
+    start = factorization._random_start
+
+    def recorded_start(lists, own, seed):
+        fitted.append(own)
+        return start(lists, own, seed)
+
+    monkeypatch.setattr(factorization, "_random_start", recorded_start)
+    monkeypatch.setattr(factorization, "TERMS_TOGETHER", 6 / cores(spark))
+    with limits(spark, group_rows=600):
+        in_turn = factorize(ratings, settings, 2, 1, held_out)
+    assert fitted == [settings[:2], settings[2:]]
+    assert (in_turn.setting, in_turn.epoch) == (together.setting, together.epoch)
+    assert_same_rows(in_turn.errors, together.errors)
+    assert_same_rows(in_turn.model.factors, together.model.factors)
