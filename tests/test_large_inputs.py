@@ -1,10 +1,14 @@
 """What keeps memory and shuffles bounded on large inputs, shown on small ones."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from modelyard.models.genre_tastes import _SUM, _user_sums
 from modelyard.models.logistic import Trainer, encode_vectors
+from modelyard.models.tag_weights import TagRegression, _fit_shard
 from modelyard.models.tagger import count_word_tags, tag_evidence
 from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
@@ -111,3 +115,20 @@ def test_faces_reach_python_in_small_batches(spark, tmp_path):
     rows = [(number, str(number), "A00.bmp", 64, 64, [7] * 64 * 64) for number in range(700)]
     faces = read_faces(spark, write_tables(tmp_path, image_files=rows))
     assert largest_batch(faces.repartition(1)) < 2 * BATCH_BYTES
+
+
+def test_a_tags_regression_takes_little_more_memory_than_its_design_matrix():
+    count, length = 4000, 150
+    words, ones = ["", *map(str, range(1, length))] * count, np.ones(count * length, int)
+    entries = pa.StructArray.from_arrays([words, ones, ones * count], ["word", "n", "frequency"])
+    bags = pa.ListArray.from_arrays(np.arange(count + 1) * length, entries)
+    carried = [["a"] * (rank % 10 == 0) for rank in range(count)]
+    documents = pa.table({"slice": [0] * count, "rank": range(count), "tags": carried, "bag": bags})
+    tags = pa.table({"tag": ["a"], "slices": [1], "sample": [count], "n_tagged": [count // 10]})
+    tracemalloc.start()
+    try:
+        weights = _fit_shard(TagRegression(), count, documents, tags)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(weights) == length and peak < 60 * len(entries)
