@@ -14,6 +14,7 @@ from modelyard.models.word_vectors import SkipGram, block_count
 from modelyard.operators.joins import fill_template
 from modelyard.plans.images.folders import read_faces
 from modelyard.plans.images.pixels import read_images
+from modelyard.plans.ratings import new_movies
 from modelyard.plans.ratings.baselines import fit_rating_biases
 from modelyard.plans.ratings.profiles import rating_side_features
 from modelyard.plans.weekly.panel import WEEK, Panel
@@ -132,3 +133,17 @@ def test_a_tags_regression_takes_little_more_memory_than_its_design_matrix():
     finally:
         tracemalloc.stop()
     assert len(weights) == length and peak < 60 * len(entries)
+
+
+def test_genre_tastes_scan_the_ratings_without_a_shuffle_for_each_scan(
+    spark, tmp_path, monkeypatch, capsys
+):
+    plans, fit = [], new_movies.fit_genre_tastes
+
+    def recorded_fit(ratings, *settings):
+        plans.append(plan_of(ratings, capsys))
+        return fit(ratings, *settings)
+
+    monkeypatch.setattr(new_movies, "fit_genre_tastes", recorded_fit)
+    predicted = new_movies.predict_new_movie_ratings(spark, rating_tables(tmp_path), steps=1)
+    assert predicted.count() == 240 and "Exchange" not in plans[0]
