@@ -6,13 +6,18 @@ block is sent the vectors that it needs and improves those of its own words agai
 small cohorts, which stay in one block and draw fresh negatives for every pass from the whole
 vocabulary, by count to the power 3/4. A negative's vector thus travels once for a whole cohort.
 Nothing grows with the vocabulary in any one place, and the result does not depend on the blocks.
+
+Every block is sent its own copy of a vector. If blocks that hold all their pairs would be many,
+a few larger ones hold only the vectors, and their pairs stream past those.
 """
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,8 +31,8 @@ from modelyard.limits import GROUP_ROWS
 from modelyard.operators.joins import lookup
 from modelyard.operators.sampling import draw_by_weight
 from modelyard.operators.statistics import mean_vector
-from modelyard.operators.tasks import map_blocks
-from modelyard.session import cores, fixed_plans, materialize, settle
+from modelyard.operators.tasks import conforming, map_blocks
+from modelyard.session import bound_batches, cores, fixed_plans, materialize, settle
 
 # The `turn` of a route by which a vector is sent in every pass, not only in one.
 EVERY_TURN = -1
@@ -41,6 +46,11 @@ PAIRS_AT_ONCE = 4096
 # A pair is far smaller than a word's vectors, so a block takes this many times `GROUP_ROWS` pairs.
 BLOCK_GROUPS = 64
 
+# A block that holds no pairs, and each vector once, has room for this many times `GROUP_ROWS`.
+STREAMED_GROUPS = 4
+
+VECTOR_COLUMNS = "id bigint, slices int, vec array<float>"
+
 
 @dataclass(frozen=True)
 class SkipGram:
@@ -71,6 +81,16 @@ def count_words(lines: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("n") >= min_count)
 
 
+def _first_fitting(
+    counts: Sequence[int], room: int, vocabulary: DataFrame, neighbours: Column, settings: SkipGram
+) -> int | None:
+    """The first of these numbers of blocks at which a block expects at most `room` vectors."""
+    calls = neighbours + settings.noise_words / settings.cohort_words
+    expected = [F.sum(F.least(calls / count, F.lit(1.0))) for count in counts]
+    sent = vocabulary.agg(*expected).first() if counts else ()
+    return next((count for count, own in zip(counts, sent) if (own or 0) <= room), None)
+
+
 def block_count(vocabulary: DataFrame, neighbours: Column, settings: SkipGram) -> int:
     """Few blocks, as each is sent its own copy of a vector, but enough for a block to fit a task.
 
@@ -80,10 +100,18 @@ def block_count(vocabulary: DataFrame, neighbours: Column, settings: SkipGram) -
     groups = (vocabulary.agg(F.sum(neighbours)).first()[0] or 0) / GROUP_ROWS.get(spark)
     sizes = (BLOCK_GROUPS >> halvings for halvings in range(BLOCK_GROUPS.bit_length()))
     counts = sorted({max(cores(spark), math.ceil(groups / size)) for size in sizes})
-    calls = neighbours + settings.noise_words / settings.cohort_words
-    sent = vocabulary.agg(*(F.sum(F.least(calls / count, F.lit(1.0))) for count in counts)).first()
-    fitting = (count for count, own in zip(counts, sent) if (own or 0) <= GROUP_ROWS.get(spark))
-    return next(fitting, counts[-1])
+    fitting = _first_fitting(counts, GROUP_ROWS.get(spark), vocabulary, neighbours, settings)
+    return fitting or counts[-1]
+
+
+def streamed_block_count(
+    vocabulary: DataFrame, neighbours: Column, settings: SkipGram, held: int
+) -> int | None:
+    """How many blocks do if their pairs stream past, provided that halves the `held` blocks."""
+    spark = vocabulary.sparkSession
+    counts = [cores(spark) << more for more in range((held // 2 // cores(spark)).bit_length())]
+    room = STREAMED_GROUPS * GROUP_ROWS.get(spark)
+    return _first_fitting(counts, room, vocabulary, neighbours, settings)
 
 
 def _block_of(word: str, cohorts: int, blocks: int) -> Column:
@@ -91,7 +119,12 @@ def _block_of(word: str, cohorts: int, blocks: int) -> Column:
 
 
 def _neighbour_lists(
-    lines: DataFrame, vocabulary: DataFrame, window: int, cohorts: int, blocks: int
+    lines: DataFrame,
+    vocabulary: DataFrame,
+    window: int,
+    cohorts: int,
+    blocks: int,
+    deal: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Per word, or slice of one, its `block`, `others` and `weights`, and who it is `needed_by`.
 
@@ -114,7 +147,7 @@ def _neighbour_lists(
     both_ways = F.stack(F.lit(2), "at_a", "at_b", "at_b", "at_a").alias("own", "other")
     pairs = pairs.select("weight", both_ways).select("own.*", "other", "weight")
     entries = F.sort_array(F.collect_list(F.struct("other.id", "weight")))
-    return pairs.repartitionById(blocks, "block").groupBy("block", "id", "slice").agg(
+    return deal(pairs).groupBy("block", "id", "slice").agg(
         entries["id"].alias("others"),
         entries["weight"].alias("weights"),
         F.collect_set("other.block").alias("needed_by"),
@@ -144,13 +177,14 @@ def _improve(
     return own
 
 
-def _train_block(settings: SkipGram, words: pa.Table, sent: pa.Table) -> pa.Table:
-    """One pass over a block. A `vec` holds a word's vector and then its vector as a context."""
-    vectors = to_matrix(sent["vec"], np.float32).reshape(len(sent), 2, -1).swapaxes(0, 1).copy()
-    own = np.asarray(pc.index_in(words["id"], sent["id"]))
-    others = np.asarray(pc.index_in(pc.list_flatten(words["others"]), sent["id"]))
-    noise = np.asarray(pc.index_in(pc.list_flatten(words["noise"]), sent["id"]))
-    noise = noise.reshape(len(words), -1)
+def _train_words(
+    settings: SkipGram, words: pa.Table, sent: pa.Table, ids: pd.Index, vectors: np.ndarray
+) -> pa.Table:
+    """One pass over some words. For each of `ids`, `vectors` has its own and that as a context."""
+    vectors = vectors.reshape(len(ids), 2, -1).swapaxes(0, 1)
+    own = ids.get_indexer(np.asarray(words["id"]))
+    others = ids.get_indexer(flat_values(words["others"]))
+    noise = ids.get_indexer(flat_values(words["noise"])).reshape(len(words), -1)
     weights = flat_values(words["weights"]).astype(np.float32)
     lengths = np.asarray(pc.list_value_length(words["others"]))
     starts, learned = lengths.cumsum() - lengths, vectors[:, own]
@@ -163,7 +197,39 @@ def _train_block(settings: SkipGram, words: pa.Table, sent: pa.Table) -> pa.Tabl
             for side, facing in ((0, 1), (1, 0)):
                 met, against = vectors[facing][others[entries]], vectors[facing][noise[few]]
                 learned[side, few] = _improve(learned[side, few], met, shares, against, settings)
-    return sent.drop_columns("vec").take(own).append_column("vec", to_lists(learned.swapaxes(0, 1)))
+    return sent.take(own).append_column("vec", to_lists(learned.swapaxes(0, 1)))
+
+
+def _train_block(settings: SkipGram, words: pa.Table, sent: pa.Table) -> pa.Table:
+    ids, vectors = pd.Index(np.asarray(sent["id"])), to_matrix(sent["vec"], np.float32)
+    return _train_words(settings, words, sent.drop_columns("vec"), ids, vectors)
+
+
+def _train_streamed(
+    settings: SkipGram, words: DataFrame, sent: DataFrame, blocks: int
+) -> DataFrame:
+    """One pass in which a block's task gathers its vectors, and then takes its words in batches."""
+    conform = conforming(VECTOR_COLUMNS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, values, held = [], bytearray(), None
+        for batch in batches:
+            if count := batch["others"].null_count:
+                # Unlike a slice, this copy does not keep the whole batch in memory.
+                heads.append(batch.select(["id", "slices"]).take(np.arange(count)))
+                values += flat_values(batch["vec"][:count]).tobytes()
+            if count < len(batch):
+                if held is None:
+                    known = pa.Table.from_batches(heads).combine_chunks()
+                    ids = pd.Index(np.asarray(known["id"]))
+                    held = known, ids, np.frombuffer(values, np.float32)
+                own = pa.Table.from_batches([batch[count:]])
+                yield from conform(_train_words(settings, own, *held)).to_batches()
+
+    bound_batches(words.sparkSession)
+    both = sent.unionByName(words, allowMissingColumns=True).repartitionById(blocks, "block")
+    in_order = both.sortWithinPartitions(F.array_size("others").asc_nulls_first())
+    return in_order.mapInArrow(run, VECTOR_COLUMNS)
 
 
 def _cohort_count(words: int, settings: SkipGram) -> int:
@@ -218,13 +284,20 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
     slices = F.ceil(neighbours / settings.slice_pairs).cast("int")
     vocabulary = counts.withColumns({"id": F.xxhash64("word"), "slices": slices})
     most_slices = vocabulary.agg(F.max("slices")).first()[0]
-    blocks = block_count(vocabulary, neighbours, settings)
-    cohorts = _cohort_count(n_words, settings)
+    held = block_count(vocabulary, neighbours, settings)
+    streamed = streamed_block_count(vocabulary, neighbours, settings, held)
+    blocks, cohorts = streamed or held, _cohort_count(n_words, settings)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        if streamed:
+            return rows.repartition(held, "block", "id", "slice")
+        return rows.repartitionById(blocks, "block")
+
     drawn = vocabulary.select("id", F.explode(positions(F.col("slices"))).alias("slice"))
     drawn = drawn.withColumn("block", _block_of("id", cohorts, blocks))
     drawn = settle(drawn.hint("shuffle_hash").join(draw_negatives(vocabulary, settings), "id"))
-    drawn = drawn.repartitionById(blocks, "block").hint("shuffle_hash")
-    lists = _neighbour_lists(lines, vocabulary, settings.window, cohorts, blocks)
+    drawn = deal(drawn).hint("shuffle_hash")
+    lists = _neighbour_lists(lines, vocabulary, settings.window, cohorts, blocks, deal)
     with fixed_plans(spark):
         lists = settle(lists.join(drawn, ["block", "id", "slice"]))
     routes = settle(_routes(lists, settings.noise_words))
@@ -237,8 +310,11 @@ def word_vectors(lines: DataFrame, settings: SkipGram) -> DataFrame:
         words = lists.drop("needed_by").withColumn("noise", noise)
         due = F.filter("routes", lambda route: route.turn.isin(EVERY_TURN, turn))["block"]
         sent = vectors.join(routes, "id").withColumn("block", F.explode(F.array_distinct(due)))
-        train, schema = partial(_train_block, settings), "id bigint, slices int, vec array<float>"
-        trained = map_blocks(words, sent.drop("routes"), train, schema, blocks, in_place=True)
+        sent, train = sent.drop("routes"), partial(_train_block, settings)
+        if streamed:
+            trained = _train_streamed(settings, words.coalesce(blocks), sent, blocks)
+        else:
+            trained = map_blocks(words, sent, train, VECTOR_COLUMNS, blocks, in_place=True)
         trained = settle(trained)
         if (most_slices or 0) > 1:
             means = mean_vector(trained.where("slices > 1"), "vec", ["id", "slices"])
