@@ -136,9 +136,12 @@ def _staged_misses(method: str, step: int, rows: pa.Table, trees: pa.Table) -> p
     for batch in ensemble.batches(rows):
         values = ensemble.leaf_values(to_matrix(batch["features"]))
         target, fold = np.asarray(batch["label"]) - ensemble.base, folds.searchsorted(batch["fold"])
+        # The weight of a boosted tree is the same at every size.
+        boosted = ensemble.weights(values) * values if method == "boosting" else None
         for total, size in zip(missed, sizes):
-            predicted = (ensemble.weights(values[:, :size]) * values[:, :size]).sum(axis=1)
-            total += np.bincount(fold, np.abs(predicted - target), len(folds))
+            first = values[:, :size]
+            weighted = ensemble.weights(first) * first if boosted is None else boosted[:, :size]
+            total += np.bincount(fold, np.abs(weighted.sum(axis=1) - target), len(folds))
     n_trees, fold = np.repeat(sizes, len(folds)), np.tile(folds, len(sizes))
     n_rows = np.tile(counts, len(sizes))
     return pa.table({"n_trees": n_trees, "fold": fold, "n_rows": n_rows, "missed": missed.ravel()})

@@ -60,10 +60,7 @@ class ForecastModel:
         A `city` that is listed in `sizes` keeps only its first `n_trees`.
         """
         rows = panel.model_rows(recipe.features, F.lit(0))
-        trees = fit_trees(rows, panel.timeline, recipe.learner, recipe.seed)
-        if sizes is not None:
-            trees = trees.join(sizes.select("city", "n_trees"), "city", "left")
-            trees = trees.where("n_trees is null or tree <= n_trees").drop("n_trees")
+        trees = fit_trees(rows, panel.timeline, recipe.learner, recipe.seed, sizes)
         trees = trees.withColumn("settings", F.lit(json.dumps(asdict(recipe))))
         saved = store.write_table(name, trees)
         return cls(recipe, saved.drop("settings"))
@@ -163,7 +160,7 @@ def tune_forecast_trees(
     store = Store.for_job(spark, data_dir, output_dir, "tune_forecast_trees")
     rows = panel.model_rows(recipe.features, last_sixth_as_holdout())
     held_out, mae = F.col("fold") == HOLDOUT, F.col("mae")
-    trees = materialize(fit_trees(rows.where(~held_out), panel.timeline, learner, seed))
+    trees = fit_trees(rows.where(~held_out), panel.timeline, learner, seed)
     errors = learning_curves(rows, trees, panel.timeline, learner.method, step)
     curves = errors.groupBy("city", "n_trees").agg(
         F.max(F.when(~held_out, mae)).alias("train_mae"),
